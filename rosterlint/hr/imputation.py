@@ -1,0 +1,115 @@
+"""Proposing a salary or a department from what similar employees have.
+
+Both models learn from one table of counts. Its size follows the variety of roles, years and pay
+bands and not the number of employees.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rosterlint.functions.values import is_blank
+from rosterlint.operators.concurrency import run_concurrently
+from rosterlint.operators.joins import lookup
+from rosterlint.operators.materialize import materialize
+
+# The salary model works on a logarithmic scale with steps of half a percent.
+_PAY_STEP = math.log(1.005)
+_REVIEW_FACTOR = 2
+
+# The department model tells apart pay bands of a tenth and hiring eras of six years.
+_PAY_BAND = math.log(1.1)
+_ERA_YEARS = 6
+# How many employees' worth of evidence a role's overall mix of departments counts for.
+_ROLE_PRIOR = 10
+
+
+def _known(value: Column | str) -> Column:
+    """The value as a join key, in which "missing" is a category like any other."""
+    return F.concat_ws("", value)
+
+
+def expected_salaries(employees: DataFrame) -> DataFrame:
+    """Every employee's usual pay, and whether the actual pay is missing or far from it.
+
+    Expected pay is the company's median times a factor each for role, year of hiring and
+    department. A factor is the median of what the earlier ones leave unexplained (Tukey's median
+    polish), so typing errors do not move it. It is shrunk towards 1 for small groups, and is 1
+    for groups never seen with a salary.
+    """
+    factors = {"_role": "job_role", "_year": F.year("join_date"), "_department": "department"}
+    keyed = employees.withColumns({name: _known(value) for name, value in factors.items()})
+    level = F.round(F.log("salary") / _PAY_STEP).cast("int").alias("level")
+    counts = materialize(keyed.where(F.col("salary") > 0).groupBy(*factors, level).count()).frame
+
+    unexplained = F.percentile(F.col("level") - F.col("fitted"), 0.5, F.col("count"))
+    (centre,) = counts.withColumn("fitted", F.lit(0)).agg(unexplained).first()
+    training, scored = (rows.withColumn("fitted", F.lit(centre or 0.0)) for rows in (counts, keyed))
+    shrunk = F.round(unexplained * F.sum("count") / (F.sum("count") + 1)).alias("effect")
+    improved = F.col("fitted") + F.coalesce("effect", F.lit(0))
+    for factor in factors:
+        effects = materialize(training.groupBy(factor).agg(shrunk))
+        training, scored = (
+            lookup(rows, effects, [factor]).withColumn("fitted", improved).drop("effect")
+            for rows in (training, scored)
+        )
+
+    in_cents = F.greatest(F.round(F.exp(F.col("fitted") * _PAY_STEP) * 100), F.lit(1))
+    proposed = scored.select("employee_id", "salary", (in_cents / 100).alias("expected_salary"))
+    expected = F.col("expected_salary")
+    plausible = F.col("salary").between(expected / _REVIEW_FACTOR, expected * _REVIEW_FACTOR)
+    return proposed.withColumn("needs_review", F.coalesce(~plausible, F.lit(True)))
+
+
+def impute_departments(employees: DataFrame) -> DataFrame:
+    """Every employee's most likely department, given their role, pay and time of hiring.
+
+    The evidence is the departments of colleagues with the same role, pay band and era, added to
+    a prior from the role as a whole. An unseen role gets the largest department.
+    """
+    cell = {
+        "_role": _known("job_role"),
+        "_band": _known(F.floor(F.log(F.abs("salary")) / _PAY_BAND)),
+        "_era": _known(F.floor(F.year("join_date") / _ERA_YEARS)),
+    }
+    keyed = employees.withColumns(cell)
+    known = keyed.where(F.col("department") != "")
+    counts = materialize(known.groupBy(*cell, "department").count()).frame
+
+    def likeliest(evidence: DataFrame, keys: list[str], name: str) -> DataFrame:
+        best = F.max_by("department", F.struct("evidence", "department"))
+        return evidence.groupBy(*keys).agg(best.alias(name))
+
+    def evidence_by(*keys: str) -> DataFrame:
+        return counts.groupBy(*keys, "department").agg(F.sum("count").alias("evidence"))
+
+    def by_cell() -> DataFrame:
+        # The window holds one row per department of a role.
+        role = Window.partitionBy("_role")
+        scale = _ROLE_PRIOR / F.sum("evidence").over(role)
+        priors = evidence_by("_role").select(
+            "_role",
+            "department",
+            (F.col("evidence") * scale).alias("prior"),
+            (F.max("evidence").over(role) * scale).alias("to_beat"),
+        )
+        weighed = lookup(counts, priors, ["_role", "department"], "inner")
+        weighed = weighed.withColumn("evidence", F.col("count") + F.col("prior"))
+        return likeliest(weighed.where("evidence > to_beat"), list(cell), "by_cell")
+
+    model = run_concurrently(
+        {
+            "cell": lambda: materialize(by_cell()),
+            "role": lambda: materialize(likeliest(evidence_by("_role"), ["_role"], "by_role")),
+            "company": lambda: likeliest(evidence_by(), [], "largest").first().largest,
+        }
+    )
+    scored = lookup(lookup(keyed, model["cell"], list(cell)), model["role"], ["_role"], "left", keyed)
+    predicted = F.coalesce("by_cell", "by_role", F.lit(model["company"]))
+    return scored.select(
+        "employee_id",
+        "department",
+        predicted.alias("predicted_department"),
+        is_blank("department").alias("imputed"),
+    )

@@ -1,0 +1,27 @@
+"""Submitting independent Spark jobs together, so that one fills the slots another leaves idle."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+_MAX_JOBS_AT_ONCE = 8
+
+
+def run_concurrently(actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run the actions under the caller's job group and scratch scope; raise the first failure."""
+    if len(actions) < 2:
+        return {name: action() for name, action in actions.items()}
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
+        futures = {
+            name: pool.submit(inherit(partial(copy_context().run, action)))
+            for name, action in actions.items()
+        }
+    return {name: future.result() for name, future in futures.items()}

@@ -1,0 +1,78 @@
+"""Order-dependent work on groups that are too large for one task.
+
+A window sends a whole group to one task. Here the table is first cut into slices by ranges of
+group and order, so that a large group spans many. Each slice is worked on its own, and only one
+summary row per slice is handed on to the next.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SLICE = "_slice"
+
+
+def slice_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add the slice number. The cuts come from a sample: store the result if it is read twice."""
+    return rows.repartitionByRange(key, *order).withColumn(SLICE, F.spark_partition_id())
+
+
+def with_previous(
+    sliced: DataFrame, key: str, order: Sequence[str], column: str, name: str
+) -> DataFrame:
+    """`lag(column)` over each key's rows, for a column that is never null."""
+    ends = (
+        _at_slice_ends(sliced, key)
+        .groupBy(key, SLICE)
+        .agg(F.max_by(column, F.struct(*order)).alias("_last"))
+    )
+    handed = F.lag("_last").over(Window.partitionBy(key).orderBy(SLICE))
+    within = F.lag(column).over(Window.partitionBy(key, SLICE).orderBy(*order))
+    joined = _hand_over(sliced, ends.select(key, SLICE, handed.alias("_handed")), [key])
+    return joined.withColumn(name, F.coalesce(within, "_handed")).drop("_handed")
+
+
+def with_position(
+    sliced: DataFrame, key: str, series: str, order: Sequence[str], name: str
+) -> DataFrame:
+    """`row_number()` over each key's rows, counted separately for each of a few series."""
+    keys = [key, series]
+    counts = _at_slice_ends(sliced, key).groupBy(*keys, SLICE).count()
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    handed = F.sum("count").over(earlier)
+    within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    joined = _hand_over(sliced, counts.select(*keys, SLICE, handed.alias("_handed")), keys)
+    return joined.withColumn(name, within + F.coalesce("_handed", F.lit(0))).drop("_handed")
+
+
+def join_in_order(rows: DataFrame, key: str, column: str, separator: str) -> DataFrame:
+    """`(key, members, joined)`: each key's values, counted and strung together in ascending order.
+
+    Slices sort and join their own stretch, so the task that holds a key's result row only has
+    to put finished pieces end to end.
+    """
+    pieces = (
+        slice_in_order(rows.select(key, column), key, [column])
+        .groupBy(key, SLICE)
+        .agg(
+            F.count("*").alias("members"),
+            F.array_join(F.sort_array(F.collect_list(column)), separator).alias("piece"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "piece")))
+    return pieces.groupBy(key).agg(
+        F.sum("members").alias("members"),
+        F.array_join(in_order["piece"], separator).alias("joined"),
+    )
+
+
+def _at_slice_ends(sliced: DataFrame, key: str) -> DataFrame:
+    """The rows of each slice's last key: only those keys can go on in another slice."""
+    one_per_slice = sliced.groupBy(SLICE).agg(F.max(key).alias(key)).select(key)
+    return sliced.join(F.broadcast(one_per_slice), key, "left_semi")
+
+
+def _hand_over(sliced: DataFrame, handed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach `_handed`. A slice continues at most one key, which bounds what is broadcast."""
+    return sliced.join(F.broadcast(handed.where(F.isnotnull("_handed"))), [*keys, SLICE], "left")
