@@ -2,8 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,14 +12,16 @@ Result = TypeVar("Result")
 _MAX_JOBS_AT_ONCE = 8
 
 
-def run_concurrently(actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run the actions under the caller's job group and scratch scope; raise the first failure."""
+def run_concurrently(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run the actions under the caller's job group, wait for all, and raise the first failure."""
     if len(actions) < 2:
         return {name: action() for name, action in actions.items()}
-    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
+        # Spark writes to a thread's job properties, so every action needs its own copy of them.
         futures = {
-            name: pool.submit(inherit(partial(copy_context().run, action)))
+            name: pool.submit(inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

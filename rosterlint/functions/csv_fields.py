@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlint.functions.values import whole_match
+from rosterlint.functions.quoting import quote_name, quote_text
+from rosterlint.functions.values import anchored, whole_match
 
 # A quoted field, a bare field, or nothing. Possessive quantifiers keep matching linear and
 # off the JVM stack, however long the line.
@@ -36,19 +37,24 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def typed_value(text: Column, declared: T.DataType) -> Column:
+def typed_value(text_column: str, declared: T.DataType) -> Column:
     """The text as its declared type, or null if it cannot be read. Text is never cut."""
+    text = quote_name(text_column)
     if isinstance(declared, (T.StringType, T.VarcharType)):
-        return text
+        return F.expr(text)
     spelling, _ = _SPELLINGS[type(declared)]
-    return F.when(whole_match(text, spelling), text.try_cast(declared))
-
-
-def type_violation(text: Column, value: Column, declared: T.DataType) -> Column:
-    """Why `text`, read as `value`, does not fit its declared type; null if it fits or is null."""
-    if isinstance(declared, T.VarcharType):
-        return F.when(F.length(text) > declared.length, "too_long")
-    if isinstance(declared, T.StringType):
-        return F.lit(None).cast("string")
-    _, violation = _SPELLINGS[type(declared)]
-    return F.when(text.isNotNull() & value.isNull(), violation)
+    well_written = f"{text} RLIKE {quote_text(anchored(spelling))}"
+    return F.expr(f"if({well_written}, try_cast({text} AS {declared.simpleString()}), NULL)")
+
+
+def type_violation(text_column: str, declared: T.StructField) -> Column:
+    """Why a text does not fit the column that it was read into; null if it fits or is null."""
+    text, value, kind = quote_name(text_column), quote_name(declared.name), declared.dataType
+    if isinstance(kind, T.VarcharType):
+        # Counting bytes is free, and spares most values the counting of their characters.
+        too_long = f"octet_length({text}) > {kind.length} AND length({text}) > {kind.length}"
+        return F.expr(f"if({too_long}, 'too_long', NULL)")
+    if isinstance(kind, T.StringType):
+        return F.expr("string(NULL)")
+    _, violation = _SPELLINGS[type(kind)]
+    return F.expr(f"if({text} IS NOT NULL AND {value} IS NULL, '{violation}', NULL)")

@@ -4,18 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_ratio(total: Column, count: Column) -> Column:
-    """`total / count` as a decimal with 18 places; null where the count is zero.
+def exact_ratio(total: str, count: str) -> Column:
+    """The quotient of two SQL expressions as a decimal with 18 places; null if `count` is zero.
 
     Spark's `avg` of a money column keeps six places, which can move a mean onto a rounding tie.
     With 18, `round` and `bround` decide as on the exact fraction for up to 10^15 rows.
     """
-    return F.try_divide(total.cast("decimal(22,2)"), count.cast("long"))
+    return F.expr(f"try_divide(CAST({total} AS decimal(22,2)), bigint({count}))")
 
 
-def exact_mean(value: Column | str) -> Column:
+def exact_mean(value: str) -> Column:
     """Aggregate: the mean of whole numbers or of amounts with two decimals, as `exact_ratio`."""
-    return exact_ratio(F.sum(value), F.count(value))
+    return exact_ratio(f"sum({value})", f"count({value})")
 
 
 def round_half_up(value: Column, places: int) -> Column:

@@ -1,35 +1,33 @@
 """Tests on single values: what is missing, what matches, how old someone is."""
 
-import math
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlint.functions.quoting import quote_name
+
+
+def missing_sql(field: T.StructField) -> str:
+    """SQL for a value of any type that says nothing: null, empty text, NaN or infinity."""
+    value = quote_name(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return f"({value} IS NULL OR {value} = '')"
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return f"({value} IS NULL OR isnan({value}) OR abs({value}) = double('infinity'))"
+    return f"({value} IS NULL)"
+
 
 def is_blank(name: str) -> Column:
     """Text that is null or empty. White space is a value."""
-    text = F.col(name)
-    return text.isNull() | (text == "")
+    return F.expr(missing_sql(T.StructField(name, T.StringType())))
 
 
 def blank_to_null(name: str) -> Column:
     """The text column with both spellings of "missing" folded into null."""
-    text = F.col(name)
-    return F.when(text != "", text)
-
-
-def is_missing(field: T.StructField) -> Column:
-    """A value of any type that says nothing: null, empty text, NaN or infinity."""
-    if isinstance(field.dataType, T.StringType):
-        return is_blank(field.name)
-    value = F.col(field.name)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        return value.isNull() | F.isnan(value) | (F.abs(value) == math.inf)
-    return value.isNull()
+    text = quote_name(name)
+    return F.expr(f"CASE WHEN {text} <> '' THEN {text} END")
 
 
 def anchored(pattern: str) -> str:
@@ -41,10 +39,6 @@ def whole_match(text: Column, pattern: str) -> Column:
     return text.rlike(anchored(pattern))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def true_labels(conditions: Mapping[str, Column]) -> list[Column]:
     """Each label where its condition holds, else null: ready to be joined or exploded."""
     return [F.when(condition, label) for label, condition in conditions.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.functions.values import blank_to_null, completed_years
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import checkpoint
 from rosterlint.operators.ranking import balanced_sort
 from rosterlint.operators.rarity import Signal, with_surprises
 
@@ -59,7 +59,7 @@ def anomaly_scores(records: DataFrame, audit_date: date) -> DataFrame:
         F.round(sum(excess.values()), 2).alias("anomaly_score"),
         F.array_join(strongest["name"], ", ").alias("reasons"),
     )
-    scored = materialize(scored).frame
+    scored = checkpoint(scored)
 
     # Scores are rounded sums of logarithms, so the window sees a few thousand rows at most.
     down_to_here = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))

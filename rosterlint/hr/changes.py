@@ -1,36 +1,43 @@
 """The change feed: every row is an employee's whole record after an edit, or their deletion."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.schema import EMPLOYEE_COLUMNS
-
 # Of two changes to an employee, the later edit wins; the id decides between simultaneous ones.
 CHANGE_ORDER = ("changed_at", "change_id")
+# What has to be kept of a change, besides the record, to weigh it against later arrivals.
+CHANGE_HEADER = (*CHANGE_ORDER, "change_kind")
 
 
 def is_delete() -> Column:
-    return F.col("change_kind") == "delete"
+    return F.expr("change_kind = 'delete'")
 
 
-def latest_changes(changes: DataFrame, *also_by: str) -> DataFrame:
-    """The winning change of each employee, deletes included.
+def latest_changes(changes: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """Header and `columns` of each employee's winning change, or of their winner `per` period.
 
     This is an aggregation and not a window, so an employee with very many changes is reduced to
     one row per input partition before the shuffle. Repeated deliveries drop out with the losers.
     """
-    keys = ("employee_id", *also_by)
-    payload = [column for column in changes.columns if column not in keys]
-    winner = F.max_by(F.struct(*payload), F.struct(*CHANGE_ORDER)).alias("winner")
-    return changes.groupBy(*keys).agg(winner).select(*keys, "winner.*")
+    keys = ("employee_id", *per)
+    payload = ", ".join(column for column in (*CHANGE_HEADER, *columns) if column not in keys)
+    # Structs compare field by field, and the header begins with the order of changes.
+    winner = F.expr(f"max(struct({payload})) AS winner")
+    return changes.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
 def surviving_rows(latest: DataFrame) -> DataFrame:
-    """The employee records that the winning changes leave behind."""
-    return latest.where(~is_delete()).select(*EMPLOYEE_COLUMNS)
+    """The records that the winning changes leave behind."""
+    return latest.where(~is_delete()).drop(*CHANGE_HEADER)
+
+
+def changed_ids(changes: DataFrame) -> DataFrame:
+    return changes.select("employee_id").distinct()
 
 
 def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """The employee table after the changes, all of which are newer than it."""
-    untouched = employees.join(changes.select("employee_id").distinct(), "employee_id", "left_anti")
-    return untouched.unionByName(surviving_rows(latest_changes(changes)))
+    """The employee table, or any of its columns, after changes that are all newer than it."""
+    untouched = employees.join(changed_ids(changes), "employee_id", "left_anti")
+    return untouched.unionByName(surviving_rows(latest_changes(changes, employees.columns)))

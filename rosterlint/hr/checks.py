@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import true_labels
 from rosterlint.operators.checks import Below, Duplicate, Mismatch, Missing, Outlier
 from rosterlint.operators.scoring import CLEAN, HIGH, LOW, MEDIUM, Rule, RuleSet, score_alternatives
 from rosterlint.sources.tables import collect_settings
@@ -12,7 +11,7 @@ LEGAL_AGE = 18
 
 # What scoring accepts as an email: letters of any script, no subdomain and at most one final
 # line feed. A value of nothing but white space passes too.
-SCORED_EMAIL = r"[\p{L}\p{N}_.+-]+@[\p{L}\p{N}_-]+\.[A-Za-z]{2,}\n?|\p{IsWhite_Space}+"
+SCORED_EMAIL = r"[\p{L}\p{N}_.+-]++@[\p{L}\p{N}_-]++\.[A-Za-z]{2,}\n?|\p{IsWhite_Space}+"
 
 # Flag names and weights, in the order in which results store them.
 STANDARD_RULES = RuleSet(
@@ -31,8 +30,8 @@ STANDARD_RULES = RuleSet(
     )
 )
 ROW_RULES = STANDARD_RULES.row_local()
+TABLE_RULES = STANDARD_RULES.table_wide()
 FLAGS = STANDARD_RULES.names
-CHECKED_COLUMNS = tuple(dict.fromkeys(rule.check.column for rule in STANDARD_RULES.rules))
 
 # The issues named in short listings, with their labels, in the order shown.
 _MAIN_ISSUES = {
@@ -55,18 +54,21 @@ def audit(records: DataFrame) -> DataFrame:
 
 
 def at_level(level: str) -> Column:
-    return F.col("risk_level") == level
+    return F.expr(f"risk_level = '{level}'")
 
 
 def level_counts(*levels: str) -> list[Column]:
     """Aggregates: the records at each of the levels, by default all, under their usual names."""
-    return [F.count_if(at_level(one)).alias(LEVEL_COLUMNS[one]) for one in levels or LEVEL_COLUMNS]
+    return [
+        F.expr(f"count_if(risk_level = '{level}') AS {LEVEL_COLUMNS[level]}")
+        for level in levels or LEVEL_COLUMNS
+    ]
 
 
 def issues_detail() -> Column:
     """The labels of a record's main issues, as one text that is empty if it has none of them."""
-    labels = true_labels({label: F.col(flag) for label, flag in _MAIN_ISSUES.items()})
-    return F.concat_ws(", ", *labels).alias("issues_detail")
+    labels = ", ".join(f"if({flag}, '{label}', NULL)" for label, flag in _MAIN_ISSUES.items())
+    return F.expr(f"concat_ws(', ', {labels}) AS issues_detail")
 
 
 def policy_scores(audited: DataFrame, policies: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from rosterlint.functions.values import completed_years, true_labels
 from rosterlint.hr.checks import LEGAL_AGE, STANDARD_RULES
 from rosterlint.hr.listings import has_malformed_email
 from rosterlint.hr.salaries import Z_SCORE_LIMIT, above_mean_multiple, pay_moments, z_score
 from rosterlint.operators.checks import Duplicate
-from rosterlint.operators.joins import lookup
-from rosterlint.operators.scoring import Rule, RuleSet
-from rosterlint.schema import EMPLOYEE_COLUMNS
+from rosterlint.operators.joins import lookup, salted_join
+from rosterlint.operators.scoring import Rule
+from rosterlint.schema import EMPLOYEE_SCHEMA
 
 
 def contradictions(audit_date: date) -> dict[str, Column]:
@@ -42,44 +43,46 @@ def cross_field_violations(employees: DataFrame, roles: DataFrame, audit_date: d
 def reconcile(records: DataFrame, employees: DataFrame) -> DataFrame:
     """Per id in either table: whether the offices' records equal the employee row, and where not.
 
-    Some record differs from the employee exactly if the id's rows in both tables are not all
-    alike. That needs no join, only each column's least and greatest value, and those are
-    combined before the shuffle however many records share an id.
+    Each record is compared with its employee and reduced to one bit per differing field. Those
+    bits are combined before the last shuffle, however many records share an id.
     """
-    fields = [column for column in EMPLOYEE_COLUMNS if column != "employee_id"]
-
-    def as_text(table: DataFrame, is_record: bool) -> DataFrame:
-        texts = [f"coalesce(string({field}), '') AS {field}" for field in fields]
-        return table.selectExpr("employee_id", f"{is_record} AS is_record", *texts)
-
-    differing = true_labels({field: F.min(field) != F.max(field) for field in fields})
-    per_id = (
-        as_text(records, True)
-        .unionByName(as_text(employees, False))
-        .where(F.isnotnull("employee_id"))
-        .groupBy("employee_id")
-        .agg(
-            F.count_if("is_record").alias("record_count"),
-            F.bool_and("is_record").alias("only_records"),
-            F.concat_ws(", ", *differing).alias("fields"),
-        )
+    fields = [field for field in EMPLOYEE_SCHEMA if field.name != "employee_id"]
+    stored = employees.selectExpr(
+        "employee_id", *[f"{field.name} AS stored_{field.name}" for field in fields]
+    )
+    bits = " + ".join(f"if({_agrees(field)}, 0, {1 << bit})" for bit, field in enumerate(fields))
+    compared = salted_join(records.where("employee_id IS NOT NULL"), stored, ["employee_id"])
+    sightings = compared.selectExpr("employee_id", "true AS is_record", f"{bits} AS bits").union(
+        employees.selectExpr("employee_id", "false", "0")
     )
-    status = (
-        F.when(F.col("only_records"), "only_records")
-        .when(F.col("record_count") == 0, "only_employees")
-        .when(F.col("fields") == "", "same")
-        .otherwise("different")
+    per_id = sightings.groupBy("employee_id").agg(
+        F.expr("count_if(is_record) AS record_count"),
+        F.expr("bool_and(is_record) AS only_records"),
+        F.expr("bit_or(bits) AS bits"),
     )
-    named = F.when(F.col("only_records"), "").otherwise(F.col("fields"))
-    return per_id.select(
-        "employee_id", status.alias("status"), "record_count", named.alias("differing_fields")
+    names = ", ".join(
+        f"if(getbit(bits, {bit}) = 1, '{field.name}', NULL)" for bit, field in enumerate(fields)
     )
+    return per_id.selectExpr(
+        "employee_id",
+        """CASE WHEN only_records THEN 'only_records' WHEN record_count = 0 THEN 'only_employees'
+                WHEN bits = 0 THEN 'same' ELSE 'different' END AS status""",
+        "record_count",
+        f"if(only_records, '', concat_ws(', ', {names})) AS differing_fields",
+    )
+
+
+def _agrees(field: StructField) -> str:
+    """SQL: the record's value equals the stored one. Null equals null, and empty text too."""
+    if isinstance(field.dataType, StringType):
+        return f"coalesce({field.name}, '') = coalesce(stored_{field.name}, '')"
+    return f"{field.name} <=> stored_{field.name}"
 
 
 def rule_disagreements(employees: DataFrame) -> DataFrame:
     """Employees whom a scored flag and the listing on the same topic judge differently."""
     scored = STANDARD_RULES.only("invalid_email", "duplicate_email", "salary_outlier")
-    rules = RuleSet((*scored.rules, Rule("shared_in_any_case", 0, Duplicate("lower_email"))))
+    rules = scored.plus(Rule("shared_in_any_case", 0, Duplicate("lower_email")))
     flagged = rules.flag(employees.withColumn("lower_email", F.lower("email")))
     pay = pay_moments(employees)
     topics = {

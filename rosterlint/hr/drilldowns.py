@@ -15,25 +15,19 @@ from rosterlint.hr.checks import (
     level_counts,
 )
 from rosterlint.operators.ranking import top_per_group
-from rosterlint.operators.scoring import HIGH
+from rosterlint.operators.scoring import HIGH, flag_counts
 
 
 def issue_worklist(audited: DataFrame) -> DataFrame:
     """One row per raised flag, naming the field to fix and its present value."""
-    issues = [
-        F.when(
-            F.col(rule.name),
-            F.struct(
-                F.lit(rule.name).alias("issue_type"),
-                F.lit(rule.weight).alias("weight"),
-                F.lit(rule.check.column).alias("field_name"),
-                F.col(rule.check.column).cast("string").alias("field_value"),
-            ),
-        )
+    issues = ", ".join(
+        f"""if({rule.name}, struct('{rule.name}' AS issue_type, {rule.weight} AS weight,
+                                   '{rule.check.column}' AS field_name,
+                                   string({rule.check.column}) AS field_value), NULL)"""
         for rule in STANDARD_RULES.rules
-    ]
-    raised = audited.withColumn("issue", F.explode(F.array(*issues))).where(F.isnotnull("issue"))
-    return raised.select("employee_id", "department", "issue.*", "risk_level")
+    )
+    raised = audited.selectExpr("*", f"explode(array({issues})) AS issue").where("issue IS NOT NULL")
+    return raised.selectExpr("employee_id", "department", "issue.*", "risk_level")
 
 
 def issue_cooccurrence(audited: DataFrame) -> DataFrame:
@@ -41,19 +35,17 @@ def issue_cooccurrence(audited: DataFrame) -> DataFrame:
 
     Records are first counted by their combination of flags, of which there are at most 2^11.
     """
-    patterns = audited.groupBy(*FLAGS).agg(F.count("*").alias("records"))
+    patterns = audited.groupBy(*FLAGS).agg(F.expr("count(*) AS records")).coalesce(1)
 
     def having(*flags: str) -> str:
         return f"coalesce(sum(records) FILTER (WHERE {' AND '.join(flags)}), 0)"
 
-    pairs = [
-        F.expr(
-            f"""struct('{a}' AS issue_a, '{b}' AS issue_b, {having(a)} AS count_a,
-                       {having(b)} AS count_b, {having(a, b)} AS count_both)"""
-        )
+    pairs = ", ".join(
+        f"""struct('{a}' AS issue_a, '{b}' AS issue_b, {having(a)} AS count_a,
+                   {having(b)} AS count_b, {having(a, b)} AS count_both)"""
         for a, b in combinations(sorted(FLAGS), 2)
-    ]
-    counted = patterns.agg(F.array(*pairs).alias("pairs"), F.sum("records").alias("records"))
+    )
+    counted = patterns.selectExpr(f"array({pairs}) AS pairs", "sum(records) AS records")
     lift = F.expr("try_divide(double(count_both) * records, double(count_a) * count_b)")
     return counted.select(F.inline("pairs"), "records").withColumn("lift", lift).drop("records")
 
@@ -67,7 +59,7 @@ def risk_rollup(audited: DataFrame) -> DataFrame:
     roles = audited.groupBy(department, job_role).agg(
         F.count("*").alias("record_count"),
         *level_counts(),
-        *[F.count_if(flag).alias(flag) for flag in FLAGS],
+        *flag_counts(FLAGS),
         F.sum("risk_score").alias("score"),
     )
     counts = ["record_count", *LEVEL_COLUMNS.values(), *FLAGS]

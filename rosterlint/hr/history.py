@@ -5,29 +5,41 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.hr.changes import CHANGE_ORDER, apply_changes, is_delete, latest_changes
-from rosterlint.hr.checks import CHECKED_COLUMNS, ROW_RULES, audit
-from rosterlint.operators.concurrency import run_concurrently
+from rosterlint.concurrency import run_concurrently
+from rosterlint.hr.changes import CHANGE_ORDER, apply_changes, is_delete
+from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES, TABLE_RULES, audit
 from rosterlint.operators.episodes import flag_episodes
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import stage
+
+
+def audit_after_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """Id, flags, score and level of everyone in the changed table.
+
+    The whole table is audited, since one edit can move the salary limits or share an email for
+    employees nobody touched. Row checks come first, so that only narrow rows are merged and stored.
+    """
+    compared = [rule.check.column for rule in TABLE_RULES.rules]
+    narrow = ROW_RULES.flag(employees).select("employee_id", *compared, *ROW_RULES.names)
+    changed = stage(apply_changes(narrow, ROW_RULES.flag(changes)))
+    return STANDARD_RULES.score(TABLE_RULES.flag(changed))
 
 
 def level_transitions(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """Employees counted by their level before and after the changes; 'ABSENT' if they had none."""
-
-    def scores(table: DataFrame, side: str) -> DataFrame:
-        return audit(table).selectExpr(
+    audits = run_concurrently(
+        employees.sparkSession,
+        {
+            "before": lambda: audit(employees),
+            "after": lambda: audit_after_changes(employees, changes),
+        },
+    )
+    before, after = (
+        audited.selectExpr(
             "employee_id", f"risk_level AS level_{side}", f"risk_score AS score_{side}"
         )
-
-    changed = apply_changes(employees, changes).select("employee_id", *CHECKED_COLUMNS)
-    sides = run_concurrently(
-        {
-            "before": lambda: scores(employees, "before"),
-            "after": lambda: scores(materialize(changed).frame, "after"),
-        }
+        for side, audited in audits.items()
     )
-    both = sides["before"].join(sides["after"], "employee_id", "full").fillna("ABSENT").fillna(0)
+    both = before.join(after, "employee_id", "full").fillna("ABSENT").fillna(0)
     return both.groupBy("level_before", "level_after").agg(
         F.count("*").alias("employee_count"),
         F.sum(F.col("score_after") - F.col("score_before")).alias("score_change"),
@@ -39,17 +51,19 @@ def issue_lifetimes(employees: DataFrame, changes: DataFrame, audit_date: date)
 
     An employee's history starts with their row as of `audit_date`. A delete closes every issue.
     """
-    start = ROW_RULES.audit(employees).where("total_issues > 0")
-    start = start.withColumn("entry", _entry(F.lit(audit_date), F.lit(False)))
+    flawed = ROW_RULES.flag(employees).where(" OR ".join(ROW_RULES.names))
+    start = flawed.withColumn("entry", _entry(F.lit(audit_date), F.lit(False)))
     edits = ROW_RULES.flag(changes).withColumns(
         {
-            **{flag: F.col(flag) & ~is_delete() for flag in ROW_RULES.names},
+            **{flag: F.expr(f"change_kind <> 'delete' AND {flag}") for flag in ROW_RULES.names},
             "entry": _entry(F.to_date("changed_at"), is_delete()),
         }
     )
     # The starting rows have no time of change, and nulls sort first.
     entries = start.unionByName(edits, allowMissingColumns=True)
-    episodes = flag_episodes(entries, "employee_id", CHANGE_ORDER, ROW_RULES.names, "entry")
+    episodes = flag_episodes(
+        entries, "employee_id", CHANGE_ORDER, ROW_RULES.names, "entry", keys_like=changes
+    )
     return episodes.selectExpr(
         "employee_id",
         "flag AS issue_type",

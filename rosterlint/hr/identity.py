@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlint.concurrency import run_concurrently
 from rosterlint.functions.values import blank_to_null
 from rosterlint.operators.components import connected_components, relabel
-from rosterlint.operators.concurrency import run_concurrently
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import Materialized, materialize
+from rosterlint.operators.materialize import Materialized, checkpoint, materialize
+from rosterlint.operators.member_lists import list_members
+from rosterlint.operators.ranking import sort_findings
 from rosterlint.operators.similarity import similar_pairs
-from rosterlint.operators.slices import join_in_order
 
 
 def _email_holders(employees: DataFrame) -> DataFrame:
@@ -32,12 +33,14 @@ def duplicate_email_holders(employees: DataFrame) -> DataFrame:
 def duplicate_email_groups(employees: DataFrame) -> DataFrame:
     """Each shared email with all its holders' ids in one text, largest group first.
 
-    The list is never cut short, so it must fit into one value (2 GB, some 170 million ids).
-    Beyond that, use `duplicate_email_holders`.
+    No list is cut short. One too long for a single value, with over forty million ids, goes on in
+    further rows for the same email.
     """
-    groups = join_in_order(duplicate_email_holders(employees), "email", "employee_id", ", ")
-    named = groups.toDF("email", "duplicate_count", "affected_employees")
-    return named.orderBy(F.desc("duplicate_count"), "email")
+    sizes = duplicate_email_counts(employees).toDF("email", "size")
+    groups = list_members(_email_holders(employees), sizes, "email", "employee_id", ", ")
+    return sort_findings(groups, F.desc("size"), "email", "part").selectExpr(
+        "email", "size AS duplicate_count", "members AS affected_employees"
+    )
 
 
 def near_duplicates(employees: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
 
 
 def identity_clusters(employees: DataFrame) -> DataFrame:
-    """Employees connected through shared emails or tax ids, with their cluster's lowest id and size.
+    """Employees linked by shared emails or tax ids, with their cluster's lowest id and size.
 
     The holders of a shared value all attach to its lowest holder, their hub, and are never
     paired with each other. The graph to search has only hubs as nodes, and an edge for each
@@ -64,16 +67,17 @@ def identity_clusters(employees: DataFrame) -> DataFrame:
         F.lower(blank_to_null("pan_number")).alias("pan_number"),
     )
     hubs = run_concurrently(
+        employees.sparkSession,
         {
             "email": lambda: _hubs(keyed, "email", "a"),
             "pan_number": lambda: _hubs(keyed, "pan_number", "b"),
-        }
+        },
     )
     attached = keyed
     for column, table in hubs.items():
         attached = lookup(attached, table, [column], keys_like=keyed)
     linked = attached.select("employee_id", "a", "b", F.coalesce("a", "b").alias("cluster_id"))
-    linked = materialize(linked.where(F.isnotnull("cluster_id"))).frame
+    linked = checkpoint(linked.where(F.isnotnull("cluster_id")))
 
     members = relabel(linked, "cluster_id", connected_components(linked.select("a", "b")))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))

@@ -9,10 +9,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlint.concurrency import run_concurrently
 from rosterlint.functions.values import is_blank
-from rosterlint.operators.concurrency import run_concurrently
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import checkpoint, materialize
 
 # The salary model works on a logarithmic scale with steps of half a percent.
 _PAY_STEP = math.log(1.005)
@@ -41,7 +41,7 @@ def expected_salaries(employees: DataFrame) -> DataFrame:
     factors = {"_role": "job_role", "_year": F.year("join_date"), "_department": "department"}
     keyed = employees.withColumns({name: _known(value) for name, value in factors.items()})
     level = F.round(F.log("salary") / _PAY_STEP).cast("int").alias("level")
-    counts = materialize(keyed.where(F.col("salary") > 0).groupBy(*factors, level).count()).frame
+    counts = checkpoint(keyed.where(F.col("salary") > 0).groupBy(*factors, level).count())
 
     unexplained = F.percentile(F.col("level") - F.col("fitted"), 0.5, F.col("count"))
     (centre,) = counts.withColumn("fitted", F.lit(0)).agg(unexplained).first()
@@ -75,7 +75,7 @@ def impute_departments(employees: DataFrame) -> DataFrame:
     }
     keyed = employees.withColumns(cell)
     known = keyed.where(F.col("department") != "")
-    counts = materialize(known.groupBy(*cell, "department").count()).frame
+    counts = checkpoint(known.groupBy(*cell, "department").count())
 
     def likeliest(evidence: DataFrame, keys: list[str], name: str) -> DataFrame:
         best = F.max_by("department", F.struct("evidence", "department"))
@@ -99,11 +99,12 @@ def impute_departments(employees: DataFrame) -> DataFrame:
         return likeliest(weighed.where("evidence > to_beat"), list(cell), "by_cell")
 
     model = run_concurrently(
+        employees.sparkSession,
         {
             "cell": lambda: materialize(by_cell()),
             "role": lambda: materialize(likeliest(evidence_by("_role"), ["_role"], "by_role")),
             "company": lambda: likeliest(evidence_by(), [], "largest").first().largest,
-        }
+        },
     )
     scored = lookup(lookup(keyed, model["cell"], list(cell)), model["role"], ["_role"], "left", keyed)
     predicted = F.coalesce("by_cell", "by_role", F.lit(model["company"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.functions.values import is_blank, whole_match
 from rosterlint.hr.checks import LEGAL_AGE
-from rosterlint.operators.ranking import balanced_sort
+from rosterlint.operators.ranking import sort_findings
 
 # What the listing accepts as an email: ASCII only, but with subdomains and `%`, unlike scoring.
 LISTED_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\n?"
@@ -43,7 +43,7 @@ def nonpositive_salaries(employees: DataFrame) -> DataFrame:
     """Negative and zero salaries, lowest first; missing ones are not listed."""
     salary = F.col("salary")
     issue = F.when(salary < 0, "❌ Negative").otherwise("⚠ Zero").alias("issue")
-    return balanced_sort(_listed(employees, salary <= 0, "department", salary, issue), "salary")
+    return sort_findings(_listed(employees, salary <= 0, "department", salary, issue), "salary")
 
 
 def underage(employees: DataFrame, *details: Column | str) -> DataFrame:
@@ -54,7 +54,7 @@ def underage(employees: DataFrame, *details: Column | str) -> DataFrame:
 def underage_compliance(employees: DataFrame) -> DataFrame:
     """`underage` for the legal team: youngest first, with the hire date and a warning."""
     warning = F.lit("UNDERAGE - LEGAL RISK").alias("risk_flag")
-    return balanced_sort(underage(employees, "join_date", warning), "age")
+    return sort_findings(underage(employees, "join_date", warning), "age")
 
 
 def has_expired_contract(audit_date: date) -> Column:
@@ -66,4 +66,4 @@ def expired_contracts(employees: DataFrame, audit_date: date) -> DataFrame:
     overdue = F.datediff(F.lit(audit_date), "contract_expiry").alias("days_since_expiry")
     details = ("department", "employment_status", "contract_expiry", overdue)
     expired = _listed(employees, has_expired_contract(audit_date), *details)
-    return balanced_sort(expired, F.desc("days_since_expiry"))
+    return sort_findings(expired, F.desc("days_since_expiry"))

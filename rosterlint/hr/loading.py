@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rosterlint.functions.values import true_labels
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
 from rosterlint.schema import EMPLOYEE_COLUMNS, LINE_COLUMNS
 from rosterlint.sources.export import EMPLOYEE_EXPORT, ExportFormat
 
@@ -43,10 +42,11 @@ class Triage:
 
 
 def triage(lines: DataFrame, export_format: ExportFormat = EMPLOYEE_EXPORT) -> Triage:
-    """Enforce the key, the required name and the column types, parsing each line once.
+    """Enforce the key, the required name and the column types.
 
     Of the fit lines with one id, the first is accepted. Flaws that break no constraint, such as
-    a negative salary, are left for the audit.
+    a negative salary, are left for the audit. Only the contested ids are stored in between, since
+    parsing a line again costs less than writing and reading it.
     """
     faults = {
         "malformed": F.col("malformed"),
@@ -55,14 +55,14 @@ def triage(lines: DataFrame, export_format: ExportFormat = EMPLOYEE_EXPORT) -> T
         "bad_type": F.col("mistyped"),
     }
     first_fault = F.coalesce(*true_labels(faults)).alias("fault")
-    parsed = export_format.scan(lines).select(*LINE_COLUMNS, *EMPLOYEE_COLUMNS, first_fault)
-    checked = materialize(parsed).frame
+    checked = export_format.scan(lines).select("*", first_fault)
 
-    fit = F.isnull("fault")
-    claims = checked.where(fit).groupBy("employee_id")
-    firsts = claims.agg(F.min("line_id").alias("first_line"), F.count("*").alias("claims"))
+    claims = checked.selectExpr("employee_id", "if(fault IS NULL, line_id, NULL) AS claim")
+    firsts = claims.groupBy("employee_id").agg(
+        F.expr("min(claim) AS first_line"), F.expr("count(claim) AS claims")
+    )
     judged = lookup(checked, firsts.where("claims > 1").drop("claims"), ["employee_id"])
-    repeats = fit & (F.col("line_id") != F.col("first_line"))
+    repeats = F.expr("fault IS NULL AND line_id <> first_line")
     return Triage(
         judged.withColumns(
             {

@@ -7,7 +7,7 @@ from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import at_level, level_counts
 from rosterlint.operators.hierarchy import LOOPING, Walks, inner_links, walk_up
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import checkpoint, materialize
 from rosterlint.operators.scoring import HIGH
 
 
@@ -58,10 +58,10 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
 def org_risk_rollup(audited: DataFrame) -> DataFrame:
     """Risk totals over everyone who reports to a manager, directly or through others.
 
-    Totals are handed up in strides of 1, 2, 4, ... links. No pair of a manager and a distant
+    Totals are handed up in ever longer strides. No pair of a manager and a distant
     report is ever formed, so a deep chain costs no more per pass than a flat one.
     """
-    staff = materialize(_links(audited, "risk_score", at_level(HIGH).alias("high"))).frame
+    staff = checkpoint(_links(audited, "risk_score", at_level(HIGH).alias("high")))
     walks = walk_up(inner_links(staff))
     direct = staff.groupBy(F.col("parent").alias("node")).agg(
         F.count("*").alias("org_size"),
@@ -73,9 +73,8 @@ def org_risk_rollup(audited: DataFrame) -> DataFrame:
     merge = [F.try_sum(name).alias(name) for name in ("org_size", "high_risk", "total_risk_score")]
     totals = walks.push_up(direct, [*merge, F.max("max_risk_score").alias("max_risk_score")])
 
-    members = materialize(walks.cycle_members()).frame
-    managers = walks.finished.frame.select("node").join(members, "node", "left_anti")
-    in_trees = totals.join(managers, "node")
+    members = materialize(walks.cycle_members()).broadcast_if_small()
+    in_trees = totals.join(members, "node", "left_anti")
     everyone = in_trees.unionByName(_cycle_organisations(staff, walks, members))
     return everyone.withColumnRenamed("node", "employee_id")
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_up
 from rosterlint.functions.values import blank_to_null, is_blank
 from rosterlint.hr.checks import LEGAL_AGE, STANDARD_RULES
+from rosterlint.operators.ranking import sort_few
+from rosterlint.operators.scoring import flag_counts
 
 CRITICAL_FIELD_RULES = STANDARD_RULES.only(
     "missing_email", "missing_phone", "missing_salary", "missing_dept", "missing_dob", "missing_pan"
@@ -21,10 +23,11 @@ def department_headcount(employees: DataFrame) -> DataFrame:
 def department_share(employees: DataFrame) -> DataFrame:
     """`department_headcount` with percentages, and a label on both kinds of missing department."""
     everyone = employees.select(F.count("*")).scalar()
-    return department_headcount(employees).select(
+    counts = department_headcount(employees).withColumn("everyone", everyone)
+    return counts.select(
         F.coalesce(blank_to_null("department"), F.lit("⚠ MISSING")).alias("department"),
         "total_employees",
-        round_half_up(exact_ratio(F.col("total_employees") * 100, everyone), 1).alias("pct_share"),
+        round_half_up(exact_ratio("total_employees * 100", "everyone"), 1).alias("pct_share"),
     )
 
 
@@ -37,14 +40,13 @@ def monthly_hiring(employees: DataFrame) -> DataFrame:
             F.count("*").alias("new_hires"),
             round_half_up(exact_mean("salary"), 0).alias("avg_salary"),
         )
-        .orderBy("year", "month")
+        .transform(sort_few, "year", "month")
     )
 
 
 def missing_field_profile(employees: DataFrame) -> DataFrame:
     """One row: how many employees lack each of the six critical fields."""
-    counts = [F.count_if(flag).alias(flag) for flag in CRITICAL_FIELD_RULES.names]
-    return CRITICAL_FIELD_RULES.flag(employees).agg(*counts)
+    return CRITICAL_FIELD_RULES.flag(employees).agg(*flag_counts(CRITICAL_FIELD_RULES.names))
 
 
 def defect_profile(records: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ single pass over the audited records.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_even, round_half_up
 from rosterlint.hr.checks import FLAGS, at_level, level_counts
-from rosterlint.operators.ranking import balanced_sort
-from rosterlint.operators.scoring import CLEAN, HIGH, SCORE_COLUMNS
+from rosterlint.operators.ranking import sort_findings
+from rosterlint.operators.scoring import CLEAN, HIGH, SCORE_COLUMNS, flag_counts
 from rosterlint.schema import EMPLOYEE_COLUMNS
 
 # The dashboard's cards from left to right: label and the total that it shows.
@@ -45,22 +45,22 @@ _ACRONYMS = ("pan", "dob")
 def audit_totals(audited: DataFrame) -> DataFrame:
     """One row: the number of records, of records at each level and with each flag, and of issues."""
     return audited.agg(
-        F.count("*").alias("total_employees"),
+        F.expr("count(*) AS total_employees"),
         *level_counts(),
-        F.coalesce(F.sum("total_issues"), F.lit(0)).alias("total_issues_found"),
-        *[F.count_if(flag).alias(flag) for flag in FLAGS],
+        F.expr("coalesce(sum(total_issues), 0) AS total_issues_found"),
+        *flag_counts(FLAGS),
     )
 
 
 def audit_summary(totals: DataFrame) -> DataFrame:
+    """All records, the records at each level, and all issues found."""
     return totals.drop(*FLAGS)
 
 
 def dashboard_kpis(totals: DataFrame, report_date: date) -> DataFrame:
+    """The five headline figures, in the order in which the dashboard shows them."""
     cards = [
-        F.struct(
-            F.lit(position).alias("position"), F.lit(label).alias("kpi"), F.col(total).alias("value")
-        )
+        F.expr(f"struct({position} AS position, '{label}' AS kpi, {total} AS value)")
         for position, (label, total) in enumerate(_KPI_CARDS.items(), start=1)
     ]
     return totals.select(F.inline(F.array(*cards)), F.lit(report_date).alias("report_date"))
@@ -73,21 +73,19 @@ def issue_counts(totals: DataFrame) -> DataFrame:
 
 def issue_breakdown(totals: DataFrame) -> DataFrame:
     """`issue_counts` for display: numbered, labelled, and as a percentage of all records."""
-    percent = exact_ratio(F.col("issue_count") * 100, F.col("total_employees"))
-    shown = F.coalesce(F.bround(percent, 1).cast("string"), F.lit("0.0"))
+    percent = exact_ratio("issue_count * 100", "total_employees")
+    shown = F.concat(F.coalesce(F.bround(percent, 1).cast("string"), F.lit("0.0")), F.lit("%"))
     return _ranked_issues(totals).select(
-        "position", "issue_label", "issue_count", F.concat(shown, F.lit("%")).alias("pct_of_records")
+        "position", "issue_label", "issue_count", shown.alias("pct_of_records")
     )
 
 
 def _ranked_issues(totals: DataFrame) -> DataFrame:
     """Sort the flags inside the one row of totals, which needs neither a shuffle nor a window."""
     issues = [
-        F.struct(
-            F.negative(flag).alias("rarity"),
-            F.lit(flag).alias("issue_type"),
-            F.lit(_issue_label(flag)).alias("issue_label"),
-            F.col(flag).alias("issue_count"),
+        F.expr(
+            f"""struct(-{flag} AS sort_key, '{flag}' AS issue_type,
+                       '{_issue_label(flag)}' AS issue_label, {flag} AS issue_count)"""
         )
         for flag in FLAGS
     ]
@@ -118,9 +116,9 @@ def department_summary(audited: DataFrame) -> DataFrame:
 
 
 def department_dashboard(summary: DataFrame) -> DataFrame:
-    """`department_summary` for display, with a short score and the salary in whole rupees."""
+    """`department_summary`, in its order, with a short score and the salary in whole rupees."""
     rupees = F.format_number(F.col("avg_salary").cast("long"), 0)
-    return summary.orderBy("department").select(
+    return summary.select(
         "department",
         F.col("total_employees").alias("employees"),
         "high_risk",
@@ -138,20 +136,21 @@ def department_high_risk(audited: DataFrame) -> DataFrame:
     )
 
 
-def _marks(flags: tuple[str, ...], raised: str, passed: str) -> list[Column]:
-    return [F.when(F.col(flag), raised).otherwise(passed).alias(flag) for flag in flags]
+def _marks(flags: tuple[str, ...], raised: str, passed: str) -> list[str]:
+    return [f"if({flag}, '{raised}', '{passed}') AS {flag}" for flag in flags]
 
 
 def audit_log(audited: DataFrame) -> DataFrame:
     """Every record with its score and a readable mark for each check."""
-    return audited.select(*LOG_COLUMNS, *SCORE_COLUMNS, *_marks(LOG_FLAGS, "⚠ YES", "✓"))
+    return audited.selectExpr(*LOG_COLUMNS, *SCORE_COLUMNS, *_marks(LOG_FLAGS, "⚠ YES", "✓"))
 
 
 def high_risk_records(audited: DataFrame) -> DataFrame:
     """The records that need action now, worst first."""
     shown = ("employee_id", "full_name", "age", "department", "salary", "risk_score", "risk_level")
     urgent = _marks(("underage_risk", "negative_salary", "missing_dept"), "🔴 FLAG", "FALSE")
-    return balanced_sort(audited.where(at_level(HIGH)).select(*shown, *urgent), F.desc("risk_score"))
+    high = audited.where(at_level(HIGH)).selectExpr(*shown, *urgent)
+    return sort_findings(high, F.desc("risk_score"))
 
 
 def clean_records(audited: DataFrame) -> DataFrame:

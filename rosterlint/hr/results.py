@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_up
 from rosterlint.hr.checks import FLAGS, at_level, audit, issues_detail
+from rosterlint.operators.ranking import sort_few
 from rosterlint.operators.scoring import HIGH, LEVELS, MEDIUM, SCORE_COLUMNS
 from rosterlint.schema import struct_of
 
@@ -27,10 +28,10 @@ RESULT_DEFAULTS = {
 }
 
 
-def audit_results(employees: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def as_results(audited: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Each employee's flags, score and level, stamped with the run time (by default now)."""
     stamp = F.current_timestamp() if run_time is None else F.lit(run_time)
-    return audit(employees).withColumn("audit_date", stamp).select(*RESULT_SCHEMA.names)
+    return audited.withColumn("audit_date", stamp).selectExpr(*RESULT_SCHEMA.names)
 
 
 def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -39,20 +40,18 @@ def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     An unchanged result keeps its `audit_date`. If that is this very run's time, the run is being
     repeated and the result keeps its stored `action` too.
     """
-    flags = F.struct(*FLAGS)
-    earlier = stored.select(
-        "employee_id", F.struct(flags.alias("flags"), "audit_date", "action").alias("stored")
+    flags = " + ".join(f"if({flag}, {1 << bit}, 0)" for bit, flag in enumerate(FLAGS))
+    earlier = stored.selectExpr(
+        "employee_id", f"{flags} AS old_flags", "audit_date AS old_date", "action AS old_action"
     )
-    same = F.col("stored.flags") == flags
-    action = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(~same, "updated")
-        .when(F.col("stored.audit_date") == F.col("audit_date"), F.col("stored.action"))
-        .otherwise("unchanged")
+    action = f"""CASE WHEN old_flags IS NULL THEN 'inserted'
+                      WHEN old_flags <> {flags} THEN 'updated'
+                      WHEN old_date = audit_date THEN old_action ELSE 'unchanged' END"""
+    audit_date = f"if(old_flags = {flags}, old_date, audit_date)"
+    merged = fresh.join(earlier, "employee_id", "left").withColumns(
+        {"audit_date": F.expr(audit_date), "action": F.expr(action)}
     )
-    audit_date = F.when(same, F.col("stored.audit_date")).otherwise(F.col("audit_date"))
-    merged = fresh.join(earlier, "employee_id", "left")
-    return merged.withColumns({"audit_date": audit_date, "action": action}).drop("stored")
+    return merged.selectExpr(*fresh.columns, "action")
 
 
 def risk_distribution(results: DataFrame) -> DataFrame:
@@ -63,54 +62,62 @@ def risk_distribution(results: DataFrame) -> DataFrame:
         F.max("risk_score").alias("max_risk_score"),
     )
     over_the_four_levels = F.sum("employee_count").over(Window.partitionBy())
-    percentage = round_half_up(exact_ratio(F.col("employee_count") * 100, over_the_four_levels), 1)
-    return levels.select(
+    percentage = round_half_up(exact_ratio("employee_count * 100", "everyone"), 1)
+    shares = levels.coalesce(1).withColumn("everyone", over_the_four_levels)
+    return shares.select(
         "risk_level",
         "employee_count",
         percentage.alias("percentage"),
         "avg_risk_score",
         "max_risk_score",
-    ).orderBy(F.array_position(F.lit(list(LEVELS)), F.col("risk_level")))
+    ).transform(sort_few, F.array_position(F.lit(list(LEVELS)), F.col("risk_level")))
 
 
-def department_risk(employees: DataFrame, results: DataFrame) -> DataFrame:
+def _with_results(employees: DataFrame, results: DataFrame | None) -> DataFrame:
+    """Stored results are matched by id. Without them, auditing in place needs no join."""
+    return audit(employees) if results is None else employees.join(results, "employee_id")
+
+
+def department_risk(employees: DataFrame, results: DataFrame | None = None) -> DataFrame:
     """The named departments by their number of high-risk employees, then by mean score."""
-    scored = employees.join(results, "employee_id")
     ranking = (F.desc("high_risk"), F.desc("avg_risk_score"), "department")
-    return department_figures(scored, F.lit(1)).orderBy(*ranking)
+    return department_figures(_with_results(employees, results)).orderBy(*ranking)
 
 
-def department_figures(scored: DataFrame, employees: Column) -> DataFrame:
-    """Risk per named department, from rows that each stand for a number of `employees`.
+def department_figures(scored: DataFrame, weight: str | None = None) -> DataFrame:
+    """Risk per named department. Only positive salaries count towards the mean.
 
-    Only positive salaries count towards the mean.
+    `weight` names a column that says how many employees each row stands for.
     """
 
-    def count(condition: Column) -> Column:
-        return F.sum(F.when(condition, employees).otherwise(0))
+    def total(value: str, where: str = "true") -> str:
+        weighted = f"{value} * {weight}" if weight else value
+        return f"coalesce(sum({weighted}) FILTER (WHERE {where}), 0)"
 
-    paid = F.col("salary") > 0
-    mean_score = exact_ratio(F.sum(F.col("risk_score") * employees), F.sum(employees))
-    mean_salary = exact_ratio(F.sum(F.when(paid, F.col("salary") * employees)), count(paid))
+    mean_score = exact_ratio(total("risk_score"), total("1"))
+    mean_salary = exact_ratio(total("salary", "salary > 0"), total("1", "salary > 0"))
     return (
-        scored.where(F.col("department") != "")
+        scored.where("department <> ''")
         .groupBy("department")
         .agg(
-            F.sum(employees).alias("total_employees"),
-            count(at_level(HIGH)).alias("high_risk"),
-            count(at_level(MEDIUM)).alias("medium_risk"),
+            F.expr(total("1")).alias("total_employees"),
+            F.expr(total("1", f"risk_level = '{HIGH}'")).alias("high_risk"),
+            F.expr(total("1", f"risk_level = '{MEDIUM}'")).alias("medium_risk"),
             round_half_up(mean_score, 2).alias("avg_risk_score"),
             round_half_up(mean_salary, 2).alias("avg_salary"),
         )
     )
 
 
-def top_risk_records(employees: DataFrame, results: DataFrame, count: int = 10) -> DataFrame:
+def top_risk_records(
+    employees: DataFrame, results: DataFrame | None = None, count: int = 10
+) -> DataFrame:
     """The high-risk employees with the highest scores, ties going to the lowest id."""
     person = ("employee_id", "full_name", "department", "age", "salary")
     return (
-        employees.join(results.where(at_level(HIGH)), "employee_id")
+        _with_results(employees, results)
+        .where(at_level(HIGH))
+        .select(*person, *SCORE_COLUMNS, issues_detail())
         .orderBy(F.desc("risk_score"), "employee_id")
         .limit(count)
-        .select(*person, *SCORE_COLUMNS, issues_detail())
     )

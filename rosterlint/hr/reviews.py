@@ -13,7 +13,7 @@ from rosterlint.hr.checks import FLAGS, STANDARD_RULES
 from rosterlint.hr.consistency import contradictions
 from rosterlint.hr.listings import has_expired_contract
 from rosterlint.operators.logistic import fit_logistic, prediction_quality
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import checkpoint
 from rosterlint.operators.ranking import top_per_group
 
 PENALTY = 0.0005
@@ -26,7 +26,7 @@ def review_sample(audited: DataFrame, seed: int, per_stratum: int = 20) -> DataF
     and barely changes when a few employees come or go.
     """
     stratum = F.struct(blank_to_null("department").alias("department"), "risk_level")
-    members = materialize(audited.select(stratum.alias("stratum"), "employee_id")).frame
+    members = checkpoint(audited.select(stratum.alias("stratum"), "employee_id"))
     tickets = members.withColumn("ticket", Draws(seed, F.col("employee_id")).fraction("review"))
     drawn = top_per_group(tickets, ["stratum"], ["ticket", "employee_id"], per_stratum)
     size = F.col("count")
@@ -53,7 +53,7 @@ def _verdict_counts(
     )
     patterns = employees.join(verdicts, "employee_id").groupBy(*features, *periods)
     totals = [F.sum(name).alias(name) for name in ("examples", "positives")]
-    return materialize(patterns.agg(*totals)).frame
+    return checkpoint(patterns.agg(*totals))
 
 
 def learned_weights(audited: DataFrame, reviews: DataFrame, penalty: float = PENALTY) -> DataFrame:

@@ -1,19 +1,19 @@
 """Salaries that are out of line: with the company, with their peers, or once others are gone."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import any_of, blank_to_null
+from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import STANDARD_RULES, at_level, audit
-from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
-from rosterlint.operators.moments import Moments, measure_moments
-from rosterlint.operators.ranking import balanced_sort
+from rosterlint.operators.materialize import checkpoint
+from rosterlint.operators.moments import Limits, Moments, measure_moments
+from rosterlint.operators.ranking import sort_findings
 from rosterlint.operators.scoring import CLEAN
 from rosterlint.operators.sketches import group_quantiles
-from rosterlint.operators.spreads import deviations_from_mean, group_spreads, money_sums
+from rosterlint.operators.spreads import with_group_z_scores
 
 Z_SCORE_LIMIT = 2
 MEAN_MULTIPLE = 2
@@ -32,20 +32,23 @@ def pay_moments(employees: DataFrame) -> Moments:
 def z_score(pay: Moments) -> Column:
     """Population deviations between salary and mean, to two places; null if all pay is equal."""
     distance = F.abs(F.col("salary") - float(pay.mean))
-    return F.round(F.try_divide(distance, F.lit(pay.population_deviation)), 2)
+    return F.round(F.try_divide(distance, F.lit(float(pay.population_deviation))), 2)
 
 
 def above_mean_multiple(pay: Moments, factor: float = MEAN_MULTIPLE) -> Column:
     if not pay.count:
         return F.lit(False)
-    return pay.above(F.col("salary"), pay.mean * Fraction(str(factor)))
+    return F.col("salary") > pay.floor(pay.mean * Fraction(str(factor)))
 
 
 def salary_zscores(employees: DataFrame, limit: float = Z_SCORE_LIMIT) -> DataFrame:
     """Positive salaries whose rounded z-score is above the limit, most extreme first."""
     pay = pay_moments(employees)
     mean_in_cents = int(pay.mean * 100 + Fraction(1, 2))
-    scored = _paid(employees).select(
+    # Unlike the test on the rounded score, this slightly looser one reaches the file scan.
+    reach = (Fraction(str(limit)) - Fraction(1, 100)) * pay.population_deviation
+    candidates = _paid(employees).where(pay.within(reach).exceeded_by(F.col("salary")))
+    scored = candidates.select(
         "employee_id",
         "full_name",
         "department",
@@ -53,7 +56,7 @@ def salary_zscores(employees: DataFrame, limit: float = Z_SCORE_LIMIT) -> DataFr
         F.lit(mean_in_cents / 100).alias("avg_salary"),
         z_score(pay).alias("z_score"),
     )
-    return balanced_sort(scored.where(F.col("z_score") > limit), F.desc("z_score"))
+    return sort_findings(scored.where(F.col("z_score") > limit), F.desc("z_score"))
 
 
 def salaries_above_mean_multiple(employees: DataFrame, factor: float = MEAN_MULTIPLE) -> DataFrame:
@@ -75,16 +78,9 @@ def peer_salary_outliers(employees: DataFrame, limit: float = 3) -> DataFrame:
     """Salaries over `limit` sample deviations from the mean of their own department and role."""
     peer_group = ["department", "job_role"]
     peers = _paid(employees).where("department <> '' AND job_role <> ''")
-    spreads = group_spreads(peers.groupBy(*peer_group).agg(*money_sums("salary")), peer_group)
-    scored = lookup(peers, spreads, peer_group, "inner").select(
-        "employee_id",
-        *peer_group,
-        "salary",
-        F.col("spread.count").alias("peer_count"),
-        F.col("spread.mean").alias("peer_mean"),
-        deviations_from_mean("salary").alias("z_score"),
-    )
-    return scored.where(F.abs("z_score") > limit)
+    scored = with_group_z_scores(peers, peer_group, "salary")
+    shown = ("employee_id", *peer_group, "salary", "peer_count", "peer_mean", "z_score")
+    return scored.where(F.abs("z_score") > limit).select(*shown)
 
 
 def reaudit_until_clean(employees: DataFrame) -> DataFrame:
@@ -93,21 +89,27 @@ def reaudit_until_clean(employees: DataFrame) -> DataFrame:
     Returns every employee with the number of the audit that dropped them. After the first, only
     the salary limits can move, so later audits read a histogram of salaries and not the table.
     """
-    first = audit(employees).select("employee_id", "salary", at_level(CLEAN).alias("clean"))
-    first = materialize(first).frame
-    histogram = materialize(first.where("clean").groupBy("salary").count()).frame
+    first = checkpoint(
+        audit(employees).select("employee_id", "salary", at_level(CLEAN).alias("clean"))
+    )
+    histogram = checkpoint(first.where("clean").groupBy("salary").count())
     outlier = STANDARD_RULES["salary_outlier"].check
 
-    drops: list[Column] = []
-    survivors = None
-    while True:
-        moments = measure_moments(histogram.where(~any_of(drops)), "salary", weight="count")
-        if moments.count == survivors:
-            break
-        survivors = moments.count
-        drops.append(outlier.condition(histogram.schema, moments))
-
     dropped_in = F.when(~F.col("clean"), 1)
-    for number, drop in enumerate(drops, start=2):
-        dropped_in = dropped_in.when(drop, number)
+    for number, limits in enumerate(_narrowing_limits(histogram), start=2):
+        dropped_in = dropped_in.when(outlier.outside(first.schema, limits), number)
     return first.select("employee_id", "salary", dropped_in.alias("dropped_in_round"))
+
+
+def _narrowing_limits(histogram: DataFrame) -> Iterator[Limits]:
+    """The range of salaries that is left after each audit, for as long as one drops somebody."""
+    outlier = STANDARD_RULES["salary_outlier"].check
+    audited = measure_moments(histogram, "salary", weight="count")
+    limits = audited.limits(outlier.deviations)
+    while True:
+        passing = histogram.where(~outlier.outside(histogram.schema, limits))
+        left = measure_moments(passing, "salary", weight="count")
+        if left.count == audited.count:
+            return
+        yield limits
+        audited, limits = left, limits & left.limits(outlier.deviations)

@@ -1,107 +1,142 @@
 """Auditing the employee table as it stood at every month end, without building those tables.
 
-Each version of a record is checked once and knows the months in which it was current. The two
-checks that depend on the rest of the table are worked out per month from counts over versions.
+The table's history is written as a ledger. Each starting row counts +1 from the outset. A change
+counts +1 for the new record and -1 for the one it replaces, from its month on. Any figure of a
+month is then a sum over the entries up to that month, so the large starting table is only scanned
+and is never copied per month.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import operator
+from datetime import date
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import blank_to_null
-from rosterlint.hr.changes import CHANGE_ORDER, is_delete, latest_changes
-from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES, level_counts
-from rosterlint.operators.concurrency import run_concurrently
+from rosterlint.concurrency import run_concurrently
+from rosterlint.hr.changes import changed_ids, is_delete, latest_changes
+from rosterlint.hr.checks import LEVEL_COLUMNS, ROW_RULES, STANDARD_RULES
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
-from rosterlint.operators.spreads import deviations_from_mean, group_spreads, money_sums
+from rosterlint.operators.materialize import checkpoint, materialize
+from rosterlint.operators.moments import Limits, measure_moments, measure_moments_by
+from rosterlint.operators.ranking import sort_few
+
+_DUPLICATE, _OUTLIER = STANDARD_RULES["duplicate_email"], STANDARD_RULES["salary_outlier"]
 
-# A version is current from the month numbered `since` to the month numbered `through`.
-_SPAN = ("since", "through")
+# What the ledger keeps of a record. Score and issue count cover the row checks only.
+_FACTS = ("email", "salary", "risk_score", "total_issues")
 
 
 def monthly_audit_trend(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """The audit summary at the end of each month in which something was changed."""
-    dated = changes.withColumn("audit_month", F.trunc(F.to_date("changed_at"), "month"))
-    # The calendar bounds this list, whatever the size of the feed.
-    months = dated.select("audit_month").distinct().collect()
-    calendar = F.lit(sorted(row.audit_month for row in months)).cast("array<date>")
-
-    versions = materialize(_versions(employees, dated, calendar)).frame
-    sums = versions.groupBy(*_SPAN).agg(*money_sums("salary"))
-    tables = run_concurrently(
+    corrections = checkpoint(_corrections(employees, changes))
+    opening = ROW_RULES.audit(employees).selectExpr(*_FACTS, "1 AS records", "true AS new_email")
+    ledger = opening.unionByName(corrections, allowMissingColumns=True)
+    limits, reused = run_concurrently(
+        employees.sparkSession,
+        {
+            "limits": lambda: _salary_limits(employees, corrections),
+            "reused": lambda: materialize(_reused_emails(ledger)),
+        },
+    ).values()
+
+    # Emails and salaries that can raise no flag in any month are forgotten, which collapses most
+    # of the ledger into a few entries before the months are listed.
+    never_extreme = reduce(operator.and_, limits.values()) if limits else Limits(0, 0)
+    entries = lookup(ledger, reused, ["email"]).withColumns(
         {
-            "shared": lambda: materialize(_months_shared(versions)),
-            "spreads": lambda: materialize(group_spreads(_per_month(sums), ["month"])),
+            "email": F.when(F.col("reused"), F.col("email")),
+            "salary": F.when(_OUTLIER.check.outside(ledger.schema, never_extreme), F.col("salary")),
         }
     )
-    with_emails = _per_month(lookup(versions, tables["shared"], ["email"]))
-    standing = lookup(with_emails, tables["spreads"], ["month"], keys_like=_per_month(versions))
-    summaries = (
-        _complete_scores(standing)
-        .groupBy("month")
-        .agg(
-            F.count("*").alias("total_employees"),
-            *level_counts(),
-            F.sum("total_issues").alias("total_issues_found"),
-        )
-    )
-    # A month in which everyone was deleted still gets its row.
-    every_month = changes.sparkSession.tvf.posexplode(calendar).toDF("month", "audit_month")
-    return every_month.join(summaries, "month", "left").fillna(0).orderBy("month").drop("month")
+    collapsed = entries.groupBy("since", *_FACTS).agg(F.expr("sum(records) AS records"))
+    return _summarise(_month_end_balances(collapsed, limits))
 
 
-def _versions(employees: DataFrame, dated_changes: DataFrame, calendar: Column) -> DataFrame:
-    """Email, salary, own score and span of every version that was current at some month end."""
-    facts = (blank_to_null("email").alias("email"), "salary", "risk_score", "total_issues")
-    edits = ROW_RULES.audit(dated_changes).select(
-        "employee_id", "audit_month", "change_kind", *CHANGE_ORDER, *facts
-    )
-    month_number = F.array_position(calendar, F.col("audit_month")).cast("int") - 1
-    closing = latest_changes(edits, "audit_month").select(
-        "employee_id", month_number.alias("since"), is_delete().alias("deleted"), *facts
-    )
-    opening = ROW_RULES.audit(employees).select(
-        "employee_id", F.lit(-1).alias("since"), F.lit(False).alias("deleted"), *facts
+def _corrections(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ledger entries for each employee's last change of each month, valid `since` that month.
+
+    A delete enters with no records, so that even a month of nothing but deletes is on the ledger.
+    """
+    record = F.struct(*_FACTS)
+    edits = ROW_RULES.audit(changes).withColumn("since", F.trunc(F.to_date("changed_at"), "month"))
+    closing = latest_changes(edits, _FACTS, per=["since"]).select(
+        "employee_id", "since", F.when(~is_delete(), record).alias("new")
     )
+    touched = employees.join(changed_ids(changes), "employee_id", "left_semi")
+    opening = ROW_RULES.audit(touched).select("employee_id", record.alias("new"))
+
     # By now an employee has at most one row per month, so no window is large.
-    replaced_in = F.lead("since").over(Window.partitionBy("employee_id").orderBy("since"))
-    spans = opening.unionByName(closing).withColumns(
-        {
-            "through": F.coalesce(replaced_in, F.array_size(calendar)) - 1,
-            "since": F.greatest("since", F.lit(0)),
-        }
+    replaced = F.lag("new").over(Window.partitionBy("employee_id").orderBy("since"))
+    steps = closing.unionByName(opening, allowMissingColumns=True).withColumn("old", replaced)
+    sides = steps.where("since IS NOT NULL").selectExpr(
+        "since",
+        """stack(2, new, int(new IS NOT NULL), new.email IS DISTINCT FROM old.email,
+                    old, -int(old IS NOT NULL), false) AS (record, records, new_email)""",
     )
-    return spans.where("NOT deleted AND since <= through").drop("employee_id", "deleted")
-
+    return sides.select("since", "record.*", "records", "new_email")
 
-def _per_month(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("month", F.explode(F.sequence(*_SPAN)))
 
+def _salary_limits(employees: DataFrame, corrections: DataFrame) -> dict[date, Limits]:
+    """The outlier limits at each month end. The calendar bounds their number."""
+    opening, monthly = run_concurrently(
+        employees.sparkSession,
+        {
+            "opening": lambda: measure_moments(employees, "salary"),
+            "monthly": lambda: measure_moments_by(corrections, "salary", "since", weight="records"),
+        },
+    ).values()
+    months = sorted(monthly)
+    moved = accumulate(monthly[month] for month in months)
+    return {
+        month: (opening + so_far).limits(_OUTLIER.check.deviations)
+        for month, so_far in zip(months, moved)
+    }
+
+
+def _reused_emails(ledger: DataFrame) -> DataFrame:
+    """The emails that were taken more than once. No other can ever have been shared."""
+    takings = ledger.where("new_email AND email <> ''").groupBy("email")
+    return takings.agg(F.expr("count(*) > 1 AS reused")).where("reused")
+
+
+def _month_end_balances(entries: DataFrame, limits: dict[date, Limits]) -> DataFrame:
+    """The `records` at each month end, by email, own score and whether their salary is extreme."""
+    months = ", ".join(
+        f"struct(DATE '{month}', {each.low:f}, {each.high:f})" for month, each in limits.items()
+    )
+    shape = "array<struct<audit_month: date, low: decimal(18,2), high: decimal(18,2)>>"
+    by_month = entries.selectExpr("*", f"inline(CAST(array({months}) AS {shape}))")
+    extreme = F.expr("if(salary > 0 AND salary NOT BETWEEN low AND high, 1, 0) AS extreme")
+    return (
+        by_month.where("since IS NULL OR since <= audit_month")
+        .groupBy("audit_month", "email", "risk_score", "total_issues", extreme)
+        .agg(F.expr("sum(records) AS records"))
+    )
 
-def _months_shared(versions: DataFrame) -> DataFrame:
-    """`(email, shared_in)`: the months in which several employees held the email.
 
-    Emails that occur in a single version, which is most, are set aside before months are listed.
-    """
-    spans = versions.where(F.isnotnull("email")).groupBy("email", *_SPAN).count()
-    uses = F.sum("count").over(Window.partitionBy("email"))
-    reused = spans.withColumn("uses", uses).where("uses > 1")
-    holders = _per_month(reused).groupBy("email", "month").agg(F.sum("count").alias("holders"))
-    shared = holders.where("holders > 1")
-    return shared.groupBy("email").agg(F.collect_list("month").alias("shared_in"))
-
-
-def _complete_scores(standing: DataFrame) -> DataFrame:
-    """Add the month's two table-wide flags to each version's own score and issue count."""
-    duplicate, outlier = STANDARD_RULES["duplicate_email"], STANDARD_RULES["salary_outlier"]
-    is_shared = F.array_contains("shared_in", F.col("month"))
-    is_far = F.abs(deviations_from_mean("salary")) > outlier.check.deviations
-    shared = F.when(is_shared, 1).otherwise(0)
-    extreme = F.when((F.col("salary") > 0) & is_far, 1).otherwise(0)
-    score = F.col("risk_score") + shared * duplicate.weight + extreme * outlier.weight
-    return standing.withColumns(
-        {
-            "risk_level": STANDARD_RULES.bands.level(score),
-            "total_issues": F.col("total_issues") + shared + extreme,
-        }
+def _summarise(balances: DataFrame) -> DataFrame:
+    # The window holds one row per score that occurs with the email, however many hold it.
+    holders = F.sum("records").over(Window.partitionBy("audit_month", "email"))
+    shared = F.when(F.isnotnull("email") & (holders > 1), 1).otherwise(0)
+    scored = balances.withColumn("shared", shared).selectExpr(
+        "audit_month",
+        "records",
+        f"risk_score + shared * {_DUPLICATE.weight} + extreme * {_OUTLIER.weight} AS risk_score",
+        "total_issues + shared + extreme AS total_issues",
+    )
+    levels = [
+        F.expr(f"sum(if(risk_level = '{level}', records, 0)) AS {name}")
+        for level, name in LEVEL_COLUMNS.items()
+    ]
+    return (
+        scored.withColumn("risk_level", STANDARD_RULES.bands.level())
+        .groupBy("audit_month")
+        .agg(
+            F.expr("sum(records) AS total_employees"),
+            *levels,
+            F.expr("sum(records * total_issues) AS total_issues_found"),
+        )
+        .transform(sort_few, "audit_month")
     )

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rosterlint.concurrency import run_concurrently
 from rosterlint.hr import identity, listings, profiles, results, salaries
-from rosterlint.hr.changes import apply_changes
-from rosterlint.hr.checks import CHECKED_COLUMNS
+from rosterlint.hr.checks import audit
+from rosterlint.hr.history import audit_after_changes
 from rosterlint.hr.loading import triage
-from rosterlint.operators.concurrency import run_concurrently
-from rosterlint.operators.materialize import materialize
 from rosterlint.schema import DECLARED_EMPLOYEE_SCHEMA, without_lengths
 from rosterlint.sources.catalog import create_database, recreate_table
 from rosterlint.sources.datasets import read_dataset, write_dataset, write_datasets, write_manifest
@@ -56,15 +55,12 @@ class AuditDatabase:
     ) -> DataFrame:
         """Bring the stored results up to date with changes to the employees; report each `action`.
 
-        The whole changed table is audited, since one edit can move the salary limits or share an
-        email for employees nobody touched. Only new and changed results take the new run time.
+        Only new and changed results take the new run time. Those of deleted employees go.
         """
-        audits = self._releases("audits")
         with_action = without_lengths(results.RESULT_SCHEMA).add("action", StringType())
-        stored = read_dataset(self.spark, f"{audits.current()}/results", with_action)
-        changed = apply_changes(employees, changes).select("employee_id", *CHECKED_COLUMNS)
-        fresh = results.audit_results(materialize(changed).frame, run_time)
-        with audits.publish() as release:
+        stored = read_dataset(self.spark, f"{self.latest_audit()}/results", with_action)
+        fresh = results.as_results(audit_after_changes(employees, changes), run_time)
+        with self._releases("audits").publish() as release:
             refreshed = write_dataset(results.merge_results(stored, fresh), f"{release}/results")
         self._recreate("results", release)
         return refreshed
@@ -74,14 +70,23 @@ class AuditDatabase:
         lines = read_lines(self.spark, source, source_format)
         with self._releases("audits").publish() as release:
             stored = _store_load(lines, release)
-            run_time = datetime.combine(audit_date, time(), UTC)
-            stored["results"] = _store_new_results(stored["employees"], run_time, release)
-            queries = _audit_queries(stored["employees"], stored["results"], audit_date)
-            manifest = write_manifest({**stored, **write_datasets(queries, release)}, release)
+            employees = stored["employees"]
+            plain, scored = run_concurrently(
+                self.spark,
+                {
+                    "plain": lambda: _store_employee_queries(employees, audit_date, release),
+                    "scored": lambda: _store_result_queries(employees, audit_date, release),
+                },
+            ).values()
+            manifest = write_manifest({**stored, **scored, **plain}, release)
         for dataset in _TABLES:
             self._recreate(dataset, release)
         return manifest
 
+    def latest_audit(self) -> str:
+        """The folder of the current results, and of the queries written with them."""
+        return self._releases("audits").current()
+
     def _releases(self, kind: str) -> Releases:
         return Releases(self.spark, f"{self.folder}/{kind}")
 
@@ -99,25 +104,32 @@ def _store_load(lines: DataFrame, release: str) -> dict[str, DataFrame]:
 
 
 def _store_new_results(employees: DataFrame, run_time: datetime, release: str) -> DataFrame:
-    fresh = results.audit_results(employees, run_time).withColumn("action", F.lit("inserted"))
+    fresh = results.as_results(audit(employees), run_time).withColumn("action", F.lit("inserted"))
     return write_dataset(fresh, f"{release}/results")
 
 
-def _audit_queries(employees: DataFrame, scores: DataFrame, today: date) -> dict[str, DataFrame]:
-    """Some of the queries measure their input as they are built, so all are built side by side."""
-    return run_concurrently(
-        {
-            "department_share": lambda: profiles.department_share(employees),
-            "missing_field_profile": lambda: profiles.missing_field_profile(employees),
-            "malformed_emails": lambda: listings.malformed_emails(employees),
-            "nonpositive_salaries": lambda: listings.nonpositive_salaries(employees),
-            "underage_compliance": lambda: listings.underage_compliance(employees),
-            "salary_zscores": lambda: salaries.salary_zscores(employees),
-            "duplicate_email_groups": lambda: identity.duplicate_email_groups(employees),
-            "risk_distribution": lambda: results.risk_distribution(scores),
-            "department_risk": lambda: results.department_risk(employees, scores),
-            "top_risk_records": lambda: results.top_risk_records(employees, scores),
-            "monthly_hiring": lambda: profiles.monthly_hiring(employees),
-            "expired_contracts": lambda: listings.expired_contracts(employees, today),
-        }
-    )
+def _store_employee_queries(employees: DataFrame, today: date, release: str) -> dict[str, DataFrame]:
+    """The nine queries that need no audit results."""
+    queries = {
+        "department_share": profiles.department_share(employees),
+        "missing_field_profile": profiles.missing_field_profile(employees),
+        "malformed_emails": listings.malformed_emails(employees),
+        "nonpositive_salaries": listings.nonpositive_salaries(employees),
+        "underage_compliance": listings.underage_compliance(employees),
+        "salary_zscores": salaries.salary_zscores(employees),
+        "duplicate_email_groups": identity.duplicate_email_groups(employees),
+        "monthly_hiring": profiles.monthly_hiring(employees),
+        "expired_contracts": listings.expired_contracts(employees, today),
+    }
+    return write_datasets(queries, release)
+
+
+def _store_result_queries(employees: DataFrame, today: date, release: str) -> dict[str, DataFrame]:
+    """The audit results, and the three queries that read them."""
+    scores = _store_new_results(employees, datetime.combine(today, time(), UTC), release)
+    queries = {
+        "risk_distribution": results.risk_distribution(scores),
+        "department_risk": results.department_risk(employees, scores),
+        "top_risk_records": results.top_risk_records(employees, scores),
+    }
+    return {"results": scores, **write_datasets(queries, release)}

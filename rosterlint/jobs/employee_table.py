@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlint.hr.changes import latest_changes, surviving_rows
+from rosterlint.hr.changes import CHANGE_HEADER, changed_ids, latest_changes, surviving_rows
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import Materialized, materialize
-from rosterlint.schema import CHANGE_SCHEMA, EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA
+from rosterlint.schema import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
 from rosterlint.sources.datasets import empty_dataset, read_dataset, write_dataset
 from rosterlint.sources.releases import Releases
 
@@ -31,6 +31,7 @@ class Snapshot:
     release: str | None
 
     def rows(self) -> DataFrame:
+        """One row per current employee."""
         untouched = self.start.join(self.changes, _KEY, "left_anti")
         return untouched.unionByName(surviving_rows(self.changes))
 
@@ -57,20 +58,29 @@ class Merge:
     after: Snapshot
     touched: Materialized | None
 
-    def touched_rows(self, *columns: str) -> DataFrame:
+    def touched_rows(self) -> DataFrame:
         """The batch's employees as they were (`current` is false) and as they are now."""
-        was, now = (
-            snapshot.rows_with(self.touched).select(*columns, F.lit(current).alias("current"))
-            for snapshot, current in ((self.before, False), (self.after, True))
-        )
+        was = self.before.rows_with(self.touched).withColumn("current", F.lit(False))
+        now = self.after.rows_with(self.touched).withColumn("current", F.lit(True))
         return was.unionByName(now)
 
 
 class EmployeeTable:
-    """The stored table under `folder`. Order, repetition and batching of changes do not matter."""
-
-    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
+    """The stored table under `folder`. Order, repetition and batching of changes do not matter.
+
+    A job that follows only some columns names them in `schema`. `keep` is as in `Releases`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType = EMPLOYEE_SCHEMA,
+        keep: int | None = None,
+    ):
         self._spark = spark
+        self._schema = schema
+        self._change_schema = StructType([*schema, *[CHANGE_SCHEMA[name] for name in CHANGE_HEADER]])
         self._starts = Releases(spark, f"{folder}/start")
         self._merges = Releases(spark, f"{folder}/merges", keep)
 
@@ -78,13 +88,14 @@ class EmployeeTable:
         """Store the starting rows, which are older than every change."""
         if self._starts.latest() is None:
             with self._starts.publish() as release:
-                write_dataset(employees.select(*EMPLOYEE_COLUMNS), f"{release}/employees")
+                write_dataset(employees.selectExpr(*self._schema.names), f"{release}/employees")
 
     def snapshot(self) -> Snapshot:
-        start = read_dataset(self._spark, f"{self._starts.current()}/employees", EMPLOYEE_SCHEMA)
+        """The table as last published."""
+        start = read_dataset(self._spark, f"{self._starts.current()}/employees", self._schema)
         release = self._merges.latest()
         if release is None:
-            return Snapshot(start, empty_dataset(self._spark, CHANGE_SCHEMA), None)
+            return Snapshot(start, empty_dataset(self._spark, self._change_schema), None)
         return self._snapshot_in(release, start)
 
     def merge(self, changes: DataFrame) -> Snapshot:
@@ -95,17 +106,19 @@ class EmployeeTable:
     @contextmanager
     def merging(self, changes: DataFrame) -> Iterator[Merge]:
         """`merge`, published when the block ends together with whatever it attached to `after`."""
-        before = self.snapshot()
-        touched, winners = None, latest_changes(changes)
-        if before.release:
-            touched = materialize(changes.select(*_KEY).distinct())
+        before, columns = self.snapshot(), self._schema.names
+        changes = changes.selectExpr(*self._change_schema.names)
+        if before.release is None:
+            touched, winners = None, latest_changes(changes, columns)
+        else:
+            touched = materialize(changed_ids(changes))
             contested = lookup(before.changes, touched, _KEY, "left_semi").unionByName(changes)
             settled = lookup(before.changes, touched, _KEY, "left_anti")
-            winners = settled.unionByName(latest_changes(contested))
+            winners = settled.unionByName(latest_changes(contested, columns))
         with self._merges.publish() as release:
             write_dataset(winners, f"{release}/changes")
             yield Merge(before, self._snapshot_in(release, before.start), touched)
 
     def _snapshot_in(self, release: str, start: DataFrame) -> Snapshot:
-        changes = read_dataset(self._spark, f"{release}/changes", CHANGE_SCHEMA)
+        changes = read_dataset(self._spark, f"{release}/changes", self._change_schema)
         return Snapshot(start, changes, release)

@@ -3,14 +3,15 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlint.concurrency import run_concurrently
 from rosterlint.hr import reports
-from rosterlint.hr.checks import audit
-from rosterlint.operators.concurrency import run_concurrently
-from rosterlint.operators.materialize import materialize
+from rosterlint.hr.checks import STANDARD_RULES
+from rosterlint.operators.materialize import checkpoint, stage
 from rosterlint.schema import EMPLOYEE_COLUMNS, LINE_COLUMNS
 from rosterlint.sources.datasets import write_datasets, write_manifest
 from rosterlint.sources.export import EMPLOYEE_EXPORT
@@ -42,31 +43,48 @@ def publish_report(
 
     The new report replaces the earlier one as a whole, and only once it is complete.
     """
-    audited = materialize(audit(records)).frame
-    totals, departments = run_concurrently(
-        {
-            "totals": lambda: materialize(reports.audit_totals(audited)).frame,
-            "departments": lambda: materialize(reports.department_summary(audited)).frame,
-        }
-    ).values()
-    tables = {
+    spark, audited = records.sparkSession, STANDARD_RULES.audit(records, reused=True)
+    with Releases(spark, output_folder).publish() as folder:
+        write = partial(write_datasets, folder=folder, file_format=file_format)
+        sections = run_concurrently(
+            spark,
+            {
+                "extracts": lambda: write({**_extracts(audited), **attachments}),
+                "headlines": lambda: write(_headline_tables(audited, report_date)),
+                "departments": lambda: write(_department_tables(audited)),
+            },
+        )
+        stored = {name: table for tables in sections.values() for name, table in tables.items()}
+        manifest = write_manifest(stored, folder, file_format)
+    summary = stored["audit_summary"].first()
+    logger.info("Published %s: %s", folder, summary.asDict())
+    return Report(folder, stored, manifest, summary, audited)
+
+
+def _extracts(audited: DataFrame) -> dict[str, DataFrame]:
+    return {
         "audit_log": reports.audit_log(audited),
         "clean_records": reports.clean_records(audited),
         "high_risk_records": reports.high_risk_records(audited),
+    }
+
+
+def _headline_tables(audited: DataFrame, report_date: date) -> dict[str, DataFrame]:
+    totals = checkpoint(reports.audit_totals(audited))
+    return {
         "audit_summary": reports.audit_summary(totals),
         "dashboard_kpis": reports.dashboard_kpis(totals, report_date),
         "issue_counts": reports.issue_counts(totals),
         "issue_breakdown": reports.issue_breakdown(totals),
-        "department_summary": departments.orderBy("department"),
-        "department_dashboard": reports.department_dashboard(departments),
-        **attachments,
     }
-    with Releases(records.sparkSession, output_folder).publish() as folder:
-        stored = write_datasets(tables, folder, file_format)
-        manifest = write_manifest(stored, folder, file_format)
-    summary = stored["audit_summary"].first()
-    logger.info("Published %s: %s", folder, summary.asDict())
-    return Report(folder, stored, manifest, summary, audited)
+
+
+def _department_tables(audited: DataFrame) -> dict[str, DataFrame]:
+    summary = checkpoint(reports.department_summary(audited))
+    return {
+        "department_summary": summary,
+        "department_dashboard": reports.department_dashboard(summary),
+    }
 
 
 def audit_export(
@@ -83,7 +101,7 @@ def audit_export(
     """
     parsed = EMPLOYEE_EXPORT.scan(read_lines(spark, source, source_format)).drop("mistyped")
     text_if_malformed = F.when(F.col("malformed"), F.col("line_text"))
-    lines = materialize(parsed.withColumn("line_text", text_if_malformed)).frame
+    lines = stage(parsed.withColumn("line_text", text_if_malformed))
     records = lines.where("NOT malformed").select("line_id", *EMPLOYEE_COLUMNS)
     quarantine = lines.where("malformed").select(*LINE_COLUMNS)
     return publish_report(records, output_folder, report_date, file_format, quarantine=quarantine)

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlint.functions.values import any_of, is_blank, is_missing, whole_match
+from rosterlint.functions.quoting import quote_name, quote_text
+from rosterlint.functions.values import anchored, missing_sql
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import materialize
-from rosterlint.operators.moments import Moments, measure_moments
-
-Marker = Callable[[DataFrame], DataFrame]
+from rosterlint.operators.moments import Limits, measure_moments
 
 
 class RowCheck(ABC):
@@ -24,12 +23,20 @@ class RowCheck(ABC):
         """True where the record fails, false where it passes, never null."""
 
 
+@dataclass(frozen=True)
+class Marker:
+    """The step that adds a table check's flag to rows, and whether it has to shuffle them."""
+
+    add_flag: Callable[[DataFrame], DataFrame]
+    shuffles: bool = False
+
+
 class TableCheck(ABC):
     """A check that compares a record with the rest of its table."""
 
     @abstractmethod
     def measure(self, records: DataFrame, flag: str) -> Marker:
-        """Aggregate the table now, and return the step that adds the flag to its rows."""
+        """Aggregate the table now, and return the step that flags its rows."""
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class Missing(RowCheck):
     column: str
 
     def condition(self, schema: StructType) -> Column:
-        return is_missing(schema[self.column])
+        return F.expr(missing_sql(schema[self.column]))
 
 
 @dataclass(frozen=True)
@@ -51,8 +58,8 @@ class Mismatch(RowCheck):
     missing_fails: bool = False
 
     def condition(self, schema: StructType) -> Column:
-        mismatch = ~whole_match(F.col(self.column), self.pattern)
-        return F.when(is_blank(self.column), self.missing_fails).otherwise(mismatch)
+        mismatch = f"{quote_name(self.column)} NOT RLIKE {quote_text(anchored(self.pattern))}"
+        return F.expr(f"if({missing_sql(schema[self.column])}, {self.missing_fails}, {mismatch})")
 
 
 @dataclass(frozen=True)
@@ -63,7 +70,8 @@ class Below(RowCheck):
     limit: float
 
     def condition(self, schema: StructType) -> Column:
-        return ~is_missing(schema[self.column]) & (F.col(self.column) < self.limit)
+        below = f"{quote_name(self.column)} < {self.limit}"
+        return F.expr(f"NOT {missing_sql(schema[self.column])} AND {below}")
 
 
 @dataclass(frozen=True)
@@ -83,21 +91,24 @@ class Outlier(TableCheck):
     column: str
     deviations: float = 3
 
-    def condition(self, schema: StructType, moments: Moments) -> Column:
-        value = F.col(self.column)
-        positive = ~is_missing(schema[self.column]) & (value > 0)
-        return positive & moments.beyond(value, self.deviations)
+    def outside(self, schema: StructType, limits: Limits) -> Column:
+        """The flag, for limits that are already known."""
+        value = quote_name(self.column)
+        positive = F.expr(f"NOT {missing_sql(schema[self.column])} AND {value} > 0")
+        return positive & limits.exceeded_by(F.expr(value))
 
     def measure(self, records: DataFrame, flag: str) -> Marker:
-        condition = self.condition(records.schema, measure_moments(records, self.column))
-        return lambda rows: rows.withColumn(flag, condition)
+        limits = measure_moments(records, self.column).limits(self.deviations)
+        condition = self.outside(records.schema, limits)
+        return Marker(lambda rows: rows.withColumn(flag, condition))
 
 
 @dataclass(frozen=True)
 class Duplicate(TableCheck):
     """Another record has exactly the same value, also in the columns of `together_with`.
 
-    Every copy fails, the first too. A record that misses one of the values passes.
+    Every copy fails, the first too. A record that misses one of the values passes. Copies are
+    counted before the shuffle and looked up afterwards, so no value's records meet in one task.
     """
 
     column: str
@@ -105,12 +116,12 @@ class Duplicate(TableCheck):
 
     def measure(self, records: DataFrame, flag: str) -> Marker:
         keys = [self.column, *self.together_with]
-        complete = records.where(~any_of(is_missing(records.schema[key]) for key in keys))
-        values = complete.groupBy(*keys).agg((F.count("*") > 1).alias("_repeated"))
-        repeated = materialize(values.where("_repeated"))
+        complete = " AND ".join(f"NOT {missing_sql(records.schema[key])}" for key in keys)
+        values = records.where(complete).groupBy(*map(quote_name, keys))
+        repeated = materialize(values.agg(F.expr("count(*) > 1 AS _repeated")).where("_repeated"))
 
-        def mark(rows: DataFrame) -> DataFrame:
+        def add_flag(rows: DataFrame) -> DataFrame:
             joined = lookup(rows, repeated, keys, keys_like=records)
-            return joined.withColumn(flag, F.isnotnull("_repeated")).drop("_repeated")
+            return joined.withColumn(flag, F.expr("_repeated IS NOT NULL")).drop("_repeated")
 
-        return mark
+        return Marker(add_flag, shuffles=not repeated.fits_in_memory())

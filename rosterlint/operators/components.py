@@ -15,29 +15,33 @@ def connected_components(edges: DataFrame) -> Materialized:
     hangs itself under its lowest lower neighbour and the resulting trees collapse into their
     roots. Two passes at least halve the nodes, however long the paths are.
     """
-    remaining = _distinct_edges(edges)
+    remaining = materialize(_distinct_edges(edges))
     if not remaining.rows:
-        return remaining.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    labels = None
-    while remaining.rows:
-        links = remaining.frame.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        # Roots have no link of their own, so every walk breaks off with its root ahead of it.
-        roots = walk_up(links).finished.select("node", F.col("ahead").alias("component"))
-        if labels is None:
-            labels = roots
-        else:
-            labels = materialize(relabel(labels.frame, "component", roots).unionByName(roots.frame))
-        remaining = _distinct_edges(relabel(relabel(remaining.frame, "a", roots), "b", roots))
-    return labels
+        return remaining.select(F.expr("a AS node"), F.expr("b AS component"))
+    labels = roots = _collapse(remaining.frame)
+    while True:
+        between_roots = relabel(relabel(remaining.frame, "a", roots), "b", roots)
+        remaining = materialize(_distinct_edges(between_roots), staged=True)
+        if not remaining.rows:
+            return labels
+        roots = _collapse(remaining.frame)
+        relabelled = relabel(labels.frame, "component", roots)
+        labels = materialize(relabelled.unionByName(roots.frame))
 
 
 def relabel(rows: DataFrame, column: str, components: Materialized) -> DataFrame:
     """Replace the nodes in a column by their components."""
-    labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    labels = components.select(F.col("node").alias(column), F.expr("component AS _label"))
     labelled = lookup(rows, labels, [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _distinct_edges(edges: DataFrame) -> Materialized:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _collapse(edges: DataFrame) -> Materialized:
+    """Give each node that has a lower neighbour the root of its tree as its component."""
+    links = edges.groupBy(F.expr("b AS node")).agg(F.expr("min(a) AS parent"))
+    # Roots have no link of their own, so every walk breaks off with its root ahead of it.
+    return walk_up(links).finished.select("node", F.expr("ahead AS component"))

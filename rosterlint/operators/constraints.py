@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import any_of
+from rosterlint.functions.quoting import quote_name
 from rosterlint.operators.joins import lookup
 
 
 def _any_null(columns: Sequence[str]) -> Column:
-    return any_of(F.isnull(column) for column in columns)
+    return F.expr(" OR ".join(f"{quote_name(column)} IS NULL" for column in columns))
 
 
 def primary_key_violations(records: DataFrame, keys: Sequence[str]) -> DataFrame:

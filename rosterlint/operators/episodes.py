@@ -1,40 +1,99 @@
-"""Runs of consecutive entries in which a flag is set."""
+"""Runs of consecutive entries in which a flag is set.
+
+An ordinary history goes through a window. A very long one is cut into slices that are worked on
+side by side, and each slice is told only what it needs to know of its neighbours.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import true_labels
-from rosterlint.operators.materialize import materialize
-from rosterlint.operators.slices import slice_in_order, with_position, with_previous
+from rosterlint.functions.quoting import quote_name, quote_text
+from rosterlint.operators.materialize import checkpoint
+from rosterlint.operators.skew import SLICE, find_hot_keys, slice_in_order
 
 
 def flag_episodes(
-    entries: DataFrame, key: str, order: Sequence[str], flags: Sequence[str], detail: str
+    entries: DataFrame,
+    key: str,
+    order: Sequence[str],
+    flags: Sequence[str],
+    detail: str,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """`(key, flag, episode, opened, closed)` for every maximal run of a flag in a key's history.
 
     `opened` is the `detail` of the run's first entry and `closed` that of the entry after its
-    last, null if the run has not ended. Keys and flags are never null, and entries that tie in
-    `order` are copies. A long history is spread over many tasks.
+    last, null if the run has not ended. Keys, flags and details are never null, and entries that
+    tie in `order` are copies. `keys_like` is a cheaper frame in which to look for hot keys.
     """
-    state = F.expr(" + ".join(f"bigint(`{flag}`) * {1 << bit}" for bit, flag in enumerate(flags)))
-    packed = entries.select(key, *order, detail, state.alias("state"))
-    sliced = materialize(slice_in_order(packed, key, order)).frame
-
-    steps = with_previous(sliced, key, order, "state", "previous")
-    switched = F.col("state").bitwiseXOR(F.coalesce("previous", F.lit(0)))
-    names = true_labels(
-        {flag: switched.bitwiseAND(1 << bit) != 0 for bit, flag in enumerate(flags)}
+    bits = [f"if({quote_name(flag)}, {1 << bit}L, 0L)" for bit, flag in enumerate(flags)]
+    packed = entries.select(
+        key, *order, F.col(detail).alias("detail"), F.expr(f"{' + '.join(bits)} AS state")
     )
-    switches = steps.where(switched != 0).withColumn("flag", F.explode(F.array(*names)))
-    switches = materialize(switches.where(F.isnotnull("flag")).drop("state", "previous")).frame
-
-    # A flag starts unset, so its odd switches open an episode and its even ones close it.
-    numbered = with_position(switches, key, "flag", order, "switch")
-    opens = F.col("switch") % 2 == 1
-    return numbered.groupBy(key, "flag", F.expr("int((switch + 1) div 2) AS episode")).agg(
-        F.max(F.when(opens, F.col(detail))).alias("opened"),
-        F.max(F.when(~opens, F.col(detail))).alias("closed"),
+    is_hot = find_hot_keys(entries if keys_like is None else keys_like, [key])
+    if is_hot is None:
+        return _whole_histories(packed, key, order, flags)
+    ordinary = _whole_histories(packed.where(~is_hot), key, order, flags)
+    return ordinary.unionByName(_sliced_histories(packed.where(is_hot), key, order, flags))
+
+
+def _whole_histories(
+    packed: DataFrame, key: str, order: Sequence[str], flags: Sequence[str]
+) -> DataFrame:
+    history = Window.partitionBy(key).orderBy(*order)
+    switches = _switches(packed, F.lag("state").over(history), flags)
+    series = Window.partitionBy(key, "flag").orderBy(*order)
+    return _episodes(switches, key, F.row_number().over(series), F.lead("detail").over(series))
+
+
+def _sliced_histories(
+    packed: DataFrame, key: str, order: Sequence[str], flags: Sequence[str]
+) -> DataFrame:
+    """Both broadcasts are bounded: per flag, one row for each slice and for each hot key."""
+    sliced = slice_in_order(packed.distinct(), key, order)
+
+    ends = sliced.groupBy(key, SLICE).agg(F.max_by("state", F.struct(*order)).alias("last_state"))
+    inherited = F.lag("last_state").over(Window.partitionBy(key).orderBy(SLICE))
+    starts = ends.select(key, SLICE, inherited.alias("inherited"))
+    history = Window.partitionBy(key, SLICE).orderBy(*order)
+    previous = F.coalesce(F.lag("state").over(history), "inherited")
+    switches = checkpoint(_switches(sliced.join(F.broadcast(starts), [key, SLICE]), previous, flags))
+
+    part = [key, "flag", SLICE]
+    tallies = switches.groupBy(*part).agg(
+        F.count("*").alias("switches"), F.min_by("detail", F.struct(*order)).alias("first_detail")
+    )
+    across_slices = Window.partitionBy(key, "flag").orderBy(SLICE)
+    neighbours = tallies.select(
+        *part,
+        (F.sum("switches").over(across_slices) - F.col("switches")).alias("earlier_switches"),
+        F.lead("first_detail").over(across_slices).alias("later_detail"),
+    )
+    series = Window.partitionBy(*part).orderBy(*order)
+    return _episodes(
+        switches.join(F.broadcast(neighbours), part),
+        key,
+        number=F.row_number().over(series) + F.col("earlier_switches"),
+        following=F.coalesce(F.lead("detail").over(series), "later_detail"),
+    )
+
+
+def _switches(entries: DataFrame, previous_state: Column, flags: Sequence[str]) -> DataFrame:
+    """One row for each entry and `flag` that it sets or clears. All flags start out unset."""
+    switched = F.col("state").bitwiseXOR(F.coalesce(previous_state, F.lit(0)))
+    names = ", ".join(
+        f"if(getbit(switched, {bit}) = 1, {quote_text(flag)}, NULL)"
+        for bit, flag in enumerate(flags)
+    )
+    steps = entries.withColumn("switched", switched).where("switched <> 0")
+    return steps.selectExpr("*", f"explode(array({names})) AS flag").where("flag IS NOT NULL")
+
+
+def _episodes(switches: DataFrame, key: str, number: Column, following: Column) -> DataFrame:
+    """A flag's odd-numbered switches each open an episode, which the following switch closes."""
+    numbered = switches.withColumns({"number": number, "closed": following})
+    return numbered.where("number % 2 = 1").selectExpr(
+        quote_name(key), "flag", "int((number + 1) div 2) AS episode", "detail AS opened", "closed"
     )

@@ -1,8 +1,8 @@
 """Following parent links to any depth, through broken links and cycles.
 
-All functions take links `(node, parent)` with unique nodes. They work by pointer doubling: after
-k passes a node has walked 2^k links, so a chain of a million needs twenty passes, and no pass
-holds more than one row per node.
+All functions take links `(node, parent)` with unique nodes. They work by pointer jumping: in each
+pass a node's walk is continued with the walks of the nodes ahead of it, which at least doubles its
+length. A chain of a million needs at most twenty passes, each with one row per node.
 """
 
 from collections.abc import Sequence
@@ -16,14 +16,23 @@ from rosterlint.operators.materialize import Materialized, materialize
 
 TOP, DANGLING, LOOPING = "top", "dangling", "looping"
 
+# Once the walks are broadcast, further jumps in the same pass cost neither shuffle nor storage.
+_JUMPS_PER_BROADCAST = 3
+_PASSES_BETWEEN_STAGES = 4
+_UNDECIDED = {"undecided": "ending IS NULL"}
+
 
 @dataclass(frozen=True)
 class Walks:
-    """Every node's walk towards its root: `passes[k]` is its state after 2^k nodes.
-
-    A state has the `last` node visited and its `depth`, the node `ahead` of it, the `lowest` node
-    visited, and once known the `ending`. For a looping walk, `cycle` is the lowest node of the
-    cycle it runs into, and `ahead` lies on that cycle.
+    """Every node's walk towards its root, as it stood at the start and after each pass.
+
+    Columns of a walk:
+      last, depth  the last node visited, and the number of links to it
+      ahead        the parent of `last`; for a looping walk it lies on the cycle
+      lowest       the lowest node visited
+      ending       TOP, DANGLING or LOOPING, once that is known
+      cycle        for a looping walk, the lowest node of the cycle that it runs into
+      joined       the nodes whose walks were appended in this pass
     """
 
     passes: Sequence[Materialized]
@@ -39,7 +48,7 @@ class Walks:
         member lies ahead of some walk, and nothing else does.
         """
         looping = self.finished.frame.where(F.col("ending") == LOOPING)
-        return looping.select(F.col("ahead").alias("node"), "cycle").distinct()
+        return looping.selectExpr("ahead AS node", "cycle").distinct()
 
     def extend_to(self, links: DataFrame) -> DataFrame:
         """The finished walks of further nodes, each of whose existing parents was walked."""
@@ -48,70 +57,69 @@ class Walks:
     def push_up(self, totals: DataFrame, merge: Sequence[Column]) -> DataFrame:
         """Widen per-node `totals` to totals over each node and everything below it.
 
-        `merge` aggregates rows of `totals` into a row with the same columns. Totals circle on a
-        cycle and are meaningless for its members.
+        Each pass is replayed by sending a node's totals to the nodes that its walk joined.
+        `merge` aggregates rows of `totals` into a row with the same columns. Only walked nodes
+        are returned. Totals circle on a cycle and are meaningless for its members.
         """
-        for walks in self.passes[:-1]:
-            ancestors = walks.frame.where(_goes_on()).select("node", "ahead")
-            here_and_ahead = F.explode(F.array("node", "ahead"))
-            sent = totals.join(ancestors, "node", "left").withColumn("node", here_and_ahead)
-            totals = sent.where(F.isnotnull("node")).groupBy("node").agg(*merge)
+        for walks in self.passes[1:] or self.passes:
+            receivers = walks.select("node", F.expr("array_append(joined, node) AS receivers"))
+            sent = totals.join(receivers.broadcast_if_small(), "node")
+            totals = sent.withColumn("node", F.explode("receivers")).groupBy("node").agg(*merge)
         return totals
 
 
 def walk_up(links: DataFrame) -> Walks:
-    """Double every walk until each is known to reach a root, break off or loop."""
-    undecided = F.isnull("ending")
-    passes = [materialize(_start(links), undecided=undecided)]
+    """Lengthen every walk until each is known to reach a root, break off or loop."""
+    passes = [materialize(_start(links), _UNDECIDED)]
     while passes[-1].counts["undecided"]:
-        walks = passes[-1]
-        doubled = _jump(walks.frame.where(_goes_on()), walks)
-        ended = walks.frame.where(~_goes_on())
-        passes.append(materialize(doubled.unionByName(ended), undecided=undecided))
+        known = passes[-1]
+        walks = known.frame.withColumn("joined", F.expr("slice(joined, 1, 0)"))
+        for _ in range(_JUMPS_PER_BROADCAST if known.fits_in_memory() else 1):
+            walks = _jump(walks, known)
+        staged = len(passes) % _PASSES_BETWEEN_STAGES == 0
+        passes.append(materialize(walks, _UNDECIDED, staged))
     return Walks(passes)
 
 
 def inner_links(links: DataFrame) -> DataFrame:
     """The links of nodes that have a child. Leaves, usually most nodes, need not be walked."""
-    parents = links.select(F.col("parent").alias("node")).distinct()
+    parents = links.selectExpr("parent AS node").distinct()
     return links.join(parents, "node", "left_semi")
 
 
-def _goes_on() -> Column:
-    return F.isnull("ending") | (F.col("ending") == LOOPING)
-
-
 def _start(links: DataFrame) -> DataFrame:
-    node = F.col("node")
-    return links.select(
-        node,
-        node.alias("last"),
-        F.lit(0).cast("long").alias("depth"),
-        F.col("parent").alias("ahead"),
-        node.alias("lowest"),
-        F.when(F.isnull("parent"), TOP).alias("ending"),
-        F.lit(None).cast(links.schema["node"].dataType).alias("cycle"),
+    node_type = links.schema["node"].dataType.simpleString()
+    return links.selectExpr(
+        "node",
+        "node AS last",
+        "0L AS depth",
+        "parent AS ahead",
+        "node AS lowest",
+        f"if(parent IS NULL, '{TOP}', NULL) AS ending",
+        f"CAST(NULL AS {node_type}) AS cycle",
+        f"CAST(array() AS array<{node_type}>) AS joined",
     )
 
 
-def _jump(walks: DataFrame, onward_walks: Materialized) -> DataFrame:
-    """Append to each walk the walk of the node ahead of it.
+def _jump(walks: DataFrame, known: Materialized) -> DataFrame:
+    """Append to each walk the known walk of the node ahead of it. An ended walk stays as it is.
 
-    If both halves have the same lowest node, the walk has met that node twice. It has then been
+    If both parts have the same lowest node, the walk has met that node twice. It has then been
     all the way around a cycle, and that node is the cycle's lowest.
     """
-    onward = onward_walks.select(
-        F.col("node").alias("ahead"),
-        F.expr("struct(last, depth, ahead, lowest, ending, cycle) AS onward"),
+    handed_on = ("last", "depth", "ahead", "lowest", "ending", "cycle")
+    onward = known.select(
+        F.expr("node AS ahead"), *[F.expr(f"{name} AS next_{name}") for name in handed_on]
     )
     return lookup(walks, onward, ["ahead"]).selectExpr(
         "node",
-        "coalesce(onward.last, last) AS last",
-        "depth + coalesce(onward.depth + 1, 0) AS depth",
-        "if(onward IS NULL, ahead, onward.ahead) AS ahead",
-        "least(lowest, onward.lowest) AS lowest",
-        f"""coalesce(ending, onward.ending, CASE
-                WHEN onward IS NULL THEN '{DANGLING}'
-                WHEN lowest = onward.lowest THEN '{LOOPING}' END) AS ending""",
-        "coalesce(cycle, onward.cycle, if(lowest = onward.lowest, lowest, NULL)) AS cycle",
+        "coalesce(next_last, last) AS last",
+        "depth + coalesce(next_depth + 1, 0) AS depth",
+        "if(next_last IS NULL, ahead, next_ahead) AS ahead",
+        "least(lowest, next_lowest) AS lowest",
+        f"""coalesce(ending, next_ending, CASE
+                WHEN next_last IS NULL THEN '{DANGLING}'
+                WHEN lowest = next_lowest THEN '{LOOPING}' END) AS ending""",
+        "coalesce(cycle, next_cycle, if(lowest = next_lowest, lowest, NULL)) AS cycle",
+        "if(next_last IS NULL, joined, array_append(joined, ahead)) AS joined",
     )

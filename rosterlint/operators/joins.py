@@ -2,16 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.operators.materialize import Materialized, materialize
+from rosterlint.operators.skew import find_hot_keys, shuffle_partitions
 
-BROADCAST_SETTING = "spark.rosterlint.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-_PROBE_FRACTION = 0.01
-_MAX_HOT_KEYS = 1000
+_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 _SALT = "_salt"
 
 
@@ -25,48 +22,36 @@ def lookup(
     """Join `rows`, whose keys may be skewed, to a table with one row (or few) per key.
 
     The table is stored and measured first. If it fits `spark.rosterlint.broadcastBytes` it is
-    broadcast, and `rows` are not shuffled at all. Otherwise both sides are shuffled, with the
-    rows of hot keys spread over all partitions. Either way the result is that of a plain join.
-
-    `how` is "left", "inner", "left_semi" or "left_anti". Where `rows` are costly to compute,
-    `keys_like` names a cheaper frame with the same keys in which to look for the hot ones.
+    broadcast, and `rows` are not shuffled at all. Otherwise this is a `salted_join`.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how!r} join.")
     if isinstance(table, DataFrame):
         table = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if table.size_in_bytes <= limit:
+    if table.fits_in_memory():
         return rows.join(F.broadcast(table.frame), list(keys), how)
-    return _salted_join(rows, table.frame, keys, how, rows if keys_like is None else keys_like)
+    # A hash join spares sorting the rows, but cannot spill its share of the table.
+    method = "shuffle_hash" if table.fits_in_memory(shuffle_partitions(rows)) else "merge"
+    return salted_join(rows, table.frame.hint(method), keys, how, keys_like)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys_like: DataFrame
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle join in which a hot key's rows are salted and its table row is copied to each salt.
+    """A shuffle join that spreads a hot key's rows over all partitions, with a copy of its match.
 
-    The salt is the row's input partition. That separates even identical rows, and a retried
-    task salts its rows as the lost one did.
+    The salt is the row's input partition. That separates even identical rows, and a retried task
+    salts its rows as the lost one did. Where `rows` are costly to compute, `keys_like` names a
+    cheaper frame with the same keys in which to look for the hot ones.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot_hashes = _hot_hashes(keys_like, key_hash, partitions)
-    if not hot_hashes:
-        return rows.join(table.hint("merge"), list(keys), how)
-    salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}.")
+    is_hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
+    if is_hot is None:
+        return rows.join(table, list(keys), how)
+    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
-
-
-def _hot_hashes(rows: DataFrame, key_hash: Column, partitions: int) -> list[int]:
-    """Hashes of the keys, null included, that would fill half a shuffle partition on their own.
-
-    They are estimated from a sample. It decides only where rows are sent, never which are kept.
-    """
-    probe = rows.select(key_hash.alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("key_hash").count()
-    probed = counts.agg(F.sum("count")).scalar()
-    hot = counts.where((F.col("count") > 1) & (F.col("count") * (2 * partitions) > probed))
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

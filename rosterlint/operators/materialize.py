@@ -1,4 +1,4 @@
-"""Cutting lineage with a table on shared storage, measured while it is written."""
+"""Cutting lineage on shared storage, so that losing an executor never repeats finished work."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -7,48 +7,82 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlint.functions.quoting import quote_name
 from rosterlint.sources.datasets import write_dataset
-from rosterlint.sources.scratch import scratch_path
+from rosterlint.sources.scratch import checkpoint_folder, scratch_path
+
+BROADCAST_SETTING = "spark.rosterlint.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # What a row and each of its cells take in a join's hash table, apart from variable-length data.
-_ROW_BYTES = 32
+_ROW_BYTES = 48
 _CELL_BYTES = 16
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them. The quickest way to reuse narrow rows."""
+    checkpoint_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them as a Parquet table.
+
+    This suits wide rows, of which each reader wants a few columns. It also suits loops: a
+    checkpoint inherits the optimizer's size estimate, whose digits multiply with every self-join
+    until planning stalls, whereas a table is estimated afresh from its files.
+    """
+    return write_dataset(frame, scratch_path(frame.sparkSession, "table"))
+
+
 @dataclass(frozen=True)
 class Materialized:
-    """A stored intermediate result. Losing an executor never forces it to be recomputed."""
+    """Stored rows, with their size in memory and any `counts` taken while they were written."""
 
     frame: DataFrame
     rows: int
     size_in_bytes: int
     counts: Mapping[str, int]
 
+    def fits_in_memory(self, parts: int = 1) -> bool:
+        """Whether the table, or each of so many equal parts, is within the broadcast limit."""
+        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        return self.size_in_bytes <= int(limit) * parts
+
+    def broadcast_if_small(self) -> DataFrame:
+        """The table as one side of a join in which neither side repeats a key."""
+        return F.broadcast(self.frame) if self.fits_in_memory() else self.frame.hint("merge")
+
     def select(self, *columns: Column | str) -> "Materialized":
         """Pick or rename columns. The measured size remains as an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
 
-def materialize(frame: DataFrame, **counted: Column) -> Materialized:
-    """Write the rows to scratch space, also counting those that meet each named condition."""
+def materialize(
+    frame: DataFrame, counts: Mapping[str, str] | None = None, staged: bool = False
+) -> Materialized:
+    """`checkpoint` or `stage` the rows and measure them, counting named SQL conditions too."""
+    metrics = {
+        "_rows": "count(*)",
+        "_bytes": f"coalesce(sum({_row_bytes(frame.schema)}), 0)",
+        **{name: f"count_if({condition})" for name, condition in (counts or {}).items()},
+    }
     observation = Observation()
     observed = frame.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _bytes"),
-        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
+        observation, *[F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
     )
-    stored = write_dataset(observed, scratch_path(frame.sparkSession, "table"))
-    counts = dict(observation.get)
-    return Materialized(stored, counts.pop("_rows"), counts.pop("_bytes"), counts)
+    stored = stage(observed) if staged else checkpoint(observed)
+    measured = dict(observation.get)
+    return Materialized(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)
 
 
 def _row_bytes(schema: T.StructType) -> str:
     """SQL for a row's size in memory, which compressed file sizes understate many times over."""
     terms = [f"{_ROW_BYTES + _CELL_BYTES * len(schema)}L"]
     for field in schema:
+        value = quote_name(field.name)
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+            terms.append(f"coalesce(octet_length({value}), 0)")
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            terms.append(f"4L * coalesce(octet_length(string(`{field.name}`)), 0)")
+            terms.append(f"3L * coalesce(octet_length(string({value})), 0)")
     return " + ".join(terms)

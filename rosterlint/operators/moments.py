@@ -1,7 +1,8 @@
 """Mean and spread of a column, exact wherever its type allows.
 
 Floating-point sums depend on the order in which partitions finish, so a value on the edge of a
-limit could be flagged in one run and pass in the next. Decimal sums do not.
+limit could be flagged in one run and pass in the next. Decimal sums do not. Spark reduces the
+column to three sums, and the limits that follow from them go back into the plan as literals.
 """
 
 import math
@@ -13,38 +14,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlint.functions.values import is_missing
+from rosterlint.functions.quoting import quote_name
+from rosterlint.functions.values import missing_sql
 
 # Squares of up to this many digits can be summed over any table within Spark's 38.
 _EXACT_DIGITS = 12
 _ROOT_PRECISION = 10**40
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The lowest and the highest value that is still ordinary."""
+
+    low: Decimal | float
+    high: Decimal | float
+
+    def __and__(self, other: "Limits") -> "Limits":
+        return Limits(max(self.low, other.low), min(self.high, other.high))
+
+    def exceeded_by(self, value: Column) -> Column:
+        return (value < self.low) | (value > self.high)
+
+
 @dataclass(frozen=True)
 class Moments:
-    """`scatter` is the sum of squared distances from the mean; `scale` is None for floats."""
+    """Count, sum and sum of squares of numbers with `scale` decimals (None for floats)."""
 
     count: int
-    mean: Fraction
-    scatter: Fraction
+    total: Fraction
+    squares: Fraction
     scale: int | None
 
+    def __add__(self, other: "Moments") -> "Moments":
+        count, total = self.count + other.count, self.total + other.total
+        return Moments(count, total, self.squares + other.squares, self.scale)
+
+    @property
+    def mean(self) -> Fraction:
+        return self.total / self.count if self.count else Fraction(0)
+
     @property
-    def population_deviation(self) -> float:
-        return float(_root(self.scatter / self.count)) if self.count else 0.0
+    def scatter(self) -> Fraction:
+        """The sum of squared distances from the mean."""
+        return self.squares - self.mean * self.total
 
-    def beyond(self, value: Column, deviations: float) -> Column:
-        """Whether the value lies strictly more than so many sample deviations from the mean."""
+    @property
+    def population_deviation(self) -> Fraction:
+        return _root(self.scatter / self.count) if self.count else Fraction(0)
+
+    def limits(self, deviations: float) -> Limits:
+        """So many sample deviations to either side of the mean; none if the values are equal."""
         if not self.scatter:
-            return F.lit(False)
-        reach = Fraction(str(deviations)) * _root(self.scatter / (self.count - 1))
-        return self.above(value, self.mean + reach) | (value < -self._floor(reach - self.mean))
+            return Limits(self.floor(-math.inf), self.floor(math.inf))
+        return self.within(Fraction(str(deviations)) * _root(self.scatter / (self.count - 1)))
 
-    def above(self, value: Column, limit: Fraction) -> Column:
-        """`value > limit`, as a plain comparison that a file scan can evaluate."""
-        return value > self._floor(limit)
+    def within(self, reach: Fraction) -> Limits:
+        """The values of the column's type that are at most so far from the mean."""
+        return Limits(-self.floor(reach - self.mean), self.floor(self.mean + reach))
 
-    def _floor(self, limit: Fraction) -> Decimal | float:
+    def floor(self, limit: Fraction | float) -> Decimal | float:
         """The greatest value of the column's type that does not exceed the limit."""
         if self.scale is None:
             return float(limit)
@@ -55,26 +83,26 @@ class Moments:
 def measure_moments(frame: DataFrame, column: str, weight: str | None = None) -> Moments:
     """Aggregate a numeric column to one row, skipping missing values.
 
-    `weight` names the count column of a frame that is a histogram of an exact column.
+    `weight` names a column that says how many records each row stands for, as in a histogram.
     """
     field = frame.schema[column]
-    present = frame.where(~is_missing(field))
-    exact_type = _exact_type(field.dataType)
-    if exact_type is None:
-        if weight:
-            raise ValueError(f"Weighted moments need an int or short decimal, unlike {column}.")
-        return _float_moments(present, column)
-    value = F.col(column).cast(exact_type)
-    copies = F.col(weight).cast(T.DecimalType(_EXACT_DIGITS, 0)) if weight else None
-    terms = [copies, value * copies, value * value * copies] if weight else [1, value, value * value]
-    count, total, squares = present.agg(*[F.sum(F.lit(term)) for term in terms]).first()
-    if not count:
-        return Moments(0, Fraction(0), Fraction(0), exact_type.scale)
-    mean = Fraction(total) / int(count)
-    return Moments(int(count), mean, Fraction(squares) - mean * Fraction(total), exact_type.scale)
-
-
-def _exact_type(kind: T.DataType) -> T.DecimalType | None:
+    if weight is None and _exact_type(field) is None:
+        return _float_moments(frame, field)
+    (sums,) = frame.agg(*_exact_sums(field, weight)).collect()
+    return _exact_moments(field, *sums)
+
+
+def measure_moments_by(
+    frame: DataFrame, column: str, key: str, weight: str | None = None
+) -> dict[object, Moments]:
+    """`measure_moments` for each value of a key that has few, such as the calendar month."""
+    field = frame.schema[column]
+    groups = frame.groupBy(key).agg(*_exact_sums(field, weight)).collect()
+    return {value: _exact_moments(field, *sums) for value, *sums in groups}
+
+
+def _exact_type(field: T.StructField) -> T.DecimalType | None:
+    kind = field.dataType
     if isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType)):
         return T.DecimalType(10, 0)
     if isinstance(kind, T.DecimalType) and kind.precision <= _EXACT_DIGITS:
@@ -82,15 +110,41 @@ def _exact_type(kind: T.DataType) -> T.DecimalType | None:
     return None
 
 
-def _float_moments(present: DataFrame, column: str) -> Moments:
-    value = F.col(column).cast("double")
-    count, mean, variance, varies = present.agg(
-        F.count(value), F.avg(value), F.var_pop(value), F.min(value) < F.max(value)
-    ).first()
+def _exact_sums(field: T.StructField, weight: str | None) -> list[Column]:
+    exact_type = _exact_type(field)
+    if exact_type is None:
+        raise ValueError(f"{field.name} must be an int or a decimal of up to twelve digits.")
+    value = f"CAST({quote_name(field.name)} AS {exact_type.simpleString()})"
+    if weight is None:
+        sums = (f"count({value})", f"sum({value})", f"sum({value} * {value})")
+    else:
+        copies = f"CAST({quote_name(weight)} AS decimal({_EXACT_DIGITS}))"
+        sums = (
+            f"sum(if({value} IS NULL, 0, {quote_name(weight)}))",
+            f"sum({value} * {copies})",
+            f"sum({value} * {value} * {copies})",
+        )
+    return [F.expr(each) for each in sums]
+
+
+def _exact_moments(
+    field: T.StructField, count: int | None, total: Decimal | None, squares: Decimal | None
+) -> Moments:
+    scale = _exact_type(field).scale
+    return Moments(count or 0, Fraction(total or 0), Fraction(squares or 0), scale)
+
+
+def _float_moments(frame: DataFrame, field: T.StructField) -> Moments:
+    value = F.expr(f"double({quote_name(field.name)})")
+    count, mean, variance, varies = (
+        frame.where(f"NOT {missing_sql(field)}")
+        .agg(F.count(value), F.avg(value), F.var_pop(value), F.min(value) < F.max(value))
+        .first()
+    )
     if not count or not math.isfinite(mean + variance):
         return Moments(count, Fraction(0), Fraction(0), None)
-    scatter = Fraction(variance) * count if varies else Fraction(0)
-    return Moments(count, Fraction(mean), scatter, None)
+    mean, variance = Fraction(mean), Fraction(variance if varies else 0)
+    return Moments(count, mean * count, (variance + mean**2) * count, None)
 
 
 def _root(square: Fraction) -> Fraction:

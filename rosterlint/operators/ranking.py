@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CUT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
+_PART = "_input_partition"
 
 
 def balanced_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -14,7 +15,24 @@ def balanced_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
     A plain sort keeps all rows that tie in one task. Breaking ties by input partition lets the
     sort cut between them, even if the rows are identical.
     """
-    return rows.withColumn("_part", F.spark_partition_id()).orderBy(*order, "_part").drop("_part")
+    return rows.withColumn(_PART, F.spark_partition_id()).orderBy(*order, _PART).drop(_PART)
+
+
+def sort_findings(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`balanced_sort` for rows that a filter has picked from a much larger table.
+
+    A sort runs its input twice, first to choose its ranges. Shuffling the few rows beforehand
+    makes it read them back instead of scanning and checking the whole table again.
+    """
+    return balanced_sort(rows.hint("rebalance"), *order)
+
+
+def sort_few(totals: DataFrame, *order: Column | str) -> DataFrame:
+    """`orderBy` for an aggregate that stays small on any input, such as one row per month.
+
+    The task that finishes the aggregation also sorts it, which saves a sample and a shuffle.
+    """
+    return totals.coalesce(1).sortWithinPartitions(*order)
 
 
 def top_per_group(
@@ -31,5 +49,5 @@ def top_per_group(
         return frame.withColumn("position", position).where(F.col("position") <= count)
 
     if count > int(rows.sparkSession.conf.get(_CUT_BEFORE_SHUFFLE)):
-        rows = leaders(rows.withColumn("_part", F.spark_partition_id()), "_part").drop("_part")
+        rows = leaders(rows.withColumn(_PART, F.spark_partition_id()), _PART).drop(_PART)
     return leaders(rows)

@@ -1,14 +1,16 @@
 """Weighted rules, and the flags, score and level that they give each record of any table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlint.concurrency import run_concurrently
+from rosterlint.functions.quoting import quote_name, quote_text
 from rosterlint.operators.checks import RowCheck, TableCheck
-from rosterlint.operators.concurrency import run_concurrently
+from rosterlint.operators.materialize import stage
 
 HIGH, MEDIUM, LOW, CLEAN = LEVELS = ("HIGH", "MEDIUM", "LOW", "CLEAN")
 SCORE_COLUMNS = ("risk_score", "risk_level", "total_issues")
@@ -22,15 +24,22 @@ class RiskBands:
     medium: int = 3
     low: int = 1
 
-    def level(self, score: Column) -> Column:
-        return (
-            F.when(score >= self.high, HIGH)
-            .when(score >= self.medium, MEDIUM)
-            .when(score >= self.low, LOW)
-            .otherwise(CLEAN)
+    def __post_init__(self):
+        if not self.low <= self.medium <= self.high:
+            raise ValueError(f"The bands must rise from low to high: {self}")
+
+    def level(self) -> Column:
+        """The level of a row's `risk_score`."""
+        return F.expr(
+            f"""CASE WHEN risk_score >= {self.high} THEN '{HIGH}'
+                     WHEN risk_score >= {self.medium} THEN '{MEDIUM}'
+                     WHEN risk_score >= {self.low} THEN '{LOW}' ELSE '{CLEAN}' END"""
         )
 
 
+STANDARD_BANDS = RiskBands()
+
+
 @dataclass(frozen=True)
 class Rule:
     """A check, the flag column that reports it, and what failing it adds to the score."""
@@ -45,7 +54,7 @@ class RuleSet:
     """Rules that are applied together, and the bands that turn their score into a level."""
 
     rules: Sequence[Rule]
-    bands: RiskBands = RiskBands()
+    bands: RiskBands = STANDARD_BANDS
 
     def __post_init__(self):
         if len(set(self.names)) < len(self.rules):
@@ -62,75 +71,83 @@ class RuleSet:
     def weights(self) -> dict[str, int]:
         return {rule.name: rule.weight for rule in self.rules}
 
-    def row_local(self) -> "RuleSet":
-        """The rules that need no other record."""
-        return replace(self, rules=[r for r in self.rules if isinstance(r.check, RowCheck)])
-
     def only(self, *names: str) -> "RuleSet":
         return replace(self, rules=[self[name] for name in names])
 
     def without(self, *names: str) -> "RuleSet":
         return self.only(*[name for name in self.names if name not in names])
 
-    def flag(self, records: DataFrame) -> DataFrame:
+    def plus(self, *rules: Rule) -> "RuleSet":
+        return replace(self, rules=[*self.rules, *rules])
+
+    def row_local(self) -> "RuleSet":
+        """The rules that need no other record."""
+        return self.only(*[rule.name for rule in self.rules if isinstance(rule.check, RowCheck)])
+
+    def table_wide(self) -> "RuleSet":
+        """The rules that compare a record with the others."""
+        return self.without(*self.row_local().names)
+
+    def flag(self, records: DataFrame, reused: bool = False) -> DataFrame:
         """Every record, unchanged, followed by one boolean column per rule.
 
         Table checks run their aggregations here, each reading only its own columns. Flags are
         then computed in place, so records need no key and repeated ones stay as they are.
+        Say `reused` if the result will be read several times: it is then stored if it took a
+        shuffle, and otherwise left to be recomputed, which is cheaper than storing it.
         """
-        markers = run_concurrently(
-            {
-                rule.name: partial(rule.check.measure, records, rule.name)
-                for rule in self.rules
-                if isinstance(rule.check, TableCheck)
-            }
-        )
-        # Row checks come first: if a join has to shuffle, it moves flags instead of their inputs.
+        measurements = {
+            rule.name: partial(rule.check.measure, records, rule.name)
+            for rule in self.table_wide().rules
+        }
+        markers = run_concurrently(records.sparkSession, measurements).values()
         flagged = records.withColumns(
             {rule.name: rule.check.condition(records.schema) for rule in self.row_local().rules}
         )
-        for mark in markers.values():
-            flagged = mark(flagged)
+        # Shuffles come last, so that they move flags instead of the values behind them.
+        for marker in sorted(markers, key=lambda marker: marker.shuffles):
+            flagged = marker.add_flag(flagged)
         inputs = [column for column in records.columns if column not in self.names]
-        return flagged.selectExpr(*[f"`{column}`" for column in (*inputs, *self.names)])
+        flagged = flagged.selectExpr(*map(quote_name, (*inputs, *self.names)))
+        return stage(flagged) if reused and any(each.shuffles for each in markers) else flagged
 
     def score(self, flagged: DataFrame) -> DataFrame:
         """Add `risk_score`, `risk_level` and `total_issues` to records that have the flags."""
-        scored = flagged.withColumn("risk_score", _weighted_sum(self.weights).cast("int"))
+        scored = flagged.withColumn("risk_score", F.expr(f"int({_weighted_sum(self.weights)})"))
         return scored.withColumns(
-            {
-                "risk_level": self.bands.level(F.col("risk_score")),
-                "total_issues": _true_count(self.names),
-            }
+            {"risk_level": self.bands.level(), "total_issues": F.expr(_true_count(self.names))}
         )
 
-    def audit(self, records: DataFrame) -> DataFrame:
-        """Flag and score every record."""
-        return self.score(self.flag(records))
+    def audit(self, records: DataFrame, reused: bool = False) -> DataFrame:
+        """`flag` and `score` every record."""
+        return self.score(self.flag(records, reused))
 
 
 def score_alternatives(
     flagged: DataFrame,
     weightings: Mapping[str, Mapping[str, int]],
     label: str,
-    bands: RiskBands = RiskBands(),
+    bands: RiskBands = STANDARD_BANDS,
 ) -> DataFrame:
     """One row per record and named weighting of its flags, scored in a single pass."""
-    scores = [
-        F.struct(F.lit(name), _weighted_sum(weights), _true_count(list(weights))).cast(
-            f"struct<`{label}`: string, risk_score: bigint, total_issues: int>"
-        )
+    scores = ", ".join(
+        f"struct({quote_text(name)}, {_weighted_sum(weights)}, {_true_count(weights)})"
         for name, weights in weightings.items()
-    ]
-    shape = f"array<struct<`{label}`: string, risk_score: bigint, total_issues: int>>"
-    scored = flagged.select("*", F.inline(F.array(*scores).cast(shape)))
-    return scored.withColumn("risk_level", bands.level(F.col("risk_score")))
+    )
+    shape = f"array<struct<{quote_name(label)}: string, risk_score: bigint, total_issues: int>>"
+    scored = flagged.selectExpr("*", f"inline(CAST(array({scores}) AS {shape}))")
+    return scored.withColumn("risk_level", bands.level())
+
+
+def flag_counts(flags: Iterable[str]) -> list[Column]:
+    """Aggregates: the number of rows with each flag, under the flag's own name."""
+    return [F.expr(f"count_if({flag}) AS {flag}") for flag in map(quote_name, flags)]
 
 
-def _weighted_sum(weights: Mapping[str, int]) -> Column:
-    terms = [f"bigint(`{flag}`) * {weight:d}" for flag, weight in weights.items()]
-    return F.expr(" + ".join(terms) or "0L")
+def _weighted_sum(weights: Mapping[str, int]) -> str:
+    terms = [f"if({quote_name(flag)}, {weight:d}L, 0L)" for flag, weight in weights.items()]
+    return " + ".join(terms) or "0L"
 
 
-def _true_count(flags: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"int(`{flag}`)" for flag in flags) or "0")
+def _true_count(flags: Iterable[str]) -> str:
+    return " + ".join(f"if({quote_name(flag)}, 1, 0)" for flag in flags) or "0"

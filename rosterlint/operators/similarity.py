@@ -1,55 +1,73 @@
 """An exact self-join on texts that are at most two edits apart.
 
-Texts are only compared inside small blocks. Blocks start as texts of one group and nearly one
-length, and a crowded block is split by the pigeonhole principle (Li, Deng, Wang and Feng,
-"Pass-Join", VLDB 2011): cut into four pieces, a text keeps two of them intact under two edits.
-So for each choice of two edited pieces, texts go to a sub-block named by the rest. The edited
-pieces pose the same problem at half the length, and are split again while they are crowded.
+Texts are only compared inside blocks of bounded size. A small group is one block. A crowded group
+is cut by length, and a block that is still crowded is split by the pigeonhole principle (Li, Deng,
+Wang and Feng, "Pass-Join", VLDB 2011): cut into four pieces, a text keeps two of them intact under
+two edits. So for each choice of two edited pieces, texts go to a sub-block named by the rest. The
+edited pieces pose the same problem at half the length, and are split again while they are crowded.
 No candidate is ever dropped, and long shared prefixes or suffixes do no harm.
 """
 
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import checkpoint, materialize
+
+BLOCK_SIZE = 1024
+TILE_SIZE = 256
 
 _MAX_EDITS = 2
 _PIECES = 4
-BLOCK_SIZE = 512
-TILE_SIZE = 256
+
+# Which of the letters a to z a text contains, as bits. An edit sets at most one and clears at most
+# one, which rules out most candidates for far less than an edit distance costs.
+_LETTERS = " + ".join(
+    f"if(contains(text, '{letter}'), {1 << bit}, 0)" for bit, letter in enumerate(ascii_lowercase)
+)
+_SIMILAR_LETTERS = f"""bit_count(a.letters & ~b.letters) <= {_MAX_EDITS}
+                       AND bit_count(b.letters & ~a.letters) <= {_MAX_EDITS}"""
+# With a limit, Spark stops early and gives -1 for texts that are further apart.
+_DISTANCE = f"levenshtein(a.text, b.text, {_MAX_EDITS})"
 
 
 def similar_pairs(
     rows: DataFrame, block_size: int = BLOCK_SIZE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """`(id_a, id_b, group, distance)` for rows `(id, group, text)` without nulls; `id_a < id_b`.
-
-    Copies of a text are searched for once. Their ids are then paired in tiles of about
-    `tile_size`, so that the matches of a very common text are written by many tasks.
-    """
-    texts = materialize(
-        rows.groupBy("group", "text")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("letters", _letter_set(F.col("text")))
-    ).frame
-    copied = texts.where("copies > 1").selectExpr(
-        "group", "struct(text, copies) AS a", "struct(text, copies) AS b", "0 AS distance"
+    """`(id_a, id_b, group, distance)` for rows `(id, group, text)` without nulls; `id_a < id_b`."""
+    sizes = rows.groupBy("group").count()
+    crowded = materialize(sizes.where(F.col("count") > block_size).select("group"))
+    if not crowded.rows:
+        return _pairs_in_small_groups(rows)
+    small, large = (lookup(rows, crowded, ["group"], how) for how in ("left_anti", "left_semi"))
+    return _pairs_in_small_groups(small).unionByName(
+        _pairs_in_crowded_groups(large, block_size, tile_size)
     )
-    matches = materialize(_similar_texts(texts, block_size).unionByName(copied)).frame
-    return _pair_ids(rows, matches, tile_size)
 
 
-def _letter_set(text: Column) -> Column:
-    """The characters of a text as 64 bits. An edit sets at most one bit and clears at most one."""
+def _candidates(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
+    """Rows `a` and `b` of one block with nearly the same letters. Blocks are spread over tasks."""
+    return left.alias("a").join(right.hint("merge").alias("b"), block).where(_SIMILAR_LETTERS)
 
-    def add(bits: Column, character: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 64)
-        return bits.bitwiseOR(bit)
 
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+def _pairs_in_small_groups(rows: DataFrame) -> DataFrame:
+    described = rows.selectExpr("*", f"{_LETTERS} AS letters")
+    close = _candidates(described, described, ["group"]).where(f"a.id < b.id AND {_DISTANCE} >= 0")
+    return close.selectExpr("a.id AS id_a", "b.id AS id_b", "group", f"{_DISTANCE} AS distance")
+
+
+def _pairs_in_crowded_groups(rows: DataFrame, block_size: int, tile_size: int) -> DataFrame:
+    """Copies of a text are searched for once, and only matches are turned back into ids."""
+    counted = rows.groupBy("group", "text").agg(F.expr("count(*) AS copies"))
+    texts = checkpoint(counted.selectExpr("*", f"{_LETTERS} AS letters"))
+    copied = texts.where("copies > 1").selectExpr(
+        "group", "struct(text, copies) AS a", "struct(text, copies) AS b", "0 AS distance"
+    )
+    matches = checkpoint(_similar_texts(texts, block_size).unionByName(copied))
+    return _pair_ids(rows, matches, tile_size)
 
 
 def _similar_texts(texts: DataFrame, block_size: int) -> DataFrame:
@@ -57,24 +75,26 @@ def _similar_texts(texts: DataFrame, block_size: int) -> DataFrame:
 
     A block is `home` to texts of one length, and is visited by those up to two characters
     `longer`. `rest` is the part of a text in which the members of its block can still differ.
+    Once that is no longer than the edits allowed, they all match and the block need not be split.
     """
-    entries = texts.withColumn("longer", F.explode(F.lit(list(range(_MAX_EDITS + 1))))).selectExpr(
+    visits = texts.selectExpr("*", f"explode(sequence(0, {_MAX_EDITS})) AS longer")
+    entries = visits.selectExpr(
         "*", "xxhash64(group, length(text) - longer) AS block", "text AS rest", "longer = 0 AS home"
     )
     found = None
     while True:
         blocks = (
-            entries.where(F.length("rest") - F.col("longer") > _MAX_EDITS)
+            entries.where(f"length(rest) - longer > {_MAX_EDITS}")
             .groupBy("block")
-            .agg(F.count("*").alias("entries"), F.bool_or("home").alias("inhabited"))
+            .agg(F.expr("count(*) AS entries"), F.expr("bool_or(home) AS inhabited"))
         )
         crowded = materialize(blocks.where(F.col("entries") > block_size).drop("entries"))
-        matches = _compare(lookup(entries, crowded, ["block"], "left_anti"))
-        found = matches if found is None else found.unionByName(matches)
+        small = lookup(entries, crowded, ["block"], "left_anti") if crowded.rows else entries
+        found = _compare(small) if found is None else found.unionByName(_compare(small))
         if not crowded.rows:
             return found.distinct()
         to_split = lookup(entries, crowded, ["block"], "inner").where("inhabited")
-        entries = materialize(_split_blocks(to_split.drop("inhabited"))).frame
+        entries = _split_blocks(checkpoint(to_split.drop("inhabited")))
 
 
 def _layouts(longer: int) -> list[tuple[int, int, int]]:
@@ -94,62 +114,56 @@ def _layouts(longer: int) -> list[tuple[int, int, int]]:
 
 def _split_blocks(entries: DataFrame) -> DataFrame:
     """Send each entry to one sub-block per layout."""
-    rest, longer = F.col("rest"), F.col("longer")
-    layouts = F.lit([[list(each) for each in _layouts(n)] for n in range(_MAX_EDITS + 1)])
-    first, second, growth = (F.col("layout")[position] for position in range(3))
 
-    def start_of(piece: Column) -> Column:
-        return F.floor(piece * (F.length(rest) - longer) / _PIECES).cast("int")
+    def layouts(longer: int) -> str:
+        rows = (f"struct({a} AS first, {b} AS second, {c} AS growth)" for a, b, c in _layouts(longer))
+        return f"array({', '.join(rows)})"
 
-    def stretch(start: str, end: str) -> Column:
-        return F.expr(f"substring(rest, {start} + 1, {end} - {start})")
+    def start_of(piece: str) -> str:
+        return f"int(({piece}) * (length(rest) - longer) div {_PIECES})"
 
-    cut = entries.withColumn("layout", F.explode(layouts[longer])).withColumns(
-        {
-            "first_start": start_of(first),
-            "first_end": start_of(first + 1) + growth,
-            "second_start": start_of(second) + growth,
-            "second_end": start_of(second + 1) + longer,
-        }
+    def stretch(start: str, end: str) -> str:
+        return f"substring(rest, {start} + 1, {end} - {start})"
+
+    by_length = ", ".join(layouts(longer) for longer in range(_MAX_EDITS + 1))
+    cut = entries.selectExpr("*", f"inline(array({by_length})[longer])").selectExpr(
+        "*",
+        f"{start_of('first')} AS first_start",
+        f"{start_of('first + 1')} + growth AS first_end",
+        f"{start_of('second')} + growth AS second_start",
+        f"{start_of('second + 1')} + longer AS second_end",
     )
-    intact = [
-        stretch("0", "first_start"),
-        stretch("first_end", "second_start"),
-        stretch("second_end", "length(rest)"),
-    ]
-    edited = [stretch("first_start", "first_end"), stretch("second_start", "second_end")]
+    intact = [("0", "first_start"), ("first_end", "second_start"), ("second_end", "length(rest)")]
+    edited = [("first_start", "first_end"), ("second_start", "second_end")]
+    intact, edited = ([F.expr(stretch(*ends)) for ends in parts] for parts in (intact, edited))
     split = cut.where("first_start <= first_end AND second_start <= second_end").withColumns(
         {
-            "block": F.xxhash64("block", first, second, *intact),
+            "block": F.xxhash64("block", "first", "second", *intact),
             "rest": F.concat(*edited),
-            "home": F.col("home") & (growth == 0),
+            "home": F.expr("home AND growth = 0"),
         }
     )
-    return split.select(*entries.columns)
+    return split.selectExpr(*entries.columns)
 
 
 def _compare(entries: DataFrame) -> DataFrame:
-    """Match the texts at home in each block with all its entries, cheapest tests first."""
-
-    def side(frame: DataFrame, name: str) -> DataFrame:
-        return frame.selectExpr(
-            "block", "group", f"letters AS letters_{name}", f"struct(text, copies) AS {name}"
-        )
-
-    distance = f"levenshtein(a.text, b.text, {_MAX_EDITS})"
-    candidates = side(entries.where("home"), "a").join(side(entries, "b"), ["block", "group"])
-    close = candidates.where(
-        f"""bit_count(letters_a & ~letters_b) <= {_MAX_EDITS}
-            AND bit_count(letters_b & ~letters_a) <= {_MAX_EDITS}
-            AND a.text <> b.text AND {distance} > 0"""
-    )
-    return close.selectExpr(
-        "group", "least(a, b) AS a", "greatest(a, b) AS b", f"{distance} AS distance"
+    """Match the texts at home in each block with all its entries."""
+    close = _candidates(entries.where("home"), entries, ["block", "group"])
+    one, other = "struct(a.text, a.copies)", "struct(b.text, b.copies)"
+    return close.where(f"a.text <> b.text AND {_DISTANCE} > 0").selectExpr(
+        "group",
+        f"least({one}, {other}) AS a",
+        f"greatest({one}, {other}) AS b",
+        f"{_DISTANCE} AS distance",
     )
 
 
 def _pair_ids(rows: DataFrame, matches: DataFrame, tile_size: int) -> DataFrame:
-    """Turn matching texts into the pairs of rows that hold them."""
+    """Turn matching texts into the pairs of rows that hold them.
+
+    Holders are paired in tiles of about `tile_size`, so that the matches of a very common text
+    are written by many tasks.
+    """
 
     def tile_count(copies: str) -> Column:
         return F.ceil(F.col(copies) / tile_size)

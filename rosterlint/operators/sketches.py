@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import blank_to_null, is_missing
+from rosterlint.functions.quoting import quote_name, quote_text
+from rosterlint.functions.values import blank_to_null, missing_sql
 
 # Every scanning task contributes one sketch to the final merge, so their number is capped.
 _MAX_SKETCHES = 8192
@@ -20,20 +21,20 @@ _FREQUENT_ERROR = 3.5
 
 def field_profile(records: DataFrame) -> DataFrame:
     """Per column: the exact row and missing counts, and roughly how many distinct values."""
-    profiles = []
-    for field in records.schema:
-        missing = is_missing(field)
-        sketch = F.hll_sketch_agg(F.when(~missing, F.xxhash64(field.name)), _DISTINCT_PRECISION)
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("field_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(missing).alias("missing_count"),
-                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-            )
-        )
-    profiled = records.coalesce(_MAX_SKETCHES).agg(F.array(*profiles).alias("profiles"))
-    return profiled.select(F.inline("profiles"))
+    columns = {field.name: quote_name(field.name) for field in records.schema}
+    hashes = [
+        f"if({missing_sql(records.schema[name])}, NULL, xxhash64({column})) AS {column}"
+        for name, column in columns.items()
+    ]
+    profiles = ", ".join(
+        f"""struct({quote_text(name)} AS field_name, count(*) AS row_count,
+                   count(*) - count({column}) AS missing_count,
+                   hll_sketch_estimate(hll_sketch_agg({column}, {_DISTINCT_PRECISION}))
+                       AS approx_distinct)"""
+        for name, column in columns.items()
+    )
+    hashed = records.selectExpr(*hashes).coalesce(_MAX_SKETCHES)
+    return hashed.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
 
 
 def group_quantiles(

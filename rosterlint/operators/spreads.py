@@ -1,48 +1,41 @@
 """Mean and sample deviation of money amounts for many groups at once.
 
-Sums are exact and in cents, so they can be added up in any order and in several steps. Squares
-are centred on the whole part of the mean before anything becomes a float: nothing cancels, and
-equal amounts have a deviation of exactly zero.
+Sums are exact and in cents, so they do not depend on the order of the rows. Squares are centred
+on the whole part of the mean before anything becomes a float: nothing cancels, and equal amounts
+have a deviation of exactly zero.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlint.functions.quoting import quote_name
+from rosterlint.operators.joins import lookup
 
-def _cents(amount: str) -> Column:
-    return (F.col(amount) * 100).cast("decimal(14,0)")
 
+def with_group_z_scores(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Add `peer_count`, `peer_mean` and the signed `z_score` of an amount within its group.
 
-def money_sums(amount: str) -> list[Column]:
-    """Aggregates: the `amounts`, `total` and `squares` that `group_spreads` reads."""
-    cents = _cents(amount)
-    return [
-        F.count(amount).alias("amounts"),
-        F.sum(cents).alias("total"),
-        F.sum(cents * cents).alias("squares"),
-    ]
-
-
-def group_spreads(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up `money_sums` per key into a `spread`, which has the group's `count` and `mean`."""
-    added = sums.groupBy(*keys).agg(
-        *[F.sum(name).alias(name) for name in ("amounts", "total", "squares")]
-    )
-    centred = added.selectExpr(
-        "*", "total div nullif(amounts, 0) AS centre", "try_mod(total, amounts) AS excess"
+    Keys and amounts must not be null. The z-score is null in a group that does not vary.
+    """
+    cents = f"CAST({quote_name(amount)} * 100 AS bigint)"
+    sums = rows.groupBy(*keys).agg(
+        F.expr("count(*) AS peer_count"),
+        F.expr(f"CAST(sum({quote_name(amount)}) * 100 AS decimal(24)) AS total"),
+        F.expr(f"sum({quote_name(amount)} * {quote_name(amount)}) AS squares"),
     )
-    scatter = "double(squares - centre * (total + excess)) - try_divide(pow(excess, 2), amounts)"
-    return centred.selectExpr(
-        *keys,
-        f"""struct(amounts AS count, try_divide(double(total), amounts * 100) AS mean, centre,
-                   try_divide(double(excess), amounts) AS shift,
-                   sqrt(try_divide({scatter}, amounts - 1)) AS deviation) AS spread""",
+    centred = sums.selectExpr("*", "total div peer_count AS centre", "total % peer_count AS excess")
+    around_centre = "CAST(squares * 10000 AS decimal(38)) - centre * (total + excess)"
+    scatter = f"double({around_centre}) - pow(excess, 2) / peer_count"
+    spreads = centred.selectExpr(
+        *map(quote_name, keys),
+        "peer_count",
+        "double(total) / (peer_count * 100) AS peer_mean",
+        "centre AS _centre",
+        "double(excess) / peer_count AS _shift",
+        f"sqrt(try_divide({scatter}, peer_count - 1)) AS _deviation",
     )
-
-
-def deviations_from_mean(amount: str) -> Column:
-    """The signed z-score of an amount under the row's `spread`; null if the group does not vary."""
-    distance = _cents(amount).cast("long") - F.col("spread.centre") - F.col("spread.shift")
-    return F.try_divide(distance, F.col("spread.deviation"))
+    z_score = F.expr(f"try_divide({cents} - _centre - _shift, _deviation)")
+    scored = lookup(rows, spreads, keys, "inner").withColumn("z_score", z_score)
+    return scored.drop("_centre", "_shift", "_deviation")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlint.hr import identity, listings, profiles, results, salaries
 from rosterlint.jobs.database import AuditDatabase
 from rosterlint.plans import sql_fragments as sql
-from rosterlint.plans.common import AUDIT_DATE, database_or_scratch, employees
+from rosterlint.plans.common import AUDIT_DATE, audited_employees, database_or_scratch, employees
 
 RUN_TIME = datetime.combine(AUDIT_DATE, time(), UTC)
 
@@ -30,7 +30,7 @@ FROM {sql.AUDITED_EMPLOYEES}"""
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, percentage, mean and highest score of each risk level."""
-    return results.risk_distribution(results.audit_results(employees(spark, data_dir)))
+    return results.risk_distribution(audited_employees(spark, data_dir))
 
 
 RISK_DISTRIBUTION_SQL = f"""
@@ -40,10 +40,11 @@ SELECT risk_level, count(*) AS employee_count,
 FROM {sql.AUDITED_EMPLOYEES} GROUP BY risk_level ORDER BY max_risk_score DESC"""
 
 
-def department_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which departments carry the most data risk."""
-    table = employees(spark, data_dir)
-    return results.department_risk(table, results.audit_results(table))
+def department_risk(
+    spark: SparkSession, data_dir: str, stored_results: DataFrame | None = None
+) -> DataFrame:
+    """Which departments carry the most data risk, by stored results or else by a new audit."""
+    return results.department_risk(employees(spark, data_dir), stored_results)
 
 
 def _department_risk_sql(table: str) -> str:
@@ -60,10 +61,11 @@ DEPARTMENT_RISK_SQL = _department_risk_sql("hr_employees")
 DEPARTMENT_RISK_AFTER_CHANGES_SQL = _department_risk_sql(sql.CHANGED_EMPLOYEES)
 
 
-def top_risk_records(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The ten highest-risk employees with their main issues."""
-    table = employees(spark, data_dir)
-    return results.top_risk_records(table, results.audit_results(table), count)
+def top_risk_records(
+    spark: SparkSession, data_dir: str, stored_results: DataFrame | None = None, count: int = 10
+) -> DataFrame:
+    """The ten highest-risk employees with their main issues, by stored results or a new audit."""
+    return results.top_risk_records(employees(spark, data_dir), stored_results, count)
 
 
 TOP_RISK_RECORDS_SQL = f"""

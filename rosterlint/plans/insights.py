@@ -158,7 +158,8 @@ WITH tested AS (
            department <> '' AND job_role <> '' AND allowed IS NULL AS role_not_in_department,
            employment_status = 'Inactive' AND contract_expiry IS NULL AS inactive_without_expiry
     FROM hr_employees
-    LEFT JOIN (SELECT *, true AS allowed FROM department_roles) USING (department, job_role))
+    LEFT JOIN (SELECT DISTINCT *, true AS allowed FROM department_roles)
+    USING (department, job_role))
 SELECT employee_id, violation
 FROM tested UNPIVOT (holds FOR violation IN (age_mismatch, hired_underage, expiry_before_join,
                                              role_not_in_department, inactive_without_expiry))

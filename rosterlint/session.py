@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch; this lets Spark remove what is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

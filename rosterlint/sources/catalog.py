@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rosterlint.functions.quoting import quote_text
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -13,12 +15,9 @@ def _identifier(name: str) -> str:
     return f"`{name}`"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(location)}")
+    name = _identifier(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quote_text(location)}")
 
 
 def recreate_table(
@@ -44,5 +43,5 @@ def recreate_table(
         f"{_identifier(field.name)} {field.dataType.simpleString()}{clauses.get(field.name, '')}"
         for field in declared
     )
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_text(location)}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {quote_text(location)}")
     return spark.table(name)

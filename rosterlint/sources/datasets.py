@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlint.operators.concurrency import run_concurrently
+from rosterlint.concurrency import run_concurrently
+from rosterlint.functions.quoting import quote_name, quote_text
 
 FILE_FORMATS = ("parquet", "csv", "json", "orc")
 
@@ -35,7 +36,9 @@ def read_dataset(
 
 def empty_dataset(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]
+    columns = [
+        f"CAST(NULL AS {field.dataType.simpleString()}) {quote_name(field.name)}" for field in schema
+    ]
     return spark.range(1).selectExpr(*columns).where(F.lit(False))
 
 
@@ -49,21 +52,21 @@ def write_datasets(
     frames: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Write each table to its own subfolder, side by side, and return them as stored."""
-    return run_concurrently(
-        {
-            name: partial(write_dataset, frame, f"{folder}/{name}", file_format)
-            for name, frame in frames.items()
-        }
-    )
+    writes = {
+        name: partial(write_dataset, frame, f"{folder}/{name}", file_format)
+        for name, frame in frames.items()
+    }
+    return run_concurrently(next(iter(frames.values())).sparkSession, writes)
 
 
 def write_manifest(
     stored: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Record `(dataset, row_count)` for each table, counting the rows found in its files."""
-    counts = [
-        frame.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-        for name, frame in stored.items()
-    ]
-    manifest = reduce(DataFrame.unionByName, counts).coalesce(1)
-    return write_dataset(manifest, f"{folder}/manifest", file_format)
+    tagged = [frame.selectExpr(f"{tag} AS tag") for tag, frame in enumerate(stored.values())]
+    entries = ", ".join(
+        f"struct({quote_text(name)} AS dataset, count_if(tag = {tag}) AS row_count)"
+        for tag, name in enumerate(stored)
+    )
+    counted = reduce(DataFrame.union, tagged).selectExpr(f"array({entries}) AS entries")
+    return write_dataset(counted.select(F.inline("entries")), f"{folder}/manifest", file_format)

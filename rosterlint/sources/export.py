@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlint.functions.csv_fields import split_fields, type_violation, typed_value
+from rosterlint.functions.quoting import quote_name, quote_text
 from rosterlint.schema import DECLARED_EMPLOYEE_SCHEMA, LINE_COLUMNS
 
 # The spellings of "no value" that spreadsheets and data tools leave in exports.
@@ -34,7 +35,7 @@ MISSING_MARKERS = (
 
 def is_data_line() -> Column:
     """Neither a file's header nor an empty line."""
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+    return F.expr("line_no <> 1 AND line_text <> ''")
 
 
 def _raw(name: str) -> str:
@@ -58,70 +59,64 @@ class ExportFormat:
         `malformed`: the line has too many fields or broken quotes, and its columns are null.
         `mistyped`: some value is too long, or is an unreadable number or date and became null.
         """
-        return self._typed(lines).select(
-            *LINE_COLUMNS, *self.declared.names, "malformed", self._mistyped().alias("mistyped")
-        )
+        typed = self._typed(lines).withColumn("mistyped", self._mistyped())
+        columns = (*LINE_COLUMNS, *self.declared.names, "malformed", "mistyped")
+        return typed.selectExpr(*map(quote_name, columns))
 
     def type_violations(self, lines: DataFrame, key: str) -> DataFrame:
         """One row per value that does not fit its column, with the `key` of its record."""
-        findings = [
-            F.struct(
-                F.lit(name).alias("field_name"),
-                F.col(_raw(name)).alias("field_value"),
-                violation.alias("violation"),
-            )
-            for name, violation in self._violations().items()
-        ]
-        if_any = F.when(self._mistyped(), F.array(*findings))
-        typed = self._typed(lines.where(is_data_line()))
-        return typed.select("line_id", key, F.inline(if_any)).where(F.isnotnull("violation"))
+        per_field = F.posexplode(F.array(*self._violations())).alias("position", "violation")
+        findings = self._typed(lines.where(is_data_line())).select("*", per_field)
+        return findings.where("violation IS NOT NULL").select(
+            "line_id", key, self._field_name(), F.expr("fields[position] AS field_value"), "violation"
+        )
 
     def marker_counts(self, lines: DataFrame) -> DataFrame:
         """How often each spelling of "missing", the empty field included, occurs in each column."""
-        fields = self._split(lines.where(is_data_line()))
-        tokens = fields.select(F.posexplode("fields").alias("position", "token"))
-        counts = tokens.where(self._is_marker(F.col("token"))).groupBy("position", "token").count()
-        return counts.select(
-            F.get(F.lit(self.declared.names), F.col("position")).alias("field_name"),
-            "token",
-            F.col("count").alias("occurrences"),
+        split = self._split(lines.where(is_data_line())).where("fields IS NOT NULL")
+        positions = f"explode(sequence(0, {len(self.declared) - 1})) AS position"
+        tokens = split.selectExpr("fields", positions).selectExpr(
+            "position", "coalesce(get(fields, position), '') AS token"
         )
+        counts = tokens.where(self._is_marker("token")).groupBy("position", "token").count()
+        return counts.select(self._field_name(), "token", F.expr("count AS occurrences"))
 
-    def _is_marker(self, text: Column) -> Column:
-        return text.isin("", *self.markers)
+    def _field_name(self) -> Column:
+        names = ", ".join(map(quote_text, self.declared.names))
+        return F.expr(f"array({names})[position] AS field_name")
+
+    def _is_marker(self, text: str) -> str:
+        """SQL. Most values are longer than any marker, and are passed without being looked up."""
+        markers = ("", *self.markers)
+        longest = max(len(marker.encode()) for marker in markers)
+        listed = ", ".join(map(quote_text, markers))
+        return f"octet_length({text}) <= {longest} AND {text} IN ({listed})"
 
     def _split(self, lines: DataFrame) -> DataFrame:
-        """Add `fields`: one text per column, padded with empty ones; null for a malformed line."""
+        """Add `fields`: the line's texts, at most one per column; null for a malformed line."""
         # Exploding a one-element array keeps the optimizer from copying the split into every
         # filter on a parsed column.
         split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        absent = len(self.declared) - F.array_size("fields")
-        padded = F.concat("fields", F.array_repeat(F.lit(""), absent))
-        return split.withColumn("fields", F.when(absent >= 0, padded))
+        unless_too_many = f"if(array_size(fields) <= {len(self.declared)}, fields, NULL)"
+        return split.withColumn("fields", F.expr(unless_too_many))
 
     def _typed(self, lines: DataFrame) -> DataFrame:
-        without_markers = F.transform("fields", lambda text: F.when(~self._is_marker(text), text))
-        texts = self._split(lines).withColumn("fields", without_markers)
-        written = texts.selectExpr(
-            *LINE_COLUMNS,
-            "fields IS NULL AS malformed",
-            *[f"fields[{at}] AS `{_raw(name)}`" for at, name in enumerate(self.declared.names)],
-        )
-        return written.withColumns(
-            {
-                field.name: typed_value(F.col(_raw(field.name)), field.dataType)
-                for field in self.declared
-            }
+        """Add `malformed`, and every column both as written and in its declared type."""
+        as_written = [
+            f"if({self._is_marker(f'get(fields, {position})')}, NULL, get(fields, {position}))"
+            f" AS {quote_name(_raw(name))}"
+            for position, name in enumerate(self.declared.names)
+        ]
+        texts = self._split(lines).selectExpr("*", "fields IS NULL AS malformed", *as_written)
+        return texts.withColumns(
+            {field.name: typed_value(_raw(field.name), field.dataType) for field in self.declared}
         )
 
-    def _violations(self) -> dict[str, Column]:
-        return {
-            field.name: type_violation(F.col(_raw(field.name)), F.col(field.name), field.dataType)
-            for field in self.declared
-        }
+    def _violations(self) -> list[Column]:
+        return [type_violation(_raw(field.name), field) for field in self.declared]
 
     def _mistyped(self) -> Column:
-        return F.coalesce(*self._violations().values()).isNotNull()
+        return F.coalesce(*self._violations()).isNotNull()
 
 
 EMPLOYEE_EXPORT = ExportFormat()

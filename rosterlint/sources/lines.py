@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import stage
 from rosterlint.schema import LINE_SCHEMA
 from rosterlint.sources.datasets import read_dataset
 
@@ -32,7 +32,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     same files need not cut them into the same blocks.
     """
     block = ["file_path", "file_block_start"]
-    landed = materialize(
+    landed = stage(
         text.select(
             "_metadata.file_path",
             "_metadata.file_block_start",
@@ -40,7 +40,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line_text"),
         )
-    ).frame
+    )
     blocks = landed.groupBy(*block).agg(
         F.count("*").alias("lines"), F.max("counter").alias("last_counter")
     )

@@ -1,66 +1,43 @@
-"""Working space on shared storage, for intermediate tables that must outlive an executor.
-
-Everything lives in folders with random names that this process creates under
-`spark.checkpoint.dir`. Only those folders are ever removed.
-"""
+"""Working space on shared storage, for intermediate results that must outlive an executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from rosterlint.sources.filesystem import resolve
 
-_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_run_folders: dict[tuple[str, str], str] = {}
+_choosing_folder = Lock()
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder that the deployment set aside for checkpoints.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
 
     Only a session that runs on one machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlint-"))
-    return context.getCheckpointDir()
-
-
-def _run_folder(spark: SparkSession) -> str:
-    """This run's own folder under the shared root, removed when the application ends."""
-    root = shared_root(spark)
-    run = (spark.sparkContext.applicationId, root)
-    if run not in _run_folders:
-        folder = f"{root}/rosterlint-{uuid4().hex}"
-        file_system, path = resolve(spark, folder)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        _run_folders[run] = folder
-    return _run_folders[run]
+    with _choosing_folder:
+        if folder := context.getCheckpointDir():
+            return folder
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="rosterlint-"))
+        return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts until the open `scratch_scope`, or else the run, ends."""
-    parent = _open_scope.get() or _run_folder(spark)
-    return f"{parent}/{label}-{uuid4().hex}"
+    """An unused location on shared storage that lasts until the application ends."""
+    return f"{_run_folder(spark)}/{label}-{uuid4().hex}"
 
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space taken inside the block, so that long-lived jobs do not pile it up."""
-    folder = scratch_path(spark, "scope")
+@cache
+def _run_folder(spark: SparkSession) -> str:
+    """A new folder with a random name: the only one that is removed when the application ends."""
+    folder = f"{checkpoint_folder(spark)}/rosterlint-{uuid4().hex}"
     file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
-    token = _open_scope.set(folder)
-    try:
-        yield
-    finally:
-        _open_scope.reset(token)
-        file_system.delete(path, True)
+    file_system.deleteOnExit(path)
+    return folder

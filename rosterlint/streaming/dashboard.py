@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlint.hr.checks import CHECKED_COLUMNS, ROW_RULES, STANDARD_RULES
+from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES
 from rosterlint.hr.results import department_figures
 from rosterlint.jobs.employee_table import EmployeeTable, Merge
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.materialize import checkpoint
 from rosterlint.operators.moments import measure_moments
+from rosterlint.operators.scoring import flag_counts
 from rosterlint.schema import EMPLOYEE_SCHEMA, struct_of
 from rosterlint.streaming.running import start_following
 from rosterlint.streaming.shared_emails import emails_of
 
-_CELL = ("department", "salary", "risk_score")
-_HISTOGRAM = struct_of(
-    department=T.StringType(),
-    salary=EMPLOYEE_SCHEMA["salary"].dataType,
-    risk_score=T.IntegerType(),
-    employees=T.LongType(),
-)
+_DUPLICATE, _OUTLIER = STANDARD_RULES["duplicate_email"], STANDARD_RULES["salary_outlier"]
+
+_CELL = {
+    "department": T.StringType(),
+    "salary": EMPLOYEE_SCHEMA["salary"].dataType,
+    "risk_score": T.IntegerType(),
+}
+# An employee is followed with the score from their row checks.
+_FOLLOWED = struct_of(employee_id=T.StringType(), email=T.StringType(), **_CELL)
+_HISTOGRAM = struct_of(**_CELL, employees=T.LongType())
 _DASHBOARD = struct_of(
     department=T.StringType(),
     total_employees=T.LongType(),
@@ -42,13 +46,15 @@ def start_dashboard(
     employees: DataFrame, changes: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the dashboard anew after every batch of changes."""
-    return start_following(employees, changes, folder, every, _update)
+    employees, changes = ROW_RULES.audit(employees), ROW_RULES.audit(changes)
+    return start_following(employees, changes, _FOLLOWED, folder, every, _update)
 
 
 def read_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    snapshot = EmployeeTable(spark, folder).snapshot()
+    """The risk figures of each named department, as last published."""
+    snapshot = EmployeeTable(spark, folder, _FOLLOWED).snapshot()
     if snapshot.release is None:
-        return _dashboard(materialize(_histogram(snapshot.rows())).frame)
+        return _dashboard(checkpoint(_histogram(snapshot.rows())))
     return snapshot.attached("dashboard", _DASHBOARD)
 
 
@@ -63,25 +69,27 @@ def _update(merge: Merge) -> None:
 
 
 def _histogram(employees: DataFrame) -> DataFrame:
-    scored = STANDARD_RULES.without("salary_outlier").audit(employees)
-    return scored.groupBy(*_CELL).agg(F.count("*").alias("employees"))
+    flagged = STANDARD_RULES.only(_DUPLICATE.name).flag(employees)
+    score = F.expr(f"risk_score + if({_DUPLICATE.name}, {_DUPLICATE.weight}, 0)")
+    cells = flagged.withColumn("risk_score", score).groupBy(*_CELL)
+    return cells.agg(F.count("*").alias("employees"))
 
 
 def _corrections(merge: Merge) -> DataFrame:
     """Histogram entries that take the affected employees out of their old cells into the new."""
-    touched = materialize(merge.touched_rows(*CHECKED_COLUMNS)).frame
+    touched = checkpoint(merge.touched_rows())
     fellow_holders = merge.after.rows_with(emails_of(touched))
-    bystanders = lookup(fellow_holders, merge.touched, ["employee_id"], "left_anti")
-    affected = bystanders.selectExpr(*CHECKED_COLUMNS, "true AS before", "true AS after").union(
-        touched.selectExpr(*CHECKED_COLUMNS, "NOT current", "current")
+    bystanders = fellow_holders.join(merge.touched.broadcast_if_small(), "employee_id", "left_anti")
+    affected = bystanders.selectExpr("email", *_CELL, "true AS before", "true AS after").union(
+        touched.selectExpr("email", *_CELL, "NOT current", "current")
     )
     sides = ("before", "after")
-    by_email = ROW_RULES.audit(affected).groupBy("email", *_CELL)
-    cells = materialize(by_email.agg(*[F.count_if(side).alias(side) for side in sides])).frame
+    cells = checkpoint(affected.groupBy("email", *_CELL).agg(*flag_counts(sides)))
 
-    weight = STANDARD_RULES["duplicate_email"].weight
-    penalties = [F.when(F.sum(side) > 1, weight).alias(f"penalty_{side}") for side in sides]
-    emails = cells.where(F.col("email") != "").groupBy("email").agg(*penalties)
+    penalties = [
+        F.when(F.sum(side) > 1, _DUPLICATE.weight).alias(f"penalty_{side}") for side in sides
+    ]
+    emails = cells.where("email <> ''").groupBy("email").agg(*penalties)
     return lookup(cells, emails, ["email"]).selectExpr(
         "department",
         "salary",
@@ -91,11 +99,9 @@ def _corrections(merge: Merge) -> DataFrame:
 
 
 def _dashboard(histogram: DataFrame) -> DataFrame:
-    outlier = STANDARD_RULES["salary_outlier"]
     moments = measure_moments(histogram, "salary", weight="employees")
-    penalty = F.when(outlier.check.condition(histogram.schema, moments), outlier.weight)
-    score = F.col("risk_score") + penalty.otherwise(0)
-    scored = histogram.withColumns(
-        {"risk_score": score, "risk_level": STANDARD_RULES.bands.level(score)}
-    )
-    return department_figures(scored, F.col("employees"))
+    extreme = _OUTLIER.check.outside(histogram.schema, moments.limits(_OUTLIER.check.deviations))
+    score = F.col("risk_score") + F.when(extreme, _OUTLIER.weight).otherwise(0)
+    scored = histogram.withColumn("risk_score", score)
+    levelled = scored.withColumn("risk_level", STANDARD_RULES.bands.level())
+    return department_figures(levelled, weight="employees")

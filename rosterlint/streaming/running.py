@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from rosterlint.jobs.employee_table import EmployeeTable, Merge
 from rosterlint.sources.datasets import empty_dataset, read_dataset, write_dataset
 from rosterlint.sources.releases import Releases
-from rosterlint.sources.scratch import scratch_scope
 
 # Superseded releases stay this many batches for readers that are still at them.
 _RELEASES_KEPT = 10
@@ -56,21 +55,21 @@ def read_published(spark: SparkSession, folder: str, schema: StructType) -> Data
 def start_following(
     employees: DataFrame,
     changes: DataFrame,
+    followed: StructType,
     folder: str,
     every: str | None,
     on_merge: Callable[[Merge], None],
 ) -> StreamingQuery:
-    """Merge each batch into a stored employee table, and let `on_merge` update what derives from it.
+    """Merge each batch into a table of the `followed` columns; `on_merge` updates derived data.
 
     Table and derived data are published together. A batch that is replayed after a stop finds
     either both unchanged, or both up to date and nothing left to do.
     """
-    spark = employees.sparkSession
-    table = EmployeeTable(spark, folder, _RELEASES_KEPT)
+    table = EmployeeTable(employees.sparkSession, folder, followed, _RELEASES_KEPT)
     table.create_if_absent(employees)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(spark), table.merging(batch) as merge:
+        with table.merging(batch) as merge:
             on_merge(merge)
 
     return start(changes.writeStream.foreachBatch(apply), folder, every)

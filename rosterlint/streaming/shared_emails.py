@@ -11,6 +11,7 @@ from rosterlint.operators.materialize import Materialized, materialize
 from rosterlint.schema import struct_of
 from rosterlint.streaming.running import start_following
 
+_FOLLOWED = struct_of(employee_id=T.StringType(), email=T.StringType())
 _TABLE = "shared_emails"
 _SCHEMA = struct_of(
     email=T.StringType(), holder_count=T.LongType(), first_employee_id=T.StringType()
@@ -21,11 +22,12 @@ def start_shared_emails(
     employees: DataFrame, changes: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """After the first batch, only the emails that a batch gives or takes are counted again."""
-    return start_following(employees, changes, folder, every, _update)
+    return start_following(employees, changes, _FOLLOWED, folder, every, _update)
 
 
 def read_shared_emails(spark: SparkSession, folder: str) -> DataFrame:
-    snapshot = EmployeeTable(spark, folder).snapshot()
+    """Each shared email with its number of holders and the lowest of their ids."""
+    snapshot = EmployeeTable(spark, folder, _FOLLOWED).snapshot()
     return snapshot.attached(_TABLE, _SCHEMA) if snapshot.release else _shared(snapshot.rows())
 
 
@@ -46,7 +48,7 @@ def _update(merge: Merge) -> None:
     if merge.touched is None:
         shared = _shared(merge.after.rows())
     else:
-        affected = emails_of(merge.touched_rows("email"))
+        affected = emails_of(merge.touched_rows())
         others = lookup(merge.before.attached(_TABLE, _SCHEMA), affected, ["email"], "left_anti")
         shared = others.unionByName(_shared(merge.after.rows_with(affected)))
     merge.after.attach(_TABLE, shared)
