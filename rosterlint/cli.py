@@ -154,7 +154,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--remember", help="how long a change id is known, such as '30 days'")
 
     for dated in (report, database, query):
-        dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD")
+        dated.add_argument(
+            "--date", type=date.fromisoformat, default=date.today(), help="the audit date (today)"
+        )
     for writes_tables in (report, query):
         writes_tables.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     return parser

@@ -51,7 +51,9 @@ def anomaly_scores(records: DataFrame, audit_date: date) -> DataFrame:
     """
     signals = _signals(audit_date)
     excess = {name: F.greatest(F.col(name) - _ORDINARY_BITS, F.lit(0.0)) for name in signals}
-    causes = [F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in excess.items()]
+    causes = [
+        F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in excess.items()
+    ]
     strongest = F.sort_array(F.filter(F.array(*causes), lambda cause: cause.bits > 0), asc=False)
     shown = ("employee_id", "full_name", "department", "job_role", "age", "salary")
     scored = with_surprises(records, signals).select(

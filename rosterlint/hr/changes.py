@@ -15,7 +15,9 @@ def is_delete() -> Column:
     return F.expr("change_kind = 'delete'")
 
 
-def latest_changes(changes: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def latest_changes(
+    changes: DataFrame, columns: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
     """Header and `columns` of each employee's winning change, or of their winner `per` period.
 
     This is an aggregation and not a window, so an employee with very many changes is reduced to
@@ -41,3 +43,18 @@ def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """The employee table, or any of its columns, after changes that are all newer than it."""
     untouched = employees.join(changed_ids(changes), "employee_id", "left_anti")
     return untouched.unionByName(surviving_rows(latest_changes(changes, employees.columns)))
+
+
+def feed_health(changes: DataFrame) -> DataFrame:
+    """Per day of receipt: its changes, repeated deliveries, and how late the changes were.
+
+    A change is late if it arrived on a later day than it was made, and so corrects that day's
+    figures. The greatest delay shows how long a day has to be kept open.
+    """
+    once = changes.groupBy("change_id", "changed_at", "received_at").count()
+    return once.groupBy(F.expr("to_date(received_at) AS received_on")).agg(
+        F.expr("count(*) AS changes"),
+        F.expr("sum(count - 1) AS repeated_deliveries"),
+        F.expr("count_if(datediff(received_at, changed_at) > 0) AS late_changes"),
+        F.expr("max(datediff(received_at, changed_at)) AS max_days_late"),
+    )

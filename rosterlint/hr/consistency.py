@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from rosterlint.functions.bits import pack_bits, unpack_bits
 from rosterlint.functions.values import completed_years, true_labels
 from rosterlint.hr.checks import LEGAL_AGE, STANDARD_RULES
 from rosterlint.hr.listings import has_malformed_email
@@ -50,7 +51,7 @@ def reconcile(records: DataFrame, employees: DataFrame) -> DataFrame:
     stored = employees.selectExpr(
         "employee_id", *[f"{field.name} AS stored_{field.name}" for field in fields]
     )
-    bits = " + ".join(f"if({_agrees(field)}, 0, {1 << bit})" for bit, field in enumerate(fields))
+    bits = pack_bits(map(_differs, fields))
     compared = salted_join(records.where("employee_id IS NOT NULL"), stored, ["employee_id"])
     sightings = compared.selectExpr("employee_id", "true AS is_record", f"{bits} AS bits").union(
         employees.selectExpr("employee_id", "false", "0")
@@ -60,9 +61,8 @@ def reconcile(records: DataFrame, employees: DataFrame) -> DataFrame:
         F.expr("bool_and(is_record) AS only_records"),
         F.expr("bit_or(bits) AS bits"),
     )
-    names = ", ".join(
-        f"if(getbit(bits, {bit}) = 1, '{field.name}', NULL)" for bit, field in enumerate(fields)
-    )
+    differences = unpack_bits("bits", [field.name for field in fields])
+    names = ", ".join(f"if({differs}, '{name}', NULL)" for name, differs in differences.items())
     return per_id.selectExpr(
         "employee_id",
         """CASE WHEN only_records THEN 'only_records' WHEN record_count = 0 THEN 'only_employees'
@@ -72,11 +72,11 @@ def reconcile(records: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def _agrees(field: StructField) -> str:
-    """SQL: the record's value equals the stored one. Null equals null, and empty text too."""
+def _differs(field: StructField) -> str:
+    """SQL: the record's value is not the stored one. Null equals null, and empty text too."""
     if isinstance(field.dataType, StringType):
-        return f"coalesce({field.name}, '') = coalesce(stored_{field.name}, '')"
-    return f"{field.name} <=> stored_{field.name}"
+        return f"coalesce({field.name}, '') <> coalesce(stored_{field.name}, '')"
+    return f"{field.name} IS DISTINCT FROM stored_{field.name}"
 
 
 def rule_disagreements(employees: DataFrame) -> DataFrame:

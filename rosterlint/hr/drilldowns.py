@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlint.functions.bits import pack_bits
 from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import (
     FLAGS,
@@ -26,7 +27,8 @@ def issue_worklist(audited: DataFrame) -> DataFrame:
                                    string({rule.check.column}) AS field_value), NULL)"""
         for rule in STANDARD_RULES.rules
     )
-    raised = audited.selectExpr("*", f"explode(array({issues})) AS issue").where("issue IS NOT NULL")
+    per_check = audited.selectExpr("*", f"explode(array({issues})) AS issue")
+    raised = per_check.where("issue IS NOT NULL")
     return raised.selectExpr("employee_id", "department", "issue.*", "risk_level")
 
 
@@ -35,19 +37,23 @@ def issue_cooccurrence(audited: DataFrame) -> DataFrame:
 
     Records are first counted by their combination of flags, of which there are at most 2^11.
     """
-    patterns = audited.groupBy(*FLAGS).agg(F.expr("count(*) AS records")).coalesce(1)
-
-    def having(*flags: str) -> str:
-        return f"coalesce(sum(records) FILTER (WHERE {' AND '.join(flags)}), 0)"
-
+    flags = sorted(FLAGS)
+    patterns = audited.groupBy(F.expr(f"{pack_bits(flags)} AS pattern")).count()
+    no_records = audited.sparkSession.sql("SELECT 0L AS pattern, 0L AS count")
     pairs = ", ".join(
-        f"""struct('{a}' AS issue_a, '{b}' AS issue_b, {having(a)} AS count_a,
-                   {having(b)} AS count_b, {having(a, b)} AS count_both)"""
-        for a, b in combinations(sorted(FLAGS), 2)
+        f"struct('{a}' AS issue_a, '{b}' AS issue_b, {bit_a} AS bit_a, {bit_b} AS bit_b)"
+        for (bit_a, a), (bit_b, b) in combinations(enumerate(flags), 2)
+    )
+    # The extra pattern makes every pair appear even if the table is empty.
+    paired = patterns.union(no_records).coalesce(1).selectExpr("*", f"inline(array({pairs}))")
+    counted = paired.groupBy("issue_a", "issue_b").agg(
+        F.expr("sum(count * getbit(pattern, bit_a)) AS count_a"),
+        F.expr("sum(count * getbit(pattern, bit_b)) AS count_b"),
+        F.expr("sum(count * getbit(pattern, bit_a) * getbit(pattern, bit_b)) AS count_both"),
+        F.expr("sum(count) AS records"),
     )
-    counted = patterns.selectExpr(f"array({pairs}) AS pairs", "sum(records) AS records")
     lift = F.expr("try_divide(double(count_both) * records, double(count_a) * count_b)")
-    return counted.select(F.inline("pairs"), "records").withColumn("lift", lift).drop("records")
+    return counted.withColumn("lift", lift).drop("records")
 
 
 def risk_rollup(audited: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def hiring_cohort_risk(audited: DataFrame) -> DataFrame:
     # The window sees one row per calendar month, however many employees there are.
     so_far = Window.orderBy("hire_month")
     share = F.sum("high_risk").over(so_far) / F.sum("new_hires").over(so_far)
-    return cohorts.withColumn("cumulative_high_share", share)
+    return cohorts.coalesce(1).withColumn("cumulative_high_share", share)
 
 
 def top_risk_per_department(audited: DataFrame, count: int = 10) -> DataFrame:

@@ -76,5 +76,22 @@ def issue_lifetimes(employees: DataFrame, changes: DataFrame, audit_date: date)
     )
 
 
+def fix_times(lifetimes: DataFrame) -> DataFrame:
+    """Per issue type: what became of its `issue_lifetimes`, and how many days a fix took.
+
+    The exact percentiles keep one counter per number of days, however many episodes there are.
+    """
+    days = "if(outcome = 'fixed', days_open, NULL)"
+    return lifetimes.groupBy("issue_type").agg(
+        F.expr("count(*) AS episodes"),
+        F.expr("count_if(outcome = 'open') AS still_open"),
+        F.expr("count_if(outcome = 'fixed') AS fixed"),
+        F.expr("count_if(outcome = 'deleted') AS deleted"),
+        F.expr("count_if(episode > 1) AS recurrences"),
+        F.expr(f"percentile({days}, 0.5) AS median_days_to_fix"),
+        F.expr(f"percentile({days}, 0.9) AS p90_days_to_fix"),
+    )
+
+
 def _entry(day: Column, deleted: Column) -> Column:
     return F.struct(day.alias("day"), deleted.alias("deleted"))

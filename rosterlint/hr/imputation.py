@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterlint.concurrency import run_concurrently
 from rosterlint.functions.values import is_blank
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import checkpoint, materialize
+from rosterlint.operators.materialize import checkpoint_summary, materialize
 
 # The salary model works on a logarithmic scale with steps of half a percent.
 _PAY_STEP = math.log(1.005)
@@ -31,7 +31,15 @@ def _known(value: Column | str) -> Column:
 
 
 def expected_salaries(employees: DataFrame) -> DataFrame:
-    """Every employee's usual pay, and whether the actual pay is missing or far from it.
+    """Every employee's usual pay, and whether the actual pay is missing or far from it."""
+    expected = F.col("expected_salary")
+    plausible = F.col("salary").between(expected / _REVIEW_FACTOR, expected * _REVIEW_FACTOR)
+    needs_review = F.coalesce(~plausible, F.lit(True)).alias("needs_review")
+    return with_expected_salary(employees).select("employee_id", "salary", expected, needs_review)
+
+
+def with_expected_salary(employees: DataFrame) -> DataFrame:
+    """Add `expected_salary`, learned from the positive salaries of these same employees.
 
     Expected pay is the company's median times a factor each for role, year of hiring and
     department. A factor is the median of what the earlier ones leave unexplained (Tukey's median
@@ -41,7 +49,7 @@ def expected_salaries(employees: DataFrame) -> DataFrame:
     factors = {"_role": "job_role", "_year": F.year("join_date"), "_department": "department"}
     keyed = employees.withColumns({name: _known(value) for name, value in factors.items()})
     level = F.round(F.log("salary") / _PAY_STEP).cast("int").alias("level")
-    counts = checkpoint(keyed.where(F.col("salary") > 0).groupBy(*factors, level).count())
+    counts = checkpoint_summary(keyed.where(F.col("salary") > 0).groupBy(*factors, level).count())
 
     unexplained = F.percentile(F.col("level") - F.col("fitted"), 0.5, F.col("count"))
     (centre,) = counts.withColumn("fitted", F.lit(0)).agg(unexplained).first()
@@ -51,15 +59,14 @@ def expected_salaries(employees: DataFrame) -> DataFrame:
     for factor in factors:
         effects = materialize(training.groupBy(factor).agg(shrunk))
         training, scored = (
-            lookup(rows, effects, [factor]).withColumn("fitted", improved).drop("effect")
-            for rows in (training, scored)
+            lookup(rows, effects, [factor], keys_like=keys)
+            .withColumn("fitted", improved)
+            .drop("effect")
+            for rows, keys in ((training, counts), (scored, keyed))
         )
 
     in_cents = F.greatest(F.round(F.exp(F.col("fitted") * _PAY_STEP) * 100), F.lit(1))
-    proposed = scored.select("employee_id", "salary", (in_cents / 100).alias("expected_salary"))
-    expected = F.col("expected_salary")
-    plausible = F.col("salary").between(expected / _REVIEW_FACTOR, expected * _REVIEW_FACTOR)
-    return proposed.withColumn("needs_review", F.coalesce(~plausible, F.lit(True)))
+    return scored.withColumn("expected_salary", in_cents / 100).drop("fitted", *factors)
 
 
 def impute_departments(employees: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def impute_departments(employees: DataFrame) -> DataFrame:
     }
     keyed = employees.withColumns(cell)
     known = keyed.where(F.col("department") != "")
-    counts = checkpoint(known.groupBy(*cell, "department").count())
+    counts = checkpoint_summary(known.groupBy(*cell, "department").count())
 
     def likeliest(evidence: DataFrame, keys: list[str], name: str) -> DataFrame:
         best = F.max_by("department", F.struct("evidence", "department"))
@@ -106,7 +113,8 @@ def impute_departments(employees: DataFrame) -> DataFrame:
             "company": lambda: likeliest(evidence_by(), [], "largest").first().largest,
         },
     )
-    scored = lookup(lookup(keyed, model["cell"], list(cell)), model["role"], ["_role"], "left", keyed)
+    scored = lookup(keyed, model["cell"], list(cell))
+    scored = lookup(scored, model["role"], ["_role"], keys_like=keyed)
     predicted = F.coalesce("by_cell", "by_role", F.lit(model["company"]))
     return scored.select(
         "employee_id",

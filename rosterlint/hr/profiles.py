@@ -1,10 +1,10 @@
 """Counts that describe an employee table without auditing it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_up
-from rosterlint.functions.values import blank_to_null, is_blank
+from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import LEGAL_AGE, STANDARD_RULES
 from rosterlint.operators.ranking import sort_few
 from rosterlint.operators.scoring import flag_counts
@@ -49,13 +49,18 @@ def missing_field_profile(employees: DataFrame) -> DataFrame:
     return CRITICAL_FIELD_RULES.flag(employees).agg(*flag_counts(CRITICAL_FIELD_RULES.names))
 
 
-def defect_profile(records: DataFrame) -> DataFrame:
-    """One row: a quick count of the five headline defects."""
+def defect_counts() -> list[Column]:
+    """Aggregates: the records with each of the five headline defects."""
     defects = {
-        "missing_emails": is_blank("email"),
-        "invalid_emails": ~is_blank("email") & ~F.col("email").contains("@"),
-        "bad_salaries": F.isnull("salary") | (F.col("salary") < 0),
-        "missing_departments": is_blank("department"),
-        "underage_employees": F.col("age") < LEGAL_AGE,
+        "missing_emails": "email IS NULL OR email = ''",
+        "invalid_emails": "email <> '' AND NOT contains(email, '@')",
+        "bad_salaries": "salary IS NULL OR salary < 0",
+        "missing_departments": "department IS NULL OR department = ''",
+        "underage_employees": f"age < {LEGAL_AGE}",
     }
-    return records.agg(*[F.count_if(defect).alias(name) for name, defect in defects.items()])
+    return [F.expr(f"count_if({defect}) AS {name}") for name, defect in defects.items()]
+
+
+def defect_profile(records: DataFrame) -> DataFrame:
+    """One row: a quick count of the five headline defects."""
+    return records.agg(*defect_counts())

@@ -43,7 +43,7 @@ _ACRONYMS = ("pan", "dob")
 
 
 def audit_totals(audited: DataFrame) -> DataFrame:
-    """One row: the number of records, of records at each level and with each flag, and of issues."""
+    """One row that counts all records, those at each level and with each flag, and all issues."""
     return audited.agg(
         F.expr("count(*) AS total_employees"),
         *level_counts(),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlint.functions.bits import pack_bits
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_up
 from rosterlint.hr.checks import FLAGS, at_level, audit, issues_detail
 from rosterlint.operators.ranking import sort_few
@@ -40,7 +41,7 @@ def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     An unchanged result keeps its `audit_date`. If that is this very run's time, the run is being
     repeated and the result keeps its stored `action` too.
     """
-    flags = " + ".join(f"if({flag}, {1 << bit}, 0)" for bit, flag in enumerate(FLAGS))
+    flags = pack_bits(FLAGS)
     earlier = stored.selectExpr(
         "employee_id", f"{flags} AS old_flags", "audit_date AS old_date", "action AS old_action"
     )

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlint.functions.bits import pack_bits, unpack_bits
 from rosterlint.functions.draws import Draws
 from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import FLAGS, STANDARD_RULES
 from rosterlint.hr.consistency import contradictions
 from rosterlint.hr.listings import has_expired_contract
 from rosterlint.operators.logistic import fit_logistic, prediction_quality
-from rosterlint.operators.materialize import checkpoint
-from rosterlint.operators.ranking import top_per_group
+from rosterlint.operators.materialize import checkpoint, checkpoint_summary
+from rosterlint.operators.ranking import sort_few, top_per_group
 
 PENALTY = 0.0005
 
@@ -39,21 +40,51 @@ def review_sample(audited: DataFrame, seed: int, per_stratum: int = 20) -> DataF
     )
 
 
+def _verdicts_per_employee(reviews: DataFrame, *periods: str) -> DataFrame:
+    """Decided reviews (`examples`) and confirmed faults (`positives`), counted before any join.
+
+    An employee who is reviewed very often then joins as one row.
+    """
+    decided = reviews.where("confirmed IN (0, 1)").groupBy("employee_id", *periods)
+    return decided.agg(F.expr("count(*) AS examples"), F.expr("sum(confirmed) AS positives"))
+
+
+def _verdict_totals() -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("examples", "positives")]
+
+
 def _verdict_counts(
     employees: DataFrame, reviews: DataFrame, features: Sequence[str], *periods: str
 ) -> DataFrame:
-    """Decided reviews (`examples`) and confirmed faults (`positives`) per pattern of features.
+    """`examples` and `positives` per combination of yes/no features."""
+    reviewed = employees.join(_verdicts_per_employee(reviews, *periods), "employee_id")
+    pattern = F.expr(f"{pack_bits(features)} AS pattern")
+    counts = checkpoint_summary(reviewed.groupBy(pattern, *periods).agg(*_verdict_totals()))
+    unpacked = unpack_bits("pattern", features)
+    return counts.selectExpr("*", *[f"{is_set} AS {name}" for name, is_set in unpacked.items()])
+
 
-    Reviews are counted per employee first, so one who is reviewed very often joins as one row.
+def score_cutoffs(audited: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What acting on every score from `cutoff` up would cost and find, to help set the bands.
+
+    `precision` is the share of these employees' reviews that confirmed a fault, and `recall` the
+    share of all confirmed faults that are among them.
     """
-    verdicts = (
-        reviews.where(F.col("confirmed").isin(0, 1))
-        .groupBy("employee_id", *periods)
-        .agg(F.count("*").alias("examples"), F.sum("confirmed").alias("positives"))
+    reviewed = audited.join(_verdicts_per_employee(reviews), "employee_id", "left")
+    per_score = reviewed.groupBy(F.col("risk_score").alias("cutoff")).agg(
+        F.count("*").alias("employees"), *_verdict_totals()
+    )
+    # The windows see one row per possible score.
+    from_the_top = Window.orderBy(F.desc("cutoff"))
+    examples, positives = (F.sum(name).over(from_the_top) for name in ("examples", "positives"))
+    cutoffs = per_score.coalesce(1).select(
+        "cutoff",
+        F.sum("employees").over(from_the_top).alias("employees"),
+        examples.alias("reviews"),
+        F.try_divide(positives, examples).alias("precision"),
+        F.try_divide(positives, F.sum("positives").over(Window.partitionBy())).alias("recall"),
     )
-    patterns = employees.join(verdicts, "employee_id").groupBy(*features, *periods)
-    totals = [F.sum(name).alias(name) for name in ("examples", "positives")]
-    return checkpoint(patterns.agg(*totals))
+    return sort_few(cutoffs, "cutoff")
 
 
 def learned_weights(audited: DataFrame, reviews: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -102,7 +133,7 @@ def predict_outcomes(
     features = [*FLAGS, *further]
     dated = reviews.where(F.isnotnull("reviewed_at"))
     dated = dated.withColumn("training", F.to_date("reviewed_at") < learn_before)
-    counts = _verdict_counts(described, dated, [*features, "risk_score"], "training")
+    counts = STANDARD_RULES.score(_verdict_counts(described, dated, features, "training"))
 
     training = counts.where("training")
     base_rate = _base_rate(training)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import STANDARD_RULES, at_level, audit
-from rosterlint.operators.materialize import checkpoint
+from rosterlint.operators.materialize import checkpoint, checkpoint_summary
 from rosterlint.operators.moments import Limits, Moments, measure_moments
 from rosterlint.operators.ranking import sort_findings
 from rosterlint.operators.scoring import CLEAN
@@ -92,7 +92,7 @@ def reaudit_until_clean(employees: DataFrame) -> DataFrame:
     first = checkpoint(
         audit(employees).select("employee_id", "salary", at_level(CLEAN).alias("clean"))
     )
-    histogram = checkpoint(first.where("clean").groupBy("salary").count())
+    histogram = checkpoint_summary(first.where("clean").groupBy("salary").count())
     outlier = STANDARD_RULES["salary_outlier"].check
 
     dropped_in = F.when(~F.col("clean"), 1)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlint.functions.draws import Draws
+from rosterlint.functions.quoting import quote_text
 
 # The departments and their roles in an invented company, used when none are given.
 DEFAULT_ROLES = {
@@ -57,36 +58,40 @@ def synthesize_employees(
     spark: SparkSession,
     rows: int,
     seed: int,
-    positions: Sequence[tuple[str, str]] = DEFAULT_POSITIONS,
+    positions: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Flawless employees numbered from 1, each in one of the `(department, role)` positions."""
-    if not positions:
-        raise ValueError("At least one pair of department and role is needed.")
     number = F.col("id")
     draws = Draws(seed, number)
 
+    def text(before: str, digits: Column, after: str = "") -> Column:
+        return F.concat(F.lit(before), digits.cast("string"), F.lit(after))
+
     def employee_id(of: Column) -> Column:
-        return F.format_string("EMP%04d", of)
+        return text("EMP", F.lpad(of, F.greatest(F.length(of), F.lit(4)), F.lit("0")))
 
-    departments, roles = (F.lit(list(side)) for side in zip(*sorted(positions)))
+    departments, roles = (
+        F.expr(f"array({', '.join(map(quote_text, names))})")
+        for names in zip(*sorted(positions or DEFAULT_POSITIONS))
+    )
     age = draws.whole("age", *_AGES)
     birthday = (draws.whole("birth month", 1, 12), draws.whole("birth day", 1, 28))
     status = draws.weighted("status", _STATUS_PERCENT)
     columns = {
         "employee_id": employee_id(number),
-        "full_name": F.format_string("Employee_%d", number),
+        "full_name": text("Employee_", number),
         "age": age,
         "date_of_birth": F.make_date(_AGES_AS_OF_YEAR - age, *birthday),
         "gender": draws.element("gender", F.lit(_GENDERS)),
-        "email": F.format_string("emp%d@example.com", number),
-        "phone": F.format_string("98%d", draws.whole("phone", 10**7, 10**8 - 1)),
+        "email": text("emp", number, "@example.com"),
+        "phone": text("98", draws.whole("phone", 10**7, 10**8 - 1)),
         "department": draws.element("position", departments),
         "job_role": draws.element("position", roles),
         "join_date": draws.day("joined", *_JOIN_DATES),
         "salary": draws.whole("salary", *_SALARIES).cast("decimal(12,2)"),
         "employment_status": status,
         "manager_id": F.when(number > _MANAGERS, employee_id(draws.whole("manager", 1, _MANAGERS))),
-        "pan_number": F.format_string("ABCDE%dF", draws.whole("tax id", 1000, 9999)),
+        "pan_number": text("ABCDE", draws.whole("tax id", 1000, 9999), "F"),
         "contract_expiry": F.when(status == "Inactive", draws.day("expiry", *_EXPIRY_DATES)),
     }
     return spark.range(1, rows + 1).withColumns(columns).drop("id")

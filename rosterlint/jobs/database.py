@@ -108,7 +108,9 @@ def _store_new_results(employees: DataFrame, run_time: datetime, release: str) -
     return write_dataset(fresh, f"{release}/results")
 
 
-def _store_employee_queries(employees: DataFrame, today: date, release: str) -> dict[str, DataFrame]:
+def _store_employee_queries(
+    employees: DataFrame, today: date, release: str
+) -> dict[str, DataFrame]:
     """The nine queries that need no audit results."""
     queries = {
         "department_share": profiles.department_share(employees),

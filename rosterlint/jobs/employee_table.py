@@ -20,6 +20,7 @@ from rosterlint.sources.datasets import empty_dataset, read_dataset, write_datas
 from rosterlint.sources.releases import Releases
 
 _KEY = ["employee_id"]
+_HEADER_FIELDS = [CHANGE_SCHEMA[name] for name in CHANGE_HEADER]
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class EmployeeTable:
     ):
         self._spark = spark
         self._schema = schema
-        self._change_schema = StructType([*schema, *[CHANGE_SCHEMA[name] for name in CHANGE_HEADER]])
+        self._change_schema = StructType([*schema, *_HEADER_FIELDS])
         self._starts = Releases(spark, f"{folder}/start")
         self._merges = Releases(spark, f"{folder}/merges", keep)
 

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlint.hr.loading import triage
-from rosterlint.hr.profiles import defect_profile
-from rosterlint.hr.synthetic import DEFAULT_POSITIONS, inject_defects, synthesize_employees
+from rosterlint.hr.profiles import defect_counts
+from rosterlint.hr.synthetic import inject_defects, synthesize_employees
 from rosterlint.schema import EMPLOYEE_COLUMNS, EXPORT_HEADINGS
 from rosterlint.sources.datasets import write_dataset
 from rosterlint.sources.releases import Releases
@@ -38,13 +39,13 @@ def export_synthetic_employees(
     rows: int,
     seed: int,
     output_folder: str,
-    positions: Sequence[tuple[str, str]] = DEFAULT_POSITIONS,
+    positions: Sequence[tuple[str, str]] = (),
 ) -> tuple[Export, dict[str, int]]:
     """Publish an export of invented, partly spoiled employees; also count its rows and defects."""
     spoiled = inject_defects(synthesize_employees(spark, rows, seed, positions), seed)
-    export = export_employees(spoiled, output_folder)
-    # The rows follow from the seed, and drawing four columns again is cheaper than parsing CSV.
-    counts = {"rows": rows, **defect_profile(spoiled).first().asDict()}
+    written = Observation()
+    counted = spoiled.observe(written, F.count("*").alias("rows"), *defect_counts())
+    export, counts = export_employees(counted, output_folder), dict(written.get)
     logger.info("Published %s: %s", export.location, counts)
     return export, counts
 

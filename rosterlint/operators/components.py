@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> Materialized:
             return labels
         roots = _collapse(remaining.frame)
         relabelled = relabel(labels.frame, "component", roots)
-        labels = materialize(relabelled.unionByName(roots.frame))
+        labels = materialize(roots.frame.unionByName(relabelled))
 
 
 def relabel(rows: DataFrame, column: str, components: Materialized) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlint.functions.bits import pack_bits, unpack_bits
 from rosterlint.functions.quoting import quote_name, quote_text
 from rosterlint.operators.materialize import checkpoint
 from rosterlint.operators.skew import SLICE, find_hot_keys, slice_in_order
@@ -28,10 +29,8 @@ def flag_episodes(
     last, null if the run has not ended. Keys, flags and details are never null, and entries that
     tie in `order` are copies. `keys_like` is a cheaper frame in which to look for hot keys.
     """
-    bits = [f"if({quote_name(flag)}, {1 << bit}L, 0L)" for bit, flag in enumerate(flags)]
-    packed = entries.select(
-        key, *order, F.col(detail).alias("detail"), F.expr(f"{' + '.join(bits)} AS state")
-    )
+    state = F.expr(f"{pack_bits(map(quote_name, flags))} AS state")
+    packed = entries.select(key, *order, F.col(detail).alias("detail"), state)
     is_hot = find_hot_keys(entries if keys_like is None else keys_like, [key])
     if is_hot is None:
         return _whole_histories(packed, key, order, flags)
@@ -59,7 +58,8 @@ def _sliced_histories(
     starts = ends.select(key, SLICE, inherited.alias("inherited"))
     history = Window.partitionBy(key, SLICE).orderBy(*order)
     previous = F.coalesce(F.lag("state").over(history), "inherited")
-    switches = checkpoint(_switches(sliced.join(F.broadcast(starts), [key, SLICE]), previous, flags))
+    continued = sliced.join(F.broadcast(starts), [key, SLICE])
+    switches = checkpoint(_switches(continued, previous, flags))
 
     part = [key, "flag", SLICE]
     tallies = switches.groupBy(*part).agg(
@@ -84,8 +84,8 @@ def _switches(entries: DataFrame, previous_state: Column, flags: Sequence[str])
     """One row for each entry and `flag` that it sets or clears. All flags start out unset."""
     switched = F.col("state").bitwiseXOR(F.coalesce(previous_state, F.lit(0)))
     names = ", ".join(
-        f"if(getbit(switched, {bit}) = 1, {quote_text(flag)}, NULL)"
-        for bit, flag in enumerate(flags)
+        f"if({is_switched}, {quote_text(flag)}, NULL)"
+        for flag, is_switched in unpack_bits("switched", flags).items()
     )
     steps = entries.withColumn("switched", switched).where("switched <> 0")
     return steps.selectExpr("*", f"explode(array({names})) AS flag").where("flag IS NOT NULL")

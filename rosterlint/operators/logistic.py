@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlint.functions.quoting import quote_name
+
 MAX_FEATURES = 18
 _TOLERANCE = 1e-14
 
@@ -21,11 +23,13 @@ class LogisticModel:
     coefficients: Mapping[str, float]
 
     def probability(self) -> Column:
-        terms = (F.when(F.col(name), size).otherwise(0.0) for name, size in self.coefficients.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        terms = [f"if({quote_name(name)}, {size}D, 0)" for name, size in self.coefficients.items()]
+        return F.expr(f"1 / (1 + exp(-({self.intercept}D + {' + '.join(terms)})))")
 
 
-def fit_logistic(counts: DataFrame, features: Sequence[str], penalty: float) -> LogisticModel | None:
+def fit_logistic(
+    counts: DataFrame, features: Sequence[str], penalty: float
+) -> LogisticModel | None:
     """Minimise the mean log loss plus `penalty` times the sum of squared coefficients.
 
     `counts` has the boolean features and the numbers of `examples` and of `positives` among
@@ -83,8 +87,9 @@ def prediction_quality(counts: DataFrame, predictors: Mapping[str, Column]) -> D
     )
     up_to_here = F.sum("no").over(Window.partitionBy("predictor").orderBy("value"))
     ranked = steps.withColumn("outranked", up_to_here - F.col("no") / 2)
+    squared_errors = "yes * pow(1 - value, 2) + no * pow(value, 2)"
     return ranked.groupBy("predictor").agg(
         F.expr("sum(yes + no) AS examples"),
         F.expr("try_divide(sum(yes * outranked), double(sum(yes)) * sum(no)) AS roc_auc"),
-        F.expr("sum(yes * pow(1 - value, 2) + no * pow(value, 2)) / sum(yes + no) AS squared_error"),
+        F.expr(f"sum({squared_errors}) / sum(yes + no) AS squared_error"),
     )

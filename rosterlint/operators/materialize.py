@@ -13,6 +13,7 @@ from rosterlint.sources.scratch import checkpoint_folder, scratch_path
 
 BROADCAST_SETTING = "spark.rosterlint.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+_TINY_BYTES = 8 * 1024 * 1024
 
 # What a row and each of its cells take in a join's hash table, apart from variable-length data.
 _ROW_BYTES = 48
@@ -76,6 +77,15 @@ def materialize(
     return Materialized(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)
 
 
+def checkpoint_summary(summary: DataFrame) -> DataFrame:
+    """`checkpoint` an aggregate that is aggregated further, and usually turns out to be tiny.
+
+    If it does, it is read as one partition, so that the steps that follow need no shuffle.
+    """
+    stored = materialize(summary)
+    return stored.frame.coalesce(1) if stored.size_in_bytes <= _TINY_BYTES else stored.frame
+
+
 def _row_bytes(schema: T.StructType) -> str:
     """SQL for a row's size in memory, which compressed file sizes understate many times over."""
     terms = [f"{_ROW_BYTES + _CELL_BYTES * len(schema)}L"]

@@ -41,5 +41,6 @@ def list_members(
     pieces = sliced.groupBy(key, "size", SLICE).agg(joined)
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "members")))["members"]
     part = F.expr(f"if(size > {members_per_row}, {SLICE}, 0L)").alias("part")
-    large = pieces.groupBy(key, "size", part).agg(F.array_join(in_order, separator).alias("members"))
+    end_to_end = F.array_join(in_order, separator).alias("members")
+    large = pieces.groupBy(key, "size", part).agg(end_to_end)
     return at_once(listed.where(f"NOT {is_large}")).unionByName(large)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import checkpoint, materialize
+from rosterlint.operators.materialize import checkpoint_summary, materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,7 +36,7 @@ def with_surprises(records: DataFrame, signals: Mapping[str, Signal]) -> DataFra
     )
     seen = [F.struct(contexts[name].alias("context"), F.col(name).alias("bin")) for name in signals]
     bins = keyed.select(F.inline(F.array(*seen))).where(F.isnotnull("bin"))
-    counts = checkpoint(bins.groupBy("context", "bin").count())
+    counts = checkpoint_summary(bins.groupBy("context", "bin").count())
     peaks = counts.groupBy("context").agg(F.max("count").alias("peak"))
     bits = F.log2(F.col("peak") / F.col("count")).alias("_bits")
     surprises = materialize(lookup(counts, peaks, ["context"], "inner").select("bin", bits))

@@ -113,7 +113,8 @@ class RuleSet:
 
     def score(self, flagged: DataFrame) -> DataFrame:
         """Add `risk_score`, `risk_level` and `total_issues` to records that have the flags."""
-        scored = flagged.withColumn("risk_score", F.expr(f"int({_weighted_sum(self.weights)})"))
+        kept = [quote_name(column) for column in flagged.columns if column not in SCORE_COLUMNS]
+        scored = flagged.selectExpr(*kept, f"int({_weighted_sum(self.weights)}) AS risk_score")
         return scored.withColumns(
             {"risk_level": self.bands.level(), "total_issues": F.expr(_true_count(self.names))}
         )

@@ -14,6 +14,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlint.functions.bits import pack_bits
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import checkpoint, materialize
 
@@ -25,9 +26,7 @@ _PIECES = 4
 
 # Which of the letters a to z a text contains, as bits. An edit sets at most one and clears at most
 # one, which rules out most candidates for far less than an edit distance costs.
-_LETTERS = " + ".join(
-    f"if(contains(text, '{letter}'), {1 << bit}, 0)" for bit, letter in enumerate(ascii_lowercase)
-)
+_LETTERS = pack_bits(f"contains(text, '{letter}')" for letter in ascii_lowercase)
 _SIMILAR_LETTERS = f"""bit_count(a.letters & ~b.letters) <= {_MAX_EDITS}
                        AND bit_count(b.letters & ~a.letters) <= {_MAX_EDITS}"""
 # With a limit, Spark stops early and gives -1 for texts that are further apart.
@@ -116,8 +115,8 @@ def _split_blocks(entries: DataFrame) -> DataFrame:
     """Send each entry to one sub-block per layout."""
 
     def layouts(longer: int) -> str:
-        rows = (f"struct({a} AS first, {b} AS second, {c} AS growth)" for a, b, c in _layouts(longer))
-        return f"array({', '.join(rows)})"
+        row = "struct({} AS first, {} AS second, {} AS growth)"
+        return f"array({', '.join(row.format(*layout) for layout in _layouts(longer))})"
 
     def start_of(piece: str) -> str:
         return f"int(({piece}) * (length(rest) - longer) div {_PIECES})"

@@ -148,7 +148,8 @@ sums AS (
     SELECT rule_set, record, sum(weight) AS score, count(*) AS issues
     FROM verdicts WHERE failed GROUP BY ALL),
 wanted AS (
-    SELECT unnest((SELECT list(DISTINCT rule_set) FROM audit_rules)) AS rule_set, record, employee_id
+    SELECT unnest((SELECT list(DISTINCT rule_set) FROM audit_rules)) AS rule_set,
+           record, employee_id
     FROM numbered)
 SELECT rule_set, employee_id, coalesce(score, 0)::BIGINT AS risk_score,
        {sql.RISK_LEVEL} AS risk_level, coalesce(issues, 0)::INT AS total_issues

@@ -202,7 +202,8 @@ def salary_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 SALARY_ZSCORES_SQL = f"""
 SELECT employee_id, full_name, department, salary,
        {sql.rounded("sum(salary) OVER ()", "count(*) OVER ()", 2)} AS avg_salary,
-       round(abs(salary - avg(salary) OVER ()) / nullif(stddev_pop(salary) OVER (), 0), 2) AS z_score
+       round(abs(salary - avg(salary) OVER ()) / nullif(stddev_pop(salary) OVER (), 0), 2)
+           AS z_score
 FROM hr_employees WHERE salary > 0 QUALIFY z_score > 2 ORDER BY z_score DESC"""
 
 

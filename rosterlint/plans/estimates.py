@@ -26,7 +26,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely placeholders: values that fill half a percent of a field in which all should be rare."""
+    """Likely placeholders: values that fill half a percent of a field where all should be rare."""
     columns = ("email", "phone", "pan_number", "manager_id")
     return sketches.frequent_values(records(spark, data_dir), columns, share=0.005, tolerance=0.001)
 

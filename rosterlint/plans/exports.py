@@ -33,7 +33,8 @@ split AS (
     FROM hr_export_lines WHERE line_no > 1 AND line_text <> ''),
 tokens AS (
     SELECT line_id, unnest({list(EMPLOYEE_COLUMNS)}) AS field_name,
-           unnest([10, 100, NULL, NULL, 10, 100, 20, 50, 80, NULL, NULL, 20, 10, 20, NULL]) AS longest,
+           unnest([10, 100, NULL, NULL, 10, 100, 20, 50, 80, NULL, NULL, 20, 10, 20, NULL])
+               AS longest,
            unnest(list_resize(fields, 15, '')) AS token
     FROM split WHERE NOT malformed),
 cells AS (

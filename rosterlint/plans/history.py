@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlint.hr import history, trend
+from rosterlint.hr.changes import feed_health
 from rosterlint.jobs.database import AuditDatabase
 from rosterlint.jobs.employee_table import EmployeeTable
 from rosterlint.plans import sql_fragments as sql
@@ -74,7 +75,8 @@ def monthly_audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_AUDIT_TREND_SQL = f"""
-WITH months AS (SELECT DISTINCT date_trunc('month', changed_at)::DATE AS audit_month FROM hr_changes),
+WITH months AS (
+    SELECT DISTINCT date_trunc('month', changed_at)::DATE AS audit_month FROM hr_changes),
 standing AS (
     FROM (SELECT *, unnest((SELECT list(audit_month) FROM months)) AS audit_month
           FROM (FROM hr_employees UNION ALL BY NAME FROM hr_changes))
@@ -114,3 +116,31 @@ SELECT employee_id, issue_type, episode::INT AS episode, day AS opened_on, close
             ELSE 'fixed' END AS outcome,
        (closed_on - day)::INT AS days_open
 FROM episodes WHERE raised"""
+
+
+def issue_fix_times(spark: SparkSession, data_dir: str, audit_date: date = AUDIT_DATE) -> DataFrame:
+    """Per issue type: how many were fixed, came back or are still open, and how long fixes took."""
+    return history.fix_times(issue_lifetimes(spark, data_dir, audit_date))
+
+
+ISSUE_FIX_TIMES_SQL = f"""
+SELECT issue_type, count(*) AS episodes, count(*) FILTER (outcome = 'open') AS still_open,
+       count(*) FILTER (outcome = 'fixed') AS fixed,
+       count(*) FILTER (outcome = 'deleted') AS deleted,
+       count(*) FILTER (episode > 1) AS recurrences,
+       quantile_cont(days_open, 0.5) FILTER (outcome = 'fixed') AS median_days_to_fix,
+       quantile_cont(days_open, 0.9) FILTER (outcome = 'fixed') AS p90_days_to_fix
+FROM ({ISSUE_LIFETIMES_SQL}) GROUP BY issue_type"""
+
+
+def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: how many changes were delivered twice or arrived late, and by how much."""
+    return feed_health(changes(spark, data_dir))
+
+
+CHANGE_FEED_HEALTH_SQL = """
+SELECT received_at::DATE AS received_on, count(DISTINCT change_id) AS changes,
+       count(*) - count(DISTINCT change_id) AS repeated_deliveries,
+       count(DISTINCT change_id) FILTER (changed_at < received_at::DATE) AS late_changes,
+       max(received_at::DATE - changed_at::DATE)::INT AS max_days_late
+FROM hr_changes GROUP BY 1"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlint.hr import consistency, drilldowns, salaries
+from rosterlint.hr import consistency, drilldowns, reviews, salaries
 from rosterlint.plans import employees as listings
 from rosterlint.plans import sql_fragments as sql
 from rosterlint.plans.common import (
@@ -92,6 +92,25 @@ FROM (SELECT * REPLACE (nullif(department, '') AS department) FROM {sql.AUDITED_
 WHERE risk_score >= 7 QUALIFY position <= 10"""
 
 
+def score_cutoff_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each risk score as a cutoff: the employees it selects, and its precision and recall."""
+    verdicts = read_table(spark, data_dir, "audit_reviews")
+    return reviews.score_cutoffs(audited_employees(spark, data_dir), verdicts)
+
+
+SCORE_CUTOFF_QUALITY_SQL = f"""
+WITH decided AS (FROM audit_reviews WHERE confirmed IN (0, 1)),
+scores AS (
+    SELECT risk_score AS cutoff, count(DISTINCT employee_id) AS people,
+           count(confirmed) AS verdicts, count(*) FILTER (confirmed = 1) AS faults
+    FROM {sql.AUDITED_EMPLOYEES} LEFT JOIN decided USING (employee_id) GROUP BY 1)
+SELECT cutoff, (sum(people) OVER worse)::BIGINT AS employees,
+       (sum(verdicts) OVER worse)::BIGINT AS reviews,
+       sum(faults) OVER worse / nullif(reviews, 0) AS "precision",
+       sum(faults) OVER worse / nullif(sum(faults) OVER (), 0) AS recall
+FROM scores WINDOW worse AS (ORDER BY cutoff DESC) ORDER BY cutoff"""
+
+
 def rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the scored flags and the listings differ on bad emails, duplicates and outliers."""
     return consistency.rule_disagreements(employees(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlint.plans import (
     checks,
+    cleanup,
     employees,
     estimates,
     exports,
@@ -20,7 +21,19 @@ from rosterlint.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (checks, reports, employees, exports, trials, insights, links, history, streams, estimates)
+_MODULES = (
+    checks,
+    cleanup,
+    employees,
+    estimates,
+    exports,
+    history,
+    insights,
+    links,
+    reports,
+    streams,
+    trials,
+)
 
 
 def named_queries() -> dict[str, Query]:

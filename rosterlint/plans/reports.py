@@ -34,7 +34,8 @@ DASHBOARD_KPIS_SQL = f"""
 SELECT unnest([1, 2, 3, 4, 5]) AS position,
        unnest(['Total Employees', '✅ Clean Records', '⚠️ Medium Risk', '🚨 High Risk',
                'Issues Found']) AS kpi,
-       unnest([total_employees, clean_records, medium_risk, high_risk, total_issues_found]) AS value,
+       unnest([total_employees, clean_records, medium_risk, high_risk, total_issues_found])
+           AS value,
        DATE '2025-01-01' AS report_date
 FROM ({AUDIT_SUMMARY_SQL})"""
 

@@ -37,7 +37,8 @@ def read_dataset(
 def empty_dataset(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     columns = [
-        f"CAST(NULL AS {field.dataType.simpleString()}) {quote_name(field.name)}" for field in schema
+        f"CAST(NULL AS {field.dataType.simpleString()}) {quote_name(field.name)}"
+        for field in schema
     ]
     return spark.range(1).selectExpr(*columns).where(F.lit(False))
 

@@ -67,8 +67,9 @@ class ExportFormat:
         """One row per value that does not fit its column, with the `key` of its record."""
         per_field = F.posexplode(F.array(*self._violations())).alias("position", "violation")
         findings = self._typed(lines.where(is_data_line())).select("*", per_field)
+        as_written = F.expr("fields[position] AS field_value")
         return findings.where("violation IS NOT NULL").select(
-            "line_id", key, self._field_name(), F.expr("fields[position] AS field_value"), "violation"
+            "line_id", key, self._field_name(), as_written, "violation"
         )
 
     def marker_counts(self, lines: DataFrame) -> DataFrame:

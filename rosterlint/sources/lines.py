@@ -36,7 +36,6 @@ def _number_lines(text: DataFrame) -> DataFrame:
         text.select(
             "_metadata.file_path",
             "_metadata.file_block_start",
-            "_metadata.file_name",
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line_text"),
         )
@@ -46,8 +45,11 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
     through_delivery = F.sum("lines").over(Window.orderBy(*block))
     through_file = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    # Spark gives paths as URLs, in which a plus sign stands for itself.
+    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
     shifts = blocks.select(
         *block,
+        F.expr(f"{file_name} AS file_name"),
         (through_delivery - F.col("last_counter")).alias("id_shift"),
         (through_file - F.col("last_counter")).alias("number_shift"),
     )

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlint.hr.changes import is_delete
-from rosterlint.hr.checks import ROW_RULES, at_level, issues_detail
-from rosterlint.operators.scoring import HIGH
+from rosterlint.hr.checks import ROW_RULES, issues_detail
+from rosterlint.operators.scoring import flag_counts
 from rosterlint.schema import struct_of
 from rosterlint.streaming.running import (
     read_appended,
@@ -48,7 +48,8 @@ def start_alerts(
     changes: DataFrame, folder: str, every: str | None = None, remember: str | None = None
 ) -> StreamingQuery:
     """Append one alert for each change that is high-risk by itself. Only alerts enter the state."""
-    high = ROW_RULES.audit(changes.where(~is_delete())).where(at_level(HIGH))
+    edits = ROW_RULES.audit(changes.where(~is_delete()))
+    high = edits.where(F.col("risk_score") >= ROW_RULES.bands.high)
     alerts = high.select("*", issues_detail()).select(*_ALERT.names)
     return start_appending(_first_deliveries(alerts, remember), folder, every)
 
@@ -60,11 +61,11 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def start_daily_issue_counts(
     changes: DataFrame, folder: str, every: str | None = None, remember: str | None = None
 ) -> StreamingQuery:
-    """Keep the number of edits and of each issue per day of editing; late edits correct their day."""
+    """Count edits and each of their issues per day of editing; late edits correct their day."""
     edits = ROW_RULES.flag(changes.where(~is_delete())).select(
         "change_id", F.to_date("changed_at").alias("change_date"), *ROW_RULES.names
     )
-    issues = [F.count_if(flag).alias(flag) for flag in ROW_RULES.names]
+    issues = flag_counts(ROW_RULES.names)
     days = _first_deliveries(edits, remember).groupBy("change_date")
     return start_publishing(days.agg(F.count("*").alias("change_count"), *issues), folder, every)
 
