@@ -5,7 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,6 @@ from rosterlint.sources.tables import read_table, stream_table
 from rosterlint.streaming import dashboard, ingest, monitoring, shared_emails
 
 _STREAMS = ("ingest", "alerts", "daily-issues", "shared-emails", "dashboard")
-_DATE_PARAMETERS = ("audit_date", "report_date")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,7 +48,7 @@ def _report(arguments: Namespace) -> dict:
 
 def _database(arguments: Namespace) -> dict:
     """Load a CSV export into the audit database, store the results and run the audit queries."""
-    database = AuditDatabase(build_session(), arguments.name, arguments.output)
+    database = AuditDatabase(build_session(), arguments.database, arguments.output)
     manifest = database.audit_export(arguments.source, arguments.date, arguments.source_format)
     return {"folder": database.latest_audit(), **dict(manifest.collect())}
 
@@ -71,9 +70,9 @@ def _list(_: Namespace) -> None:
 def _query(arguments: Namespace) -> dict | None:
     """Run a named query on a folder of tables; publish its result or show the first rows."""
     spark, query = build_session(), named_queries()[arguments.name]
-    accepted = inspect.signature(query).parameters
-    dates = {name: arguments.date for name in _DATE_PARAMETERS if name in accepted}
-    result = query(spark, arguments.tables, **dates)
+    options = _query_options(spark, arguments)
+    accepted = options.keys() & inspect.signature(query).parameters.keys()
+    result = query(spark, arguments.tables, **{name: options[name] for name in accepted})
     if arguments.output is None:
         result.show()
         return None
@@ -83,6 +82,20 @@ def _query(arguments: Namespace) -> dict | None:
     return {"folder": folder, "rows": stored.count()}
 
 
+def _query_options(spark: SparkSession, arguments: Namespace) -> dict:
+    """The arguments as parameters of the named queries, each of which takes only some of them."""
+    options = {
+        "audit_date": arguments.date,
+        "report_date": arguments.date,
+        "run_time": datetime.combine(arguments.date, time(), UTC),
+        "refresh_time": datetime.now(UTC),
+    }
+    if arguments.store:
+        options["output_folder"] = arguments.store
+        options["database"] = AuditDatabase(spark, arguments.database, arguments.store)
+    return options
+
+
 def _stream(arguments: Namespace) -> dict:
     """Run a streaming job over the tables' arriving files, resuming where it last stopped."""
     spark = build_session()
@@ -132,7 +145,6 @@ def _parser() -> ArgumentParser:
         reads_export.add_argument("source", help="CSV file, folder or glob")
         reads_export.add_argument("output", help="folder in which releases are published")
         reads_export.add_argument("--source-format", choices=SOURCE_FORMATS, default="csv")
-    database.add_argument("--name", default="employee_audit", help="name in the catalog")
 
     generate = command("generate", _generate)
     generate.add_argument("output", help="folder in which releases are published")
@@ -144,6 +156,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see `list`")
     query.add_argument("tables", help="folder of the input tables")
     query.add_argument("--output", help="folder in which the result is published")
+    query.add_argument("--store", help="where a query that stores tables keeps them for good")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -157,6 +170,8 @@ def _parser() -> ArgumentParser:
         dated.add_argument(
             "--date", type=date.fromisoformat, default=date.today(), help="the audit date (today)"
         )
+    for uses_catalog in (database, query):
+        uses_catalog.add_argument("--database", default="employee_audit", help="its catalog name")
     for writes_tables in (report, query):
         writes_tables.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     return parser

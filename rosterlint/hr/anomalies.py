@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlint.functions.values import blank_to_null, completed_years
+from rosterlint.hr.checks import audit
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import checkpoint
 from rosterlint.operators.ranking import balanced_sort
@@ -13,6 +14,7 @@ from rosterlint.operators.rarity import Signal, with_surprises
 
 # Ordinary variety, such as a small department, is worth up to this many bits and is not scored.
 _ORDINARY_BITS = 4
+_SHOWN = ("employee_id", "full_name", "department", "job_role", "age", "salary", "risk_level")
 
 
 def _signals(audit_date: date) -> dict[str, Signal]:
@@ -47,21 +49,19 @@ def _signals(audit_date: date) -> dict[str, Signal]:
 def anomaly_scores(records: DataFrame, audit_date: date) -> DataFrame:
     """Every record with its `anomaly_score` in bits and its `anomaly_rank`, oddest first.
 
-    `reasons` names the signals behind the score, strongest first. Equal scores share a rank.
+    `reasons` names the signals behind the score, strongest first. Equal scores share a rank. The
+    standard `risk_level` stands beside it: an odd record that is CLEAN is one the checks miss.
     """
     signals = _signals(audit_date)
-    excess = {name: F.greatest(F.col(name) - _ORDINARY_BITS, F.lit(0.0)) for name in signals}
-    causes = [
-        F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in excess.items()
-    ]
-    strongest = F.sort_array(F.filter(F.array(*causes), lambda cause: cause.bits > 0), asc=False)
-    shown = ("employee_id", "full_name", "department", "job_role", "age", "salary")
-    scored = with_surprises(records, signals).select(
-        *shown,
-        F.round(sum(excess.values()), 2).alias("anomaly_score"),
-        F.array_join(strongest["name"], ", ").alias("reasons"),
+    excess = " + ".join(f"greatest({name} - {_ORDINARY_BITS}, 0)" for name in signals)
+    named = ", ".join(f"struct({name} AS bits, '{name}' AS name)" for name in signals)
+    causes = f"filter(array({named}), signal -> signal.bits > {_ORDINARY_BITS})"
+    reasons = f"if(anomaly_score > 0, array_join(sort_array({causes}, false).name, ', '), '')"
+    scored = checkpoint(
+        with_surprises(audit(records), signals, among=records)
+        .withColumn("anomaly_score", F.expr(f"round({excess}, 2)"))
+        .selectExpr(*_SHOWN, "anomaly_score", f"{reasons} AS reasons")
     )
-    scored = checkpoint(scored)
 
     # Scores are rounded sums of logarithms, so the window sees a few thousand rows at most.
     down_to_here = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))

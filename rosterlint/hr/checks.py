@@ -53,6 +53,11 @@ def audit(records: DataFrame) -> DataFrame:
     return STANDARD_RULES.audit(records)
 
 
+def complete_audit(row_checked: DataFrame, reused: bool = False) -> DataFrame:
+    """`audit` for records that already carry the flags of `ROW_RULES`."""
+    return STANDARD_RULES.score(TABLE_RULES.flag(row_checked, reused))
+
+
 def at_level(level: str) -> Column:
     return F.expr(f"risk_level = '{level}'")
 

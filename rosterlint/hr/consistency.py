@@ -80,7 +80,7 @@ def _differs(field: StructField) -> str:
 
 
 def rule_disagreements(employees: DataFrame) -> DataFrame:
-    """Employees whom a scored flag and the listing on the same topic judge differently."""
+    """Employees on whom a scored flag and the listing on the same topic disagree."""
     scored = STANDARD_RULES.only("invalid_email", "duplicate_email", "salary_outlier")
     rules = scored.plus(Rule("shared_in_any_case", 0, Duplicate("lower_email")))
     flagged = rules.flag(employees.withColumn("lower_email", F.lower("email")))

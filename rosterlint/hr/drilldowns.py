@@ -45,7 +45,7 @@ def issue_cooccurrence(audited: DataFrame) -> DataFrame:
         for (bit_a, a), (bit_b, b) in combinations(enumerate(flags), 2)
     )
     # The extra pattern makes every pair appear even if the table is empty.
-    paired = patterns.union(no_records).coalesce(1).selectExpr("*", f"inline(array({pairs}))")
+    paired = patterns.union(no_records).selectExpr("*", f"inline(array({pairs}))")
     counted = paired.groupBy("issue_a", "issue_b").agg(
         F.expr("sum(count * getbit(pattern, bit_a)) AS count_a"),
         F.expr("sum(count * getbit(pattern, bit_b)) AS count_b"),
@@ -101,7 +101,7 @@ def hiring_cohort_risk(audited: DataFrame) -> DataFrame:
     # The window sees one row per calendar month, however many employees there are.
     so_far = Window.orderBy("hire_month")
     share = F.sum("high_risk").over(so_far) / F.sum("new_hires").over(so_far)
-    return cohorts.coalesce(1).withColumn("cumulative_high_share", share)
+    return cohorts.withColumn("cumulative_high_share", share)
 
 
 def top_risk_per_department(audited: DataFrame, count: int = 10) -> DataFrame:

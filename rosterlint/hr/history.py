@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.concurrency import run_concurrently
 from rosterlint.hr.changes import CHANGE_ORDER, apply_changes, is_delete
-from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES, TABLE_RULES, audit
+from rosterlint.hr.checks import ROW_RULES, TABLE_RULES, audit, complete_audit
 from rosterlint.operators.episodes import flag_episodes
 from rosterlint.operators.materialize import stage
 
@@ -20,8 +20,7 @@ def audit_after_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """
     compared = [rule.check.column for rule in TABLE_RULES.rules]
     narrow = ROW_RULES.flag(employees).select("employee_id", *compared, *ROW_RULES.names)
-    changed = stage(apply_changes(narrow, ROW_RULES.flag(changes)))
-    return STANDARD_RULES.score(TABLE_RULES.flag(changed))
+    return complete_audit(stage(apply_changes(narrow, ROW_RULES.flag(changes))))
 
 
 def level_transitions(employees: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lists of employees with one particular fault. Each is a filter that reaches the file scan."""
+"""Lists of employees with one particular fault. Each is a plain filter and needs no audit."""
 
 from datetime import date
 
@@ -27,10 +27,12 @@ def malformed_emails(employees: DataFrame) -> DataFrame:
 
 
 def missing_emails(employees: DataFrame) -> DataFrame:
+    """Emails that are null or empty. White space and placeholders count as present."""
     return _listed(employees, is_blank("email"), "department")
 
 
 def missing_tax_ids(employees: DataFrame) -> DataFrame:
+    """Tax ids that are null or empty. Their format is not checked."""
     return _listed(employees, is_blank("pan_number"))
 
 

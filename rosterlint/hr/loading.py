@@ -5,69 +5,69 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import true_labels
 from rosterlint.operators.joins import lookup
-from rosterlint.schema import EMPLOYEE_COLUMNS, LINE_COLUMNS
+from rosterlint.operators.materialize import checkpoint, materialize
+from rosterlint.schema import EMPLOYEE_COLUMNS
 from rosterlint.sources.export import EMPLOYEE_EXPORT, ExportFormat
 
-REJECT_REASONS = ("malformed", "null_key", "null_name", "bad_type", "repeated_key")
+# The faults that a line can have by itself, in the order in which they are tried.
+_FAULTS = {
+    "malformed": "malformed",
+    "null_key": "employee_id IS NULL",
+    "null_name": "full_name IS NULL",
+    "bad_type": "mistyped",
+}
+_REPEATED_KEY = "repeated_key"
 
 
 @dataclass(frozen=True)
 class Triage:
-    """Every data line with the `reason` it is refused for, null if it is accepted."""
+    """`accepted`: one typed row per employee. `rejected`: each other line, with a reason."""
 
-    lines: DataFrame
-
-    @property
-    def accepted(self) -> DataFrame:
-        """One typed row per employee."""
-        return self.lines.where(F.isnull("reason")).select(*EMPLOYEE_COLUMNS)
-
-    @property
-    def rejected(self) -> DataFrame:
-        """Each refused line as it was sent, and for a repeated key the line loaded instead."""
-        refused = self.lines.where(F.isnotnull("reason"))
-        return refused.select(*LINE_COLUMNS, "reason", "kept_line_id")
-
-    def by_file(self) -> DataFrame:
-        """Per file: its data lines, how many were accepted, and the refusals by reason."""
-        reason = F.col("reason")
-        return self.lines.groupBy("file_name").agg(
-            F.count("*").alias("data_lines"),
-            F.count_if(reason.isNull()).alias("accepted"),
-            *[F.count_if(reason == name).alias(name) for name in REJECT_REASONS],
-            (F.count(reason) / F.count("*")).alias("rejected_share"),
-        )
+    accepted: DataFrame
+    rejected: DataFrame
 
 
 def triage(lines: DataFrame, export_format: ExportFormat = EMPLOYEE_EXPORT) -> Triage:
     """Enforce the key, the required name and the column types.
 
-    Of the fit lines with one id, the first is accepted. Flaws that break no constraint, such as
-    a negative salary, are left for the audit. Only the contested ids are stored in between, since
-    parsing a line again costs less than writing and reading it.
+    Of the fit lines with one id, the first is accepted and named in the others' `kept_line_id`.
+    Flaws that break no constraint, such as a negative salary, are left for the audit.
     """
-    faults = {
-        "malformed": F.col("malformed"),
-        "null_key": F.isnull("employee_id"),
-        "null_name": F.isnull("full_name"),
-        "bad_type": F.col("mistyped"),
-    }
-    first_fault = F.coalesce(*true_labels(faults)).alias("fault")
-    checked = export_format.scan(lines).select("*", first_fault)
+    refused = _verdicts(lines, export_format).where("reason IS NOT NULL").drop("file_name")
+    refused = materialize(refused).broadcast_if_small()
+    accepted = export_format.scan(lines.join(refused, "line_id", "left_anti"))
+    return Triage(accepted.selectExpr(*EMPLOYEE_COLUMNS), lines.join(refused, "line_id"))
 
-    claims = checked.selectExpr("employee_id", "if(fault IS NULL, line_id, NULL) AS claim")
-    firsts = claims.groupBy("employee_id").agg(
-        F.expr("min(claim) AS first_line"), F.expr("count(claim) AS claims")
-    )
-    judged = lookup(checked, firsts.where("claims > 1").drop("claims"), ["employee_id"])
-    repeats = F.expr("fault IS NULL AND line_id <> first_line")
-    return Triage(
-        judged.withColumns(
-            {
-                "reason": F.when(repeats, "repeated_key").otherwise(F.col("fault")),
-                "kept_line_id": F.when(repeats, F.col("first_line")),
-            }
+
+def file_quality(lines: DataFrame, export_format: ExportFormat = EMPLOYEE_EXPORT) -> DataFrame:
+    """Per file: its data lines, how many `triage` accepts, and the refusals by reason."""
+    refusals = [F.expr(f"count_if(reason = '{why}') AS {why}") for why in (*_FAULTS, _REPEATED_KEY)]
+    return (
+        _verdicts(lines, export_format)
+        .groupBy("file_name")
+        .agg(
+            F.expr("count(*) AS data_lines"),
+            F.expr("count_if(reason IS NULL) AS accepted"),
+            *refusals,
+            F.expr("count(reason) / count(*) AS rejected_share"),
         )
     )
+
+
+def _verdicts(lines: DataFrame, export_format: ExportFormat) -> DataFrame:
+    """Every data line's `reason` for refusal, or null. Only ids are stored and shuffled for it."""
+    cases = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in _FAULTS.items())
+    parsed = export_format.scan(lines)
+    checked = checkpoint(
+        parsed.selectExpr("line_id", "file_name", "employee_id", f"CASE {cases} END AS fault")
+    )
+    claims = checked.where("fault IS NULL").groupBy("employee_id")
+    firsts = claims.agg(F.expr("min(line_id) AS first_line"), F.expr("count(*) AS claims"))
+    repeats = "fault IS NULL AND line_id <> first_line"
+    return lookup(checked, firsts.where("claims > 1").drop("claims"), ["employee_id"]).selectExpr(
+        "line_id",
+        "file_name",
+        f"if({repeats}, '{_REPEATED_KEY}', fault) AS reason",
+        f"if({repeats}, first_line, NULL) AS kept_line_id",
+    )

@@ -44,10 +44,11 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
     """Where each reporting line ends: at the top, at a broken link, in a cycle or below one."""
     links = _links(employees)
     walks = walk_up(inner_links(links))
-    members = walks.cycle_members().select("node", F.lit("in_cycle").alias("place"))
+    members = materialize(walks.cycle_members().selectExpr("node", "'in_cycle' AS place"))
+    placed = walks.extend_to(links).join(members.broadcast_if_small(), "node", "left")
     ends = F.col("ending") != LOOPING
     outcome = F.when(ends, F.col("ending")).otherwise(F.coalesce("place", F.lit("below_cycle")))
-    return lookup(walks.extend_to(links), members, ["node"], keys_like=links).select(
+    return placed.select(
         F.col("node").alias("employee_id"),
         outcome.alias("outcome"),
         F.when(ends, F.col("last")).alias("last_employee_id"),
@@ -58,8 +59,8 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
 def org_risk_rollup(audited: DataFrame) -> DataFrame:
     """Risk totals over everyone who reports to a manager, directly or through others.
 
-    Totals are handed up in ever longer strides. No pair of a manager and a distant
-    report is ever formed, so a deep chain costs no more per pass than a flat one.
+    Totals are handed up in ever longer strides. No pair of a manager and a distant report is
+    ever formed, so a deep chain costs no more per pass than a flat one.
     """
     staff = checkpoint(_links(audited, "risk_score", at_level(HIGH).alias("high")))
     walks = walk_up(inner_links(staff))
@@ -95,7 +96,8 @@ def _cycle_organisations(staff: DataFrame, walks: Walks, members: DataFrame) ->
         F.sort_array(F.flatten(F.collect_list(up_to_twice)), asc=False).alias("scores"),
     )
     with_others = cycles.where("people > 1")
-    return lookup(staff.join(members, "node"), with_others, ["cycle"], "inner", members).selectExpr(
+    on_cycles = staff.join(members, "node")
+    return lookup(on_cycles, with_others, ["cycle"], "inner", keys_like=members).selectExpr(
         "node",
         "people - 1 AS org_size",
         "high_people - int(high) AS high_risk",

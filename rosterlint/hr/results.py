@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from rosterlint.functions.bits import pack_bits
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_up
 from rosterlint.hr.checks import FLAGS, at_level, audit, issues_detail
-from rosterlint.operators.ranking import sort_few
 from rosterlint.operators.scoring import HIGH, LEVELS, MEDIUM, SCORE_COLUMNS
 from rosterlint.schema import struct_of
 
@@ -64,14 +63,14 @@ def risk_distribution(results: DataFrame) -> DataFrame:
     )
     over_the_four_levels = F.sum("employee_count").over(Window.partitionBy())
     percentage = round_half_up(exact_ratio("employee_count * 100", "everyone"), 1)
-    shares = levels.coalesce(1).withColumn("everyone", over_the_four_levels)
+    shares = levels.withColumn("everyone", over_the_four_levels)
     return shares.select(
         "risk_level",
         "employee_count",
         percentage.alias("percentage"),
         "avg_risk_score",
         "max_risk_score",
-    ).transform(sort_few, F.array_position(F.lit(list(LEVELS)), F.col("risk_level")))
+    ).orderBy(F.array_position(F.lit(list(LEVELS)), F.col("risk_level")))
 
 
 def _with_results(employees: DataFrame, results: DataFrame | None) -> DataFrame:

@@ -15,7 +15,7 @@ from rosterlint.hr.consistency import contradictions
 from rosterlint.hr.listings import has_expired_contract
 from rosterlint.operators.logistic import fit_logistic, prediction_quality
 from rosterlint.operators.materialize import checkpoint, checkpoint_summary
-from rosterlint.operators.ranking import sort_few, top_per_group
+from rosterlint.operators.ranking import top_per_group
 
 PENALTY = 0.0005
 
@@ -77,14 +77,14 @@ def score_cutoffs(audited: DataFrame, reviews: DataFrame) -> DataFrame:
     # The windows see one row per possible score.
     from_the_top = Window.orderBy(F.desc("cutoff"))
     examples, positives = (F.sum(name).over(from_the_top) for name in ("examples", "positives"))
-    cutoffs = per_score.coalesce(1).select(
+    cutoffs = per_score.select(
         "cutoff",
         F.sum("employees").over(from_the_top).alias("employees"),
         examples.alias("reviews"),
         F.try_divide(positives, examples).alias("precision"),
         F.try_divide(positives, F.sum("positives").over(Window.partitionBy())).alias("recall"),
     )
-    return sort_few(cutoffs, "cutoff")
+    return cutoffs.orderBy("cutoff")
 
 
 def learned_weights(audited: DataFrame, reviews: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -116,7 +116,7 @@ class OutcomeModel:
 def predict_outcomes(
     audited: DataFrame, reviews: DataFrame, learn_before: date, audit_date: date
 ) -> OutcomeModel:
-    """Learn from the reviews before a date, and judge the model by the reviews since.
+    """Learn from the reviews before a date, and test the model on the reviews since.
 
     Besides the flags, the model sees faults that no standard check covers. Its quality stands
     beside that of the standard score and of always predicting the share seen in training.

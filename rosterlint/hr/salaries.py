@@ -36,6 +36,7 @@ def z_score(pay: Moments) -> Column:
 
 
 def above_mean_multiple(pay: Moments, factor: float = MEAN_MULTIPLE) -> Column:
+    """Whether the salary exceeds the exact multiple, as a comparison that reaches the scan."""
     if not pay.count:
         return F.lit(False)
     return F.col("salary") > pay.floor(pay.mean * Fraction(str(factor)))

@@ -72,7 +72,7 @@ def synthesize_employees(
 
     departments, roles = (
         F.expr(f"array({', '.join(map(quote_text, names))})")
-        for names in zip(*sorted(positions or DEFAULT_POSITIONS))
+        for names in zip(*sorted(set(positions or DEFAULT_POSITIONS)))
     )
     age = draws.whole("age", *_AGES)
     birthday = (draws.whole("birth month", 1, 12), draws.whole("birth day", 1, 28))

@@ -20,7 +20,6 @@ from rosterlint.hr.checks import LEVEL_COLUMNS, ROW_RULES, STANDARD_RULES
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import checkpoint, materialize
 from rosterlint.operators.moments import Limits, measure_moments, measure_moments_by
-from rosterlint.operators.ranking import sort_few
 
 _DUPLICATE, _OUTLIER = STANDARD_RULES["duplicate_email"], STANDARD_RULES["salary_outlier"]
 
@@ -138,5 +137,5 @@ def _summarise(balances: DataFrame) -> DataFrame:
             *levels,
             F.expr("sum(records * total_issues) AS total_issues_found"),
         )
-        .transform(sort_few, "audit_month")
+        .orderBy("audit_month")
     )

@@ -48,6 +48,7 @@ class Snapshot:
         return write_dataset(derived, f"{self.release}/{name}")
 
     def attached(self, name: str, schema: StructType) -> DataFrame:
+        """Read a table that was stored with `attach`."""
         return read_dataset(self.start.sparkSession, f"{self.release}/{name}", schema)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.concurrency import run_concurrently
 from rosterlint.hr import reports
-from rosterlint.hr.checks import STANDARD_RULES
+from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES, complete_audit
 from rosterlint.operators.materialize import checkpoint, stage
 from rosterlint.schema import EMPLOYEE_COLUMNS, LINE_COLUMNS
 from rosterlint.sources.datasets import write_datasets, write_manifest
@@ -32,18 +32,46 @@ class Report:
     audited: DataFrame
 
 
-def publish_report(
-    records: DataFrame,
+def audit_records(
+    records: DataFrame, output_folder: str, report_date: date, file_format: str = "parquet"
+) -> Report:
+    """Audit typed records once and publish the nine report tables with a manifest.
+
+    The new report replaces the earlier one as a whole, and only once it is complete.
+    """
+    audited = STANDARD_RULES.audit(records, reused=True)
+    return _publish(audited, {}, output_folder, report_date, file_format)
+
+
+def audit_export(
+    spark: SparkSession,
+    source: str,
     output_folder: str,
     report_date: date,
+    source_format: str = "csv",
     file_format: str = "parquet",
-    **attachments: DataFrame,
 ) -> Report:
-    """Audit typed records once and publish the nine report tables, any attachments and a manifest.
+    """`audit_records` for all files of a CSV export, taken as one table and parsed once.
 
-    The new report replaces the earlier one as a whole, and only once it is complete.
+    No key is enforced. Lines that cannot be split are set aside in the report's `quarantine`.
     """
-    spark, audited = records.sparkSession, STANDARD_RULES.audit(records, reused=True)
+    parsed = EMPLOYEE_EXPORT.scan(read_lines(spark, source, source_format)).drop("mistyped")
+    text_if_malformed = F.expr("if(malformed, line_text, NULL)")
+    lines = stage(ROW_RULES.flag(parsed).withColumn("line_text", text_if_malformed))
+    records = lines.where("NOT malformed").select("line_id", *EMPLOYEE_COLUMNS, *ROW_RULES.names)
+    attachments = {"quarantine": lines.where("malformed").select(*LINE_COLUMNS)}
+    audited = complete_audit(records, reused=True)
+    return _publish(audited, attachments, output_folder, report_date, file_format)
+
+
+def _publish(
+    audited: DataFrame,
+    attachments: dict[str, DataFrame],
+    output_folder: str,
+    report_date: date,
+    file_format: str,
+) -> Report:
+    spark = audited.sparkSession
     with Releases(spark, output_folder).publish() as folder:
         write = partial(write_datasets, folder=folder, file_format=file_format)
         sections = run_concurrently(
@@ -85,23 +113,3 @@ def _department_tables(audited: DataFrame) -> dict[str, DataFrame]:
         "department_summary": summary,
         "department_dashboard": reports.department_dashboard(summary),
     }
-
-
-def audit_export(
-    spark: SparkSession,
-    source: str,
-    output_folder: str,
-    report_date: date,
-    source_format: str = "csv",
-    file_format: str = "parquet",
-) -> Report:
-    """Audit all files of a CSV export as one table and publish the report.
-
-    No key is enforced. Lines that cannot be split are set aside in the report's `quarantine`.
-    """
-    parsed = EMPLOYEE_EXPORT.scan(read_lines(spark, source, source_format)).drop("mistyped")
-    text_if_malformed = F.when(F.col("malformed"), F.col("line_text"))
-    lines = stage(parsed.withColumn("line_text", text_if_malformed))
-    records = lines.where("NOT malformed").select("line_id", *EMPLOYEE_COLUMNS)
-    quarantine = lines.where("malformed").select(*LINE_COLUMNS)
-    return publish_report(records, output_folder, report_date, file_format, quarantine=quarantine)

@@ -37,8 +37,5 @@ def foreign_key_violations(
     """
     referring = children if keys_like is None else keys_like
     named = referring.where(~_any_null(keys)).select(*keys).distinct()
-    # As a left join the match stays above the aggregation; an anti join would be pushed below
-    # it and shuffle every copy of a hot key.
-    known = named.join(parents.select(*keys, F.lit(True).alias("_known")), list(keys), "left")
-    orphaned = known.where(F.isnull("_known")).select(*keys)
+    orphaned = named.join(parents.select(*keys), list(keys), "left_anti")
     return lookup(children, orphaned, keys, "left_semi", referring).select(*children.columns)

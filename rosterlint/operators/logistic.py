@@ -19,6 +19,8 @@ _TOLERANCE = 1e-14
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """The log-odds without any feature, and what each feature adds to them."""
+
     intercept: float
     coefficients: Mapping[str, float]
 

@@ -27,14 +27,6 @@ def sort_findings(rows: DataFrame, *order: Column | str) -> DataFrame:
     return balanced_sort(rows.hint("rebalance"), *order)
 
 
-def sort_few(totals: DataFrame, *order: Column | str) -> DataFrame:
-    """`orderBy` for an aggregate that stays small on any input, such as one row per month.
-
-    The task that finishes the aggregation also sorts it, which saves a sample and a shuffle.
-    """
-    return totals.coalesce(1).sortWithinPartitions(*order)
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

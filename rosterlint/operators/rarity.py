@@ -22,29 +22,44 @@ class Signal:
     context: tuple[str, ...] = ()
 
 
-def with_surprises(records: DataFrame, signals: Mapping[str, Signal]) -> DataFrame:
+def with_surprises(rows: DataFrame, signals: Mapping[str, Signal], among: DataFrame) -> DataFrame:
     """Add a column per signal: in bits, how much rarer the value is than its context's commonest.
 
-    A null value surprises nobody. All histograms come from one pass and share one lookup table.
+    Values are counted `among` a table, in one pass for all signals. A null surprises nobody.
     """
-    contexts = {name: F.xxhash64(F.lit(name), *each.context) for name, each in signals.items()}
-    keyed = records.withColumns(
-        {
-            name: F.when(each.value.isNotNull(), F.xxhash64(contexts[name], each.value))
-            for name, each in signals.items()
-        }
-    )
-    seen = [F.struct(contexts[name].alias("context"), F.col(name).alias("bin")) for name in signals]
-    bins = keyed.select(F.inline(F.array(*seen))).where(F.isnotnull("bin"))
-    counts = checkpoint_summary(bins.groupBy("context", "bin").count())
+    counted = _with_bins(among, signals)
+    seen = [
+        F.struct(_context(name, signal).alias("context"), F.col(name).alias("bin"))
+        for name, signal in signals.items()
+    ]
+    bins = counted.select(F.posexplode(F.array(*seen))).selectExpr("pos AS signal", "col.*")
+    counts = checkpoint_summary(bins.where("bin IS NOT NULL").groupBy(*bins.columns).count())
     peaks = counts.groupBy("context").agg(F.max("count").alias("peak"))
-    bits = F.log2(F.col("peak") / F.col("count")).alias("_bits")
-    surprises = materialize(lookup(counts, peaks, ["context"], "inner").select("bin", bits))
+    compared = lookup(counts, peaks, ["context"], "inner")
+    surprises = materialize(compared.selectExpr("signal", "bin", "log2(peak / count) AS bits"))
 
-    scored = keyed
-    for name in signals:
-        table = surprises.select(F.col("bin").alias(name), F.col("_bits").alias(f"_{name}"))
-        scored = lookup(scored, table, [name], keys_like=keyed)
+    scored = _with_bins(rows, signals)
+    for position, name in enumerate(signals):
+        # All signals share one broadcast if it fits. If not, only those with many bins shuffle.
+        own_bins = surprises.frame.where(f"signal = {position}")
+        table = surprises if surprises.fits_in_memory() else own_bins
+        table = table.select(F.expr(f"bin AS {name}"), F.expr(f"bits AS {name}_bits"))
+        scored = lookup(scored, table, [name], keys_like=counted)
     return scored.select(
-        *records.columns, *[F.coalesce(f"_{name}", F.lit(0.0)).alias(name) for name in signals]
+        *rows.columns, *[F.expr(f"coalesce({name}_bits, 0) AS {name}") for name in signals]
+    )
+
+
+def _context(name: str, signal: Signal) -> Column:
+    return F.xxhash64(F.lit(name), *signal.context)
+
+
+def _with_bins(rows: DataFrame, signals: Mapping[str, Signal]) -> DataFrame:
+    """Add a column per signal with a number that stands for the signal, context and value."""
+    valued = rows.withColumns({name: signal.value for name, signal in signals.items()})
+    return valued.withColumns(
+        {
+            name: F.when(F.isnotnull(name), F.xxhash64(_context(name, signal), name))
+            for name, signal in signals.items()
+        }
     )

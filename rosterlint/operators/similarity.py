@@ -9,7 +9,7 @@ No candidate is ever dropped, and long shared prefixes or suffixes do no harm.
 """
 
 from itertools import combinations
-from string import ascii_lowercase
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +17,24 @@ from pyspark.sql import functions as F
 from rosterlint.functions.bits import pack_bits
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import checkpoint, materialize
+from rosterlint.operators.skew import shuffle_partitions
 
-BLOCK_SIZE = 1024
+# The most rows that are compared with each other directly: in a whole group, and in a block of a
+# crowded group. Blocks are kept smaller, because there each text is in many of them.
+GROUP_SIZE = 1024
+BLOCK_SIZE = 256
 TILE_SIZE = 256
 
 _MAX_EDITS = 2
 _PIECES = 4
 
-# Which of the letters a to z a text contains, as bits. An edit sets at most one and clears at most
-# one, which rules out most candidates for far less than an edit distance costs.
-_LETTERS = pack_bits(f"contains(text, '{letter}')" for letter in ascii_lowercase)
+# The characters that a text contains, as bits: one each for a to z and the digits, and 27 that
+# all characters beyond ASCII share. An edit sets at most one bit and clears at most one, which
+# rules out most candidates for far less than an edit distance costs.
+_ASCII_LETTERS = pack_bits(f"contains(text, '{each}')" for each in ascii_lowercase + digits)
+_OTHER_LETTERS = """aggregate(split(if(octet_length(text) > length(text), text, NULL), ''), 0L,
+    (bits, letter) -> bits | if(ascii(letter) < 128, 0, shiftleft(1L, 36 + ascii(letter) % 27)))"""
+_LETTERS = f"{_ASCII_LETTERS} | coalesce({_OTHER_LETTERS}, 0)"
 _SIMILAR_LETTERS = f"""bit_count(a.letters & ~b.letters) <= {_MAX_EDITS}
                        AND bit_count(b.letters & ~a.letters) <= {_MAX_EDITS}"""
 # With a limit, Spark stops early and gives -1 for texts that are further apart.
@@ -34,11 +42,14 @@ _DISTANCE = f"levenshtein(a.text, b.text, {_MAX_EDITS})"
 
 
 def similar_pairs(
-    rows: DataFrame, block_size: int = BLOCK_SIZE, tile_size: int = TILE_SIZE
+    rows: DataFrame,
+    group_size: int = GROUP_SIZE,
+    block_size: int = BLOCK_SIZE,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """`(id_a, id_b, group, distance)` for rows `(id, group, text)` without nulls; `id_a < id_b`."""
     sizes = rows.groupBy("group").count()
-    crowded = materialize(sizes.where(F.col("count") > block_size).select("group"))
+    crowded = materialize(sizes.where(F.col("count") > group_size).select("group"))
     if not crowded.rows:
         return _pairs_in_small_groups(rows)
     small, large = (lookup(rows, crowded, ["group"], how) for how in ("left_anti", "left_semi"))
@@ -61,7 +72,9 @@ def _pairs_in_small_groups(rows: DataFrame) -> DataFrame:
 def _pairs_in_crowded_groups(rows: DataFrame, block_size: int, tile_size: int) -> DataFrame:
     """Copies of a text are searched for once, and only matches are turned back into ids."""
     counted = rows.groupBy("group", "text").agg(F.expr("count(*) AS copies"))
-    texts = checkpoint(counted.selectExpr("*", f"{_LETTERS} AS letters"))
+    # Splitting multiplies the texts, so they are spread wider than their present size calls for.
+    spread = counted.repartition(shuffle_partitions(rows), "group", "text")
+    texts = checkpoint(spread.selectExpr("*", f"{_LETTERS} AS letters"))
     copied = texts.where("copies > 1").selectExpr(
         "group", "struct(text, copies) AS a", "struct(text, copies) AS b", "0 AS distance"
     )
@@ -74,7 +87,7 @@ def _similar_texts(texts: DataFrame, block_size: int) -> DataFrame:
 
     A block is `home` to texts of one length, and is visited by those up to two characters
     `longer`. `rest` is the part of a text in which the members of its block can still differ.
-    Once that is no longer than the edits allowed, they all match and the block need not be split.
+    Once that is no longer than the edits allowed, all texts at home match and splitting stops.
     """
     visits = texts.selectExpr("*", f"explode(sequence(0, {_MAX_EDITS})) AS longer")
     entries = visits.selectExpr(
@@ -146,10 +159,13 @@ def _split_blocks(entries: DataFrame) -> DataFrame:
 
 
 def _compare(entries: DataFrame) -> DataFrame:
-    """Match the texts at home in each block with all its entries."""
-    close = _candidates(entries.where("home"), entries, ["block", "group"])
+    """Match the texts at home in each block with its other entries, cheapest test first."""
+    close = _candidates(entries.where("home"), entries, ["block", "group"]).where(
+        f"""(NOT b.home OR a.text < b.text) AND levenshtein(a.rest, b.rest, {_MAX_EDITS}) >= 0
+            AND {_DISTANCE} > 0"""
+    )
     one, other = "struct(a.text, a.copies)", "struct(b.text, b.copies)"
-    return close.where(f"a.text <> b.text AND {_DISTANCE} > 0").selectExpr(
+    return close.selectExpr(
         "group",
         f"least({one}, {other}) AS a",
         f"greatest({one}, {other}) AS b",

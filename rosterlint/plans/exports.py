@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlint.hr.loading import triage
+from rosterlint.hr.loading import file_quality
 from rosterlint.hr.reports import LOG_COLUMNS, LOG_FLAGS
 from rosterlint.jobs.database import AuditDatabase
 from rosterlint.jobs.exports import export_employees, export_rejected_lines
@@ -132,7 +132,7 @@ FROM judged WHERE reason IS NOT NULL"""
 
 def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: the lines accepted and the lines refused for each reason."""
-    return triage(export_lines(spark, data_dir)).by_file()
+    return file_quality(export_lines(spark, data_dir))
 
 
 EXPORT_FILE_QUALITY_SQL = f"""

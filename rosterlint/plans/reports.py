@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlint.hr import reports
-from rosterlint.jobs.report import publish_report
+from rosterlint.jobs.report import audit_records
 from rosterlint.plans import sql_fragments as sql
 from rosterlint.plans.common import AUDIT_DATE, audited_records, output_or_scratch, records
 
@@ -148,7 +148,7 @@ def report_bundle(
 ) -> DataFrame:
     """Audit the records once, publish all nine report tables and return their row counts."""
     folder = output_or_scratch(spark, output_folder)
-    return publish_report(records(spark, data_dir), folder, report_date, file_format).manifest
+    return audit_records(records(spark, data_dir), folder, report_date, file_format).manifest
 
 
 REPORT_BUNDLE_SQL = sql.row_counts(

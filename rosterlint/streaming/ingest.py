@@ -62,12 +62,15 @@ def _lines_with_fate(spark: SparkSession, folder: str, fate: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record ingested so far, with the flags and the score of the row checks."""
     return _lines_with_fate(spark, folder, RECORD).drop("line_text")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines, as they were sent."""
     return _lines_with_fate(spark, folder, QUARANTINED).select(*LINE_COLUMNS)
 
 
 def read_file_tally(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: its lines, malformed lines, records, flagged records and issues."""
     return read_published(spark, f"{folder}/tally", _TALLY)

@@ -5,6 +5,10 @@ repeated delivery, the id of each change is kept in state: for good, or for `rem
 "30 days") after it first arrived, which bounds the state where redeliveries are known to end.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +41,21 @@ _DAY = struct_of(
 
 
 def _first_deliveries(changes: DataFrame, remember: str | None) -> DataFrame:
+    """Each change once.
+
+    A stream's `dropDuplicates` sends every copy of a change to one task. Copies are therefore
+    thinned out where they are read, so that a flood of redeliveries cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["change_id"], return_index=True)
+            yield batch.take(first_copies)
+
+    thinned = changes.mapInArrow(thin_out, changes.schema)
     if remember is None:
-        return changes.dropDuplicates(["change_id"])
-    arrived = changes.withColumn("_seen_at", F.current_timestamp())
+        return thinned.dropDuplicates(["change_id"])
+    arrived = thinned.withColumn("_seen_at", F.current_timestamp())
     once = arrived.withWatermark("_seen_at", remember).dropDuplicatesWithinWatermark(["change_id"])
     return once.drop("_seen_at")
 
@@ -55,6 +71,7 @@ def start_alerts(
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert raised so far."""
     return read_appended(spark, folder, _ALERT)
 
 

@@ -15,6 +15,7 @@ _RELEASES_KEPT = 10
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Start or resume the stream, keeping its progress beside its outputs."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
@@ -30,6 +31,7 @@ def start_appending(
 def read_appended(
     spark: SparkSession, folder: str, schema: StructType, as_stream: bool = False
 ) -> DataFrame:
+    """What `start_appending` has committed."""
     reader = spark.readStream if as_stream else spark.read
     return reader.schema(schema).parquet(f"{folder}/rows")
 
@@ -46,6 +48,7 @@ def start_publishing(totals: DataFrame, folder: str, every: str | None) -> Strea
 
 
 def read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What `start_publishing` published last; no rows before its first batch."""
     release = Releases(spark, folder).latest()
     if release is None:
         return empty_dataset(spark, schema)

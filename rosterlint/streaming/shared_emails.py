@@ -32,6 +32,7 @@ def read_shared_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emails_of(rows: DataFrame) -> Materialized:
+    """The distinct emails that the rows hold."""
     return materialize(rows.where(F.col("email") != "").select("email").distinct())
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from rosterlint.cli import main
+from rosterlint.jobs.employee_table import EmployeeTable
 from rosterlint.plans.registry import named_queries
 from rosterlint.plans.streams import STREAM_DUPLICATE_EMAILS_SQL, STREAM_EXPORT_INGEST_SQL
 from rosterlint.streaming.ingest import read_file_tally
@@ -24,7 +25,7 @@ def run(spark, capsys):
 def test_a_generated_export_can_be_reported_on_and_loaded(run, tmp_path):
     export = run("generate", tmp_path / "export", "--rows", 300)
     report = run("report", export["folder"], tmp_path / "report", "--format", "csv")
-    database = run("database", export["folder"], tmp_path / "database", "--name", "generated")
+    database = run("database", export["folder"], tmp_path / "database", "--database", "trial")
     assert export["rows"] == report["total_employees"] == database["employees"] == 300
     assert export["underage_employees"] == database["underage_compliance"] > 0
     assert export["bad_salaries"] == report["high_risk"]
@@ -38,6 +39,13 @@ def test_a_query_takes_the_audit_date_and_publishes_its_result(run, awkward_dir,
     assert expired_by("2019-01-01") == 0 < expired_by("2019-01-02")
 
 
+def test_a_query_can_keep_the_tables_it_stores(run, spark, awkward_dir, tmp_path):
+    options = ("--store", tmp_path / "table", "--output", tmp_path / "result")
+    outcome = run("query", "employee_upsert", awkward_dir, *options)
+    stored = EmployeeTable(spark, str(tmp_path / "table")).snapshot()
+    assert stored.rows().count() == outcome["rows"]
+
+
 @pytest.mark.parametrize(
     ("job", "read", "sql"),
     [

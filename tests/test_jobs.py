@@ -47,7 +47,7 @@ def audit_database(spark, tmp_path) -> database.AuditDatabase:
 
 def test_every_published_report_table_equals_its_query(either_spark, awkward_dir, tmp_path):
     records = read_table(either_spark, awkward_dir, "hr_records")
-    published = report.publish_report(records, str(tmp_path), AUDIT_DATE)
+    published = report.audit_records(records, str(tmp_path), AUDIT_DATE)
     assert len(published.tables) == 9
     for name, table in published.tables.items():
         assert_matches_sql(table, equivalent_sql(named_queries()[name]), awkward_dir)
@@ -56,7 +56,7 @@ def test_every_published_report_table_equals_its_query(either_spark, awkward_dir
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_a_report_can_be_written_in_each_format(spark, tmp_path, file_format):
     records = frame(spark, [employee(1, full_name='Two\nlines, "quoted"'), employee(2, phone=None)])
-    published = report.publish_report(records, str(tmp_path), AUDIT_DATE, file_format)
+    published = report.audit_records(records, str(tmp_path), AUDIT_DATE, file_format)
     counts = dict(published.manifest.collect())
     assert (counts["audit_log"], counts["clean_records"], counts["high_risk_records"]) == (2, 1, 0)
     assert_same_rows(published.tables["audit_log"], reports.audit_log(published.audited))

@@ -129,10 +129,11 @@ def retyped(random: Random, text: str) -> str:
 @pytest.mark.parametrize("block_size", [1000, 40, 6])
 def test_similar_texts_are_all_found_at_any_block_size(spark, block_size):
     random = Random(block_size)
+    # Made-up names, which are then mistyped on purpose.
     stems = ["", "ab", "abab", "aaaaaaa", "anna lind", "зоя ёжикова", "a long shared prefix b"]
     rows = [(key, key % 7 // 6, retyped(random, random.choice(stems))) for key in range(260)]
     table = frame(spark, rows, "id int, group int, text string")
-    assert_same_rows(similar_pairs(table, block_size, tile_size=3), pairs_slowly(rows))
+    assert_same_rows(similar_pairs(table, block_size, block_size, tile_size=3), pairs_slowly(rows))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

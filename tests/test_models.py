@@ -1,4 +1,4 @@
-"""Samples and learned models, judged on values that they were not shown."""
+"""Samples and learned models, tested on values that they were not shown."""
 
 import math
 from collections import defaultdict
@@ -205,7 +205,7 @@ def test_anomalies_that_pass_every_check_come_first_with_their_reason(spark):
 
 
 def test_repairs_undo_planted_slips_and_leave_the_rest_alone(spark):
-    # Per slip: the field, its spoiled value, and the suggestion and reason expected for it.
+    # Made-up slips: the field, its spoiled value, and the suggestion and reason expected for it.
     slips = [
         ("department", " SALES", "Sales", "usual_spelling"),
         ("email", "Pat@Example.com\n", "pat@example.com", "case_or_spacing"),

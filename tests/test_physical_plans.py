@@ -5,6 +5,8 @@ import re
 import pytest
 
 from rosterlint.plans.registry import named_queries
+from rosterlint.sources.export import EMPLOYEE_EXPORT
+from rosterlint.sources.tables import read_table
 
 _AUDITS = ["audited_table", "audit_log", "clean_records", "policy_risk_scores", "rule_set_audit"]
 
@@ -59,6 +61,22 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of("review_sample"))
 
 
-@pytest.mark.parametrize("name", ["csv_scan", "type_violations", "export_file_quality"])
+@pytest.mark.parametrize("name", ["csv_scan", "type_violations", "null_tokens"])
 def test_a_line_is_split_once_however_many_fields_are_tested(plan_of, name):
     assert plan_of(name).count("split(line_text") == 1
+
+
+def test_filters_on_parsed_columns_do_not_repeat_the_split(spark, sample_dir, capsys):
+    parsed = EMPLOYEE_EXPORT.scan(read_table(spark, sample_dir, "hr_export_lines"))
+    parsed.where("NOT malformed AND NOT mistyped AND age < 18").explain("formatted")
+    assert capsys.readouterr().out.count("split(line_text") == 1
+
+
+@pytest.mark.parametrize("name", [*_AUDITS, "csv_scan", "type_violations", "issue_worklist"])
+def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, capsys, name):
+    static_plans = spark.newSession()
+    static_plans.conf.set("spark.sql.adaptive.enabled", "false")
+    named_queries()[name](static_plans, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM leaves longer methods to its interpreter, which is many times slower.
+    assert max(map(int, sizes)) < 8000

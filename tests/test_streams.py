@@ -97,6 +97,15 @@ def test_bounded_state_counts_late_changes_once(spark, awkward_dir, tmp_path, st
     assert_matches_sql(read(spark, str(tmp_path)), sql, awkward_dir)
 
 
+def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    alarming = change(1, 1, "2025-02-01", age=15, salary=-1)
+    feed = stream_table(spark, write_tables(tmp_path, hr_changes=[alarming] * 30_000), "hr_changes")
+    job = monitoring.start_alerts(feed, str(tmp_path / "output"))
+    job.awaitTermination()
+    assert monitoring.read_alerts(spark, str(tmp_path / "output")).count() == 1
+    assert job.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_ingest_keeps_records_and_quarantines_malformed_lines(spark, tmp_path):
     lines = export_lines({"a.csv": [csv_line(employee(1, age=15)), "", 'E2,"unclosed']})
     output = str(tmp_path / "output")
