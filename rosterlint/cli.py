@@ -4,7 +4,7 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlint.jobs.database import AuditDatabase
 from rosterlint.jobs.exports import export_synthetic_employees
+from rosterlint.jobs.landing import land_export
 from rosterlint.jobs.report import audit_export
 from rosterlint.plans.registry import named_queries
 from rosterlint.session import build_session
@@ -21,7 +22,12 @@ from rosterlint.sources.releases import Releases
 from rosterlint.sources.tables import read_table, stream_table
 from rosterlint.streaming import dashboard, ingest, monitoring, shared_emails
 
-_STREAMS = ("ingest", "alerts", "daily-issues", "shared-emails", "dashboard")
+# Streams that read only the change feed, and streams that also start from the employee table.
+_WATCHERS = {"alerts": monitoring.start_alerts, "daily-issues": monitoring.start_daily_issue_counts}
+_FOLLOWERS = {
+    "shared-emails": shared_emails.start_shared_emails,
+    "dashboard": dashboard.start_dashboard,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,6 +67,11 @@ def _generate(arguments: Namespace) -> dict:
     return {"folder": export.location, **counts}
 
 
+def _land(arguments: Namespace) -> dict:
+    """Turn a CSV export into a folder of tables for the named queries."""
+    return {"folder": land_export(build_session(), arguments.source, arguments.output)}
+
+
 def _list(_: Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
@@ -99,8 +110,7 @@ def _query_options(spark: SparkSession, arguments: Namespace) -> dict:
 def _stream(arguments: Namespace) -> dict:
     """Run a streaming job over the tables' arriving files, resuming where it last stopped."""
     spark = build_session()
-    for start in _stream_steps(spark, arguments):
-        running = start()
+    for running in _start_streams(spark, arguments):
         if arguments.every is None:
             running.awaitTermination()
     if arguments.every is not None:
@@ -108,70 +118,55 @@ def _stream(arguments: Namespace) -> dict:
     return {"folder": arguments.output}
 
 
-def _stream_steps(spark: SparkSession, arguments: Namespace) -> list[Callable[[], StreamingQuery]]:
-    folder, every = arguments.output, arguments.every
-    if arguments.job == "ingest":
-        lines = stream_table(spark, arguments.tables, "hr_export_lines", arguments.files_per_batch)
-        return [
-            lambda: ingest.start_ingest(lines, folder, every),
-            lambda: ingest.start_file_tally(spark, folder, every),
-        ]
-    changes = stream_table(spark, arguments.tables, "hr_changes", arguments.files_per_batch)
-    watchers = {
-        "alerts": monitoring.start_alerts,
-        "daily-issues": monitoring.start_daily_issue_counts,
-    }
-    if arguments.job in watchers:
-        return [lambda: watchers[arguments.job](changes, folder, every, arguments.remember)]
-    employees = read_table(spark, arguments.tables, "hr_employees")
-    followers = {
-        "shared-emails": shared_emails.start_shared_emails,
-        "dashboard": dashboard.start_dashboard,
-    }
-    return [lambda: followers[arguments.job](employees, changes, folder, every)]
+def _start_streams(spark: SparkSession, arguments: Namespace) -> Iterator[StreamingQuery]:
+    """Start the job's streams one by one, each when the caller is ready for it."""
+    job, tables, folder, every = arguments.job, arguments.tables, arguments.output, arguments.every
+    source = "hr_export_lines" if job == "ingest" else "hr_changes"
+    arriving = stream_table(spark, tables, source, arguments.files_per_batch)
+    if job in _WATCHERS:
+        yield _WATCHERS[job](arriving, folder, every, arguments.remember)
+    elif job in _FOLLOWERS:
+        yield _FOLLOWERS[job](read_table(spark, tables, "hr_employees"), arriving, folder, every)
+    else:
+        yield ingest.start_ingest(arriving, folder, every)
+        yield ingest.start_file_tally(spark, folder, every)
+
+
+_ARGUMENTS = {
+    "source": {"help": "CSV file, folder or glob"},
+    "tables": {"help": "folder of the input tables"},
+    "output": {"help": "folder in which the job publishes"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see `list`"},
+    "job": {"choices": ["ingest", *_WATCHERS, *_FOLLOWERS]},
+    "--source-format": {"choices": SOURCE_FORMATS, "default": "csv", "help": "lines: once landed"},
+    "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of the written tables"},
+    "--date": {"type": date.fromisoformat, "default": date.today(), "help": "audit date (today)"},
+    "--database": {"default": "employee_audit", "help": "name in the catalog"},
+    "--rows": {"type": int, "default": 500},
+    "--seed": {"type": int, "default": 42},
+    "--output": {"help": "folder in which the result is published"},
+    "--store": {"help": "where a query that stores tables keeps them for good"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--files-per-batch": {"type": int},
+    "--remember": {"help": "how long a change id is known, such as '30 days'"},
+}
+_COMMANDS = {
+    "report": (_report, "source output --source-format --format --date"),
+    "database": (_database, "source output --source-format --database --date"),
+    "generate": (_generate, "output --rows --seed"),
+    "land": (_land, "source output"),
+    "list": (_list, ""),
+    "query": (_query, "name tables --output --format --date --store --database"),
+    "stream": (_stream, "job tables output --every --files-per-batch --remember"),
+}
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("rosterlint", description="Audit and risk-score employee records.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        return subparser
-
-    report, database = command("report", _report), command("database", _database)
-    for reads_export in (report, database):
-        reads_export.add_argument("source", help="CSV file, folder or glob")
-        reads_export.add_argument("output", help="folder in which releases are published")
-        reads_export.add_argument("--source-format", choices=SOURCE_FORMATS, default="csv")
-
-    generate = command("generate", _generate)
-    generate.add_argument("output", help="folder in which releases are published")
-    generate.add_argument("--rows", type=int, default=500)
-    generate.add_argument("--seed", type=int, default=42)
-
-    command("list", _list)
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see `list`")
-    query.add_argument("tables", help="folder of the input tables")
-    query.add_argument("--output", help="folder in which the result is published")
-    query.add_argument("--store", help="where a query that stores tables keeps them for good")
-
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("tables", help="folder of the input tables")
-    stream.add_argument("output", help="folder for the job's outputs and progress")
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--remember", help="how long a change id is known, such as '30 days'")
-
-    for dated in (report, database, query):
-        dated.add_argument(
-            "--date", type=date.fromisoformat, default=date.today(), help="the audit date (today)"
-        )
-    for uses_catalog in (database, query):
-        uses_catalog.add_argument("--database", default="employee_audit", help="its catalog name")
-    for writes_tables in (report, query):
-        writes_tables.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

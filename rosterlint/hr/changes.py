@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlint.operators.materialize import Materialized, materialize
+
 # Of two changes to an employee, the later edit wins; the id decides between simultaneous ones.
 CHANGE_ORDER = ("changed_at", "change_id")
 # What has to be kept of a change, besides the record, to weigh it against later arrivals.
@@ -35,13 +37,15 @@ def surviving_rows(latest: DataFrame) -> DataFrame:
     return latest.where(~is_delete()).drop(*CHANGE_HEADER)
 
 
-def changed_ids(changes: DataFrame) -> DataFrame:
-    return changes.select("employee_id").distinct()
+def changed_ids(changes: DataFrame) -> Materialized:
+    """The employees whom the changes touch, measured so that a few spare the table a shuffle."""
+    return materialize(changes.select("employee_id").distinct())
 
 
 def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """The employee table, or any of its columns, after changes that are all newer than it."""
-    untouched = employees.join(changed_ids(changes), "employee_id", "left_anti")
+    touched = changed_ids(changes).broadcast_if_small()
+    untouched = employees.join(touched, "employee_id", "left_anti")
     return untouched.unionByName(surviving_rows(latest_changes(changes, employees.columns)))
 
 

@@ -16,7 +16,7 @@ def audit_after_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """Id, flags, score and level of everyone in the changed table.
 
     The whole table is audited, since one edit can move the salary limits or share an email for
-    employees nobody touched. Row checks come first, so that only narrow rows are merged and stored.
+    employees nobody touched. Row checks come first, so that only narrow rows are stored.
     """
     compared = [rule.check.column for rule in TABLE_RULES.rules]
     narrow = ROW_RULES.flag(employees).select("employee_id", *compared, *ROW_RULES.names)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import at_level, level_counts
-from rosterlint.operators.hierarchy import LOOPING, Walks, inner_links, walk_up
+from rosterlint.operators.hierarchy import LOOPING, Walks, walk_up, without_leaves
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import checkpoint, materialize
 from rosterlint.operators.scoring import HIGH
@@ -41,9 +41,12 @@ def manager_team_risk(audited: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def reporting_chains(employees: DataFrame) -> DataFrame:
-    """Where each reporting line ends: at the top, at a broken link, in a cycle or below one."""
+    """Where each reporting line ends: at the top, at a broken link, in a cycle or below one.
+
+    Only managers are walked. Everyone else's line is one link longer than their manager's.
+    """
     links = _links(employees)
-    walks = walk_up(inner_links(links))
+    walks = walk_up(without_leaves(links))
     members = materialize(walks.cycle_members().selectExpr("node", "'in_cycle' AS place"))
     placed = walks.extend_to(links).join(members.broadcast_if_small(), "node", "left")
     ends = F.col("ending") != LOOPING
@@ -63,7 +66,7 @@ def org_risk_rollup(audited: DataFrame) -> DataFrame:
     ever formed, so a deep chain costs no more per pass than a flat one.
     """
     staff = checkpoint(_links(audited, "risk_score", at_level(HIGH).alias("high")))
-    walks = walk_up(inner_links(staff))
+    walks = walk_up(without_leaves(staff))
     direct = staff.groupBy(F.col("parent").alias("node")).agg(
         F.count("*").alias("org_size"),
         F.count_if("high").alias("high_risk"),
@@ -82,8 +85,8 @@ def org_risk_rollup(audited: DataFrame) -> DataFrame:
 
 def _cycle_organisations(staff: DataFrame, walks: Walks, members: DataFrame) -> DataFrame:
     """A cycle member's organisation is everyone in or below the cycle, less themselves."""
-    cycle_above = walks.finished.select(F.col("node").alias("parent"), "cycle")
-    caught = lookup(staff, cycle_above, ["parent"], "inner").where(F.isnotnull("cycle"))
+    looping = walks.finished.frame.where(F.col("ending") == LOOPING)
+    caught = lookup(staff, looping.selectExpr("node AS parent", "cycle"), ["parent"], "inner")
     by_score = caught.groupBy("cycle", "risk_score").agg(
         F.count("*").alias("people"), F.count_if("high").alias("high_people")
     )

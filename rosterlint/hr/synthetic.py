@@ -34,6 +34,8 @@ _MANAGERS = 50
 _MINOR_AGES = (10, 17)
 _EMAIL_PLACEHOLDER = "not_an_email"
 
+_ROWS_PER_TASK = 5_000_000
+
 
 @dataclass(frozen=True)
 class DefectRates:
@@ -94,7 +96,8 @@ def synthesize_employees(
         "pan_number": text("ABCDE", draws.whole("tax id", 1000, 9999), "F"),
         "contract_expiry": F.when(status == "Inactive", draws.day("expiry", *_EXPIRY_DATES)),
     }
-    return spark.range(1, rows + 1).withColumns(columns).drop("id")
+    tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    return spark.range(1, rows + 1, numPartitions=tasks).withColumns(columns).drop("id")
 
 
 def inject_defects(

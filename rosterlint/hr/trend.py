@@ -63,7 +63,7 @@ def _corrections(employees: DataFrame, changes: DataFrame) -> DataFrame:
     closing = latest_changes(edits, _FACTS, per=["since"]).select(
         "employee_id", "since", F.when(~is_delete(), record).alias("new")
     )
-    touched = employees.join(changed_ids(changes), "employee_id", "left_semi")
+    touched = employees.join(changed_ids(changes).broadcast_if_small(), "employee_id", "left_semi")
     opening = ROW_RULES.audit(touched).select("employee_id", record.alias("new"))
 
     # By now an employee has at most one row per month, so no window is large.

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from rosterlint.hr.changes import CHANGE_HEADER, changed_ids, latest_changes, surviving_rows
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import Materialized, materialize
+from rosterlint.operators.materialize import Materialized
 from rosterlint.schema import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
 from rosterlint.sources.datasets import empty_dataset, read_dataset, write_dataset
 from rosterlint.sources.releases import Releases
@@ -113,7 +113,7 @@ class EmployeeTable:
         if before.release is None:
             touched, winners = None, latest_changes(changes, columns)
         else:
-            touched = materialize(changed_ids(changes))
+            touched = changed_ids(changes)
             contested = lookup(before.changes, touched, _KEY, "left_semi").unionByName(changes)
             settled = lookup(before.changes, touched, _KEY, "left_anti")
             winners = settled.unionByName(latest_changes(contested, columns))

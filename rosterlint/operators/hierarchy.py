@@ -1,21 +1,37 @@
 """Following parent links to any depth, through broken links and cycles.
 
-All functions take links `(node, parent)` with unique nodes. They work by pointer jumping: in each
-pass a node's walk is continued with the walks of the nodes ahead of it, which at least doubles its
-length. A chain of a million needs at most twenty passes, each with one row per node.
+All functions take links `(node, parent)` with unique nodes, and work in two phases. Leaves are
+peeled off layer by layer for as long as that shrinks a large table, which is all that a bushy
+hierarchy needs. The core that remains is resolved by pointer jumping: in each pass a node's walk
+is continued with the walks of the nodes ahead of it, which at least doubles its length. So even a
+chain of a million needs at most twenty passes, each with one row per node.
+
+Columns of a walk:
+  node         where it starts
+  last, depth  the last node visited, and the number of links to it
+  ahead        the parent of `last`; for a looping walk it lies on the cycle
+  lowest       the lowest node visited
+  ending       TOP, DANGLING or LOOPING, once that is known
+  cycle        for a looping walk, the lowest node of the cycle that it runs into
+  joined       the nodes whose walks were appended to it in the latest pass
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import Materialized, materialize
+from rosterlint.operators.materialize import Materialized, checkpoint, materialize
 
 TOP, DANGLING, LOOPING = "top", "dangling", "looping"
 
+# Peeling stops at a core of this many nodes, or once a layer keeps over this share of the last.
+SMALL_CORE = 200_000
+_SLOW_SHRINKAGE = 0.6
 # Once the walks are broadcast, further jumps in the same pass cost neither shuffle nor storage.
 _JUMPS_PER_BROADCAST = 3
 _PASSES_BETWEEN_STAGES = 4
@@ -24,30 +40,23 @@ _UNDECIDED = {"undecided": "ending IS NULL"}
 
 @dataclass(frozen=True)
 class Walks:
-    """Every node's walk towards its root, as it stood at the start and after each pass.
-
-    Columns of a walk:
-      last, depth  the last node visited, and the number of links to it
-      ahead        the parent of `last`; for a looping walk it lies on the cycle
-      lowest       the lowest node visited
-      ending       TOP, DANGLING or LOOPING, once that is known
-      cycle        for a looping walk, the lowest node of the cycle that it runs into
-      joined       the nodes whose walks were appended in this pass
+    """Every node's `finished` walk towards its root, and the steps that led to it.
+
+    `layers` holds the unstarted walks before and after each peeling, and `passes` the walks of
+    the core before and after each pass.
     """
 
+    finished: Materialized
+    layers: Sequence[Materialized]
     passes: Sequence[Materialized]
 
-    @property
-    def finished(self) -> Materialized:
-        return self.passes[-1]
-
     def cycle_members(self) -> DataFrame:
         """`(node, cycle)` for the nodes on a cycle.
 
-        All looping walks have taken equally many steps, which only rotates each cycle. So every
-        member lies ahead of some walk, and nothing else does.
+        The core's looping walks have all taken equally many steps, which only rotates each cycle.
+        So every member lies ahead of some walk, and nothing else does.
         """
-        looping = self.finished.frame.where(F.col("ending") == LOOPING)
+        looping = self.passes[-1].frame.where(F.col("ending") == LOOPING)
         return looping.selectExpr("ahead AS node", "cycle").distinct()
 
     def extend_to(self, links: DataFrame) -> DataFrame:
@@ -55,22 +64,53 @@ class Walks:
         return _jump(_start(links), self.finished)
 
     def push_up(self, totals: DataFrame, merge: Sequence[Column]) -> DataFrame:
-        """Widen per-node `totals` to totals over each node and everything below it.
+        """Widen per-node `totals` to totals over each walked node and everything below it.
 
-        Each pass is replayed by sending a node's totals to the nodes that its walk joined.
-        `merge` aggregates rows of `totals` into a row with the same columns. Only walked nodes
-        are returned. Totals circle on a cycle and are meaningless for its members.
+        `merge` aggregates rows of `totals` into a row with the same columns. A peeled leaf hands
+        its totals to its parent, and a node of the core to the nodes that its walk joined. Totals
+        circle on a cycle and are meaningless for its members.
         """
+        of_leaves = []
+        for outer, inner in pairwise(self.layers):
+            parents = outer.select("node", "ahead").broadcast_if_small()
+            staying = inner.select("node", F.expr("true AS stays")).broadcast_if_small()
+            placed = checkpoint(totals.join(parents, "node").join(staying, "node", "left"))
+            of_leaves.append(placed.where("stays IS NULL").drop("ahead", "stays"))
+            totals = placed.groupBy(F.expr("if(stays, node, ahead) AS node")).agg(*merge)
         for walks in self.passes[1:] or self.passes:
             receivers = walks.select("node", F.expr("array_append(joined, node) AS receivers"))
             sent = totals.join(receivers.broadcast_if_small(), "node")
             totals = sent.withColumn("node", F.explode("receivers")).groupBy("node").agg(*merge)
-        return totals
+        return reduce(DataFrame.unionByName, of_leaves, totals)
 
 
 def walk_up(links: DataFrame) -> Walks:
     """Lengthen every walk until each is known to reach a root, break off or loop."""
-    passes = [materialize(_start(links), _UNDECIDED)]
+    layers = _peel(materialize(_start(links), _UNDECIDED))
+    passes = _jump_until_decided(layers[-1])
+    finished = passes[-1]
+    for layer in reversed(layers[:-1]):
+        finished = materialize(_jump(layer.frame, finished))
+    return Walks(finished, layers, passes)
+
+
+def without_leaves(links: DataFrame, parent: str = "parent") -> DataFrame:
+    """The rows of the nodes that have a child."""
+    parents = links.select(F.col(parent).alias("node")).distinct()
+    return links.join(parents, "node", "left_semi")
+
+
+def _peel(walks: Materialized) -> list[Materialized]:
+    layers = [walks]
+    while layers[-1].rows > SMALL_CORE:
+        layers.append(materialize(without_leaves(layers[-1].frame, "ahead"), _UNDECIDED))
+        if layers[-1].rows > layers[-2].rows * _SLOW_SHRINKAGE:
+            break
+    return layers
+
+
+def _jump_until_decided(core: Materialized) -> list[Materialized]:
+    passes = [core]
     while passes[-1].counts["undecided"]:
         known = passes[-1]
         walks = known.frame.withColumn("joined", F.expr("slice(joined, 1, 0)"))
@@ -78,13 +118,7 @@ def walk_up(links: DataFrame) -> Walks:
             walks = _jump(walks, known)
         staged = len(passes) % _PASSES_BETWEEN_STAGES == 0
         passes.append(materialize(walks, _UNDECIDED, staged))
-    return Walks(passes)
-
-
-def inner_links(links: DataFrame) -> DataFrame:
-    """The links of nodes that have a child. Leaves, usually most nodes, need not be walked."""
-    parents = links.selectExpr("parent AS node").distinct()
-    return links.join(parents, "node", "left_semi")
+    return passes
 
 
 def _start(links: DataFrame) -> DataFrame:

@@ -10,6 +10,12 @@ from rosterlint.sources.datasets import read_dataset
 
 SOURCE_FORMATS = ("csv", "lines")
 
+_PLACE = ["file_path", "file_block_start"]
+# Two numbers stand in for a block's place, so that a million blocks can still be broadcast.
+_BLOCK = ["task", "block"]
+# Spark gives paths as URLs, in which a plus sign stands for itself.
+_FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
+
 
 def read_lines(spark: SparkSession, location: str, source_format: str = "csv") -> DataFrame:
     """`(line_id, file_name, line_no, line_text)` for every line of a delivery.
@@ -31,31 +37,28 @@ def _number_lines(text: DataFrame) -> DataFrame:
     block goes through the running totals. The lines are stored first, since two scans of the
     same files need not cut them into the same blocks.
     """
-    block = ["file_path", "file_block_start"]
     landed = stage(
-        text.select(
+        text.selectExpr(
             "_metadata.file_path",
             "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line_text"),
+            "spark_partition_id() AS task",
+            "monotonically_increasing_id() AS counter",
+            "value AS line_text",
         )
-    )
-    blocks = landed.groupBy(*block).agg(
+    ).withColumn("block", F.xxhash64(*_PLACE))
+    blocks = landed.groupBy(*_PLACE, *_BLOCK).agg(
         F.count("*").alias("lines"), F.max("counter").alias("last_counter")
     )
-    through_delivery = F.sum("lines").over(Window.orderBy(*block))
+    through_delivery = F.sum("lines").over(Window.orderBy(*_PLACE))
     through_file = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    # Spark gives paths as URLs, in which a plus sign stands for itself.
-    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
     shifts = blocks.select(
-        *block,
-        F.expr(f"{file_name} AS file_name"),
+        *_BLOCK,
         (through_delivery - F.col("last_counter")).alias("id_shift"),
         (through_file - F.col("last_counter")).alias("number_shift"),
     )
-    return lookup(landed, shifts, block).select(
-        (F.col("counter") + F.col("id_shift")).alias("line_id"),
-        "file_name",
-        (F.col("counter") + F.col("number_shift")).alias("line_no"),
+    return lookup(landed, shifts, _BLOCK).selectExpr(
+        "counter + id_shift AS line_id",
+        f"{_FILE_NAME} AS file_name",
+        "counter + number_shift AS line_no",
         "line_text",
     )

@@ -97,6 +97,7 @@ def write_tables(data_dir: Path, files: int = 1, **tables: Sequence[Mapping | Se
         folder.mkdir(parents=True, exist_ok=True)
         existing = len(list(folder.iterdir()))
         for part in range(files):
-            table = _arrow_table(rows[part::files], TABLE_SCHEMAS[name])
-            pq.write_table(table, folder / f"part-{existing + part:03d}.parquet")
+            # A running stream must not see a file before it is complete.
+            pq.write_table(_arrow_table(rows[part::files], TABLE_SCHEMAS[name]), folder / "_new")
+            (folder / "_new").rename(folder / f"part-{existing + part:03d}.parquet")
     return str(data_dir)

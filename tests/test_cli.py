@@ -10,6 +10,7 @@ from rosterlint.plans.registry import named_queries
 from rosterlint.plans.streams import STREAM_DUPLICATE_EMAILS_SQL, STREAM_EXPORT_INGEST_SQL
 from rosterlint.streaming.ingest import read_file_tally
 from rosterlint.streaming.shared_emails import read_shared_emails
+from tests.builders import HEADER, csv_line, employee
 from tests.compare import assert_matches_sql
 
 
@@ -31,6 +32,15 @@ def test_a_generated_export_can_be_reported_on_and_loaded(run, tmp_path):
     assert export["bad_salaries"] == report["high_risk"]
 
 
+def test_named_queries_run_on_a_landed_export(run, tmp_path):
+    lines = [HEADER, csv_line(employee(1, age=15)), csv_line(employee(1)), '"unclosed']
+    (tmp_path / "office.csv").write_text("\n".join(lines))
+    tables = run("land", tmp_path / "office.csv", tmp_path / "tables")["folder"]
+    rows = {"csv_scan": 3, "threshold_flags": 2, "underage_records": 1}
+    for name, expected in rows.items():
+        assert run("query", name, tables, "--output", tmp_path / name)["rows"] == expected
+
+
 def test_a_query_takes_the_audit_date_and_publishes_its_result(run, awkward_dir, tmp_path):
     def expired_by(day: str) -> int:
         options = ("--output", tmp_path, "--date", day)

@@ -8,8 +8,8 @@ import pytest
 
 from rosterlint import audit
 from rosterlint.hr import organisation
+from rosterlint.operators import hierarchy
 from rosterlint.operators.components import connected_components
-from rosterlint.operators.hierarchy import walk_up
 from rosterlint.operators.similarity import similar_pairs
 from rosterlint.plans.links import near_duplicate_employees
 from rosterlint.sources.tables import read_table
@@ -32,6 +32,8 @@ _COMPANIES = {
     "tangled": tangled_company(Random(4)),
     "flat": {1: None, 2: 1, 3: 1, 4: 999, 5: None},
     "only_cycles": {1: 1, 2: 3, 3: 2},
+    "peeled_to_nothing": {number: number // 8 or None for number in range(1, 200)},
+    "peeled_to_cycles": {**{n: n // 3 for n in range(6, 400)}, 2: 3, 3: 2, 4: None, 5: 999},
 }
 
 
@@ -49,9 +51,15 @@ def chain_above(number: int, managers: dict[int, int | None]) -> list[int]:
     return chain
 
 
-@pytest.mark.parametrize("company", _COMPANIES)
-def test_reporting_chains(either_spark, company):
-    managers, expected = _COMPANIES[company], []
+@pytest.fixture(params=_COMPANIES)
+def managers(request, monkeypatch) -> dict[int, int | None]:
+    if request.param.startswith("peeled"):
+        monkeypatch.setattr(hierarchy, "SMALL_CORE", 0)
+    return _COMPANIES[request.param]
+
+
+def test_reporting_chains(either_spark, managers):
+    expected = []
     for number in managers:
         chain = chain_above(number, managers)
         beyond = managers[chain[-1]]
@@ -64,9 +72,8 @@ def test_reporting_chains(either_spark, company):
     assert_same_rows(chains, expected)
 
 
-@pytest.mark.parametrize("company", _COMPANIES)
-def test_organisation_totals(either_spark, company):
-    managers, below = _COMPANIES[company], defaultdict(list)
+def test_organisation_totals(either_spark, managers):
+    below = defaultdict(list)
     audited = audit(frame(either_spark, staff_of(managers)))
     scores = dict(audited.select("employee_id", "risk_score").collect())
     for number in managers:
@@ -80,7 +87,8 @@ def test_organisation_totals(either_spark, company):
 
 
 def test_a_very_deep_chain_needs_few_passes(spark):
-    walks = walk_up(spark.range(20_000).selectExpr("id AS node", "nullif(id - 1, -1) AS parent"))
+    chain = spark.range(20_000).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
+    walks = hierarchy.walk_up(chain)
     assert len(walks.passes) <= 9
     assert walks.finished.frame.where("depth = node AND last = 0").count() == 20_000
 

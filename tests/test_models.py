@@ -34,6 +34,11 @@ def verdicts(spark, sample_dir):
     return read_table(spark, sample_dir, "audit_reviews")
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def ordinary_staff(count: int) -> list[dict]:
     """Clerks in sales and better paid lawyers, with pay that varies by a few percent."""
     random, jobs = Random(1), [("Sales", "Clerk", 40_000), ("Legal", "Lawyer", 100_000)]
@@ -57,8 +62,9 @@ def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, name):
     assert len(named_queries()[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
 
 
-def test_review_sample_draws_evenly_from_every_stratum(employees):
-    audited, strata, drawn = audit(employees), defaultdict(list), defaultdict(list)
+def test_review_sample_draws_evenly_from_every_stratum(spark, data_dir):
+    audited = audit(read_table(spark, data_dir, "hr_employees"))
+    strata, drawn = defaultdict(list), defaultdict(list)
     for row in audited.orderBy("employee_id").collect():
         strata[row.department or None, row.risk_level].append(row.employee_id)
     sample = reviews.review_sample(audited, seed=42).collect()
@@ -78,8 +84,9 @@ def test_review_sample_draws_evenly_from_every_stratum(employees):
     assert set(reviews.review_sample(audited, seed=43).collect()) != set(sample)
 
 
-def test_learned_weights_agree_with_spark_ml(employees, verdicts):
-    audited = audit(employees)
+def test_learned_weights_agree_with_spark_ml(spark, data_dir):
+    audited = audit(read_table(spark, data_dir, "hr_employees"))
+    verdicts = read_table(spark, data_dir, "audit_reviews")
     examples = audited.join(verdicts.where("confirmed IN (0, 1)"), "employee_id")
     vectors = VectorAssembler(inputCols=list(FLAGS), outputCol="features").transform(examples)
     regression = LogisticRegression(
@@ -131,6 +138,19 @@ def test_the_outcome_model_holds_up_on_later_reviews(employees, verdicts):
     assert_same_rows(relearned.scores, model.scores)
 
 
+def test_the_outcome_model_learns_a_fault_that_no_check_covers(spark):
+    staff = [employee(number, age=55 if number % 4 == 0 else 30) for number in range(200)]
+    early, late = datetime(2024, 10, 31, 23, 59), datetime(2024, 11, 1)
+    rows = [(n, employee_id(n), early if n < 100 else late, int(n % 4 == 0)) for n in range(200)]
+    unusable = [(901, None, early, 1), (902, "E0001", None, 1), (903, "E0001", late, None)]
+    decided = frame(spark, rows + unusable, TABLE_SCHEMAS["audit_reviews"])
+    audited = audit(frame(spark, [*staff, {"employee_id": "all blank"}]))
+    model = reviews.predict_outcomes(audited, decided, date(2024, 11, 1), AUDIT_DATE)
+    expected = [("model", 100, 1.0), ("risk_score", 100, 0.5), ("base_rate", 100, 0.5)]
+    assert_same_rows(model.quality.drop("squared_error"), expected)
+    assert model.scores.where("probability BETWEEN 0 AND 1").count() == 201
+
+
 def test_expected_salaries_beat_the_role_median_on_hidden_salaries(employees):
     hidden = employees.withColumn("salary", F.expr(f"if({_HELD_OUT}, NULL, salary)"))
     proposed = imputation.expected_salaries(hidden)

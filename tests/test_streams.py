@@ -106,6 +106,25 @@ def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_pa
     assert job.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_running_streams_pick_up_files_that_arrive_later(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path, files=0, hr_export_lines=[]), str(tmp_path / "output")
+    lines = stream_table(spark, data_dir, "hr_export_lines")
+    running = [
+        ingest.start_ingest(lines, output, every="1 second"),
+        ingest.start_file_tally(spark, output, every="1 second"),
+    ]
+    try:
+        for part in range(2):
+            deliver(tmp_path, part, of=2)
+            for stream in running:
+                stream.processAllAvailable()
+            tally = ingest.read_file_tally(spark, output)
+            assert_matches_sql(tally, streams.STREAM_EXPORT_INGEST_SQL, data_dir)
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def test_ingest_keeps_records_and_quarantines_malformed_lines(spark, tmp_path):
     lines = export_lines({"a.csv": [csv_line(employee(1, age=15)), "", 'E2,"unclosed']})
     output = str(tmp_path / "output")

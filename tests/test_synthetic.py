@@ -92,8 +92,10 @@ def test_defects_depend_only_on_seed_and_id_and_change_nothing_else(spark, awkwa
     assert not set(spoiled) & set(inject_defects(employees, seed=8).collect())
 
 
-def test_an_export_reports_the_defects_in_its_files(spark, tmp_path):
+def test_an_export_holds_the_spoiled_rows_and_reports_their_defects(spark, tmp_path):
     export, counts = export_synthetic_employees(spark, 500, 42, str(tmp_path))
+    spoiled = inject_defects(synthesize_employees(spark, 500, seed=42), seed=42)
+    assert_same_rows(export.rows, spoiled.drop("draw", "pan_draw").replace("", None))
     assert counts == {"rows": 500, **defect_profile(export.rows).first().asDict()}
     again, _ = export_synthetic_employees(spark, 500, 42, str(tmp_path))
     assert_same_rows(again.rows, export.rows)
