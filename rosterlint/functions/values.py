@@ -30,6 +30,11 @@ def blank_to_null(name: str) -> Column:
     return F.expr(f"CASE WHEN {text} <> '' THEN {text} END")
 
 
+def as_category(value: Column | str) -> Column:
+    """The value as text for a join key, in which "missing" is a category like any other."""
+    return F.concat_ws("", value)
+
+
 def anchored(pattern: str) -> str:
     """The Java regular expression that matches only where `pattern` spans the whole text."""
     return rf"\A(?:{pattern})\z"

@@ -45,17 +45,27 @@ _MAIN_ISSUES = {
 LEVEL_COLUMNS = {CLEAN: "clean_records", LOW: "low_risk", MEDIUM: "medium_risk", HIGH: "high_risk"}
 
 
-def audit(records: DataFrame) -> DataFrame:
+def audit(records: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Every record with the standard flags, `risk_score`, `risk_level` and `total_issues`.
 
-    Two flags compare a record with all the others, so audit first and filter afterwards.
+    Two flags compare a record with all the others. To audit only a selection, name the whole
+    table that it is `among`.
     """
-    return STANDARD_RULES.audit(records)
+    return STANDARD_RULES.audit(records, among=among)
 
 
-def complete_audit(row_checked: DataFrame, reused: bool = False) -> DataFrame:
+def complete_audit(
+    row_checked: DataFrame, among: DataFrame | None = None, reused: bool = False
+) -> DataFrame:
     """`audit` for records that already carry the flags of `ROW_RULES`."""
-    return STANDARD_RULES.score(TABLE_RULES.flag(row_checked, reused))
+    return STANDARD_RULES.score(TABLE_RULES.flag(row_checked, among=among, reused=reused))
+
+
+def audit_high_risk(records: DataFrame) -> DataFrame:
+    """The HIGH rows of `audit`. Records that cannot get that far are dropped before any join."""
+    within_reach = STANDARD_RULES.bands.high - sum(TABLE_RULES.weights.values())
+    candidates = ROW_RULES.audit(records).where(f"risk_score >= {within_reach}")
+    return complete_audit(candidates, among=records).where(at_level(HIGH))
 
 
 def at_level(level: str) -> Column:

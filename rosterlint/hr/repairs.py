@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rosterlint.functions.values import anchored, completed_years
 from rosterlint.hr.checks import LEGAL_AGE
 from rosterlint.hr.consistency import contradictions
-from rosterlint.hr.imputation import with_expected_salary
 from rosterlint.hr.listings import LISTED_EMAIL
+from rosterlint.hr.salary_model import with_expected_salary
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import checkpoint_summary, materialize
 from rosterlint.operators.scoring import SCORE_COLUMNS

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from rosterlint.functions.bits import pack_bits
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_up
-from rosterlint.hr.checks import FLAGS, at_level, audit, issues_detail
+from rosterlint.hr.checks import FLAGS, at_level, audit, audit_high_risk, issues_detail
 from rosterlint.operators.scoring import HIGH, LEVELS, MEDIUM, SCORE_COLUMNS
 from rosterlint.schema import struct_of
 
@@ -73,15 +73,14 @@ def risk_distribution(results: DataFrame) -> DataFrame:
     ).orderBy(F.array_position(F.lit(list(LEVELS)), F.col("risk_level")))
 
 
-def _with_results(employees: DataFrame, results: DataFrame | None) -> DataFrame:
-    """Stored results are matched by id. Without them, auditing in place needs no join."""
-    return audit(employees) if results is None else employees.join(results, "employee_id")
-
-
 def department_risk(employees: DataFrame, results: DataFrame | None = None) -> DataFrame:
-    """The named departments by their number of high-risk employees, then by mean score."""
+    """The named departments by their number of high-risk employees, then by mean score.
+
+    Stored results are matched by id. Without them, the employees are audited in place.
+    """
+    scored = audit(employees) if results is None else employees.join(results, "employee_id")
     ranking = (F.desc("high_risk"), F.desc("avg_risk_score"), "department")
-    return department_figures(_with_results(employees, results)).orderBy(*ranking)
+    return department_figures(scored).orderBy(*ranking)
 
 
 def department_figures(scored: DataFrame, weight: str | None = None) -> DataFrame:
@@ -112,12 +111,17 @@ def department_figures(scored: DataFrame, weight: str | None = None) -> DataFram
 def top_risk_records(
     employees: DataFrame, results: DataFrame | None = None, count: int = 10
 ) -> DataFrame:
-    """The high-risk employees with the highest scores, ties going to the lowest id."""
+    """The high-risk employees with the highest scores, ties going to the lowest id.
+
+    Stored results are matched by id. Without them, the employees are audited in place.
+    """
+    if results is None:
+        high = audit_high_risk(employees)
+    else:
+        high = employees.join(results.where(at_level(HIGH)), "employee_id")
     person = ("employee_id", "full_name", "department", "age", "salary")
     return (
-        _with_results(employees, results)
-        .where(at_level(HIGH))
-        .select(*person, *SCORE_COLUMNS, issues_detail())
+        high.select(*person, *SCORE_COLUMNS, issues_detail())
         .orderBy(F.desc("risk_score"), "employee_id")
         .limit(count)
     )

@@ -1,4 +1,4 @@
-"""Manual reviews: choosing records for them, and learning from their verdicts."""
+"""Learning from the verdicts of manual reviews how well the score works, and what works better."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,38 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlint.functions.bits import pack_bits, unpack_bits
-from rosterlint.functions.draws import Draws
-from rosterlint.functions.values import blank_to_null
 from rosterlint.hr.checks import FLAGS, STANDARD_RULES
 from rosterlint.hr.consistency import contradictions
 from rosterlint.hr.listings import has_expired_contract
 from rosterlint.operators.logistic import fit_logistic, prediction_quality
-from rosterlint.operators.materialize import checkpoint, checkpoint_summary
-from rosterlint.operators.ranking import top_per_group
+from rosterlint.operators.materialize import checkpoint_summary
 
+# The weight of the squared coefficients in the objective, which keeps rare flags in bounds.
 PENALTY = 0.0005
 
 
-def review_sample(audited: DataFrame, seed: int, per_stratum: int = 20) -> DataFrame:
-    """A simple random sample from every department and level, with weights to scale it back up.
-
-    The employees with the lowest seeded hash of their id are drawn, so the sample is repeatable
-    and barely changes when a few employees come or go.
-    """
-    stratum = F.struct(blank_to_null("department").alias("department"), "risk_level")
-    members = checkpoint(audited.select(stratum.alias("stratum"), "employee_id"))
-    tickets = members.withColumn("ticket", Draws(seed, F.col("employee_id")).fraction("review"))
-    drawn = top_per_group(tickets, ["stratum"], ["ticket", "employee_id"], per_stratum)
-    size = F.col("count")
-    return drawn.join(members.groupBy("stratum").count(), "stratum").select(
-        "stratum.*",
-        F.col("position").alias("draw_no"),
-        "employee_id",
-        size.alias("stratum_size"),
-        (size / F.least(size, F.lit(per_stratum))).alias("sample_weight"),
-    )
-
-
 def _verdicts_per_employee(reviews: DataFrame, *periods: str) -> DataFrame:
     """Decided reviews (`examples`) and confirmed faults (`positives`), counted before any join.
 

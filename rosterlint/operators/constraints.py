@@ -25,17 +25,13 @@ def not_null_violations(records: DataFrame, required: Sequence[str]) -> DataFram
 
 
 def foreign_key_violations(
-    children: DataFrame,
-    parents: DataFrame,
-    keys: Sequence[str],
-    keys_like: DataFrame | None = None,
+    children: DataFrame, parents: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """The children whose key is not null and names no parent.
+    """The children whose key is not null and names no parent. Parents have unique keys.
 
     Only distinct keys meet the parents, and the children are then filtered by the usually few
-    orphaned ones. `keys_like` is a cheaper frame with the children's keys, as in `lookup`.
+    orphaned ones.
     """
-    referring = children if keys_like is None else keys_like
-    named = referring.where(~_any_null(keys)).select(*keys).distinct()
+    named = children.where(~_any_null(keys)).select(*keys).distinct()
     orphaned = named.join(parents.select(*keys), list(keys), "left_anti")
-    return lookup(children, orphaned, keys, "left_semi", referring).select(*children.columns)
+    return lookup(children, orphaned, keys, "left_semi").select(*children.columns)

@@ -21,8 +21,8 @@ def list_members(
 ) -> DataFrame:
     """`(key, size, part, members)` for the groups in `sizes`, a table of `(key, size)`.
 
-    `members` joins the group's distinct values in ascending order. A large group is sorted and
-    joined in slices by many tasks, and only finished pieces are put end to end. A group beyond
+    `members` joins the group's values in ascending order. A large group is sorted and joined in
+    slices by many tasks, and only finished pieces are put end to end. A group of more than
     `members_per_row` is never cut short, but continues in further rows with a rising `part`.
     """
     is_large = f"size > {min(SMALL_GROUP_ROWS, members_per_row)}"

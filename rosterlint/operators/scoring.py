@@ -88,16 +88,21 @@ class RuleSet:
         """The rules that compare a record with the others."""
         return self.without(*self.row_local().names)
 
-    def flag(self, records: DataFrame, reused: bool = False) -> DataFrame:
+    def flag(
+        self, records: DataFrame, *, among: DataFrame | None = None, reused: bool = False
+    ) -> DataFrame:
         """Every record, unchanged, followed by one boolean column per rule.
 
         Table checks run their aggregations here, each reading only its own columns. Flags are
         then computed in place, so records need no key and repeated ones stay as they are.
+
+        If the records are only a selection, `among` is the whole table to compare them with.
         Say `reused` if the result will be read several times: it is then stored if it took a
         shuffle, and otherwise left to be recomputed, which is cheaper than storing it.
         """
+        table = records if among is None else among
         measurements = {
-            rule.name: partial(rule.check.measure, records, rule.name)
+            rule.name: partial(rule.check.measure, table, rule.name)
             for rule in self.table_wide().rules
         }
         markers = run_concurrently(records.sparkSession, measurements).values()
@@ -119,9 +124,11 @@ class RuleSet:
             {"risk_level": self.bands.level(), "total_issues": F.expr(_true_count(self.names))}
         )
 
-    def audit(self, records: DataFrame, reused: bool = False) -> DataFrame:
+    def audit(
+        self, records: DataFrame, *, among: DataFrame | None = None, reused: bool = False
+    ) -> DataFrame:
         """`flag` and `score` every record."""
-        return self.score(self.flag(records, reused))
+        return self.score(self.flag(records, among=among, reused=reused))
 
 
 def score_alternatives(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlint.hr.checks import STANDARD_RULES, audit, policy_scores
+from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES, complete_audit, policy_scores
 from rosterlint.operators import constraints
 from rosterlint.operators.checks import Below, Duplicate, Mismatch, Missing, Outlier
 from rosterlint.operators.declared_rules import audit_by_rule_set, rule_outcomes
@@ -218,10 +218,10 @@ NOT_NULL_VIOLATIONS_SQL = "FROM hr_records WHERE employee_id || full_name IS NUL
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit results of records whose id is not in the employee table."""
     table = records(spark, data_dir)
-    results = audit(table).select("employee_id", *SCORE_COLUMNS)
-    return constraints.foreign_key_violations(
-        results, employees(spark, data_dir), ["employee_id"], keys_like=table
+    orphans = constraints.foreign_key_violations(
+        ROW_RULES.flag(table), employees(spark, data_dir), ["employee_id"]
     )
+    return complete_audit(orphans, among=table).select("employee_id", *SCORE_COLUMNS)
 
 
 FOREIGN_KEY_VIOLATIONS_SQL = f"""

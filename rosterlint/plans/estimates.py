@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlint.hr import anomalies, imputation, reviews, salaries
+from rosterlint.hr import anomalies, department_model, reviews, salaries, salary_model, sampling
 from rosterlint.operators import sketches
 from rosterlint.plans.common import AUDIT_DATE, SEED, audited_employees, employees, records
 from rosterlint.sources.tables import read_table
@@ -33,7 +33,7 @@ def frequent_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """A repeatable random sample of twenty employees from every department and risk level."""
-    return reviews.review_sample(audited_employees(spark, data_dir), seed)
+    return sampling.review_sample(audited_employees(spark, data_dir), seed)
 
 
 def learned_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def review_model_quality(
 
 def expected_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual pay for each employee, to fill missing salaries and question implausible ones."""
-    return imputation.expected_salaries(employees(spark, data_dir))
+    return salary_model.expected_salaries(employees(spark, data_dir))
 
 
 def department_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest department of each employee, so that those without one can be reported."""
-    return imputation.impute_departments(employees(spark, data_dir))
+    return department_model.impute_departments(employees(spark, data_dir))
 
 
 def record_anomaly_scores(

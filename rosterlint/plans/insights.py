@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlint.hr import consistency, drilldowns, reviews, salaries
+from rosterlint.hr.checks import audit_high_risk
 from rosterlint.plans import employees as listings
 from rosterlint.plans import sql_fragments as sql
 from rosterlint.plans.common import (
@@ -80,7 +81,7 @@ WINDOW so_far AS (ORDER BY hire_month)"""
 
 def top_risk_per_department(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each department's ten worst high-risk employees."""
-    return drilldowns.top_risk_per_department(audited_employees(spark, data_dir), count)
+    return drilldowns.top_risk_per_department(audit_high_risk(employees(spark, data_dir)), count)
 
 
 TOP_RISK_PER_DEPARTMENT_SQL = f"""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlint.hr import reports
+from rosterlint.hr.checks import audit_high_risk
 from rosterlint.jobs.report import audit_records
 from rosterlint.plans import sql_fragments as sql
 from rosterlint.plans.common import AUDIT_DATE, audited_records, output_or_scratch, records
@@ -116,7 +117,7 @@ FROM {sql.AUDITED_RECORDS}"""
 
 def high_risk_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All high-risk records, worst first."""
-    return reports.high_risk_records(audited_records(spark, data_dir))
+    return reports.high_risk_records(audit_high_risk(records(spark, data_dir)))
 
 
 HIGH_RISK_RECORDS_SQL = f"""

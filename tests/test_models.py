@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from rosterlint import audit
-from rosterlint.hr import anomalies, imputation, repairs, reviews
+from rosterlint.hr import anomalies, department_model, repairs, reviews, salary_model, sampling
 from rosterlint.hr.checks import FLAGS
 from rosterlint.plans import estimates
 from rosterlint.plans.registry import equivalent_sql, named_queries
@@ -67,7 +67,7 @@ def test_review_sample_draws_evenly_from_every_stratum(spark, data_dir):
     strata, drawn = defaultdict(list), defaultdict(list)
     for row in audited.orderBy("employee_id").collect():
         strata[row.department or None, row.risk_level].append(row.employee_id)
-    sample = reviews.review_sample(audited, seed=42).collect()
+    sample = sampling.review_sample(audited, seed=42).collect()
     for row in sample:
         drawn[row.department, row.risk_level].append(row)
 
@@ -80,8 +80,8 @@ def test_review_sample_draws_evenly_from_every_stratum(spark, data_dir):
         places += [(members.index(row.employee_id) + 0.5) / len(members) for row in rows]
     assert len({row.employee_id for row in sample}) == len(sample)
     assert mean(places) == pytest.approx(0.5, abs=4 / math.sqrt(12 * len(places)))
-    assert_same_rows(reviews.review_sample(audited.repartition(7), seed=42), sample)
-    assert set(reviews.review_sample(audited, seed=43).collect()) != set(sample)
+    assert_same_rows(sampling.review_sample(audited.repartition(7), seed=42), sample)
+    assert set(sampling.review_sample(audited, seed=43).collect()) != set(sample)
 
 
 def test_learned_weights_agree_with_spark_ml(spark, data_dir):
@@ -153,7 +153,7 @@ def test_the_outcome_model_learns_a_fault_that_no_check_covers(spark):
 
 def test_expected_salaries_beat_the_role_median_on_hidden_salaries(employees):
     hidden = employees.withColumn("salary", F.expr(f"if({_HELD_OUT}, NULL, salary)"))
-    proposed = imputation.expected_salaries(hidden)
+    proposed = salary_model.expected_salaries(hidden)
     expected = dict(proposed.select("employee_id", "expected_salary").collect())
     by_role = dict(hidden.where("salary > 0").groupBy("job_role").agg(F.median("salary")).collect())
     unseen = employees.where(f"{_HELD_OUT} AND salary > 0").collect()
@@ -169,7 +169,7 @@ def test_expected_salaries_ignore_typing_errors_and_cover_unknown_roles(spark):
         employee(902, salary=None),
         employee(903, salary=-1, job_role="Unheard of", department=None, join_date=None),
     ]
-    proposed = imputation.expected_salaries(frame(spark, ordinary_staff(200) + odd))
+    proposed = salary_model.expected_salaries(frame(spark, ordinary_staff(200) + odd))
     doubted = {row[0]: row.expected_salary for row in proposed.where("needs_review").collect()}
     assert doubted.keys() == {"E0901", "E0902", "E0903"}
     assert doubted["E0901"] == doubted["E0902"] == pytest.approx(40_000, rel=0.03)
@@ -178,7 +178,7 @@ def test_expected_salaries_ignore_typing_errors_and_cover_unknown_roles(spark):
 
 def test_imputed_departments_are_as_good_as_the_roles_commonest_on_hidden_ones(employees):
     hidden = employees.withColumn("department", F.expr(f"if({_HELD_OUT}, '', department)"))
-    predicted = {row[0]: row[2] for row in imputation.impute_departments(hidden).collect()}
+    predicted = {row[0]: row[2] for row in department_model.impute_departments(hidden).collect()}
     by_role = defaultdict(list)
     for row in hidden.where("department <> ''").collect():
         by_role[row.job_role].append(row.department)
@@ -198,7 +198,7 @@ def test_pay_tells_apart_the_departments_that_share_a_role(spark):
         employee(902, job_role="Analyst", department="", salary=40_000),
         employee(903, job_role=None, department=None, salary=None, join_date=None),
     ]
-    imputed = imputation.impute_departments(frame(spark, staff)).where("imputed")
+    imputed = department_model.impute_departments(frame(spark, staff)).where("imputed")
     expected = [("E0901", "Legal"), ("E0902", "Sales"), ("E0903", "Sales")]
     assert_same_rows(imputed.select("employee_id", "predicted_department"), expected)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from rosterlint import STANDARD_RULES, audit
+from rosterlint.hr.checks import audit_high_risk
 from rosterlint.schema import EMPLOYEE_COLUMNS
 from tests.builders import employee, employee_id, frame
 from tests.compare import assert_same_rows
@@ -72,6 +73,18 @@ def test_records_need_no_key_and_come_back_unchanged(either_spark):
     assert audited.where("duplicate_email").count() == 2
 
 
+def test_a_selection_can_be_audited_against_its_whole_table(either_spark):
+    records = frame(either_spark, [employee(at, **case[0]) for at, case in enumerate(_CASES)])
+    selected = "salary > 100000 OR age = 10"
+    assert_same_rows(audit(records.where(selected), among=records), audit(records).where(selected))
+
+
+def test_both_table_checks_can_lift_a_record_to_high_risk(spark):
+    lifted = employee(0, email="u1@example.com", salary=10**6, department=None, phone=None)
+    records = frame(spark, [lifted, *map(employee, range(1, 20))])
+    assert_same_rows(audit_high_risk(records).select("employee_id", "risk_score"), [("E0000", 7)])
+
+
 def test_auditing_again_replaces_the_earlier_verdict(spark):
     audited = audit(frame(spark, [employee(1), employee(2, email="u1@example.com")]))
     again = audit(audited.where("employee_id = 'E0001'"))
