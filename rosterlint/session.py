@@ -9,8 +9,12 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream checkpoints in every batch; this lets Spark remove what is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression takes several extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many short queries, whose time goes into compiling their generated code. Keep
+    # that code, and spare the compiler the class lookups of per-session artifacts.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

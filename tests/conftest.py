@@ -12,6 +12,17 @@ from rosterlint.sources.tables import TABLE_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+# The tests run thousands of tiny jobs, so the fixed costs of each are what matters.
+_QUICK_STARTS = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -22,6 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            **_QUICK_STARTS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
