@@ -14,8 +14,10 @@ from rosterlint.llm.arrays import bounds_of, pack
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 64
+# Earlier uses count a little less with every call, so the memory follows a change of language.
+_FADING = 0.98
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  a\tsmall,\n\nplain (12) test .\r\n\x0bEnd\x0cof it "
 
@@ -26,33 +28,31 @@ def read_vocabulary(path: str) -> bytes:
 
 
 class WordMemo:
-    """A function of words that remembers its recent results, in two generations of bounded size."""
+    """A function of words that remembers its results for the most used ones, in Arrow arrays."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
-        self._compute, self._result_type = compute, result_type
-        self._recent, self._older = {}, {}
+        self._compute = compute
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+        self._uses = np.zeros(0)
 
     def __call__(self, word_lists: pa.ListArray) -> pa.ListArray:
         """The lists with each word replaced by its result."""
-        coded = word_lists.values.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = pa.array(self._look_up(words), self._result_type)
-        return pa.ListArray.from_arrays(word_lists.offsets, results.take(coded.indices))
-
-    def _look_up(self, words: list[str]) -> list:
-        if len(self._recent) > _REMEMBERED_WORDS:
-            self._recent, self._older = {}, self._recent
-        results = list(map(self._recent.get, words))
-        missed = [at for at, result in enumerate(results) if result is None]
-        for at in missed:
-            results[at] = self._older.get(words[at])
-        unknown = [at for at in missed if results[at] is None]
-        for at, result in zip(unknown, self._compute([words[at] for at in unknown])):
-            results[at] = result
-        self._recent.update(
-            (words[at], results[at]) for at in missed if len(words[at]) <= _LONGEST_REMEMBERED
-        )
-        return results
+        n_known = len(self._words)
+        asked = word_lists.values.cast(pa.string())
+        # Words are numbered as they first appear, so the remembered ones keep their places.
+        coded = pa.concat_arrays([self._words, asked]).dictionary_encode()
+        words, codes = coded.dictionary, coded.indices[n_known:]
+        computed = self._compute(words[n_known:].to_numpy(zero_copy_only=False).tolist())
+        results = pa.concat_arrays([self._results, pa.array(computed, self._results.type)])
+
+        uses = np.bincount(codes, minlength=len(words)).astype(float)
+        uses[:n_known] += self._uses * _FADING
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(kept) > _REMEMBERED_WORDS:
+            kept = np.sort(kept[np.argsort(uses[kept], kind="stable")[-_REMEMBERED_WORDS:]])
+        self._words, self._results, self._uses = words.take(kept), results.take(kept), uses[kept]
+        pa.default_memory_pool().release_unused()
+        return pa.ListArray.from_arrays(word_lists.offsets, results.take(codes))
 
 
 class TextEncoder:
