@@ -39,7 +39,7 @@ def export_synthetic_employees(
     rows: int,
     seed: int,
     output_folder: str,
-    positions: Sequence[tuple[str, str]] = (),
+    positions: Sequence[tuple[str, str]],
 ) -> tuple[Export, dict[str, int]]:
     """Publish an export of invented, partly spoiled employees; also count its rows and defects."""
     spoiled = inject_defects(synthesize_employees(spark, rows, seed, positions), seed)

@@ -6,6 +6,7 @@ column to three sums, and the limits that follow from them go back into the plan
 """
 
 import math
+import sys
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -20,6 +21,8 @@ from rosterlint.functions.values import missing_sql
 # Squares of up to this many digits can be summed over any table within Spark's 38.
 _EXACT_DIGITS = 12
 _ROOT_PRECISION = 10**40
+# Doubles within this power of two, in either direction, can be squared and summed.
+_SAFE_EXPONENT = 400
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class Moments:
     def floor(self, limit: Fraction | float) -> Decimal | float:
         """The greatest value of the column's type that does not exceed the limit."""
         if self.scale is None:
-            return float(limit)
+            return float(max(-sys.float_info.max, min(limit, sys.float_info.max)))
         within_type = max(-(10**_EXACT_DIGITS), min(limit, 10**_EXACT_DIGITS))
         return Decimal(math.floor(within_type * 10**self.scale)).scaleb(-self.scale)
 
@@ -134,16 +137,21 @@ def _exact_moments(
     return Moments(count or 0, Fraction(total or 0), Fraction(squares or 0), scale)
 
 
-def _float_moments(frame: DataFrame, field: T.StructField) -> Moments:
-    value = F.expr(f"double({quote_name(field.name)})")
-    count, mean, variance, varies = (
+def _float_moments(frame: DataFrame, field: T.StructField, unit: float = 1.0) -> Moments:
+    """Values whose squares would overflow or vanish are measured again in a unit of their size."""
+    value = F.expr(f"double({quote_name(field.name)})") / unit
+    count, mean, variance, lowest, highest = (
         frame.where(f"NOT {missing_sql(field)}")
-        .agg(F.count(value), F.avg(value), F.var_pop(value), F.min(value) < F.max(value))
+        .agg(F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value))
         .first()
     )
-    if not count or not math.isfinite(mean + variance):
-        return Moments(count, Fraction(0), Fraction(0), None)
-    mean, variance = Fraction(mean), Fraction(variance if varies else 0)
+    if not count:
+        return Moments(0, Fraction(0), Fraction(0), None)
+    _, exponent = math.frexp(max(-lowest, highest))
+    if abs(exponent) > _SAFE_EXPONENT:
+        return _float_moments(frame, field, math.ldexp(0.5, exponent))
+    mean = Fraction(mean) * Fraction(unit)
+    variance = Fraction(variance if lowest < highest else 0) * Fraction(unit) ** 2
     return Moments(count, mean * count, (variance + mean**2) * count, None)
 
 

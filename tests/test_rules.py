@@ -113,3 +113,11 @@ def test_unusable_declarations_are_skipped_and_reported(spark, caplog):
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         tables.collect_settings(spark.range(tables.MAX_SETTINGS_ROWS + 1))
+
+
+@pytest.mark.parametrize(("usual", "extreme"), [(1.0, 1e200), (1e300, 1.7e308), (1e-300, 1e-200)])
+def test_an_outlier_is_found_at_any_magnitude(spark, usual, extreme):
+    values = [(usual * (1 + number % 7),) for number in range(1000)] + [(extreme,)]
+    rules = RuleSet([Rule("far_off", 1, Outlier("value"))])
+    flagged = rules.flag(frame(spark, values, "value double"))
+    assert flagged.where("far_off").collect() == [(extreme, True)]

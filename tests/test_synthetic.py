@@ -6,20 +6,22 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlint import audit
 from rosterlint.hr.profiles import defect_profile
-from rosterlint.hr.synthetic import DEFAULT_POSITIONS, inject_defects, synthesize_employees
+from rosterlint.hr.synthetic import inject_defects, invented_id, synthesize_employees
 from rosterlint.jobs.exports import export_synthetic_employees
 from rosterlint.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 _ROWS = 12_000
+_POSITIONS = [(f"Department {number % 7}", f"Role {number}") for number in range(28)]
 
 
 @pytest.fixture(scope="module")
 def invented(spark):
-    return synthesize_employees(spark, _ROWS, seed=42)
+    return synthesize_employees(spark, _ROWS, 42, _POSITIONS)
 
 
 def assert_drawn_from(values: Iterable, chances: Mapping | Iterable) -> None:
@@ -49,7 +51,7 @@ def test_invented_values_are_well_formed_and_evenly_drawn(invented):
     assert_drawn_from((row.date_of_birth.day for row in rows), range(1, 29))
     assert_drawn_from((row.join_date.year for row in rows), range(2015, 2024))
     assert_drawn_from((row.gender for row in rows), ["Male", "Female", "Other"])
-    assert_drawn_from(((row.department, row.job_role) for row in rows), DEFAULT_POSITIONS)
+    assert_drawn_from(((row.department, row.job_role) for row in rows), _POSITIONS)
     assert_drawn_from((row.manager_id for row in rows[50:]), [row[0] for row in rows[:50]])
     statuses = {"Active": 75, "Inactive": 15, "On Leave": 10}
     assert_drawn_from((row.employment_status for row in rows), statuses)
@@ -93,9 +95,21 @@ def test_defects_depend_only_on_seed_and_id_and_change_nothing_else(spark, awkwa
 
 
 def test_an_export_holds_the_spoiled_rows_and_reports_their_defects(spark, tmp_path):
-    export, counts = export_synthetic_employees(spark, 500, 42, str(tmp_path))
-    spoiled = inject_defects(synthesize_employees(spark, 500, seed=42), seed=42)
+    export, counts = export_synthetic_employees(spark, 500, 42, str(tmp_path), _POSITIONS)
+    spoiled = inject_defects(synthesize_employees(spark, 500, 42, _POSITIONS), seed=42)
     assert_same_rows(export.rows, spoiled.drop("draw", "pan_draw").replace("", None))
     assert counts == {"rows": 500, **defect_profile(export.rows).first().asDict()}
-    again, _ = export_synthetic_employees(spark, 500, 42, str(tmp_path))
+    again, _ = export_synthetic_employees(spark, 500, 42, str(tmp_path), _POSITIONS)
     assert_same_rows(again.rows, export.rows)
+
+
+def test_employees_need_positions_to_be_drawn_from(spark):
+    with pytest.raises(ValueError, match="department and role"):
+        synthesize_employees(spark, 1, 42, [])
+    assert synthesize_employees(spark, 0, 42, []).collect() == []
+
+
+def test_ids_stay_within_ten_characters(spark):
+    numbers = (7, 9_999_999, 10_000_000, 10**14)
+    ids = spark.range(1).select([invented_id(F.lit(number)) for number in numbers]).first()
+    assert ids == ("EMP0007", "EMP9999999", "X5YC1S", "XZG3D62R5S")
