@@ -32,6 +32,7 @@ STANDARD_RULES = RuleSet(
 ROW_RULES = STANDARD_RULES.row_local()
 TABLE_RULES = STANDARD_RULES.table_wide()
 FLAGS = STANDARD_RULES.names
+COMPARED_COLUMNS = tuple(rule.check.column for rule in TABLE_RULES.rules)
 
 # The issues named in short listings, with their labels, in the order shown.
 _MAIN_ISSUES = {
@@ -68,6 +69,13 @@ def audit_high_risk(records: DataFrame) -> DataFrame:
     return complete_audit(candidates, among=records).where(at_level(HIGH))
 
 
+def audit_clean(records: DataFrame) -> DataFrame:
+    """The CLEAN rows of `audit`. Each flag is a filter of its own, so ten come before the join."""
+    passes_all = " AND ".join(f"NOT {flag}" for flag in FLAGS)
+    clean = STANDARD_RULES.flag(records).where(passes_all)
+    return STANDARD_RULES.score(clean.withColumns(dict.fromkeys(FLAGS, F.lit(False))))
+
+
 def at_level(level: str) -> Column:
     return F.expr(f"risk_level = '{level}'")
 

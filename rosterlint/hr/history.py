@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.concurrency import run_concurrently
 from rosterlint.hr.changes import CHANGE_ORDER, apply_changes, is_delete
-from rosterlint.hr.checks import ROW_RULES, TABLE_RULES, audit, complete_audit
+from rosterlint.hr.checks import COMPARED_COLUMNS, ROW_RULES, audit, complete_audit
 from rosterlint.operators.episodes import flag_episodes
 from rosterlint.operators.materialize import stage
 
@@ -18,8 +18,7 @@ def audit_after_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     The whole table is audited, since one edit can move the salary limits or share an email for
     employees nobody touched. Row checks come first, so that only narrow rows are stored.
     """
-    compared = [rule.check.column for rule in TABLE_RULES.rules]
-    narrow = ROW_RULES.flag(employees).select("employee_id", *compared, *ROW_RULES.names)
+    narrow = ROW_RULES.flag(employees).select("employee_id", *COMPARED_COLUMNS, *ROW_RULES.names)
     return complete_audit(stage(apply_changes(narrow, ROW_RULES.flag(changes))))
 
 

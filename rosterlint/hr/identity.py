@@ -8,8 +8,8 @@ from rosterlint.functions.values import blank_to_null
 from rosterlint.operators.components import connected_components, relabel
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import Materialized, checkpoint, materialize
-from rosterlint.operators.member_lists import list_members
-from rosterlint.operators.ranking import sort_findings
+from rosterlint.operators.member_lists import list_members, list_members_in_parts
+from rosterlint.operators.ranking import balanced_sort
 from rosterlint.operators.similarity import similar_pairs
 
 
@@ -31,16 +31,21 @@ def duplicate_email_holders(employees: DataFrame) -> DataFrame:
 
 
 def duplicate_email_groups(employees: DataFrame) -> DataFrame:
-    """Each shared email with all its holders' ids in one text, largest group first.
+    """One row per shared email with all its holders' ids in one text, largest group first.
 
-    No list is cut short. One too long for a single value, with over forty million ids, goes on in
-    further rows for the same email.
+    No list is cut short. One of over 2 GB cannot exist and raises an error; `duplicate_email_parts`
+    suits such tables.
     """
-    sizes = duplicate_email_counts(employees).toDF("email", "size")
-    groups = list_members(_email_holders(employees), sizes, "email", "employee_id", ", ")
-    return sort_findings(groups, F.desc("size"), "email", "part").selectExpr(
-        "email", "size AS duplicate_count", "members AS affected_employees"
-    )
+    groups = list_members(_email_holders(employees), "email", "employee_id", ", ")
+    ordered = balanced_sort(groups, F.desc("size"), "email")
+    return ordered.toDF("email", "duplicate_count", "affected_employees")
+
+
+def duplicate_email_parts(employees: DataFrame, ids_per_part: int = 1000) -> DataFrame:
+    """The lists of `duplicate_email_groups` in numbered parts, which suit groups of any size."""
+    holders = _email_holders(employees)
+    parts = list_members_in_parts(holders, "email", "employee_id", ", ", ids_per_part)
+    return parts.toDF("email", "duplicate_count", "part", "affected_employees")
 
 
 def near_duplicates(employees: DataFrame) -> DataFrame:

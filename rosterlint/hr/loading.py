@@ -1,13 +1,15 @@
 """Deciding which lines of an export may enter the employee table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlint.operators.bloom import apply_where, may_match
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import checkpoint, materialize
-from rosterlint.schema import EMPLOYEE_COLUMNS
+from rosterlint.operators.materialize import materialize, stage
+from rosterlint.schema import EMPLOYEE_COLUMNS, LINE_COLUMNS
 from rosterlint.sources.export import EMPLOYEE_EXPORT, ExportFormat
 
 # The faults that a line can have by itself, in the order in which they are tried.
@@ -18,6 +20,7 @@ _FAULTS = {
     "bad_type": "mistyped",
 }
 _REPEATED_KEY = "repeated_key"
+_KEY = ["employee_id"]
 
 
 @dataclass(frozen=True)
@@ -33,18 +36,21 @@ def triage(lines: DataFrame, export_format: ExportFormat = EMPLOYEE_EXPORT) -> T
 
     Of the fit lines with one id, the first is accepted and named in the others' `kept_line_id`.
     Flaws that break no constraint, such as a negative salary, are left for the audit.
+
+    Each line is parsed once, and only those whose id may be repeated take part in a shuffle.
     """
-    refused = _verdicts(lines, export_format).where("reason IS NOT NULL").drop("file_name")
-    refused = materialize(refused).broadcast_if_small()
-    accepted = export_format.scan(lines.join(refused, "line_id", "left_anti"))
-    return Triage(accepted.selectExpr(*EMPLOYEE_COLUMNS), lines.join(refused, "line_id"))
+    judged = _verdicts(lines, export_format, (*LINE_COLUMNS, *EMPLOYEE_COLUMNS))
+    return Triage(
+        judged.where("reason IS NULL").selectExpr(*EMPLOYEE_COLUMNS),
+        judged.where("reason IS NOT NULL").selectExpr(*LINE_COLUMNS, "reason", "kept_line_id"),
+    )
 
 
 def file_quality(lines: DataFrame, export_format: ExportFormat = EMPLOYEE_EXPORT) -> DataFrame:
     """Per file: its data lines, how many `triage` accepts, and the refusals by reason."""
     refusals = [F.expr(f"count_if(reason = '{why}') AS {why}") for why in (*_FAULTS, _REPEATED_KEY)]
     return (
-        _verdicts(lines, export_format)
+        _verdicts(lines, export_format, ("line_id", "file_name", *_KEY))
         .groupBy("file_name")
         .agg(
             F.expr("count(*) AS data_lines"),
@@ -55,19 +61,21 @@ def file_quality(lines: DataFrame, export_format: ExportFormat = EMPLOYEE_EXPORT
     )
 
 
-def _verdicts(lines: DataFrame, export_format: ExportFormat) -> DataFrame:
-    """Every data line's `reason` for refusal, or null. Only ids are stored and shuffled for it."""
+def _verdicts(lines: DataFrame, export_format: ExportFormat, columns: Sequence[str]) -> DataFrame:
+    """Some `columns` of every parsed data line, with its `reason` for refusal or null."""
     cases = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in _FAULTS.items())
-    parsed = export_format.scan(lines)
-    checked = checkpoint(
-        parsed.selectExpr("line_id", "file_name", "employee_id", f"CASE {cases} END AS fault")
-    )
-    claims = checked.where("fault IS NULL").groupBy("employee_id")
+    checked = stage(export_format.scan(lines).selectExpr(*columns, f"CASE {cases} END AS fault"))
+    claims = checked.where("fault IS NULL").groupBy(*_KEY)
     firsts = claims.agg(F.expr("min(line_id) AS first_line"), F.expr("count(*) AS claims"))
+    contested = materialize(firsts.where("claims > 1").drop("claims"))
+    if contested.fits_in_memory():
+        compared = lookup(checked, contested, _KEY)
+    else:
+        may_repeat = F.isnull("fault") & may_match(contested, _KEY)
+        compared = apply_where(checked, may_repeat, lambda few: stage(lookup(few, contested, _KEY)))
     repeats = "fault IS NULL AND line_id <> first_line"
-    return lookup(checked, firsts.where("claims > 1").drop("claims"), ["employee_id"]).selectExpr(
-        "line_id",
-        "file_name",
+    return compared.selectExpr(
+        *columns,
         f"if({repeats}, '{_REPEATED_KEY}', fault) AS reason",
         f"if({repeats}, first_line, NULL) AS kept_line_id",
     )

@@ -21,9 +21,9 @@ def department_headcount(employees: DataFrame) -> DataFrame:
 
 def department_share(employees: DataFrame) -> DataFrame:
     """`department_headcount` with percentages, and a label on both kinds of missing department."""
-    everyone = employees.select(F.count("*")).scalar()
-    counts = department_headcount(employees).withColumn("everyone", everyone)
-    return counts.select(
+    counts = department_headcount(employees)
+    everyone = counts.select(F.sum("total_employees")).scalar()
+    return counts.withColumn("everyone", everyone).select(
         F.coalesce(blank_to_null("department"), F.lit("⚠ MISSING")).alias("department"),
         "total_employees",
         round_half_up(exact_ratio("total_employees * 100", "everyone"), 1).alias("pct_share"),

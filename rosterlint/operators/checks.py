@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rosterlint.functions.quoting import quote_name, quote_text
 from rosterlint.functions.values import anchored, missing_sql
+from rosterlint.operators.bloom import may_match
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import materialize
 from rosterlint.operators.moments import Limits, measure_moments
@@ -25,10 +26,13 @@ class RowCheck(ABC):
 
 @dataclass(frozen=True)
 class Marker:
-    """The step that adds a table check's flag to rows, and whether it has to shuffle them."""
+    """The step that adds a table check's flag to rows.
+
+    A step that has to shuffle them also names its `suspects`: no other row can fail.
+    """
 
     add_flag: Callable[[DataFrame], DataFrame]
-    shuffles: bool = False
+    suspects: Column | None = None
 
 
 class TableCheck(ABC):
@@ -124,4 +128,4 @@ class Duplicate(TableCheck):
             joined = lookup(rows, repeated, keys, keys_like=records)
             return joined.withColumn(flag, F.expr("_repeated IS NOT NULL")).drop("_repeated")
 
-        return Marker(add_flag, shuffles=not repeated.fits_in_memory())
+        return Marker(add_flag, None if repeated.fits_in_memory() else may_match(repeated, keys))

@@ -1,46 +1,74 @@
-"""Listing all members of each group in one text, however large the group."""
+"""Listing the members of each key that has several: in one text, or in parts of bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import checkpoint, materialize
+from rosterlint.operators.materialize import Materialized, checkpoint, materialize
 from rosterlint.operators.skew import SLICE, SMALL_GROUP_ROWS, slice_in_order
 
-# A Spark value holds at most 2 GB. This many ids take a quarter of that.
-MEMBERS_PER_ROW = 40_000_000
+# A Spark value holds a little under 2 GiB.
+MAX_LIST_BYTES = 2_000_000_000
 
 
 def list_members(
-    rows: DataFrame,
-    sizes: DataFrame,
-    key: str,
-    member: str,
-    separator: str,
-    members_per_row: int = MEMBERS_PER_ROW,
+    rows: DataFrame, key: str, member: str, separator: str, max_bytes: int = MAX_LIST_BYTES
 ) -> DataFrame:
-    """`(key, size, part, members)` for the groups in `sizes`, a table of `(key, size)`.
+    """One `(key, size, members)` per repeated key, with its members in ascending order.
 
-    `members` joins the group's values in ascending order. A large group is sorted and joined in
-    slices by many tasks, and only finished pieces are put end to end. A group of more than
-    `members_per_row` is never cut short, but continues in further rows with a rising `part`.
+    A large group is sorted and joined in parts by many tasks, and only finished parts are put end
+    to end. The lists are measured first, and one that no value could hold raises an error.
     """
-    is_large = f"size > {min(SMALL_GROUP_ROWS, members_per_row)}"
-    groups = materialize(sizes, {"large": is_large})
-    listed = lookup(rows.select(key, member), groups, [key], "inner")
-    joined = F.array_join(F.sort_array(F.collect_list(member)), separator).alias("members")
+    too_long = f"member_bytes + {len(separator.encode())} * (size - 1) > {max_bytes}"
+    groups = _measure_groups(rows, key, member, SMALL_GROUP_ROWS, too_long=too_long)
+    if groups.counts["too_long"]:
+        raise ValueError(
+            f"The {member} values of some {key} take over {max_bytes:,} bytes, which one value "
+            "cannot hold. Ask for the lists in parts instead."
+        )
+    small, parts = _join_parts(rows, groups, key, member, separator, SMALL_GROUP_ROWS)
+    if parts is None:
+        return small.drop("part")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "members")))["members"]
+    large = parts.groupBy(key, "size").agg(F.array_join(in_order, separator).alias("members"))
+    return small.drop("part").unionByName(large)
 
-    def at_once(small: DataFrame) -> DataFrame:
-        return small.groupBy(key, "size").agg(F.lit(0).cast("long").alias("part"), joined)
 
+def list_members_in_parts(
+    rows: DataFrame, key: str, member: str, separator: str, part_size: int = SMALL_GROUP_ROWS
+) -> DataFrame:
+    """`(key, size, part, members)`: parts count from 1, and all but the last hold `part_size`."""
+    groups = _measure_groups(rows, key, member, part_size)
+    small, parts = _join_parts(rows, groups, key, member, separator, part_size)
+    return small if parts is None else small.unionByName(parts)
+
+
+def _measure_groups(
+    rows: DataFrame, key: str, member: str, part_size: int, **counts: str
+) -> Materialized:
+    sizes = rows.groupBy(key).agg(
+        F.count("*").alias("size"), F.sum(F.octet_length(member)).alias("member_bytes")
+    )
+    return materialize(sizes.where("size > 1"), {"large": f"size > {part_size}", **counts})
+
+
+def _join_parts(
+    rows: DataFrame, groups: Materialized, key: str, member: str, separator: str, part_size: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The groups that are a single part, and the parts of the others if there are any."""
+
+    def joined(members: DataFrame, part: Column) -> DataFrame:
+        text = F.array_join(F.sort_array(F.collect_list(member)), separator).alias("members")
+        return members.withColumn("part", part.cast("long")).groupBy(key, "size", "part").agg(text)
+
+    listed = lookup(rows.select(key, member), groups.select(key, "size"), [key], "inner")
     if not groups.counts["large"]:
-        return at_once(listed)
+        return joined(listed, F.lit(1)), None
 
-    listed = checkpoint(listed)
+    listed, is_large = checkpoint(listed), F.col("size") > part_size
     sliced = slice_in_order(listed.where(is_large), key, [member])
-    pieces = sliced.groupBy(key, "size", SLICE).agg(joined)
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "members")))["members"]
-    part = F.expr(f"if(size > {members_per_row}, {SLICE}, 0L)").alias("part")
-    end_to_end = F.array_join(in_order, separator).alias("members")
-    large = pieces.groupBy(key, "size", part).agg(end_to_end)
-    return at_once(listed.where(f"NOT {is_large}")).unionByName(large)
+    before = F.sum("count").over(Window.partitionBy(key).orderBy(SLICE)) - F.col("count")
+    offsets = sliced.groupBy(key, SLICE).count().select(key, SLICE, before.alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy(key, SLICE).orderBy(member))
+    parts = joined(lookup(sliced, offsets, [key, SLICE]), F.ceil(place / part_size))
+    return joined(listed.where(~is_large), F.lit(1)), parts

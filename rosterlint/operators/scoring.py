@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.concurrency import run_concurrently
 from rosterlint.functions.quoting import quote_name, quote_text
-from rosterlint.operators.checks import RowCheck, TableCheck
+from rosterlint.operators.bloom import apply_where
+from rosterlint.operators.checks import Marker, RowCheck, TableCheck
 from rosterlint.operators.materialize import stage
 
 HIGH, MEDIUM, LOW, CLEAN = LEVELS = ("HIGH", "MEDIUM", "LOW", "CLEAN")
@@ -97,24 +99,27 @@ class RuleSet:
         then computed in place, so records need no key and repeated ones stay as they are.
 
         If the records are only a selection, `among` is the whole table to compare them with.
-        Say `reused` if the result will be read several times: it is then stored if it took a
-        shuffle, and otherwise left to be recomputed, which is cheaper than storing it.
+        Say `reused` if the result will be read several times: the rows that took a shuffle are
+        then stored. The others are left to be recomputed, which is cheaper than storing them.
         """
         table = records if among is None else among
         measurements = {
             rule.name: partial(rule.check.measure, table, rule.name)
             for rule in self.table_wide().rules
         }
-        markers = run_concurrently(records.sparkSession, measurements).values()
+        markers = run_concurrently(records.sparkSession, measurements)
         flagged = records.withColumns(
             {rule.name: rule.check.condition(records.schema) for rule in self.row_local().rules}
         )
+        shuffling = {name: each for name, each in markers.items() if each.suspects is not None}
+        for name, marker in markers.items():
+            if name not in shuffling:
+                flagged = marker.add_flag(flagged)
         # Shuffles come last, so that they move flags instead of the values behind them.
-        for marker in sorted(markers, key=lambda marker: marker.shuffles):
-            flagged = marker.add_flag(flagged)
+        if shuffling:
+            flagged = _flag_suspects(flagged, shuffling, reused)
         inputs = [column for column in records.columns if column not in self.names]
-        flagged = flagged.selectExpr(*map(quote_name, (*inputs, *self.names)))
-        return stage(flagged) if reused and any(each.shuffles for each in markers) else flagged
+        return flagged.selectExpr(*map(quote_name, (*inputs, *self.names)))
 
     def score(self, flagged: DataFrame) -> DataFrame:
         """Add `risk_score`, `risk_level` and `total_issues` to records that have the flags."""
@@ -152,6 +157,19 @@ def flag_counts(flags: Iterable[str]) -> list[Column]:
     return [F.expr(f"count_if({flag}) AS {flag}") for flag in map(quote_name, flags)]
 
 
+def _flag_suspects(rows: DataFrame, markers: Mapping[str, Marker], reused: bool) -> DataFrame:
+    """Shuffle only the rows that may fail; all others pass where they lie."""
+
+    def add_flags(suspects: DataFrame) -> DataFrame:
+        for marker in markers.values():
+            suspects = marker.add_flag(suspects)
+        return stage(suspects) if reused else suspects
+
+    is_suspect = reduce(or_, (marker.suspects for marker in markers.values()))
+    flagged = apply_where(rows.drop(*markers), is_suspect, add_flags)
+    return flagged.withColumns({flag: F.expr(f"{quote_name(flag)} IS TRUE") for flag in markers})
+
+
 def _weighted_sum(weights: Mapping[str, int]) -> str:
     terms = [f"if({quote_name(flag)}, {weight:d}L, 0L)" for flag, weight in weights.items()]
     return " + ".join(terms) or "0L"

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from rosterlint.functions.quoting import quote_name, quote_text
 from rosterlint.functions.values import blank_to_null, missing_sql
 
-# Every scanning task contributes one sketch to the final merge, so their number is capped.
+# Every scanning task contributes one sketch. Distinct counts are merged in two levels; for the
+# other sketches, which Spark merges in a single step, the number of tasks is capped.
+_SKETCHES_PER_MERGE = 1024
 _MAX_SKETCHES = 8192
 # 2^14 registers: a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
@@ -21,20 +23,22 @@ _FREQUENT_ERROR = 3.5
 
 def field_profile(records: DataFrame) -> DataFrame:
     """Per column: the exact row and missing counts, and roughly how many distinct values."""
-    columns = {field.name: quote_name(field.name) for field in records.schema}
-    hashes = [
-        f"if({missing_sql(records.schema[name])}, NULL, xxhash64({column})) AS {column}"
-        for name, column in columns.items()
-    ]
-    profiles = ", ".join(
-        f"""struct({quote_text(name)} AS field_name, count(*) AS row_count,
-                   count(*) - count({column}) AS missing_count,
-                   hll_sketch_estimate(hll_sketch_agg({column}, {_DISTINCT_PRECISION}))
-                       AS approx_distinct)"""
-        for name, column in columns.items()
-    )
-    hashed = records.selectExpr(*hashes).coalesce(_MAX_SKETCHES)
-    return hashed.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
+    sketches, profiles = [], []
+    for number, field in enumerate(records.schema):
+        hashed = f"if({missing_sql(field)}, NULL, xxhash64({quote_name(field.name)}))"
+        sketches += [
+            F.expr(f"count_if({missing_sql(field)}) AS missing_{number}"),
+            F.expr(f"hll_sketch_agg({hashed}, {_DISTINCT_PRECISION}) AS sketch_{number}"),
+        ]
+        profiles.append(
+            f"""struct({quote_text(field.name)} AS field_name, coalesce(sum(rows), 0) AS row_count,
+                       coalesce(sum(missing_{number}), 0) AS missing_count,
+                       hll_sketch_estimate(hll_union_agg(sketch_{number})) AS approx_distinct)"""
+        )
+    bundled = records.withColumn("_bundle", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+    merged = bundled.groupBy("_bundle").agg(F.count("*").alias("rows"), *sketches)
+    whole = merged.selectExpr(f"array({', '.join(profiles)}) AS profiles")
+    return whole.select(F.inline("profiles"))
 
 
 def group_quantiles(

@@ -9,7 +9,6 @@ from rosterlint.functions.quoting import quote_name
 from rosterlint.operators.materialize import checkpoint
 
 SLICE = "_slice"
-MAX_HOT_KEYS = 1000
 # One task gets through a group of this many rows in less time than it takes to split it.
 SMALL_GROUP_ROWS = 10_000
 
@@ -36,8 +35,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .where(F.col("count") > SMALL_GROUP_ROWS * _PROBE_FRACTION)
         .orderBy(F.desc("count"))
     )
-    counts = dict(common.take(MAX_HOT_KEYS + 1))
-    half_a_partition = counts.pop(None, 0) / (2 * shuffle_partitions(rows))
+    most_hot_keys = 2 * shuffle_partitions(rows)
+    counts = dict(common.take(most_hot_keys + 1))
+    half_a_partition = counts.pop(None, 0) / most_hot_keys
     hot = [f"{value}L" for value, count in counts.items() if count > half_a_partition]
     return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
 

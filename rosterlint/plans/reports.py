@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlint.hr import reports
-from rosterlint.hr.checks import audit_high_risk
+from rosterlint.hr.checks import audit_clean, audit_high_risk
 from rosterlint.jobs.report import audit_records
 from rosterlint.plans import sql_fragments as sql
 from rosterlint.plans.common import AUDIT_DATE, audited_records, output_or_scratch, records
@@ -130,7 +130,7 @@ FROM {sql.AUDITED_RECORDS} WHERE risk_score >= 7 ORDER BY risk_score DESC"""
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that pass all eleven checks, as text."""
-    return reports.clean_records(audited_records(spark, data_dir))
+    return reports.clean_records(audit_clean(records(spark, data_dir)))
 
 
 CLEAN_RECORDS_SQL = f"""

@@ -1,9 +1,11 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from rosterlint.hr import loading
 from rosterlint.plans.registry import named_queries
 from rosterlint.sources.export import EMPLOYEE_EXPORT
 from rosterlint.sources.tables import read_table
@@ -80,3 +82,41 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, ca
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     # The JVM leaves longer methods to its interpreter, which is many times slower.
     assert max(map(int, sizes)) < 8000
+
+
+def rows_shuffled(result, column: str) -> int:
+    """Run the query and count the rows of the exchanges that carry the column."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += map(node.children().apply, range(node.children().size()))
+    return total
+
+
+@pytest.mark.parametrize(
+    ("name", "share"),
+    [("audited_table", 0.2), ("clean_records", 0.08), ("best_record_per_id", 0.3)],
+)
+def test_only_possible_repeats_are_shuffled(shuffling_spark, sample_dir, name, share):
+    records = read_table(shuffling_spark, sample_dir, "hr_records").count()
+    result = named_queries()[name](shuffling_spark, sample_dir)
+    assert 0 < rows_shuffled(result, "full_name") < share * records
+
+
+def test_a_load_parses_once_and_shuffles_little(shuffling_spark, sample_dir, monkeypatch, capsys):
+    monkeypatch.setattr(loading, "stage", spy := Mock(wraps=loading.stage))
+    lines = read_table(shuffling_spark, sample_dir, "hr_export_lines")
+    load = loading.triage(lines)
+    steps = [*(call.args[0] for call in spy.call_args_list), load.accepted, load.rejected]
+    for step in steps:
+        step.explain("formatted")
+    assert capsys.readouterr().out.count("split(line_text") == 1
+    assert 0 < sum(rows_shuffled(step, "line_text") for step in steps) < 0.1 * lines.count()

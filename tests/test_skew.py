@@ -8,9 +8,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlint.operators.bloom import FILTER_SETTING, may_match
 from rosterlint.operators.episodes import flag_episodes
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.member_lists import list_members
+from rosterlint.operators.materialize import materialize
+from rosterlint.operators.member_lists import list_members, list_members_in_parts
 from rosterlint.operators.ranking import balanced_sort, top_per_group
 from rosterlint.operators.skew import find_hot_keys
 from tests.builders import frame
@@ -75,20 +77,38 @@ def test_top_per_group_is_exact_for_short_and_long_lists(spark, count):
     assert_same_rows(top.select("id", "position"), expected)
 
 
-@pytest.mark.parametrize("members_per_row", [_ROWS, 5000])
-def test_member_lists_are_whole_and_in_order(either_spark, members_per_row):
-    rows = skewed(either_spark).where("key IS NOT NULL").selectExpr("key", "string(id) AS member")
-    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    expected, parts = defaultdict(list), defaultdict(list)
+def members(spark):
+    return skewed(spark).where("key IS NOT NULL").selectExpr("key", "string(id) AS member")
+
+
+def test_member_lists_are_whole_and_in_order(either_spark):
+    rows, expected = members(either_spark), defaultdict(list)
     for key, member in sorted(rows.collect()):
         expected[key].append(member)
 
-    for row in sorted(list_members(rows, sizes, "key", "member", "|", members_per_row).collect()):
-        assert row.size == len(expected[row.key])
-        assert row.members.count("|") < members_per_row
-        parts[row.key].append(row.members)
-    assert {key: "|".join(texts).split("|") for key, texts in parts.items()} == expected
-    assert (len(parts["hot"]) == 1) == (members_per_row == _ROWS)
+    whole = [(key, len(ids), "|".join(ids)) for key, ids in expected.items()]
+    assert_same_rows(list_members(rows, "key", "member", "|"), whole)
+    parts = [
+        (key, len(ids), start // 7 + 1, "|".join(ids[start : start + 7]))
+        for key, ids in expected.items()
+        for start in range(0, len(ids), 7)
+    ]
+    assert_same_rows(list_members_in_parts(rows, "key", "member", "|", part_size=7), parts)
+
+
+def test_a_list_that_fits_no_value_is_refused_instead_of_split(spark):
+    with pytest.raises(ValueError, match="in parts"):
+        list_members(members(spark), "key", "member", "|", max_bytes=100_000)
+
+
+@pytest.mark.parametrize(("filter_bytes", "most_strangers"), [(1 << 20, 0.02), (64, 1)])
+def test_a_bloom_filter_passes_every_match_and_few_strangers(spark, filter_bytes, most_strangers):
+    session = spark.newSession()
+    session.conf.set(FILTER_SETTING, str(filter_bytes))
+    numbers = session.range(_ROWS)
+    passed = numbers.where(may_match(materialize(numbers.where("id % 10 = 0")), ["id"]))
+    assert passed.where("id % 10 = 0").count() == _ROWS / 10
+    assert passed.where("id % 10 > 0").count() <= _ROWS * most_strangers
 
 
 def episodes_slowly(entries: list[tuple], flags: list[str]) -> list[tuple]:
