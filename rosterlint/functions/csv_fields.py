@@ -37,6 +37,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote that only a later line can close."""
+    return whole_match(line, rf'(?:(?:{_FIELD}),)*+"[^"]*+(?:""[^"]*+)*+')
+
+
 def typed_value(text_column: str, declared: T.DataType) -> Column:
     """The text as its declared type, or null if it cannot be read. Text is never cut."""
     text = quote_name(text_column)

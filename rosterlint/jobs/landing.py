@@ -5,17 +5,25 @@ from pyspark.sql import SparkSession
 from rosterlint.hr.loading import triage
 from rosterlint.schema import EMPLOYEE_COLUMNS
 from rosterlint.sources.datasets import write_dataset
-from rosterlint.sources.export import EMPLOYEE_EXPORT
+from rosterlint.sources.delivery import read_delivery
 from rosterlint.sources.lines import read_lines
 from rosterlint.sources.releases import Releases
 from rosterlint.sources.tables import table_path
 
 
-def land_export(spark: SparkSession, source: str, output_folder: str) -> str:
+def land_export(
+    spark: SparkSession, source: str, output_folder: str, source_format: str = "csv"
+) -> str:
     """Publish the export's lines, typed records and loadable employees; return the folder."""
+    delivery = read_delivery(spark, source, source_format)
+    records = delivery.export_format.scan(delivery.lines).where("NOT malformed")
+    tables = {
+        "hr_export_lines": read_lines(spark, source) if source_format == "csv" else delivery.lines,
+        "hr_records": records.select(*EMPLOYEE_COLUMNS),
+        "hr_employees": triage(delivery.lines, delivery.export_format).accepted,
+        **delivery.set_aside,
+    }
     with Releases(spark, output_folder).publish() as data_dir:
-        lines = write_dataset(read_lines(spark, source), table_path(data_dir, "hr_export_lines"))
-        records = EMPLOYEE_EXPORT.scan(lines).where("NOT malformed").select(*EMPLOYEE_COLUMNS)
-        write_dataset(records, table_path(data_dir, "hr_records"))
-        write_dataset(triage(lines).accepted, table_path(data_dir, "hr_employees"))
+        for name, table in tables.items():
+            write_dataset(table, table_path(data_dir, name))
     return data_dir

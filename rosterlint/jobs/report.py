@@ -14,8 +14,7 @@ from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES, complete_audit
 from rosterlint.operators.materialize import checkpoint, stage
 from rosterlint.schema import EMPLOYEE_COLUMNS, LINE_COLUMNS
 from rosterlint.sources.datasets import write_datasets, write_manifest
-from rosterlint.sources.export import EMPLOYEE_EXPORT
-from rosterlint.sources.lines import read_lines
+from rosterlint.sources.delivery import read_delivery
 from rosterlint.sources.releases import Releases
 
 logger = logging.getLogger(__name__)
@@ -53,13 +52,16 @@ def audit_export(
 ) -> Report:
     """`audit_records` for all files of a CSV export, taken as one table and parsed once.
 
-    No key is enforced. Lines that cannot be split are set aside in the report's `quarantine`.
+    No key is enforced. Records that cannot be split are set aside in the report's `quarantine`.
+    `source_format` is as in `read_delivery`.
     """
-    parsed = EMPLOYEE_EXPORT.scan(read_lines(spark, source, source_format)).drop("mistyped")
+    delivery = read_delivery(spark, source, source_format)
+    parsed = delivery.export_format.scan(delivery.lines).drop("mistyped")
     text_if_malformed = F.expr("if(malformed, line_text, NULL)")
     lines = stage(ROW_RULES.flag(parsed).withColumn("line_text", text_if_malformed))
     records = lines.where("NOT malformed").select("line_id", *EMPLOYEE_COLUMNS, *ROW_RULES.names)
     attachments = {"quarantine": lines.where("malformed").select(*LINE_COLUMNS)}
+    attachments |= delivery.set_aside
     audited = complete_audit(records, reused=True)
     return _publish(audited, attachments, output_folder, report_date, file_format)
 

@@ -21,6 +21,7 @@ from rosterlint.plans.common import (
 )
 from rosterlint.schema import EMPLOYEE_COLUMNS
 from rosterlint.sources.export import EMPLOYEE_EXPORT, MISSING_MARKERS, ExportFormat
+from rosterlint.sources.headers import check_headers
 from rosterlint.sources.tables import table_path
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
@@ -147,6 +148,37 @@ SELECT file_name, count(*) AS data_lines, count(*) - count(reason) AS accepted,
 FROM judged GROUP BY file_name"""
 
 
+def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: whether its header is absent, different, reordered or repeated."""
+    return check_headers(export_lines(spark, data_dir), EMPLOYEE_COLUMNS)
+
+
+EXPORT_HEADER_CHECK_SQL = rf"""
+WITH named AS (
+    SELECT *, {list(EMPLOYEE_COLUMNS)} AS wanted,
+           lower(regexp_replace(line_text, '^\x{{FEFF}}', '')) || ',' AS line,
+           if(regexp_full_match(line, '(?:(?:{_FIELD}),)+'),
+              [if(f[1] = '"', f[2:-2], f) FOR f IN regexp_extract_all(line, '({_FIELD}),', 1)],
+              []) AS fields,
+           line_no = 1 AND line_id = min(line_id) OVER (PARTITION BY file_name, line_no) AS heads
+    FROM hr_export_lines),
+files AS (
+    SELECT file_name, wanted, coalesce(any_value(fields) FILTER (heads), []) AS header,
+           count(*) FILTER (NOT heads AND list_has_all(fields, wanted)) AS repeated_headers
+    FROM named GROUP BY ALL)
+SELECT file_name,
+       CASE WHEN NOT list_has_any(header, wanted) THEN 'absent'
+            WHEN len(header) <> 15 OR NOT list_has_all(header, wanted) THEN 'different'
+            WHEN header <> wanted THEN 'reordered' ELSE 'ok' END AS status,
+       coalesce(array_to_string([c FOR c IN wanted IF NOT list_contains(header, c)], ', '), '')
+           AS missing_columns,
+       coalesce(array_to_string([c FOR c IN wanted IF list_contains(header, c)
+                                 AND header[list_position(wanted, c)] IS DISTINCT FROM c],
+                                ', '), '') AS misplaced_columns,
+       repeated_headers
+FROM files"""
+
+
 def csv_sink(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Write the records as headed CSV files, and return what reads back from them."""
     return export_employees(records(spark, data_dir), output_or_scratch(spark, output_folder)).rows

@@ -43,9 +43,11 @@ def empty_dataset(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).where(F.lit(False))
 
 
-def write_dataset(frame: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
+def write_dataset(
+    frame: DataFrame, location: str, file_format: str = "parquet", **options: object
+) -> DataFrame:
     """Write to a location that does not exist yet, and return the rows as stored."""
-    frame.write.save(location, format=file_format, **_WRITE_OPTIONS.get(file_format, {}))
+    frame.write.save(location, format=file_format, **_WRITE_OPTIONS.get(file_format, {}) | options)
     return read_dataset(frame.sparkSession, location, frame.schema, file_format)
 
 

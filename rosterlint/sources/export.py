@@ -44,10 +44,15 @@ def _raw(name: str) -> str:
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """The columns of an export, matched by position, and the texts that stand for null."""
+    """The columns of an export, and the texts that stand for null.
+
+    Columns are matched by position. With `by_header`, each line instead comes with its file's
+    `header_width` and the `positions`, from 1, at which that file has the columns.
+    """
 
     declared: StructType = DECLARED_EMPLOYEE_SCHEMA
     markers: tuple[str, ...] = MISSING_MARKERS
+    by_header: bool = False
 
     def scan(self, lines: DataFrame) -> DataFrame:
         """`parse` the data lines, leaving out headers and empty lines."""
@@ -98,7 +103,11 @@ class ExportFormat:
         # Exploding a one-element array keeps the optimizer from copying the split into every
         # filter on a parsed column.
         split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        unless_too_many = f"if(array_size(fields) <= {len(self.declared)}, fields, NULL)"
+        width, in_order = len(self.declared), "fields"
+        if self.by_header:
+            picked = (f"get(fields, positions[{n}] - 1)" for n in range(len(self.declared)))
+            width, in_order = "header_width", f"array({', '.join(picked)})"
+        unless_too_many = f"if(array_size(fields) <= {width}, {in_order}, NULL)"
         return split.withColumn("fields", F.expr(unless_too_many))
 
     def _typed(self, lines: DataFrame) -> DataFrame:

@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import stage
-from rosterlint.schema import LINE_SCHEMA
-from rosterlint.sources.datasets import read_dataset
-
-SOURCE_FORMATS = ("csv", "lines")
 
 _PLACE = ["file_path", "file_block_start"]
 # Two numbers stand in for a block's place, so that a million blocks can still be broadcast.
@@ -17,17 +13,13 @@ _BLOCK = ["task", "block"]
 _FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
 
 
-def read_lines(spark: SparkSession, location: str, source_format: str = "csv") -> DataFrame:
-    """`(line_id, file_name, line_no, line_text)` for every line of a delivery.
+def read_lines(spark: SparkSession, location: str, keep_returns: bool = False) -> DataFrame:
+    """`(line_id, file_name, line_no, line_text)` for every line of the files under a location.
 
-    The delivery is either the CSV files themselves ("csv") or a Parquet table in which they
-    have already been landed in this shape ("lines").
+    With `keep_returns`, only a line feed ends a line, and carriage returns stay in the text.
     """
-    if source_format == "lines":
-        return read_dataset(spark, location, LINE_SCHEMA)
-    if source_format == "csv":
-        return _number_lines(spark.read.text(location))
-    raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}.")
+    separator = "\n" if keep_returns else None
+    return _number_lines(spark.read.text(location, lineSep=separator, recursiveFileLookup=True))
 
 
 def _number_lines(text: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 
 from rosterlint.hr.loading import triage
 from rosterlint.schema import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, LINE_SCHEMA
+from rosterlint.sources.delivery import read_delivery
 from rosterlint.sources.export import EMPLOYEE_EXPORT, MISSING_MARKERS, ExportFormat
 from rosterlint.sources.lines import read_lines
 from tests.builders import HEADER, csv_line, employee, export_lines, frame
@@ -139,4 +140,4 @@ def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
 
 def test_an_unknown_source_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="source_format"):
-        read_lines(spark, str(tmp_path), "xlsx")
+        read_delivery(spark, str(tmp_path), "xlsx")
