@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import Materialized, materialize
 
 # Of two changes to an employee, the later edit wins; the id decides between simultaneous ones.
@@ -32,6 +33,15 @@ def latest_changes(
     return changes.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `latest_changes` of a batch that beat every header in `applied`."""
+    rivals = lookup(applied, changed_ids(changes), ["employee_id"], "left_semi")
+    order = f"struct({', '.join(CHANGE_ORDER)})"
+    newest = rivals.groupBy("employee_id").agg(F.expr(f"max({order}) AS applied"))
+    compared = latest_changes(changes, columns).join(newest, "employee_id", "left")
+    return compared.where(f"applied IS NULL OR {order} > applied").drop("applied")
+
+
 def surviving_rows(latest: DataFrame) -> DataFrame:
     """The records that the winning changes leave behind."""
     return latest.where(~is_delete()).drop(*CHANGE_HEADER)

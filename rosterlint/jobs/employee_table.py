@@ -1,70 +1,83 @@
 """An employee table that is kept current by merging changes instead of being reloaded.
 
-The starting table is written once. A merge rewrites only the winning change of each changed
-employee. Deletes stay among those, which is what stops a late, older edit from undoing one.
+The starting table is written once. A merge adds a layer with the changes that beat all before them.
+Deletes stay among those, which is what stops a late, older edit from undoing one.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlint.hr.changes import CHANGE_HEADER, changed_ids, latest_changes, surviving_rows
+from rosterlint.hr.changes import (
+    CHANGE_HEADER,
+    changed_ids,
+    latest_changes,
+    newer_changes,
+    surviving_rows,
+)
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import Materialized
+from rosterlint.operators.materialize import Materialized, checkpoint, materialize
 from rosterlint.schema import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
-from rosterlint.sources.datasets import empty_dataset, read_dataset, write_dataset
+from rosterlint.sources.datasets import read_dataset, write_dataset
+from rosterlint.sources.layers import LayeredTables, Version
 from rosterlint.sources.releases import Releases
 
 _KEY = ["employee_id"]
+_CHANGES = "changes"
 _HEADER_FIELDS = [CHANGE_SCHEMA[name] for name in CHANGE_HEADER]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The table after some merge. `release` is None until the first."""
+    """The table after some merge. A job may keep its own derived tables in the same `version`."""
 
     start: DataFrame
-    changes: DataFrame
-    release: str | None
+    version: Version
+
+    def changes(self) -> DataFrame:
+        """Each changed employee's winning change, and perhaps some that it superseded."""
+        return self.version.read(_CHANGES, StructType([*self.start.schema, *_HEADER_FIELDS]))
 
     def rows(self) -> DataFrame:
         """One row per current employee."""
-        untouched = self.start.join(self.changes, _KEY, "left_anti")
-        return untouched.unionByName(surviving_rows(self.changes))
+        return self._overlay(self.start, self.changes())
 
     def rows_with(self, values: Materialized) -> DataFrame:
-        """The rows that match a table of values. Only those are joined with the changes."""
-        keys = values.frame.columns
-        matching = lookup(self.start, values, keys, "left_semi")
-        changed = lookup(surviving_rows(self.changes), values, keys, "left_semi")
-        return matching.join(self.changes, _KEY, "left_anti").unionByName(changed)
-
-    def attach(self, name: str, derived: DataFrame) -> DataFrame:
-        """Store a table derived from this snapshot, to be published together with it."""
-        return write_dataset(derived, f"{self.release}/{name}")
-
-    def attached(self, name: str, schema: StructType) -> DataFrame:
-        """Read a table that was stored with `attach`."""
-        return read_dataset(self.start.sparkSession, f"{self.release}/{name}", schema)
+        """The rows that match a table of values. All others are scanned, but never shuffled."""
+        keys, changes = values.frame.columns, self.changes()
+        matching, ids = lookup(self.start, values, keys, "left_semi"), values
+        if keys != _KEY:
+            matching = checkpoint(matching)
+            changed = lookup(changes, values, keys, "left_semi")
+            ids = changed_ids(matching.select(*_KEY).union(changed.select(*_KEY)))
+        current = self._overlay(matching, lookup(changes, ids, _KEY, "left_semi"))
+        return lookup(current, values, keys, "left_semi")
+
+    def _overlay(self, employees: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = employees.join(changes, _KEY, "left_anti")
+        if len(self.version.layers.get(_CHANGES, [])) > 1:
+            changes = latest_changes(changes, self.start.columns)
+        return untouched.unionByName(surviving_rows(changes))
 
 
 @dataclass(frozen=True)
 class Merge:
-    """One step from snapshot to snapshot. `touched` holds the batch's ids; None for the first."""
+    """One step from snapshot to snapshot, and the changes that won in it; None for the first."""
 
     before: Snapshot
     after: Snapshot
-    touched: Materialized | None
+    winners: Materialized | None
 
     def touched_rows(self) -> DataFrame:
-        """The batch's employees as they were (`current` is false) and as they are now."""
-        was = self.before.rows_with(self.touched).withColumn("current", F.lit(False))
-        now = self.after.rows_with(self.touched).withColumn("current", F.lit(True))
-        return was.unionByName(now)
+        """The changed employees as they were (`current` is false) and as they are now."""
+        was = self.before.rows_with(self.winners.select(*_KEY)).withColumn("current", F.lit(False))
+        now = surviving_rows(self.winners.frame).withColumn("current", F.lit(True))
+        return checkpoint(was.unionByName(now))
 
 
 class EmployeeTable:
@@ -82,9 +95,8 @@ class EmployeeTable:
     ):
         self._spark = spark
         self._schema = schema
-        self._change_schema = StructType([*schema, *_HEADER_FIELDS])
         self._starts = Releases(spark, f"{folder}/start")
-        self._merges = Releases(spark, f"{folder}/merges", keep)
+        self._merges = LayeredTables(spark, f"{folder}/merges", keep)
 
     def create_if_absent(self, employees: DataFrame) -> None:
         """Store the starting rows, which are older than every change."""
@@ -95,10 +107,7 @@ class EmployeeTable:
     def snapshot(self) -> Snapshot:
         """The table as last published."""
         start = read_dataset(self._spark, f"{self._starts.current()}/employees", self._schema)
-        release = self._merges.latest()
-        if release is None:
-            return Snapshot(start, empty_dataset(self._spark, self._change_schema), None)
-        return self._snapshot_in(release, start)
+        return Snapshot(start, self._merges.latest())
 
     def merge(self, changes: DataFrame) -> Snapshot:
         """Apply a batch of changes. A stop leaves the table as it was before."""
@@ -107,20 +116,12 @@ class EmployeeTable:
 
     @contextmanager
     def merging(self, changes: DataFrame) -> Iterator[Merge]:
-        """`merge`, published when the block ends together with whatever it attached to `after`."""
+        """`merge`, published when the block ends together with whatever it added to `after`."""
         before, columns = self.snapshot(), self._schema.names
-        changes = changes.selectExpr(*self._change_schema.names)
-        if before.release is None:
-            touched, winners = None, latest_changes(changes, columns)
-        else:
-            touched = changed_ids(changes)
-            contested = lookup(before.changes, touched, _KEY, "left_semi").unionByName(changes)
-            settled = lookup(before.changes, touched, _KEY, "left_anti")
-            winners = settled.unionByName(latest_changes(contested, columns))
-        with self._merges.publish() as release:
-            write_dataset(winners, f"{release}/changes")
-            yield Merge(before, self._snapshot_in(release, before.start), touched)
-
-    def _snapshot_in(self, release: str, start: DataFrame) -> Snapshot:
-        changes = read_dataset(self._spark, f"{release}/changes", self._change_schema)
-        return Snapshot(start, changes, release)
+        latest = partial(latest_changes, columns=columns)
+        winners = None
+        if before.version.release:
+            winners = materialize(newer_changes(changes, before.changes(), columns))
+        with self._merges.advance(before.version) as version:
+            version.add(_CHANGES, winners.frame if winners else latest(changes), latest)
+            yield Merge(before, Snapshot(before.start, version), winners)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from rosterlint.functions.quoting import quote_name
 from rosterlint.sources.datasets import write_dataset
+from rosterlint.sources.filesystem import resolve
 from rosterlint.sources.scratch import checkpoint_folder, scratch_path
 
 BROADCAST_SETTING = "spark.rosterlint.broadcastBytes"
@@ -21,9 +22,17 @@ _CELL_BYTES = 16
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them. The quickest way to reuse narrow rows."""
+    """Compute the rows now and keep them. The quickest way to reuse narrow rows.
+
+    The rows may be personal data, so their folder is removed when the application ends.
+    """
     checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if folder.isDefined():
+        file_system, path = resolve(frame.sparkSession, folder.get())
+        file_system.deleteOnExit(path)
+    return stored
 
 
 def stage(frame: DataFrame) -> DataFrame:

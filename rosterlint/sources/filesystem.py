@@ -1,12 +1,14 @@
 """Access to whichever file system (HDFS, object store, local disk) a location names."""
 
-from py4j.java_gateway import JavaObject
+from contextlib import closing
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a location, under the session's credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -19,3 +21,21 @@ def qualified(spark: SparkSession, location: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes()

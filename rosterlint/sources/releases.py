@@ -6,7 +6,8 @@ output at once. No rename is needed, which keeps this safe on object stores.
 """
 
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -27,8 +28,8 @@ class Releases:
     def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self._spark = spark
         self._folder = qualified(spark, folder)
-        self._keep = keep
-        self._made_here: list[str] = []
+        self._made_here: set[str] = set()
+        self._recently_needed: deque[set[str]] = deque(maxlen=keep)
 
     def latest(self) -> str | None:
         """The folder of the newest complete release, if there is one."""
@@ -43,17 +44,21 @@ class Releases:
         return release
 
     @contextmanager
-    def publish(self) -> Iterator[str]:
-        """Yield an empty folder that becomes the current release if the block succeeds."""
+    def publish(self, builds_on: Callable[[], Iterable[str]] = tuple) -> Iterator[str]:
+        """Yield an empty folder that becomes the current release if the block succeeds.
+
+        `builds_on` then names the earlier releases whose files this one still needs.
+        """
         release = self._path(self._highest_number() + 1)
         file_system, marker = resolve(self._spark, f"{release}/{_MARKER}")
         file_system.mkdirs(marker.getParent())
         yield release
         file_system.create(marker, False).close()
-        self._made_here.append(release)
-        while self._keep and len(self._made_here) > self._keep:
-            _, superseded = resolve(self._spark, self._made_here.pop(0))
-            file_system.delete(superseded, True)
+        self._made_here.add(release)
+        self._recently_needed.append({release, *builds_on()})
+        for superseded in self._made_here.difference(*self._recently_needed):
+            file_system.delete(resolve(self._spark, superseded)[1], True)
+            self._made_here.remove(superseded)
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/release-{number:06d}"

@@ -1,26 +1,30 @@
 """The department risk dashboard, kept live over the change feed with all eleven checks.
 
-Every edit moves the salary limits, and so can change the score of any employee. The job
-therefore keeps a histogram: employees counted by department, salary and score without the outlier
-check. A batch corrects it for the employees it touches and for those who share an email with
-them. Limits and dashboard are then read off the histogram, without auditing the table again.
+The dashboard is read off running sums per department and score. A batch corrects those for the
+employees it touches, and for the one other holder of an email that it makes shared or unshared.
+
+Every edit also moves the salary limits, and so can change the score of any employee. The job
+therefore keeps a histogram by department, salary and score without the outlier check. A batch only
+adds its corrections to that, and reads back the salaries between the old and the new limits.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES
-from rosterlint.hr.results import department_figures
+from rosterlint.hr.checks import ROW_RULES, STANDARD_RULES, TABLE_RULES
+from rosterlint.hr.results import department_figures, with_tallies
 from rosterlint.jobs.employee_table import EmployeeTable, Merge
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import checkpoint
-from rosterlint.operators.moments import measure_moments
-from rosterlint.operators.scoring import flag_counts
+from rosterlint.operators.materialize import checkpoint, materialize
+from rosterlint.operators.moments import Limits, Moments, measure_moments
 from rosterlint.schema import EMPLOYEE_SCHEMA, struct_of
+from rosterlint.sources.layers import Version
 from rosterlint.streaming.running import start_following
-from rosterlint.streaming.shared_emails import emails_of
+from rosterlint.streaming.shared_emails import count_all_emails, recount_emails
 
 _DUPLICATE, _OUTLIER = STANDARD_RULES["duplicate_email"], STANDARD_RULES["salary_outlier"]
 
@@ -32,13 +36,12 @@ _CELL = {
 # An employee is followed with the score from their row checks.
 _FOLLOWED = struct_of(employee_id=T.StringType(), email=T.StringType(), **_CELL)
 _HISTOGRAM = struct_of(**_CELL, employees=T.LongType())
-_DASHBOARD = struct_of(
+_SUMS = struct_of(
     department=T.StringType(),
-    total_employees=T.LongType(),
-    high_risk=T.LongType(),
-    medium_risk=T.LongType(),
-    avg_risk_score=T.DoubleType(),
-    avg_salary=T.DoubleType(),
+    risk_score=T.IntegerType(),
+    employees=T.LongType(),
+    paid=T.LongType(),
+    pay=T.DecimalType(22, 2),
 )
 
 
@@ -53,55 +56,81 @@ def start_dashboard(
 def read_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The risk figures of each named department, as last published."""
     snapshot = EmployeeTable(spark, folder, _FOLLOWED).snapshot()
-    if snapshot.release is None:
-        return _dashboard(checkpoint(_histogram(snapshot.rows())))
-    return snapshot.attached("dashboard", _DASHBOARD)
-
-
-def _update(merge: Merge) -> None:
-    if merge.touched is None:
-        histogram = _histogram(merge.after.rows())
+    if snapshot.version.release is None:
+        audited = TABLE_RULES.audit(snapshot.rows().withColumnRenamed("risk_score", "row_score"))
+        scored = audited.withColumn("risk_score", F.expr("risk_score + row_score"))
+        sums = with_tallies(scored, F.lit(1))
     else:
-        entries = merge.before.attached("histogram", _HISTOGRAM).unionByName(_corrections(merge))
-        cells = entries.groupBy(*_CELL).agg(F.sum("employees").alias("employees"))
-        histogram = cells.where("employees > 0")
-    merge.after.attach("dashboard", _dashboard(merge.after.attach("histogram", histogram)))
+        sums = snapshot.version.read("sums", _SUMS)
+    return department_figures(sums.withColumn("risk_level", STANDARD_RULES.bands.level()))
 
 
-def _histogram(employees: DataFrame) -> DataFrame:
-    flagged = STANDARD_RULES.only(_DUPLICATE.name).flag(employees)
-    score = F.expr(f"risk_score + if({_DUPLICATE.name}, {_DUPLICATE.weight}, 0)")
-    cells = flagged.withColumn("risk_score", score).groupBy(*_CELL)
-    return cells.agg(F.count("*").alias("employees"))
+def _update(merge: Merge) -> None:
+    before, after = merge.before.version, merge.after.version
+    if merge.winners is None:
+        shared = count_all_emails(merge).selectExpr("email", "true AS shared")
+        entries = lookup(merge.after.rows(), shared, ["email"]).withColumn("employees", F.lit(1))
+        histogram = after.replace("histogram", _histogram(entries))
+        moments = measure_moments(histogram, "salary", weight="employees")
+        _publish(after, moments, _tallies(histogram, _limits(moments)))
+        return
+
+    corrections = checkpoint(_histogram(_corrections(merge)))
+    after.add("histogram", corrections, _sum_cells)
+    count, total, squares, scale = before.notes["salaries"]
+    old_moments = Moments(count, Fraction(total), Fraction(squares), scale)
+    moments = old_moments + measure_moments(corrections, "salary", weight="employees")
+    old, new = _limits(old_moments), _limits(moments)
+    crossed = before.read("histogram", _HISTOGRAM).where(
+        F.col("salary").between(*sorted((old.low, new.low)))
+        | F.col("salary").between(*sorted((old.high, new.high)))
+    )
+    reclassified = _tallies(crossed, new).union(_tallies(crossed, old, sign=-1))
+    sums = before.read("sums", _SUMS).union(_tallies(corrections, new)).union(reclassified)
+    _publish(after, moments, sums)
 
 
 def _corrections(merge: Merge) -> DataFrame:
-    """Histogram entries that take the affected employees out of their old cells into the new."""
-    touched = checkpoint(merge.touched_rows())
-    fellow_holders = merge.after.rows_with(emails_of(touched))
-    bystanders = fellow_holders.join(merge.touched.broadcast_if_small(), "employee_id", "left_anti")
-    affected = bystanders.selectExpr("email", *_CELL, "true AS before", "true AS after").union(
-        touched.selectExpr("email", *_CELL, "NOT current", "current")
-    )
-    sides = ("before", "after")
-    cells = checkpoint(affected.groupBy("email", *_CELL).agg(*flag_counts(sides)))
-
-    penalties = [
-        F.when(F.sum(side) > 1, _DUPLICATE.weight).alias(f"penalty_{side}") for side in sides
-    ]
-    emails = cells.where("email <> ''").groupBy("email").agg(*penalties)
-    return lookup(cells, emails, ["email"]).selectExpr(
-        "department",
-        "salary",
-        """stack(2, risk_score + coalesce(penalty_before, 0), -before,
-                    risk_score + coalesce(penalty_after, 0), after) AS (risk_score, employees)""",
+    """The affected employees as they were, each counting -1, and as they are, each counting 1."""
+    affected = merge.touched_rows()
+    emails = recount_emails(merge, affected)
+    flipped = materialize(emails.where("was_shared <> is_shared").select("email"))
+    if flipped.rows:
+        holders, edited = merge.after.rows_with(flipped), merge.winners.select("employee_id")
+        bystanders = lookup(holders, edited, ["employee_id"], "left_anti")
+        twice = bystanders.withColumn("current", F.expr("explode(array(false, true))"))
+        affected = affected.unionByName(twice)
+    return lookup(affected, emails, ["email"]).selectExpr(
+        *_CELL, "if(current, is_shared, was_shared) AS shared", "if(current, 1, -1) AS employees"
     )
 
 
-def _dashboard(histogram: DataFrame) -> DataFrame:
-    moments = measure_moments(histogram, "salary", weight="employees")
-    extreme = _OUTLIER.check.outside(histogram.schema, moments.limits(_OUTLIER.check.deviations))
+def _histogram(entries: DataFrame) -> DataFrame:
+    score = F.expr(f"risk_score + if(shared, {_DUPLICATE.weight}, 0)")
+    return _sum_cells(entries.withColumn("risk_score", score))
+
+
+def _sum_cells(entries: DataFrame) -> DataFrame:
+    """Sorted by salary, so that reading a narrow band of salaries skips most of each file."""
+    cells = entries.groupBy(*_CELL).agg(F.sum("employees").alias("employees"))
+    return cells.where("employees <> 0").sortWithinPartitions("salary")
+
+
+def _limits(moments: Moments) -> Limits:
+    return moments.limits(_OUTLIER.check.deviations)
+
+
+def _tallies(histogram: DataFrame, limits: Limits, sign: int = 1) -> DataFrame:
+    """What these cells add to the sums under the given salary limits."""
+    extreme = _OUTLIER.check.outside(histogram.schema, limits)
     score = F.col("risk_score") + F.when(extreme, _OUTLIER.weight).otherwise(0)
     scored = histogram.withColumn("risk_score", score)
-    levelled = scored.withColumn("risk_level", STANDARD_RULES.bands.level())
-    return department_figures(levelled, weight="employees")
+    return with_tallies(scored, sign * F.col("employees")).select(*_SUMS.names)
+
+
+def _publish(version: Version, moments: Moments, tallies: DataFrame) -> None:
+    totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in _SUMS[2:]]
+    sums = tallies.groupBy("department", "risk_score").agg(*totals)
+    version.replace("sums", sums.where("employees > 0"))
+    exact = map(str, (moments.total, moments.squares))
+    version.notes["salaries"] = [moments.count, *exact, moments.scale]

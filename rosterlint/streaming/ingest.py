@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlint.hr.checks import ROW_RULES
 from rosterlint.schema import EMPLOYEE_SCHEMA, LINE_COLUMNS, LINE_SCHEMA, struct_of
 from rosterlint.sources.export import EMPLOYEE_EXPORT, is_data_line
+from rosterlint.sources.layers import Version
 from rosterlint.streaming.running import (
     read_appended,
-    read_published,
+    read_updated,
     start_appending,
-    start_publishing,
+    start_updating,
 )
 
 RECORD, QUARANTINED, SKIPPED = "record", "quarantined", "skipped"
@@ -43,9 +44,13 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> Str
 
 def start_file_tally(spark: SparkSession, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the counts per file over what `start_ingest`, started first, writes to the folder."""
+    lines = read_appended(spark, f"{folder}/lines", _INGESTED, as_stream=True)
+    return start_updating(lines, f"{folder}/tally", every, _add_to_tally)
+
+
+def _add_to_tally(lines: DataFrame, tables: Version) -> None:
     is_record = F.col("fate") == RECORD
     issues = F.when(is_record, F.col("total_issues")).otherwise(0)
-    lines = read_appended(spark, f"{folder}/lines", _INGESTED, as_stream=True)
     tally = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("fate") == QUARANTINED).alias("malformed_count"),
@@ -53,7 +58,11 @@ def start_file_tally(spark: SparkSession, folder: str, every: str | None = None)
         F.count_if(issues > 0).alias("flagged_count"),
         F.sum(issues).alias("issue_count"),
     )
-    return start_publishing(tally, f"{folder}/tally", every)
+    tables.add("files", tally, _sum_tallies)
+
+
+def _sum_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in _TALLIES])
 
 
 def _lines_with_fate(spark: SparkSession, folder: str, fate: str) -> DataFrame:
@@ -73,4 +82,4 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_file_tally(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: its lines, malformed lines, records, flagged records and issues."""
-    return read_published(spark, f"{folder}/tally", _TALLY)
+    return _sum_tallies(read_updated(spark, f"{folder}/tally", "files", _TALLY))

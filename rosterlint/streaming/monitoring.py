@@ -1,14 +1,10 @@
 """Watching the change feed with the checks that need no other record.
 
-No watermark on event time is used, because a change counts however late it is. To recognise a
-repeated delivery, the id of each change is kept in state: for good, or for `remember` (such as
-"30 days") after it first arrived, which bounds the state where redeliveries are known to end.
+No watermark is used, because a change counts however late it is. To recognise a repeated delivery,
+the ids seen so far are kept in a Parquet table with a folder per day of editing. A batch reads only
+the folders of its own days, and nothing stays in memory between batches.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,15 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlint.hr.changes import is_delete
 from rosterlint.hr.checks import ROW_RULES, issues_detail
+from rosterlint.operators.joins import lookup
+from rosterlint.operators.materialize import checkpoint, materialize
 from rosterlint.operators.scoring import flag_counts
 from rosterlint.schema import struct_of
-from rosterlint.streaming.running import (
-    read_appended,
-    read_published,
-    start_appending,
-    start_publishing,
-)
+from rosterlint.sources.filesystem import glob
+from rosterlint.sources.layers import Version
+from rosterlint.streaming.running import read_updated, start_updating
 
+_SEEN = struct_of(change_id=T.LongType(), batch=T.LongType())
+_EDITED_ON = "unix_date(to_date(changed_at)) AS day"
 _ALERT = struct_of(
     change_id=T.LongType(),
     employee_id=T.StringType(),
@@ -40,56 +37,65 @@ _DAY = struct_of(
 )
 
 
-def _first_deliveries(changes: DataFrame, remember: str | None) -> DataFrame:
-    """Each change once.
-
-    A stream's `dropDuplicates` sends every copy of a change to one task. Copies are therefore
-    thinned out where they are read, so that a flood of redeliveries cannot swamp that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_copies = np.unique(batch["change_id"], return_index=True)
-            yield batch.take(first_copies)
-
-    thinned = changes.mapInArrow(thin_out, changes.schema)
-    if remember is None:
-        return thinned.dropDuplicates(["change_id"])
-    arrived = thinned.withColumn("_seen_at", F.current_timestamp())
-    once = arrived.withWatermark("_seen_at", remember).dropDuplicatesWithinWatermark(["change_id"])
-    return once.drop("_seen_at")
-
-
-def start_alerts(
-    changes: DataFrame, folder: str, every: str | None = None, remember: str | None = None
-) -> StreamingQuery:
-    """Append one alert for each change that is high-risk by itself. Only alerts enter the state."""
+def start_alerts(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append one alert for each change that is high-risk by itself. Only their ids are kept."""
     edits = ROW_RULES.audit(changes.where(~is_delete()))
     high = edits.where(F.col("risk_score") >= ROW_RULES.bands.high)
-    alerts = high.select("*", issues_detail()).select(*_ALERT.names)
-    return start_appending(_first_deliveries(alerts, remember), folder, every)
+    alerts = high.select("*", issues_detail()).selectExpr(*_ALERT.names, _EDITED_ON)
+    return start_updating(alerts, folder, every, _raise_alerts)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every alert raised so far."""
-    return read_appended(spark, folder, _ALERT)
+    return read_updated(spark, folder, "alerts", _ALERT)
 
 
 def start_daily_issue_counts(
-    changes: DataFrame, folder: str, every: str | None = None, remember: str | None = None
+    changes: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Count edits and each of their issues per day of editing; late edits correct their day."""
-    edits = ROW_RULES.flag(changes.where(~is_delete())).select(
-        "change_id", F.to_date("changed_at").alias("change_date"), *ROW_RULES.names
-    )
-    issues = flag_counts(ROW_RULES.names)
-    days = _first_deliveries(edits, remember).groupBy("change_date")
-    return start_publishing(days.agg(F.count("*").alias("change_count"), *issues), folder, every)
+    edits = ROW_RULES.flag(changes.where(~is_delete()))
+    flags = edits.selectExpr("change_id", *ROW_RULES.names, _EDITED_ON)
+    return start_updating(flags, folder, every, _count_days)
 
 
 def read_daily_issue_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per day and issue, with the share of the day's edits that had it."""
-    days = read_published(spark, folder, _DAY)
+    days = _sum_days(read_updated(spark, folder, "days", _DAY))
     issues = days.unpivot(["change_date", "change_count"], None, "issue_type", "issue_count")
     rate = (F.col("issue_count") / F.col("change_count")).alias("issue_rate")
     return issues.select("change_date", "issue_type", "change_count", "issue_count", rate)
+
+
+def _raise_alerts(alerts: DataFrame, tables: Version) -> None:
+    tables.add("alerts", _first_deliveries(alerts, tables).drop("day"))
+
+
+def _count_days(edits: DataFrame, tables: Version) -> None:
+    days = _first_deliveries(edits, tables).groupBy(F.expr("date_from_unix_date(day) change_date"))
+    counts = days.agg(F.count("*").alias("change_count"), *flag_counts(ROW_RULES.names))
+    tables.add("days", counts, _sum_days)
+
+
+def _sum_days(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("change_date").agg(*[F.sum(name).alias(name) for name in _DAY.names[1:]])
+
+
+def _first_deliveries(changes: DataFrame, tables: Version) -> DataFrame:
+    """Each change of a batch that no earlier batch had, once. Notes them as seen.
+
+    Copies are thinned out in each task before the shuffle, so a flood of them swamps none. An id is
+    noted with its batch, so what a failed attempt noted does not count against its own retry.
+    """
+    spark, batch, seen = changes.sparkSession, tables.notes["batch"], f"{tables.folder}/seen"
+    arrived = materialize(changes.distinct())
+    new = arrived.frame
+    days = ",".join(str(row.day) for row in new.select("day").distinct().collect())
+    if folders := days and glob(spark, f"{seen}/day={{{days}}}"):
+        noted = spark.read.schema(_SEEN).option("basePath", seen).parquet(*folders)
+        earlier = noted.where(F.col("batch") != batch)
+        repeated = lookup(earlier, arrived.select("change_id"), ["change_id"], "left_semi")
+        new = checkpoint(new.join(repeated, "change_id", "left_anti"))
+    ids = new.select("change_id", F.lit(batch).cast("long").alias("batch"), "day")
+    ids.hint("rebalance", "day").write.partitionBy("day").parquet(seen, mode="append")
+    return new

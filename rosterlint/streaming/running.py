@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rosterlint.jobs.employee_table import EmployeeTable, Merge
-from rosterlint.sources.datasets import empty_dataset, read_dataset, write_dataset
-from rosterlint.sources.releases import Releases
+from rosterlint.sources.layers import LayeredTables, Version
 
 # Superseded releases stay this many batches for readers that are still at them.
 _RELEASES_KEPT = 10
@@ -36,23 +35,28 @@ def read_appended(
     return reader.schema(schema).parquet(f"{folder}/rows")
 
 
-def start_publishing(totals: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    """Publish a small running aggregate anew after each batch, which is safe to repeat."""
-    releases = Releases(totals.sparkSession, folder, _RELEASES_KEPT)
+def start_updating(
+    rows: DataFrame, folder: str, every: str | None, update: Callable[[DataFrame, Version], None]
+) -> StreamingQuery:
+    """Have each batch `update` some layered tables, exactly once.
+
+    The batch's number is published with them, as the note `batch`, so a replay is recognised.
+    """
+    tables = LayeredTables(rows.sparkSession, folder, _RELEASES_KEPT)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        with releases.publish() as release:
-            write_dataset(batch, f"{release}/rows")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        before = tables.latest()
+        if before.notes.get("batch") != batch_id:
+            with tables.advance(before) as after:
+                after.notes["batch"] = batch_id
+                update(batch, after)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), folder, every)
+    return start(rows.writeStream.foreachBatch(apply), folder, every)
 
 
-def read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """What `start_publishing` published last; no rows before its first batch."""
-    release = Releases(spark, folder).latest()
-    if release is None:
-        return empty_dataset(spark, schema)
-    return read_dataset(spark, f"{release}/rows", schema)
+def read_updated(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
+    """All layers of a table that `start_updating` keeps; no rows before its first batch."""
+    return LayeredTables(spark, folder).latest().read(table, schema)
 
 
 def start_following(
@@ -73,6 +77,7 @@ def start_following(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with table.merging(batch) as merge:
-            on_merge(merge)
+            if merge.winners is None or merge.winners.rows:
+                on_merge(merge)
 
     return start(changes.writeStream.foreachBatch(apply), folder, every)

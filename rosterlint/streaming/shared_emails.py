@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlint.jobs.employee_table import EmployeeTable, Merge
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import Materialized, materialize
+from rosterlint.operators.materialize import checkpoint, materialize
 from rosterlint.schema import struct_of
+from rosterlint.sources.layers import LAYER
 from rosterlint.streaming.running import start_following
 
 _FOLLOWED = struct_of(employee_id=T.StringType(), email=T.StringType())
 _TABLE = "shared_emails"
+_IS_SHARED = "holder_count > 1"
 _SCHEMA = struct_of(
     email=T.StringType(), holder_count=T.LongType(), first_employee_id=T.StringType()
 )
@@ -21,35 +23,77 @@ _SCHEMA = struct_of(
 def start_shared_emails(
     employees: DataFrame, changes: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """After the first batch, only the emails that a batch gives or takes are counted again."""
+    """After the first batch, only the emails that a batch gives or takes are looked at."""
     return start_following(employees, changes, _FOLLOWED, folder, every, _update)
 
 
 def read_shared_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Each shared email with its number of holders and the lowest of their ids."""
     snapshot = EmployeeTable(spark, folder, _FOLLOWED).snapshot()
-    return snapshot.attached(_TABLE, _SCHEMA) if snapshot.release else _shared(snapshot.rows())
+    if snapshot.version.release is None:
+        return _count(snapshot.rows()).where(_IS_SHARED)
+    return _newest(snapshot.version.stacked(_TABLE, _SCHEMA)).where(_IS_SHARED)
 
 
-def emails_of(rows: DataFrame) -> Materialized:
-    """The distinct emails that the rows hold."""
-    return materialize(rows.where(F.col("email") != "").select("email").distinct())
+def count_all_emails(merge: Merge) -> DataFrame:
+    """Store and return the shared emails of the whole table."""
+    return merge.after.version.replace(_TABLE, _count(merge.after.rows()).where(_IS_SHARED))
 
 
-def _shared(employees: DataFrame) -> DataFrame:
+def recount_emails(merge: Merge, touched: DataFrame) -> DataFrame:
+    """Update the counts; return `(email, was_shared, is_shared)` for the touched rows' emails.
+
+    A shared email is counted by arithmetic. Its holders are fetched only if its lowest id leaves,
+    and those of another email, which had one at most, only if it gains some.
+    """
+    steps = touched.where("email <> ''").groupBy("email", "employee_id")
+    moves = materialize(
+        steps.agg(F.expr("sum(if(current, 1, -1)) AS step"))
+        .groupBy("email")
+        .agg(
+            F.expr("sum(step) AS gain"),
+            F.expr("min(if(step > 0, employee_id, NULL)) AS first_joiner"),
+            F.expr("min(if(step < 0, employee_id, NULL)) AS first_leaver"),
+        )
+    )
+    history = merge.before.version.stacked(_TABLE, _SCHEMA)
+    known = _newest(lookup(history, moves.select("email"), ["email"], "left_semi"))
+    emails = checkpoint(
+        moves.frame.join(known.where(_IS_SHARED), "email", "left").selectExpr(
+            "email",
+            "holder_count IS NOT NULL AS was_shared",
+            "holder_count + gain AS holder_count",
+            "least(first_employee_id, first_joiner) AS first_employee_id",
+            """if(holder_count IS NULL, first_joiner IS NOT NULL,
+                  first_leaver <=> first_employee_id) AS in_doubt""",
+        )
+    )
+    doubtful = materialize(emails.where("in_doubt").select("email", "was_shared"))
+    emails = emails.where("NOT in_doubt").drop("in_doubt")
+    if doubtful.rows:
+        counted = _count(merge.after.rows_with(doubtful.select("email")))
+        emails = checkpoint(emails.unionByName(doubtful.frame.join(counted, "email", "left")))
+    changed = emails.where(f"was_shared OR {_IS_SHARED}").select(*_SCHEMA.names)
+    merge.after.version.add(_TABLE, changed, _newest)
+    return emails.selectExpr("email", "was_shared", f"({_IS_SHARED}) IS TRUE AS is_shared")
+
+
+def _update(merge: Merge) -> None:
+    if merge.winners is None:
+        count_all_emails(merge)
+    else:
+        recount_emails(merge, merge.touched_rows())
+
+
+def _count(employees: DataFrame) -> DataFrame:
     return (
         employees.where(F.col("email") != "")
         .groupBy("email")
         .agg(F.count("*").alias("holder_count"), F.min("employee_id").alias("first_employee_id"))
-        .where("holder_count > 1")
     )
 
 
-def _update(merge: Merge) -> None:
-    if merge.touched is None:
-        shared = _shared(merge.after.rows())
-    else:
-        affected = emails_of(merge.touched_rows())
-        others = lookup(merge.before.attached(_TABLE, _SCHEMA), affected, ["email"], "left_anti")
-        shared = others.unionByName(_shared(merge.after.rows_with(affected)))
-    merge.after.attach(_TABLE, shared)
+def _newest(stacked: DataFrame) -> DataFrame:
+    """Each email's latest entry. One with under two holders withdraws those below it."""
+    latest = F.expr(f"max_by(struct(holder_count, first_employee_id), {LAYER}) AS latest")
+    return stacked.groupBy("email").agg(latest).select("email", "latest.*")

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 from threading import Barrier
@@ -11,9 +12,11 @@ import pytest
 
 from rosterlint.concurrency import run_concurrently
 from rosterlint.jobs.exports import export_employees
-from rosterlint.operators.materialize import materialize, stage
+from rosterlint.operators.materialize import checkpoint, materialize, stage
 from rosterlint.schema import EMPLOYEE_SCHEMA, EXPORT_HEADINGS
 from rosterlint.sources.catalog import create_database, recreate_table
+from rosterlint.sources.filesystem import resolve
+from rosterlint.sources.layers import LayeredTables
 from rosterlint.sources.releases import Releases
 from rosterlint.sources.scratch import checkpoint_folder
 from tests.builders import employee, frame
@@ -79,6 +82,26 @@ def test_only_a_writers_own_releases_are_retired(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == [earlier_run, *own[-2:]]
 
 
+def test_layers_are_merged_and_outlive_the_retiring_of_releases(spark, tmp_path):
+    tables, schema = LayeredTables(spark, str(tmp_path), keep=1), spark.range(0).schema
+    for first, last in pairwise([0, *range(100, 110)]):
+        with tables.advance(tables.latest()) as version:
+            version.add("numbers", spark.range(first, last))
+    assert_same_rows(tables.latest().read("numbers", schema), spark.range(109))
+    releases, sizes = zip(*tables.latest().layers["numbers"])
+    assert sizes == (100, 8, 1)
+    assert sorted(path.name for path in tmp_path.iterdir()) == list(releases)
+
+
+def test_checkpoints_are_to_be_removed_when_the_application_ends(spark):
+    folder = Path(checkpoint_folder(spark).removeprefix("file:"))
+    earlier = set(folder.glob("rdd-*"))
+    stored = checkpoint(spark.range(3))
+    (made,) = set(folder.glob("rdd-*")) - earlier
+    file_system, path = resolve(spark, f"file:{made}")
+    assert file_system.cancelDeleteOnExit(path) and stored.count() == 3
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     create_database(spark, "someone_elses", str(tmp_path / "catalog"))
     spark.range(3).write.saveAsTable("someone_elses.staff")

@@ -1,13 +1,19 @@
 """The streaming jobs reach the batch result through restarts, replays and small batches."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterlint.jobs.employee_table import Snapshot
 from rosterlint.plans import streams
 from rosterlint.plans.registry import equivalent_sql
+from rosterlint.sources import layers
 from rosterlint.sources.tables import stream_table
 from rosterlint.streaming import ingest, monitoring
 from tests.awkward import awkward_tables
@@ -43,7 +49,7 @@ def test_a_job_resumes_and_survives_a_replayed_batch(spark, tmp_path, job):
         assert_matches_sql(job(spark, data_dir, str(output)), equivalent_sql(job), data_dir)
 
 
-@pytest.mark.parametrize("job", _FOLLOWERS)
+@pytest.mark.parametrize("job", [*_FOLLOWERS, *_WATCHERS])
 def test_a_batch_that_fails_halfway_is_applied_once(shuffling_spark, tmp_path, monkeypatch, job):
     def stop(*_):
         raise InterruptedError
@@ -52,7 +58,7 @@ def test_a_batch_that_fails_halfway_is_applied_once(shuffling_spark, tmp_path, m
     job(shuffling_spark, deliver(tmp_path / "tables", 0, of=2), output)
     data_dir = deliver(tmp_path / "tables", 1, of=2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Snapshot, "attach", stop)
+        patch.setattr(layers, "write_file", stop)
         job(shuffling_spark, data_dir, output)
     assert_matches_sql(job(shuffling_spark, data_dir, output), equivalent_sql(job), data_dir)
 
@@ -91,19 +97,47 @@ def test_an_email_that_is_no_longer_shared_is_withdrawn(spark, tmp_path):
     ],
     ids=["alerts", "daily_issue_counts"],
 )
-def test_bounded_state_counts_late_changes_once(spark, awkward_dir, tmp_path, start, read, sql):
+def test_late_changes_count_once_with_no_state(spark, awkward_dir, tmp_path, start, read, sql):
     feed = stream_table(spark, awkward_dir, "hr_changes", files_per_batch=1)
-    start(feed, str(tmp_path), remember="1 day").awaitTermination()
+    job = start(feed, str(tmp_path))
+    job.awaitTermination()
+    assert job.lastProgress.stateOperators == []
     assert_matches_sql(read(spark, str(tmp_path)), sql, awkward_dir)
 
 
-def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitoring, "materialize", spy := Mock(wraps=monitoring.materialize))
     alarming = change(1, 1, "2025-02-01", age=15, salary=-1)
     feed = stream_table(spark, write_tables(tmp_path, hr_changes=[alarming] * 30_000), "hr_changes")
     job = monitoring.start_alerts(feed, str(tmp_path / "output"))
     job.awaitTermination()
     assert monitoring.read_alerts(spark, str(tmp_path / "output")).count() == 1
-    assert job.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    with redirect_stdout(StringIO()) as plan:
+        spy.call_args.args[0].explain()
+    assert re.search(r"Exchange.*\n.*HashAggregate\(keys=", plan.getvalue())
+    assert "Arrow" not in plan.getvalue()
+
+
+@pytest.mark.parametrize("job", _FOLLOWERS)
+def test_a_small_batch_on_a_hot_email_costs_what_it_changes(spark, tmp_path, monkeypatch, job):
+    staff = [employee(n, email="n/a" if n % 3 else f"{n // 6}@x", salary=n) for n in range(900)]
+    first = [change(n, n, "2025-01-01", email=staff[n]["email"]) for n in range(200)]
+    tables, output = tmp_path / "tables", tmp_path / "output"
+    job(spark, write_tables(tables, hr_employees=staff, hr_changes=first), str(output))
+
+    fetched_by, fetch = [], Snapshot.rows_with
+
+    def watched_fetch(snapshot, values):
+        fetched_by.extend(values.frame.columns)
+        return fetch(snapshot, values)
+
+    monkeypatch.setattr(Snapshot, "rows_with", watched_fetch)
+    later = [change(200, 500, "2025-02-01", "delete"), change(201, 999, "2025-02-01", email="n/a")]
+    data_dir = write_tables(tables, hr_changes=later)
+    assert_matches_sql(job(spark, data_dir, str(output)), equivalent_sql(job), data_dir)
+    assert fetched_by == ["employee_id"]
+    written = (output / "merges" / "release-000002").glob("*/*.parquet")
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 12
 
 
 def test_running_streams_pick_up_files_that_arrive_later(spark, tmp_path):
