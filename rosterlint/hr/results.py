@@ -2,15 +2,27 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlint.functions.bits import pack_bits
 from rosterlint.functions.rounding import exact_mean, exact_ratio, round_half_up
-from rosterlint.hr.checks import FLAGS, at_level, audit, audit_high_risk, issues_detail
+from rosterlint.hr.changes import surviving_rows
+from rosterlint.hr.checks import (
+    COMPARED_COLUMNS,
+    FLAGS,
+    ROW_RULES,
+    at_level,
+    audit,
+    audit_high_risk,
+    complete_audit,
+    issues_detail,
+)
+from rosterlint.operators.joins import lookup
+from rosterlint.operators.materialize import Materialized, checkpoint, stage
 from rosterlint.operators.scoring import HIGH, LEVELS, MEDIUM, SCORE_COLUMNS
-from rosterlint.schema import struct_of
+from rosterlint.schema import EMPLOYEE_SCHEMA, struct_of, without_lengths
 
 RESULT_SCHEMA = struct_of(
     employee_id=T.VarcharType(10),
@@ -20,6 +32,10 @@ RESULT_SCHEMA = struct_of(
     total_issues=T.IntegerType(),
     audit_date=T.TimestampType(),
 )
+# Beside the declared columns, the files hold what a refresh needs to do without the employees.
+STORED_RESULT_SCHEMA = T.StructType(
+    [*without_lengths(RESULT_SCHEMA), *(EMPLOYEE_SCHEMA[name] for name in COMPARED_COLUMNS)]
+).add("action", T.StringType())
 RESULT_DEFAULTS = {
     "risk_score": "0",
     **dict.fromkeys(FLAGS, "false"),
@@ -28,30 +44,38 @@ RESULT_DEFAULTS = {
 }
 
 
-def as_results(audited: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Each employee's flags, score and level, stamped with the run time (by default now)."""
-    stamp = F.current_timestamp() if run_time is None else F.lit(run_time)
-    return audited.withColumn("audit_date", stamp).selectExpr(*RESULT_SCHEMA.names)
+def first_results(employees: DataFrame, run_time: datetime) -> DataFrame:
+    """Each employee's flags, score and level as they are stored, stamped with the run time."""
+    stamps = {"audit_date": F.lit(run_time), "action": F.lit("inserted")}
+    return audit(employees).withColumns(stamps).selectExpr(*STORED_RESULT_SCHEMA.names)
+
 
+def refreshed_results(stored: DataFrame, winners: Materialized, run_time: datetime) -> DataFrame:
+    """The results after some winning changes, with the `action` that led to each.
 
-def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The fresh results with the `action` that leads to them from the stored ones.
+    Only the changed employees are checked anew and joined with their old results. The others keep
+    their row flags, and are just compared with the changed table.
 
     An unchanged result keeps its `audit_date`. If that is this very run's time, the run is being
     repeated and the result keeps its stored `action` too.
     """
-    flags = pack_bits(FLAGS)
-    earlier = stored.selectExpr(
-        "employee_id", f"{flags} AS old_flags", "audit_date AS old_date", "action AS old_action"
+    flags, key = pack_bits(FLAGS), ["employee_id"]
+    history = (f"{flags} AS old_flags", "audit_date AS old_date", "action AS old_action")
+    checked = (*key, *COMPARED_COLUMNS, *ROW_RULES.names)
+    touched = winners.select(*key)
+    untouched = lookup(stored.selectExpr(*checked, *history), touched, key, "left_anti")
+    earlier = lookup(stored.selectExpr(*key, *history), touched, key, "left_semi")
+    edited = ROW_RULES.flag(surviving_rows(winners.frame)).selectExpr(*checked)
+    rows = checkpoint(edited.join(earlier, key, "left")).unionByName(
+        untouched if touched.fits_in_memory() else stage(untouched)
     )
     action = f"""CASE WHEN old_flags IS NULL THEN 'inserted'
                       WHEN old_flags <> {flags} THEN 'updated'
                       WHEN old_date = audit_date THEN old_action ELSE 'unchanged' END"""
     audit_date = f"if(old_flags = {flags}, old_date, audit_date)"
-    merged = fresh.join(earlier, "employee_id", "left").withColumns(
-        {"audit_date": F.expr(audit_date), "action": F.expr(action)}
-    )
-    return merged.selectExpr(*fresh.columns, "action")
+    fresh = complete_audit(rows).withColumn("audit_date", F.lit(run_time))
+    stamped = fresh.withColumns({"audit_date": F.expr(audit_date), "action": F.expr(action)})
+    return stamped.selectExpr(*STORED_RESULT_SCHEMA.names)
 
 
 def risk_distribution(results: DataFrame) -> DataFrame:
@@ -80,30 +104,34 @@ def department_risk(employees: DataFrame, results: DataFrame | None = None) -> D
     """
     scored = audit(employees) if results is None else employees.join(results, "employee_id")
     ranking = (F.desc("high_risk"), F.desc("avg_risk_score"), "department")
-    return department_figures(scored).orderBy(*ranking)
+    return department_figures(with_tallies(scored, F.lit(1))).orderBy(*ranking)
 
 
-def department_figures(scored: DataFrame, weight: str | None = None) -> DataFrame:
-    """Risk per named department. Only positive salaries count towards the mean.
+def with_tallies(scored: DataFrame, employees: Column) -> DataFrame:
+    """Add what a row that stands for so many `employees` adds to its department's sums.
 
-    `weight` names a column that says how many employees each row stands for.
+    `paid` counts those with a positive salary and `pay` adds those up: only they are averaged.
     """
+    paid = F.when(F.col("salary") > 0, employees).otherwise(0)
+    return scored.withColumns({"employees": employees, "paid": paid, "pay": paid * F.col("salary")})
+
+
+def department_figures(tallied: DataFrame) -> DataFrame:
+    """Risk per named department, from rows `with_tallies` or from sums of them."""
 
-    def total(value: str, where: str = "true") -> str:
-        weighted = f"{value} * {weight}" if weight else value
-        return f"coalesce(sum({weighted}) FILTER (WHERE {where}), 0)"
+    def at(level: str) -> Column:
+        return F.sum(F.when(at_level(level), F.col("employees")).otherwise(0))
 
-    mean_score = exact_ratio(total("risk_score"), total("1"))
-    mean_salary = exact_ratio(total("salary", "salary > 0"), total("1", "salary > 0"))
+    mean_score = exact_ratio("sum(risk_score * employees)", "sum(employees)")
     return (
-        scored.where("department <> ''")
+        tallied.where("department <> ''")
         .groupBy("department")
         .agg(
-            F.expr(total("1")).alias("total_employees"),
-            F.expr(total("1", f"risk_level = '{HIGH}'")).alias("high_risk"),
-            F.expr(total("1", f"risk_level = '{MEDIUM}'")).alias("medium_risk"),
+            F.sum("employees").alias("total_employees"),
+            at(HIGH).alias("high_risk"),
+            at(MEDIUM).alias("medium_risk"),
             round_half_up(mean_score, 2).alias("avg_risk_score"),
-            round_half_up(mean_salary, 2).alias("avg_salary"),
+            round_half_up(exact_ratio("sum(pay)", "sum(paid)"), 2).alias("avg_salary"),
         )
     )
 

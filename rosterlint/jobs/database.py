@@ -1,115 +1,163 @@
 """The audit database: an employee table, a result table and the queries that run on them."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
 from rosterlint.concurrency import run_concurrently
 from rosterlint.hr import identity, listings, profiles, results, salaries
-from rosterlint.hr.checks import audit
-from rosterlint.hr.history import audit_after_changes
+from rosterlint.hr.changes import CHANGE_ORDER, newer_changes, surviving_rows
+from rosterlint.hr.checks import COMPARED_COLUMNS
 from rosterlint.hr.loading import triage
-from rosterlint.schema import DECLARED_EMPLOYEE_SCHEMA, without_lengths
-from rosterlint.sources.catalog import create_database, recreate_table
+from rosterlint.operators.joins import lookup
+from rosterlint.operators.materialize import materialize
+from rosterlint.schema import CHANGE_SCHEMA, DECLARED_EMPLOYEE_SCHEMA, EMPLOYEE_SCHEMA
+from rosterlint.sources.catalog import create_database, drop_table, recreate_table
 from rosterlint.sources.datasets import read_dataset, write_dataset, write_datasets, write_manifest
-from rosterlint.sources.filesystem import qualified
-from rosterlint.sources.lines import read_lines
+from rosterlint.sources.delivery import Delivery, read_delivery
+from rosterlint.sources.filesystem import make_folder, qualified
 from rosterlint.sources.releases import Releases
 
-# Per stored dataset: its catalog table, declared columns and column defaults.
+_KEY = ["employee_id"]
+# What every release holds. `applied_changes` has the newest change of each employee who had one,
+# deletes too, which is what stops a late, older edit from undoing it.
+_DATASETS = {
+    "employees": EMPLOYEE_SCHEMA,
+    "results": results.STORED_RESULT_SCHEMA,
+    "applied_changes": StructType([CHANGE_SCHEMA[name] for name in (*_KEY, *CHANGE_ORDER)]),
+}
+# Per catalog table, parent first: its dataset, declared columns and column defaults.
 _TABLES = {
-    "employees": ("hr_employees", DECLARED_EMPLOYEE_SCHEMA, {}),
-    "results": ("hr_audit_results", results.RESULT_SCHEMA, results.RESULT_DEFAULTS),
+    "hr_employees": ("employees", DECLARED_EMPLOYEE_SCHEMA, {}),
+    "hr_audit_results": ("results", results.RESULT_SCHEMA, results.RESULT_DEFAULTS),
 }
 
+EmailListing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class AuditDatabase:
     """A catalog database whose files are published under `folder`.
 
-    Every operation first publishes complete files and then points the tables at them. So a stop
-    leaves no partial rows, and a rerun loads nothing twice.
+    Every operation publishes both tables in one release and then points the catalog at it. So no
+    result is ever without its employee, a stop leaves both tables old or both new, and a rerun
+    loads nothing twice.
     """
 
     spark: SparkSession
     name: str
     folder: str
 
+    def employees(self) -> DataFrame:
+        return self._read(self.latest_audit(), "employees")
+
+    def results(self) -> DataFrame:
+        """The stored results, each with the `action` that the last run took on it."""
+        return self._read(self.latest_audit(), "results").drop(*COMPARED_COLUMNS)
+
+    def latest_audit(self) -> str:
+        """The folder of the current tables, and of any queries written with them."""
+        return self._releases().current()
+
     def load(self, lines: DataFrame) -> dict[str, DataFrame]:
-        """Replace the `employees` by the accepted lines of an export; keep the `rejected_lines`."""
-        with self._releases("loads").publish() as release:
-            stored = _store_load(lines, release)
-        return {**stored, "employees": self._recreate("employees", release)}
-
-    def store_results(self, employees: DataFrame, run_time: datetime) -> DataFrame:
-        """Audit the employees and replace the result table."""
-        with self._releases("audits").publish() as release:
-            _store_new_results(employees, run_time, release)
-        return self._recreate("results", release)
-
-    def refresh_results(
-        self, employees: DataFrame, changes: DataFrame, run_time: datetime
+        """Replace the `employees` by the accepted lines of an export; keep the `rejected_lines`.
+
+        The results were about the replaced employees, so there are none until the next audit.
+        """
+        with self._publishing() as release:
+            return _store_load(Delivery(lines), release)
+
+    def store(self, employees: DataFrame, run_time: datetime) -> None:
+        """Replace the tables by these employees and their audit."""
+        tables = {
+            "employees": employees.selectExpr(*EMPLOYEE_SCHEMA.names),
+            "results": results.first_results(employees, run_time),
+        }
+        with self._publishing() as release:
+            write_datasets(tables, release)
+
+    def refresh(self, changes: DataFrame, run_time: datetime) -> None:
+        """Apply one batch of changes to both tables. Late and repeated changes do no harm.
+
+        Only new and changed results take the run time. Those of deleted employees go.
+        """
+        current = self.latest_audit()
+        employees, stored, applied = (self._read(current, name) for name in _DATASETS)
+        if stored.isEmpty():
+            stored = results.first_results(employees, run_time)
+        winners = materialize(newer_changes(changes, applied, employees.columns))
+
+        def replaced(table: DataFrame, rows: DataFrame) -> DataFrame:
+            untouched = lookup(table, winners.select(*_KEY), _KEY, "left_anti")
+            return untouched.unionByName(rows.selectExpr(*table.columns))
+
+        tables = {
+            "employees": replaced(employees, surviving_rows(winners.frame)),
+            "results": results.refreshed_results(stored, winners, run_time),
+            "applied_changes": replaced(applied, winners.frame),
+        }
+        with self._publishing() as release:
+            write_datasets(tables, release)
+
+    def audit_export(
+        self,
+        source: str,
+        audit_date: date,
+        source_format: str = "csv",
+        email_listing: EmailListing = identity.duplicate_email_groups,
     ) -> DataFrame:
-        """Bring the stored results up to date with changes to the employees; report each `action`.
+        """Load an export, audit it and write the twelve audit queries; return the manifest.
 
-        Only new and changed results take the new run time. Those of deleted employees go.
+        If the ids of one email could outgrow a single value, pass `duplicate_email_parts`.
         """
-        with_action = without_lengths(results.RESULT_SCHEMA).add("action", StringType())
-        stored = read_dataset(self.spark, f"{self.latest_audit()}/results", with_action)
-        fresh = results.as_results(audit_after_changes(employees, changes), run_time)
-        with self._releases("audits").publish() as release:
-            refreshed = write_dataset(results.merge_results(stored, fresh), f"{release}/results")
-        self._recreate("results", release)
-        return refreshed
-
-    def audit_export(self, source: str, audit_date: date, source_format: str = "csv") -> DataFrame:
-        """Load an export, audit it and write the twelve audit queries; return the manifest."""
-        lines = read_lines(self.spark, source, source_format)
-        with self._releases("audits").publish() as release:
-            stored = _store_load(lines, release)
-            employees = stored["employees"]
+        delivery = read_delivery(self.spark, source, source_format)
+        with self._publishing() as release:
+            stored = _store_load(delivery, release)
+            arguments = (stored["employees"], audit_date, release)
             plain, scored = run_concurrently(
                 self.spark,
                 {
-                    "plain": lambda: _store_employee_queries(employees, audit_date, release),
-                    "scored": lambda: _store_result_queries(employees, audit_date, release),
+                    "plain": lambda: _store_employee_queries(*arguments, email_listing),
+                    "scored": lambda: _store_result_queries(*arguments),
                 },
             ).values()
-            manifest = write_manifest({**stored, **scored, **plain}, release)
-        for dataset in _TABLES:
-            self._recreate(dataset, release)
-        return manifest
+            return write_manifest({**stored, **scored, **plain}, release)
 
-    def latest_audit(self) -> str:
-        """The folder of the current results, and of the queries written with them."""
-        return self._releases("audits").current()
+    def _releases(self) -> Releases:
+        return Releases(self.spark, f"{self.folder}/audits")
+
+    def _read(self, release: str, dataset: str) -> DataFrame:
+        return read_dataset(self.spark, f"{release}/{dataset}", _DATASETS[dataset])
 
-    def _releases(self, kind: str) -> Releases:
-        return Releases(self.spark, f"{self.folder}/{kind}")
+    @contextmanager
+    def _publishing(self) -> Iterator[str]:
+        """A release in which any dataset left unwritten is empty.
 
-    def _recreate(self, dataset: str, release: str) -> DataFrame:
-        table, declared, defaults = _TABLES[dataset]
+        The catalog changes one table at a time. The results leave it first and return last, so it
+        never shows them beside the employees of another release.
+        """
+        with self._releases().publish() as release:
+            yield release
+            for dataset in _DATASETS:
+                make_folder(self.spark, f"{release}/{dataset}")
         create_database(self.spark, self.name, qualified(self.spark, f"{self.folder}/catalog"))
-        location = f"{release}/{dataset}"
-        return recreate_table(self.spark, self.name, table, declared, location, defaults)
+        drop_table(self.spark, self.name, "hr_audit_results")
+        for table, (dataset, declared, defaults) in _TABLES.items():
+            recreate_table(self.spark, self.name, table, declared, f"{release}/{dataset}", defaults)
 
 
-def _store_load(lines: DataFrame, release: str) -> dict[str, DataFrame]:
-    verdicts = triage(lines)
+def _store_load(delivery: Delivery, release: str) -> dict[str, DataFrame]:
+    verdicts = triage(delivery.lines, delivery.export_format)
     outputs = {"employees": verdicts.accepted, "rejected_lines": verdicts.rejected}
-    return write_datasets(outputs, release)
-
-
-def _store_new_results(employees: DataFrame, run_time: datetime, release: str) -> DataFrame:
-    fresh = results.as_results(audit(employees), run_time).withColumn("action", F.lit("inserted"))
-    return write_dataset(fresh, f"{release}/results")
+    return write_datasets(outputs | delivery.set_aside, release)
 
 
 def _store_employee_queries(
-    employees: DataFrame, today: date, release: str
+    employees: DataFrame, today: date, release: str, email_listing: EmailListing
 ) -> dict[str, DataFrame]:
     """The nine queries that need no audit results."""
     queries = {
@@ -119,7 +167,7 @@ def _store_employee_queries(
         "nonpositive_salaries": listings.nonpositive_salaries(employees),
         "underage_compliance": listings.underage_compliance(employees),
         "salary_zscores": salaries.salary_zscores(employees),
-        "duplicate_email_groups": identity.duplicate_email_groups(employees),
+        email_listing.__name__: email_listing(employees),
         "monthly_hiring": profiles.monthly_hiring(employees),
         "expired_contracts": listings.expired_contracts(employees, today),
     }
@@ -128,7 +176,8 @@ def _store_employee_queries(
 
 def _store_result_queries(employees: DataFrame, today: date, release: str) -> dict[str, DataFrame]:
     """The audit results, and the three queries that read them."""
-    scores = _store_new_results(employees, datetime.combine(today, time(), UTC), release)
+    audited = results.first_results(employees, datetime.combine(today, time(), UTC))
+    scores = write_dataset(audited, f"{release}/results").drop(*COMPARED_COLUMNS)
     queries = {
         "risk_distribution": results.risk_distribution(scores),
         "department_risk": results.department_risk(employees, scores),

@@ -19,7 +19,9 @@ def audit_results(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Store every employee's flags, score and level with the run time; return the stored rows."""
-    return database_or_scratch(spark, database).store_results(employees(spark, data_dir), run_time)
+    database = database_or_scratch(spark, database)
+    database.store(employees(spark, data_dir), run_time)
+    return database.results().drop("action")
 
 
 AUDIT_RESULTS_SQL = f"""
@@ -174,6 +176,21 @@ SELECT email, dup_count AS duplicate_count,
 FROM ({DUPLICATE_EMAIL_HOLDERS_SQL}) GROUP BY ALL ORDER BY 2 DESC"""
 
 
+def duplicate_email_parts(
+    spark: SparkSession, data_dir: str, ids_per_part: int = 1000
+) -> DataFrame:
+    """Each shared email with the ids of its holders in numbered parts of bounded size."""
+    return identity.duplicate_email_parts(employees(spark, data_dir), ids_per_part)
+
+
+DUPLICATE_EMAIL_PARTS_SQL = f"""
+SELECT email, dup_count AS duplicate_count, (place + 999) // 1000 AS part,
+       string_agg(employee_id, ', ' ORDER BY employee_id) AS affected_employees
+FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY employee_id) AS place
+      FROM ({DUPLICATE_EMAIL_HOLDERS_SQL}))
+GROUP BY ALL"""
+
+
 def bad_salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose salary is missing or negative."""
     return listings.bad_salaries(employees(spark, data_dir))

@@ -1,8 +1,10 @@
 """The change feed in batches: keeping tables current, and following quality over time."""
 
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlint.hr import history, trend
 from rosterlint.hr.changes import feed_health
@@ -19,6 +21,7 @@ from rosterlint.plans.common import (
 from rosterlint.plans.employees import RUN_TIME
 
 REFRESH_TIME = datetime(2025, 7, 1, tzinfo=UTC)
+REFRESH_DAYS = (date(2025, 3, 1), date(2025, 5, 1), date(2025, 8, 1))
 
 
 def employee_upsert(
@@ -40,10 +43,10 @@ def audit_results_refresh(
     refresh_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Store the audit results, refresh them after the changes, and say what happened to each."""
-    database, table = database_or_scratch(spark, database), employees(spark, data_dir)
-    database.store_results(table, RUN_TIME)
-    refreshed = database.refresh_results(table, changes(spark, data_dir), refresh_time)
-    return refreshed.drop("audit_date")
+    database = database_or_scratch(spark, database)
+    database.store(employees(spark, data_dir), RUN_TIME)
+    database.refresh(changes(spark, data_dir), refresh_time)
+    return database.results().drop("audit_date")
 
 
 AUDIT_RESULTS_REFRESH_SQL = f"""
@@ -55,6 +58,42 @@ LEFT JOIN (SELECT employee_id, [{sql.FLAG_LIST}] AS earlier FROM {sql.AUDITED_EM
 USING (employee_id)"""
 
 
+def database_refresh_job(
+    spark: SparkSession,
+    data_dir: str,
+    database: AuditDatabase | None = None,
+    refresh_days: Sequence[date] = REFRESH_DAYS,
+) -> DataFrame:
+    """Keep employees and results in step over several refreshes; return both side by side.
+
+    Each refresh gets the changes received since the one before, and the last gets all the rest.
+    """
+    database, waiting = database_or_scratch(spark, database), changes(spark, data_dir)
+    database.store(employees(spark, data_dir), RUN_TIME)
+    for day in refresh_days:
+        has_arrived = F.lit(day == refresh_days[-1]) | (F.to_date("received_at") < day)
+        database.refresh(waiting.where(has_arrived), datetime.combine(day, time(), UTC))
+        waiting = waiting.where(~has_arrived)
+    return database.employees().join(database.results().drop("action"), "employee_id")
+
+
+_TABLES_OVER_TIME = [
+    sql.employees_after(f"(FROM hr_changes WHERE received_at < '{received_by}')")
+    for received_by in ("-infinity", *REFRESH_DAYS[:-1], "infinity")
+]
+_AUDITS_OVER_TIME = " UNION ALL ".join(
+    f"SELECT *, {step} AS step, TIMESTAMP '{day}' AS run_time FROM {sql.audited(table)}"
+    for step, (day, table) in enumerate(zip((AUDIT_DATE, *REFRESH_DAYS), _TABLES_OVER_TIME))
+)
+DATABASE_REFRESH_JOB_SQL = f"""
+SELECT {sql.EMPLOYEE_LIST}, risk_score, risk_level, {sql.FLAG_LIST}, total_issues,
+       max(if(differs, run_time, NULL)) OVER (PARTITION BY employee_id) AS audit_date
+FROM (SELECT *, lag((step + 1, [{sql.FLAG_LIST}])) OVER (PARTITION BY employee_id ORDER BY step)
+                IS DISTINCT FROM (step, [{sql.FLAG_LIST}]) AS differs
+      FROM ({_AUDITS_OVER_TIME}))
+QUALIFY step = {len(REFRESH_DAYS)}"""
+
+
 def risk_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employees the changes move from each risk level to each other."""
     return history.level_transitions(employees(spark, data_dir), changes(spark, data_dir))

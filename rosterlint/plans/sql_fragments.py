@@ -61,10 +61,16 @@ def audited(table: str, flags: dict = ALL_FLAGS, each: str = "true") -> str:
 AUDITED_RECORDS = audited("hr_records")
 AUDITED_EMPLOYEES = audited("hr_employees")
 
-CHANGED_EMPLOYEES = f"""(
-    SELECT {EMPLOYEE_LIST} FROM (FROM hr_employees UNION ALL BY NAME FROM hr_changes)
-    QUALIFY change_kind IS DISTINCT FROM 'delete' AND row_number() OVER (
-        PARTITION BY employee_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1)"""
+
+def employees_after(changes: str) -> str:
+    """A subquery: the employee table once these changes are applied."""
+    return f"""(
+        SELECT {EMPLOYEE_LIST} FROM (FROM hr_employees UNION ALL BY NAME FROM {changes})
+        QUALIFY change_kind IS DISTINCT FROM 'delete' AND row_number() OVER (
+            PARTITION BY employee_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1)"""
+
+
+CHANGED_EMPLOYEES = employees_after("hr_changes")
 
 
 def rounded(total: str, count: str, places: int, half_even: bool = False) -> str:

@@ -20,6 +20,18 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quote_text(location)}")
 
 
+def drop_table(spark: SparkSession, database: str, table: str) -> None:
+    """Drop an external table if it exists, which removes no files.
+
+    A managed table of that name belongs to someone else and would lose its data, so it is refused.
+    """
+    name = f"{_identifier(database)}.{_identifier(table)}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; it is left as it is.")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def recreate_table(
     spark: SparkSession,
     database: str,
@@ -28,16 +40,9 @@ def recreate_table(
     location: str,
     defaults: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Drop the table and declare it anew over the Parquet files at `location`.
-
-    The table is external, so dropping it removes no files. A managed table of the same name
-    belongs to someone else and would lose its data, so it is refused.
-    """
+    """Drop the table and declare it anew, as an external one over the files at `location`."""
+    drop_table(spark, database, table)
     name = f"{_identifier(database)}.{_identifier(table)}"
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; it is left as it is.")
-        spark.sql(f"DROP TABLE {name}")
     clauses = {column: f" DEFAULT {value}" for column, value in (defaults or {}).items()}
     columns = ", ".join(
         f"{_identifier(field.name)} {field.dataType.simpleString()}{clauses.get(field.name, '')}"

@@ -109,7 +109,7 @@ def test_a_stopped_database_job_leaves_no_partial_rows(audit_database, export_fi
 
 
 def test_the_result_table_has_defaults_and_declared_lengths(spark, audit_database):
-    audit_database.store_results(frame(spark, []), datetime.now(UTC))
+    audit_database.store(frame(spark, []), datetime.now(UTC))
     table = f"{audit_database.name}.hr_audit_results"
     spark.sql(f"INSERT INTO {table} (employee_id) VALUES ('E1')")
     row = spark.table(table).first()
@@ -128,9 +128,10 @@ def test_a_refresh_reaches_untouched_employees_and_can_be_repeated(spark, audit_
         change(3, 4, "2025-02-01", full_name="Renamed"),
     ]
     changes = frame(spark, feed, CHANGE_SCHEMA)
-    audit_database.store_results(employees, january)
+    audit_database.store(employees, january)
     for _ in range(2):
-        refreshed = audit_database.refresh_results(employees, changes, july)
+        audit_database.refresh(changes, july)
+        refreshed = audit_database.results()
         assert_same_rows(
             refreshed.selectExpr("employee_id", "duplicate_email", "action", "month(audit_date)"),
             [
@@ -144,6 +145,30 @@ def test_a_refresh_reaches_untouched_employees_and_can_be_repeated(spark, audit_
         assert_same_rows(stored, refreshed.drop("action"))
 
 
+def test_both_tables_stay_in_step_through_loads_refreshes_and_stops(audit_database, monkeypatch):
+    spark, now = audit_database.spark, datetime.now(UTC)
+
+    def stored_ids() -> list[list[int]]:
+        tables = (f"{audit_database.name}.{name}" for name in ("hr_employees", "hr_audit_results"))
+        return [sorted(int(row[0][1:]) for row in spark.table(name).collect()) for name in tables]
+
+    def refresh(*batch: dict) -> list[list[int]]:
+        audit_database.refresh(frame(spark, batch, CHANGE_SCHEMA), now)
+        return stored_ids()
+
+    audit_database.store(frame(spark, map(employee, (1, 2, 3))), now)
+    hired, dismissed = change(1, 9, "2025-03-01", "insert"), change(2, 1, "2025-03-01", "delete")
+    assert refresh(hired, dismissed) == [[2, 3, 9]] * 2
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(database, "make_folder", stop)
+        refresh(change(3, 2, "2025-04-01", "delete"))
+    assert refresh(change(4, 1, "2025-02-01")) == [[2, 3, 9]] * 2
+
+    audit_database.load(frame(spark, export_lines({"a.csv": [csv_line(employee(5))]}), LINE_SCHEMA))
+    assert stored_ids() == [[5], []]
+    assert refresh(hired) == [[5, 9]] * 2
+
+
 def test_order_batching_and_repeats_of_changes_do_not_matter(either_spark, awkward_dir, tmp_path):
     feed = read_table(either_spark, awkward_dir, "hr_changes").collect()
     Random(2).shuffle(feed)
