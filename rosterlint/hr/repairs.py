@@ -6,23 +6,28 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.functions.values import anchored, completed_years
-from rosterlint.hr.checks import LEGAL_AGE
+from rosterlint.functions.values import anchored, completed_years, true_labels
+from rosterlint.hr.checks import LEGAL_AGE, audit
 from rosterlint.hr.consistency import contradictions
 from rosterlint.hr.listings import LISTED_EMAIL
 from rosterlint.hr.salary_model import with_expected_salary
+from rosterlint.operators.bloom import apply_where, may_match
 from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import checkpoint_summary, materialize
+from rosterlint.operators.materialize import checkpoint, checkpoint_summary, materialize
 from rosterlint.operators.scoring import SCORE_COLUMNS
-from rosterlint.schema import EMPLOYEE_COLUMNS
+from rosterlint.schema import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA
 
 # Fields with few real values, in which a difference of case or spacing is a typing error.
 CATEGORY_FIELDS = ("gender", "department", "job_role", "employment_status")
 
+_PERSONAL_FIELDS = ("email", "pan_number")
+_REPAIRABLE_FIELDS = sorted(
+    (*CATEGORY_FIELDS, *_PERSONAL_FIELDS, "age", "salary"), key=EMPLOYEE_COLUMNS.index
+)
 _SPACE = r"\p{IsWhite_Space}"
 _TAX_ID = "[A-Z]{5}[0-9]{4}[A-Z]"
-# A birth date that makes someone older than this is a placeholder.
-_OLDEST_AGE = 100
+# A birth date that gives any other age is a placeholder or a slip itself.
+_BELIEVABLE_AGES = (10, 100)
 # The usual slips in typing a salary, and the factor that undoes each.
 _SALARY_SLIPS = {"wrong_sign": -1, "extra_zero": 0.1, "two_extra_zeros": 0.01, "monthly_pay": 12}
 # Undoing a slip must bring the salary within this factor of the expected one.
@@ -47,7 +52,11 @@ def spelling_variants(records: DataFrame, fields: Sequence[str] = CATEGORY_FIELD
 
 
 def repair_suggestions(employees: DataFrame, audit_date: date) -> DataFrame:
-    """One row per value that can probably be corrected from the data alone, with the `reason`."""
+    """One row per value that can probably be corrected from the data alone, with the `reason`.
+
+    A suggestion `needs_review` if a wrong guess would do harm: it changes pay, it clears the
+    underage flag, or it gives someone an email or tax id that another has or is also to be given.
+    """
     variants = materialize(spelling_variants(employees))
     described = with_expected_salary(employees)
     for field in CATEGORY_FIELDS:
@@ -72,20 +81,60 @@ def repair_suggestions(employees: DataFrame, audit_date: date) -> DataFrame:
         for field, reason, value in proposals
     ]
     listed = described.select("employee_id", F.inline(F.array(*suggestions)))
-    return listed.where("suggested_value <> '' AND suggested_value IS DISTINCT FROM field_value")
-
-
-def best_record_per_id(audited: DataFrame) -> DataFrame:
+    edits = listed.where("suggested_value <> '' AND suggested_value IS DISTINCT FROM field_value")
+    clears_underage = f"""field_name = 'age' AND try_cast(field_value AS int) < {LEGAL_AGE}
+                          AND try_cast(suggested_value AS int) >= {LEGAL_AGE}"""
+    return _with_collisions(checkpoint(edits), employees).selectExpr(
+        *listed.columns,
+        f"(collides OR field_name = 'salary' OR {clears_underage}) IS TRUE AS needs_review",
+    )
+
+
+def apply_repairs(employees: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """The employees with the suggested values, and the `repaired_fields` of each in table order."""
+    values = [
+        F.expr(f"max(if(field_name = '{name}', suggested_value, NULL)) AS new_{name}")
+        for name in _REPAIRABLE_FIELDS
+    ]
+    paired = lookup(employees, suggestions.groupBy("employee_id").agg(*values), ["employee_id"])
+    repaired = {
+        name: F.coalesce(F.col(f"new_{name}").cast(EMPLOYEE_SCHEMA[name].dataType), name)
+        for name in _REPAIRABLE_FIELDS
+    }
+    changed = true_labels({name: F.isnotnull(f"new_{name}") for name in _REPAIRABLE_FIELDS})
+    return paired.withColumns(repaired).select(
+        *employees.columns, F.concat_ws(", ", *changed).alias("repaired_fields")
+    )
+
+
+def best_record_per_id(records: DataFrame) -> DataFrame:
     """For every id, the record with the lowest risk score, and the `record_count` it was among.
 
     This gives the offices' records a key. Equal scores are decided by the values, so that the
-    choice does not depend on the order of the rows.
+    choice does not depend on the order of the rows. Only ids that may repeat are shuffled.
     """
-    values = ", ".join(column for column in EMPLOYEE_COLUMNS if column != "employee_id")
-    best = F.expr(f"min(struct({', '.join(SCORE_COLUMNS)}, {values})) AS best")
-    per_id = audited.where("employee_id <> ''").groupBy("employee_id")
-    chosen = per_id.agg(best, F.count("*").alias("record_count")).select("*", "best.*")
-    return chosen.select(*EMPLOYEE_COLUMNS, *SCORE_COLUMNS, "record_count")
+
+    def choose(rivals: DataFrame) -> DataFrame:
+        values = ", ".join(column for column in EMPLOYEE_COLUMNS if column != "employee_id")
+        best = F.expr(f"min(struct({', '.join(SCORE_COLUMNS)}, {values})) AS best")
+        per_id = rivals.groupBy("employee_id").agg(best, F.count("*").alias("rivals"))
+        return per_id.select("employee_id", "best.*", "rivals")
+
+    has_id, columns = "employee_id <> ''", (*EMPLOYEE_COLUMNS, *SCORE_COLUMNS)
+    repeated = materialize(records.where(has_id).groupBy("employee_id").count().where("count > 1"))
+    audited = audit(records).where(has_id).selectExpr(*columns)
+    chosen = apply_where(audited, may_match(repeated, ["employee_id"]), choose)
+    return chosen.selectExpr(*columns, "coalesce(rivals, 1) AS record_count")
+
+
+def _with_collisions(suggestions: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add `collides` where a value that should be one person's own would then have two holders."""
+    claim = ["field_name", "suggested_value"]
+    wanted = suggestions.where(F.col("field_name").isin(*_PERSONAL_FIELDS)).select(*claim)
+    held = employees.unpivot([], list(_PERSONAL_FIELDS), *claim)
+    claims = lookup(held, wanted.distinct(), claim, "left_semi").union(wanted).groupBy(*claim)
+    contested = claims.agg(F.expr("count(*) > 1 AS collides")).where("collides")
+    return lookup(suggestions, contested, claim)
 
 
 def _tidied(field: str, recase: Callable[[str], Column], pattern: str) -> Column:
@@ -96,7 +145,7 @@ def _tidied(field: str, recase: Callable[[str], Column], pattern: str) -> Column
 def _age_from_birth_date(audit_date: date) -> Column:
     age = completed_years(F.col("date_of_birth"), F.lit(audit_date))
     wrong = F.isnull("age") | contradictions(audit_date)["age_mismatch"]
-    return F.when(wrong & age.between(LEGAL_AGE, _OLDEST_AGE), age)
+    return F.when(wrong & age.between(*_BELIEVABLE_AGES), age)
 
 
 def _salary_times(factor: float) -> Column:

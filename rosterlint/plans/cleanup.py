@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlint.hr import repairs
+from rosterlint.jobs.repair import repair_employees
 from rosterlint.plans import sql_fragments as sql
-from rosterlint.plans.common import AUDIT_DATE, audited_records, employees, records
+from rosterlint.plans.common import AUDIT_DATE, employees, output_or_scratch, records
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ QUALIFY spelling <> usual_spelling"""
 
 def best_record_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offices' records with one row per id: of several, the one with the lowest risk score."""
-    return repairs.best_record_per_id(audited_records(spark, data_dir))
+    return repairs.best_record_per_id(records(spark, data_dir))
 
 
 BEST_RECORD_PER_ID_SQL = f"""
@@ -44,3 +45,14 @@ def repair_suggestions(
 ) -> DataFrame:
     """Corrections that follow from the data: spellings, padding, stale ages and salary slips."""
     return repairs.repair_suggestions(employees(spark, data_dir), audit_date)
+
+
+def record_repair_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_folder: str | None = None,
+    audit_date: date = AUDIT_DATE,
+) -> DataFrame:
+    """Publish the employees with the safe repairs applied; return them scored before and after."""
+    folder = output_or_scratch(spark, output_folder)
+    return repair_employees(employees(spark, data_dir), folder, audit_date).employees

@@ -244,4 +244,5 @@ def test_repairs_undo_planted_slips_and_leave_the_rest_alone(spark):
     spoiled = [employee(901 + at, **{slip[0]: slip[1]}) for at, slip in enumerate(slips)]
     staff = frame(spark, ordinary_staff(200) + hopeless + spoiled)
     expected = [(employee_id(901 + at), slip[0], *slip[2:]) for at, slip in enumerate(slips)]
-    assert_same_rows(repairs.repair_suggestions(staff, AUDIT_DATE).drop("field_value"), expected)
+    suggestions = repairs.repair_suggestions(staff, AUDIT_DATE)
+    assert_same_rows(suggestions.drop("field_value", "needs_review"), expected)
