@@ -10,14 +10,17 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlint.hr.identity import duplicate_email_groups, duplicate_email_parts
 from rosterlint.jobs.database import AuditDatabase
 from rosterlint.jobs.exports import export_synthetic_employees
 from rosterlint.jobs.landing import land_export
+from rosterlint.jobs.repair import repair_employees
 from rosterlint.jobs.report import audit_export
 from rosterlint.plans.registry import named_queries
+from rosterlint.schema import CHANGE_SCHEMA
 from rosterlint.session import build_session
-from rosterlint.sources.datasets import FILE_FORMATS, write_dataset
-from rosterlint.sources.lines import SOURCE_FORMATS
+from rosterlint.sources.datasets import FILE_FORMATS, read_dataset, write_dataset
+from rosterlint.sources.delivery import SOURCE_FORMATS
 from rosterlint.sources.releases import Releases
 from rosterlint.sources.tables import read_table, stream_table
 from rosterlint.streaming import dashboard, ingest, monitoring, shared_emails
@@ -55,21 +58,41 @@ def _report(arguments: Namespace) -> dict:
 def _database(arguments: Namespace) -> dict:
     """Load a CSV export into the audit database, store the results and run the audit queries."""
     database = AuditDatabase(build_session(), arguments.database, arguments.output)
-    manifest = database.audit_export(arguments.source, arguments.date, arguments.source_format)
+    listing = duplicate_email_parts if arguments.email_parts else duplicate_email_groups
+    manifest = database.audit_export(
+        arguments.source, arguments.date, arguments.source_format, listing
+    )
     return {"folder": database.latest_audit(), **dict(manifest.collect())}
 
 
+def _refresh(arguments: Namespace) -> dict:
+    """Apply one batch of changes to the audit database's employees and results."""
+    spark = build_session()
+    database = AuditDatabase(spark, arguments.database, arguments.output)
+    database.refresh(read_dataset(spark, arguments.changes, CHANGE_SCHEMA), arguments.run_time)
+    actions = database.results().groupBy("action").count()
+    return {"folder": database.latest_audit(), **dict(actions.collect())}
+
+
+def _repair(arguments: Namespace) -> dict:
+    """Publish the employees with the safe repairs applied, a change log and a review queue."""
+    employees = read_table(build_session(), arguments.tables, "hr_employees")
+    repair = repair_employees(employees, arguments.output, arguments.date)
+    return {"folder": repair.folder, **repair.summaries}
+
+
 def _generate(arguments: Namespace) -> dict:
     """Write a CSV export of invented employees with known defects."""
     export, counts = export_synthetic_employees(
-        build_session(), arguments.rows, arguments.seed, arguments.output
+        build_session(), arguments.rows, arguments.seed, arguments.output, arguments.position
     )
     return {"folder": export.location, **counts}
 
 
 def _land(arguments: Namespace) -> dict:
     """Turn a CSV export into a folder of tables for the named queries."""
-    return {"folder": land_export(build_session(), arguments.source, arguments.output)}
+    source, output = arguments.source, arguments.output
+    return {"folder": land_export(build_session(), source, output, arguments.source_format)}
 
 
 def _list(_: Namespace) -> None:
@@ -124,7 +147,7 @@ def _start_streams(spark: SparkSession, arguments: Namespace) -> Iterator[Stream
     source = "hr_export_lines" if job == "ingest" else "hr_changes"
     arriving = stream_table(spark, tables, source, arguments.files_per_batch)
     if job in _WATCHERS:
-        yield _WATCHERS[job](arriving, folder, every, arguments.remember)
+        yield _WATCHERS[job](arriving, folder, every)
     elif job in _FOLLOWERS:
         yield _FOLLOWERS[job](read_table(spark, tables, "hr_employees"), arriving, folder, every)
     else:
@@ -134,11 +157,16 @@ def _start_streams(spark: SparkSession, arguments: Namespace) -> Iterator[Stream
 
 _ARGUMENTS = {
     "source": {"help": "CSV file, folder or glob"},
+    "changes": {"help": "Parquet file or folder with one batch of the change feed"},
     "tables": {"help": "folder of the input tables"},
     "output": {"help": "folder in which the job publishes"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see `list`"},
     "job": {"choices": ["ingest", *_WATCHERS, *_FOLLOWERS]},
-    "--source-format": {"choices": SOURCE_FORMATS, "default": "csv", "help": "lines: once landed"},
+    "--source-format": {
+        "choices": SOURCE_FORMATS,
+        "default": "csv",
+        "help": "csv: columns by header; positional: a record per line; lines: once landed",
+    },
     "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of the written tables"},
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "audit date (today)"},
     "--database": {"default": "employee_audit", "help": "name in the catalog"},
@@ -148,16 +176,26 @@ _ARGUMENTS = {
     "--store": {"help": "where a query that stores tables keeps them for good"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int},
-    "--remember": {"help": "how long a change id is known, such as '30 days'"},
+    "--run-time": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "(now)"},
+    "--email-parts": {"action": "store_true", "help": "list the holders of an email in parts"},
+    "--position": {
+        "nargs": 2,
+        "action": "append",
+        "required": True,
+        "metavar": ("DEPARTMENT", "ROLE"),
+        "help": "a position to draw from; repeat it for each",
+    },
 }
 _COMMANDS = {
     "report": (_report, "source output --source-format --format --date"),
-    "database": (_database, "source output --source-format --database --date"),
-    "generate": (_generate, "output --rows --seed"),
-    "land": (_land, "source output"),
+    "database": (_database, "source output --source-format --database --date --email-parts"),
+    "refresh": (_refresh, "changes output --database --run-time"),
+    "repair": (_repair, "tables output --date"),
+    "generate": (_generate, "output --position --rows --seed"),
+    "land": (_land, "source output --source-format"),
     "list": (_list, ""),
     "query": (_query, "name tables --output --format --date --store --database"),
-    "stream": (_stream, "job tables output --every --files-per-batch --remember"),
+    "stream": (_stream, "job tables output --every --files-per-batch"),
 }
 
 

@@ -10,7 +10,7 @@ from rosterlint.plans.registry import named_queries
 from rosterlint.plans.streams import STREAM_DUPLICATE_EMAILS_SQL, STREAM_EXPORT_INGEST_SQL
 from rosterlint.streaming.ingest import read_file_tally
 from rosterlint.streaming.shared_emails import read_shared_emails
-from tests.builders import HEADER, csv_line, employee
+from tests.builders import HEADER, change, csv_line, employee, write_tables
 from tests.compare import assert_matches_sql
 
 
@@ -24,7 +24,7 @@ def run(spark, capsys):
 
 
 def test_a_generated_export_can_be_reported_on_and_loaded(run, tmp_path):
-    export = run("generate", tmp_path / "export", "--rows", 300)
+    export = run("generate", tmp_path / "export", "--rows", 300, "--position", "Sales", "Clerk")
     report = run("report", export["folder"], tmp_path / "report", "--format", "csv")
     database = run("database", export["folder"], tmp_path / "database", "--database", "trial")
     assert export["rows"] == report["total_employees"] == database["employees"] == 300
@@ -32,6 +32,22 @@ def test_a_generated_export_can_be_reported_on_and_loaded(run, tmp_path):
     assert export["bad_salaries"] == report["high_risk"]
 
 
+def test_a_loaded_database_can_be_refreshed_and_a_table_repaired(run, tmp_path):
+    (tmp_path / "office.csv").write_text("\n".join([HEADER, csv_line(employee(1))]))
+    database = (tmp_path / "database", "--database", "refreshed")
+    loaded = run("database", tmp_path / "*.csv", *database, "--email-parts")
+    assert loaded["duplicate_email_parts"] == 0
+    tables = write_tables(
+        tmp_path / "tables",
+        hr_changes=[change(1, 2, "2025-02-01", "insert")],
+        hr_employees=[employee(1, email=" pat@example.com")],
+    )
+    refreshed = run("refresh", f"{tables}/hr_changes.parquet", *database)
+    assert (refreshed["inserted"], refreshed["unchanged"]) == (1, 1)
+    repaired = run("repair", tables, tmp_path / "repair", "--date", "2025-01-01")
+    assert (repaired["before"]["clean_records"], repaired["after"]["clean_records"]) == (0, 1)
+
+
 def test_named_queries_run_on_a_landed_export(run, tmp_path):
     lines = [HEADER, csv_line(employee(1, age=15)), csv_line(employee(1)), '"unclosed']
     (tmp_path / "office.csv").write_text("\n".join(lines))
