@@ -54,7 +54,8 @@ def find_near_copies(
     other rows linked directly. Leaving that count out allows wider cores, and is faster.
 
     A null or wordless text links to nothing. Nor does a row without an id, whose component is null.
-    Rows that share an id are in one component. Other columns are ignored.
+    Rows that share an id are in one component. Other columns are ignored, and an empty table gives
+    an empty one. Shingles are compared by 64-bit hashes.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be in (0, 1].")

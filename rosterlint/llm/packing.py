@@ -87,7 +87,8 @@ def cut_pieces(
     """`(doc_id, start, length, doc_tokens, ids)`: each row's tokens, then `end_id`, in pieces.
 
     `tokenizer` is a file of the `tokenizers` library. A null or empty text is `end_id` alone. Rows
-    with a null or repeated id are cut like any other. Other columns are ignored.
+    with a null or repeated id are cut like any other. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     cut = partial(
         _cut_slice, definition=read_vocabulary(tokenizer), end_id=end_id, longest=sequence_length

@@ -83,7 +83,7 @@ def format_preferences(
     Equal conversations are all prompt, and one that lacks a side has no prompt. A null text is
     empty, a null role is `unknown`, and a null `conv_id` is one more conversation. Repeated rows
     count once. A null turn number comes first, and ties go by role, then text. Other columns are
-    ignored.
+    ignored, and empty tables give no pairs.
     """
     turns = _tidy(chosen, "chosen").union(_tidy(rejected, "rejected"))
     sides = [

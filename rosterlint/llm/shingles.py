@@ -25,6 +25,8 @@ from rosterlint.llm.frames import count_buckets
 from rosterlint.llm.rtree import count_vectors
 from rosterlint.llm.tasks import Batches, map_groups, ship_library
 from rosterlint.llm.words import Words, bucket_of
+from rosterlint.operators.materialize import stage
+from rosterlint.operators.skew import find_hot_keys
 
 POINT_GROUPS = 64
 
@@ -44,11 +46,12 @@ def profile_documents(
     """
     ship_library(docs.sparkSession)
     shards = count_buckets(docs, shard_bytes)
-    sharded = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"),
-        F.col("doc_id").cast("long"),
-        "text",
-    ).groupBy("shard")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    if find_hot_keys(texts, ["doc_id"]) is not None:
+        # A flood of identical rows would fill one shard. Stored numbers tell them apart for good.
+        texts = stage(texts.withColumn("number", F.monotonically_increasing_id()))
+    shard_of_row = F.pmod(F.xxhash64(*texts.columns), F.lit(shards))
+    sharded = texts.select(shard_of_row.alias("shard"), "doc_id", "text").groupBy("shard")
 
     def ask(shard: pa.Table) -> pa.Table:
         return _ask_frequencies(shard, shingle_words, shards)

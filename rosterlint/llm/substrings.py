@@ -51,7 +51,8 @@ def remove_repeated_passages(
                         with one earlier document that holds the run's beginning
 
     A null text stays null and has no words. Repeats within a text stay, and so do those between
-    rows of one id. A row without an id is neither earlier nor later than any other.
+    rows of one id. A row without an id is neither earlier nor later than any other. An empty table
+    gives an empty one.
 
     A word is cut only after the words themselves were compared. The index goes by hashes, so a few
     windows in a billion are hidden by another; a neighbouring window normally leads to their block.

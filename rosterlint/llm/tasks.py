@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlint.llm.arrays import run_bounds, text_slices
-from rosterlint.sources.filesystem import resolve
+from rosterlint.sources.filesystem import write_file
 from rosterlint.sources.scratch import scratch_path
 
 Batches = Iterable[pa.RecordBatch]
@@ -36,10 +36,7 @@ def ship_library(spark: SparkSession) -> None:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
         location = scratch_path(spark, "library") + ".zip"
-        file_system, path = resolve(spark, location)
-        stream = file_system.create(path)
-        stream.write(content.getvalue())
-        stream.close()
+        write_file(spark, location, content.getvalue())
         spark.sparkContext.addPyFile(location)
         _supplied_contexts.add(spark.sparkContext)
 

@@ -10,6 +10,7 @@ import pytest
 from rosterlint.llm.near_copies import drop_near_copies, find_near_copies
 from rosterlint.llm.queries import near_copy_groups, read_documents
 from rosterlint.llm.rtree import RTree, count_vectors
+from rosterlint.llm.shingles import profile_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, fold, odd_rows, prose, split
 
@@ -74,6 +75,13 @@ def test_the_threshold_itself_links(spark):
     assert_same_rows(found, [(1, 10, 1, 1), (2, 9, 1, 1), (3, 10, 3, 0)])
 
 
+def test_a_flood_of_identical_rows_is_spread_over_the_shards(spark):
+    flood = spark.range(40_000).selectExpr("7L AS doc_id", "'one and the same text' AS text")
+    profiles = profile_documents(flood, 3, Fraction(9, 10), shard_bytes=10_000)
+    assert "number" in profiles._jdf.queryExecution().optimizedPlan().toString()
+    assert profiles.groupBy("doc_id", "n_shingles").count().collect() == [(7, 3, 40_000)]
+
+
 def test_odd_rows(odd_docs):
     assert_same_rows(find_near_copies(odd_docs, 3, 0.9), brute_force(odd_rows(), 3, 90))
 
