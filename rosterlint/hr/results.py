@@ -102,7 +102,7 @@ def department_risk(employees: DataFrame, results: DataFrame | None = None) -> D
 
     Stored results are matched by id. Without them, the employees are audited in place.
     """
-    scored = audit(employees) if results is None else employees.join(results, "employee_id")
+    scored = audit(employees) if results is None else _with_results(employees, results)
     ranking = (F.desc("high_risk"), F.desc("avg_risk_score"), "department")
     return department_figures(with_tallies(scored, F.lit(1))).orderBy(*ranking)
 
@@ -146,10 +146,14 @@ def top_risk_records(
     if results is None:
         high = audit_high_risk(employees)
     else:
-        high = employees.join(results.where(at_level(HIGH)), "employee_id")
+        high = _with_results(employees, results.where(at_level(HIGH)))
     person = ("employee_id", "full_name", "department", "age", "salary")
     return (
         high.select(*person, *SCORE_COLUMNS, issues_detail())
         .orderBy(F.desc("risk_score"), "employee_id")
         .limit(count)
     )
+
+
+def _with_results(employees: DataFrame, results: DataFrame) -> DataFrame:
+    return employees.join(results.drop(*COMPARED_COLUMNS), "employee_id")

@@ -177,7 +177,7 @@ def _store_employee_queries(
 def _store_result_queries(employees: DataFrame, today: date, release: str) -> dict[str, DataFrame]:
     """The audit results, and the three queries that read them."""
     audited = results.first_results(employees, datetime.combine(today, time(), UTC))
-    scores = write_dataset(audited, f"{release}/results").drop(*COMPARED_COLUMNS)
+    scores = write_dataset(audited, f"{release}/results")
     queries = {
         "risk_distribution": results.risk_distribution(scores),
         "department_risk": results.department_risk(employees, scores),

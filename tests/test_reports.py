@@ -7,6 +7,7 @@ import pytest
 from rosterlint import audit
 from rosterlint.hr import profiles, reports, results, salaries
 from rosterlint.plans.registry import named_queries
+from rosterlint.plans.employees import RUN_TIME
 from tests.builders import employee, frame
 from tests.compare import assert_same_rows
 
@@ -95,6 +96,6 @@ def test_stored_results_are_matched_by_id(spark, query):
     staff = [employee(number, age=10 + number, salary=-number) for number in range(1, 15)]
     employees = frame(spark, staff)
     left_since = employee(0, age=1, salary=-1, email=None)
-    stored = results.as_results(audit(frame(spark, [left_since, *reversed(staff)])))
+    stored = results.first_results(frame(spark, [left_since, *reversed(staff)]), RUN_TIME)
     hired_since = frame(spark, [employee(99, age=1, salary=-1)])
     assert query(employees.union(hired_since), stored).collect() == query(employees).collect()
