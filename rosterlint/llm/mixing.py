@@ -62,16 +62,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe, block_documents: int = BLOCK_DOCUM
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows, unchanged, each as often as `plan_mix` takes it."""
-    identity = F.struct("doc_id", "row_hash").alias("identity")
+    # Two plain numbers name a row, so that the join can reuse the shuffle that merges repeats.
+    identity, id_hash = ["id_hash", "row_hash"], F.xxhash64("doc_id").alias("id_hash")
     taken = (
         _draw(docs, recipe, BLOCK_DOCUMENTS)
         .where("copies > 0")
-        .groupBy(identity)
+        .groupBy(id_hash, "row_hash")
         .agg(F.sum("copies").alias("copies"))
     )
-    rows = docs.select(whole_row(), "doc_id", row_hash(docs).alias("row_hash"))
-    distinct = rows.select(identity, "document").dropDuplicates(["identity"])
-    return repeat_rows(distinct.join(taken, "identity"), "copies", "copy").select("document.*")
+    rows = docs.select(whole_row(), id_hash, row_hash(docs).alias("row_hash"))
+    counted = rows.dropDuplicates(identity).join(taken, identity)
+    return repeat_rows(counted, "copies", "copy").select("document.*")
 
 
 def _draw(docs: DataFrame, recipe: Recipe, block_documents: int) -> DataFrame:
