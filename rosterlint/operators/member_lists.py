@@ -16,7 +16,7 @@ def list_members(
 ) -> DataFrame:
     """One `(key, size, members)` per repeated key, with its members in ascending order.
 
-    A large group is sorted and joined in parts by many tasks, and only finished parts are put end
+    A large group is sorted and joined in slices by many tasks, and only finished pieces are put end
     to end. The lists are measured first, and one that no value could hold raises an error.
     """
     too_long = f"member_bytes + {len(separator.encode())} * (size - 1) > {max_bytes}"
@@ -26,12 +26,13 @@ def list_members(
             f"The {member} values of some {key} take over {max_bytes:,} bytes, which one value "
             "cannot hold. Ask for the lists in parts instead."
         )
-    small, parts = _join_parts(rows, groups, key, member, separator, SMALL_GROUP_ROWS)
-    if parts is None:
-        return small.drop("part")
-    in_order = F.sort_array(F.collect_list(F.struct("part", "members")))["members"]
-    large = parts.groupBy(key, "size").agg(F.array_join(in_order, separator).alias("members"))
-    return small.drop("part").unionByName(large)
+    small, sliced = _split_by_size(rows, groups, key, member, SMALL_GROUP_ROWS)
+    lists = small.groupBy(key, "size").agg(_joined(member, separator))
+    if sliced is None:
+        return lists
+    pieces = sliced.groupBy(key, "size", SLICE).agg(_joined(member, separator))
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "members")))["members"]
+    return lists.union(pieces.groupBy(key, "size").agg(F.array_join(in_order, separator)))
 
 
 def list_members_in_parts(
@@ -39,8 +40,19 @@ def list_members_in_parts(
 ) -> DataFrame:
     """`(key, size, part, members)`: parts count from 1, and all but the last hold `part_size`."""
     groups = _measure_groups(rows, key, member, part_size)
-    small, parts = _join_parts(rows, groups, key, member, separator, part_size)
-    return small if parts is None else small.unionByName(parts)
+    small, sliced = _split_by_size(rows, groups, key, member, part_size)
+    parted = small.withColumn("part", F.lit(1).cast("long"))
+    if sliced is not None:
+        before = F.sum("count").over(Window.partitionBy(key).orderBy(SLICE)) - F.col("count")
+        offsets = sliced.groupBy(key, SLICE).count().select(key, SLICE, before.alias("before"))
+        within = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(member))
+        part = F.ceil((F.col("before") + within) / part_size)
+        parted = parted.union(lookup(sliced, offsets, [key, SLICE]).select(*small.columns, part))
+    return parted.groupBy(key, "size", "part").agg(_joined(member, separator))
+
+
+def _joined(member: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(member)), separator).alias("members")
 
 
 def _measure_groups(
@@ -52,23 +64,12 @@ def _measure_groups(
     return materialize(sizes.where("size > 1"), {"large": f"size > {part_size}", **counts})
 
 
-def _join_parts(
-    rows: DataFrame, groups: Materialized, key: str, member: str, separator: str, part_size: int
+def _split_by_size(
+    rows: DataFrame, groups: Materialized, key: str, member: str, part_size: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The groups that are a single part, and the parts of the others if there are any."""
-
-    def joined(members: DataFrame, part: Column) -> DataFrame:
-        text = F.array_join(F.sort_array(F.collect_list(member)), separator).alias("members")
-        return members.withColumn("part", part.cast("long")).groupBy(key, "size", "part").agg(text)
-
+    """The members of small groups, and those of large ones in ordered slices if there are any."""
     listed = lookup(rows.select(key, member), groups.select(key, "size"), [key], "inner")
     if not groups.counts["large"]:
-        return joined(listed, F.lit(1)), None
-
+        return listed, None
     listed, is_large = checkpoint(listed), F.col("size") > part_size
-    sliced = slice_in_order(listed.where(is_large), key, [member])
-    before = F.sum("count").over(Window.partitionBy(key).orderBy(SLICE)) - F.col("count")
-    offsets = sliced.groupBy(key, SLICE).count().select(key, SLICE, before.alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(key, SLICE).orderBy(member))
-    parts = joined(lookup(sliced, offsets, [key, SLICE]), F.ceil(place / part_size))
-    return joined(listed.where(~is_large), F.lit(1)), parts
+    return listed.where(~is_large), slice_in_order(listed.where(is_large), key, [member])
