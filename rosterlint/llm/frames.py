@@ -42,12 +42,13 @@ def count_buckets(docs: DataFrame, bucket_bytes: int) -> int:
 def stage_and_release(frame: DataFrame) -> DataFrame:
     """`stage` the rows and have Spark free their shuffle files at once, not at some later time."""
     settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES).lower() == "true":
+        return stage(frame)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return stage(frame)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
