@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlint.llm.frames import row_hash, stage_and_release, whole_row
+from rosterlint.llm.routing import MAX_FANOUT
 from rosterlint.llm.rtree import linked_pairs, may_link
 from rosterlint.llm.shingles import POINT_GROUPS, profile_documents
 from rosterlint.llm.tasks import Batches, map_batches
@@ -45,6 +46,7 @@ def find_near_copies(
     count_links: bool = True,
     page_sets: int = PAGE_SETS,
     shard_bytes: int = SHARD_BYTES,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """`(doc_id, n_shingles, component_id, n_links)` for every row.
 
@@ -60,7 +62,7 @@ def find_near_copies(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be in (0, 1].")
     limit = Fraction(threshold).limit_denominator(10**6)
-    profiles = profile_documents(docs, shingle_words, limit, shard_bytes)
+    profiles = profile_documents(docs, shingle_words, limit, shard_bytes, max_fanout)
     profiles = stage_and_release(profiles.withColumn("row", F.monotonically_increasing_id()))
     sets = _distinct_sets(profiles)
     # Jaccard distance is a metric, so sets within half the limit of one anchor all link.

@@ -6,7 +6,8 @@ prefix occurs nowhere else has no partner, which settles most of a corpus at onc
 
 Frequencies are gathered without a row per shingle. The corpus is dealt into shards. Each shard
 sends its distinct shingles, packed and counted, to buckets; a bucket answers with one byte for each
-of them, in the same order. So even the commonest shingle arrives only once per shard.
+of them, in the same order. Where the route has several hops, a bucket on the way merges what it is
+asked and asks the next ones in turn. So even the commonest shingle arrives only once per sender.
 """
 
 from fractions import Fraction
@@ -22,20 +23,27 @@ from xxhash import xxh3_128_digest
 
 from rosterlint.llm.arrays import bounds_of, pack, run_bounds, run_sums, text_bytes, unpack
 from rosterlint.llm.frames import count_buckets
+from rosterlint.llm.routing import MAX_FANOUT, Hop
 from rosterlint.llm.rtree import count_vectors
 from rosterlint.llm.tasks import Batches, map_groups, ship_library
-from rosterlint.llm.words import Words, bucket_of
+from rosterlint.llm.words import Words
 from rosterlint.operators.materialize import stage
 from rosterlint.operators.skew import find_hot_keys
 
 POINT_GROUPS = 64
 
+_QUESTIONS = "asker long, bucket long, keys binary, counts binary"
+_ANSWERS = "asker long, bucket long, ranks binary"
 _PROFILE = """doc_id long, n_shingles long, set_key binary,
               prefix array<long>, point array<int>, shingles array<long>"""
 
 
 def profile_documents(
-    docs: DataFrame, shingle_words: int, threshold: Fraction, shard_bytes: int
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: Fraction,
+    shard_bytes: int,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """`doc_id` and `n_shingles` for every row; for those that may have a partner also:
 
@@ -46,6 +54,7 @@ def profile_documents(
     """
     ship_library(docs.sparkSession)
     shards = count_buckets(docs, shard_bytes)
+    hop = Hop.first(shards, max_fanout)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     if find_hot_keys(texts, ["doc_id"]) is not None:
         # A flood of identical rows would fill one shard. Stored numbers tell them apart for good.
@@ -54,13 +63,13 @@ def profile_documents(
     sharded = texts.select(shard_of_row.alias("shard"), "doc_id", "text").groupBy("shard")
 
     def ask(shard: pa.Table) -> pa.Table:
-        return _ask_frequencies(shard, shingle_words, shards)
+        shingles, counts = np.unique(_shingle_sets(shard, shingle_words)[0], return_counts=True)
+        return _ask(shard["shard"][0].as_py(), shingles, counts, hop)
 
     def profile(shard: pa.Table, answers: pa.Table) -> pa.Table:
         return _profile_shard(shard, answers, shingle_words, threshold)
 
-    questions = sharded.applyInArrow(ask, "asker long, bucket long, keys binary, counts binary")
-    answers = map_groups(questions, "bucket", _answer, "asker long, bucket long, ranks binary")
+    answers = _gather_answers(sharded.applyInArrow(ask, _QUESTIONS), hop)
     return sharded.cogroup(answers.groupBy("asker")).applyInArrow(profile, _PROFILE)
 
 
@@ -76,21 +85,52 @@ def _shingle_sets(shard: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new[:-1]], bounds_of(is_new[:-1])[bounds]
 
 
-def _ask_frequencies(shard: pa.Table, width: int, buckets: int) -> pa.Table:
-    """Shortened keys can only make a shingle seem commoner, and any order gives exact results."""
-    shingles, counts = np.unique(_shingle_sets(shard, width)[0], return_counts=True)
-    bucket = bucket_of(shingles, buckets)
-    runs = run_bounds(bucket)
+def _ask(asker: int, shingles: np.ndarray, counts: np.ndarray, hop: Hop) -> pa.Table:
+    """Sorted distinct shingles by bucket, shortened on the last hop.
+
+    Shortened keys can only make a shingle seem commoner, and any order gives exact results.
+    """
+    digits = hop.digits(shingles)
+    runs = run_bounds(digits)
     return pa.table(
         {
-            "asker": pa.repeat(shard["shard"][0], len(runs) - 1),
-            "bucket": bucket[runs[:-1]].astype(np.int64),
-            "keys": pack(shingles.astype(np.uint32), runs),
+            "asker": np.full(len(runs) - 1, asker, np.int64),
+            "bucket": hop.buckets(asker, digits[runs[:-1]]),
+            "keys": pack(shingles.astype(np.uint32) if hop.is_last else shingles, runs),
             "counts": pack(np.minimum(counts, 255).astype(np.uint8), runs),
         }
     )
 
 
+def _gather_answers(questions: DataFrame, hop: Hop) -> DataFrame:
+    """A row of answers for each row of questions that was sent on this hop."""
+    if hop.is_last:
+        return map_groups(questions, "bucket", _answer, _ANSWERS)
+
+    def ask_onward(asked: pa.Table) -> pa.Table:
+        shingles, which = np.unique(unpack(asked["keys"], np.uint64)[0], return_inverse=True)
+        counts = np.bincount(which, unpack(asked["counts"], np.uint8)[0])
+        return _ask(asked["bucket"][0].as_py(), shingles, counts, hop.onward())
+
+    relays = questions.groupBy("bucket")
+    replies = _gather_answers(relays.applyInArrow(ask_onward, _QUESTIONS), hop.onward())
+    return relays.cogroup(replies.groupBy("asker")).applyInArrow(_pass_back, _ANSWERS)
+
+
+def _pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+    shingles, bounds = unpack(asked["keys"], np.uint64)
+    ranks = pack(_ranks_of(shingles, replies), bounds)
+    return asked.select(["asker", "bucket"]).append_column("ranks", ranks)
+
+
+def _ranks_of(shingles: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Each shingle's rank, from the answers about the sorted distinct ones."""
+    distinct_ranks, _ = unpack(answers.sort_by("bucket")["ranks"], np.uint8)
+    order, ranks = np.argsort(shingles), np.empty(len(shingles), np.uint8)
+    ranks[order] = np.repeat(distinct_ranks, np.diff(run_bounds(shingles[order])))
+    return ranks
+
+
 def _answer(_: int, batches: Batches) -> Batches:
     """Each key's frequency on a logarithmic scale, on which 0 means that one row holds it."""
     asked = pa.Table.from_batches(batches)
@@ -107,10 +147,7 @@ def _answer(_: int, batches: Batches) -> Batches:
 
 def _profile_shard(shard: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     shingles, bounds = _shingle_sets(shard, width)
-    distinct_ranks, _ = unpack(answers.sort_by("bucket")["ranks"], np.uint8)
-    order, ranks = np.argsort(shingles), np.empty(len(shingles), np.uint8)
-    ranks[order] = np.repeat(distinct_ranks, np.diff(run_bounds(shingles[order])))
-
+    ranks = _ranks_of(shingles, answers)
     sizes, n_unique = np.diff(bounds), run_sums(ranks == 0, bounds)
     slack = 1 - threshold
     prefix_sizes = np.minimum(sizes * slack.numerator // slack.denominator + 1, sizes)

@@ -4,8 +4,9 @@ Every document is cut into overlapping blocks, and every window of words is inde
 of its earliest holder. A document is sent just those blocks that the index names for its windows,
 and is factored greedily against their words. Factors of a window's length or more are duplicates.
 
-Each slice of the input settles its own repeats and indexes a window only once. So a passage that
-a third of the corpus shares makes neither a hot key in the index nor a hot block.
+Each slice of the input settles its own repeats and indexes a window only once, and so does every
+bucket on a window's route. So a passage that a third of the corpus shares makes neither a hot key
+in the index nor a hot block.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,11 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from rosterlint.llm.arrays import pack, positions_in_runs, run_bounds, text_bytes, unpack
 from rosterlint.llm.frames import count_buckets, stage_and_release, unused_name
+from rosterlint.llm.routing import MAX_FANOUT, Hop
 from rosterlint.llm.tasks import Batches, map_groups, map_slices, text_function
-from rosterlint.llm.words import Words, bucket_of
+from rosterlint.llm.words import Words
 
 BUCKET_BYTES = 8 * 1024 * 1024
 
@@ -29,6 +32,10 @@ _BLOCK_WINDOWS = 64
 # more blocks than that the numbers wrap around, and all blocks of one number are fetched together.
 _BLOCK_BITS = 16
 _BLOCK_NUMBERS = 1 << _BLOCK_BITS
+# The hash's first bits give way to that number. Until they have chosen the last bucket, they travel
+# apart as `heads`.
+_ENTRY_HASH_BITS = 64 - _BLOCK_BITS
+_ENTRIES = "sender long, bucket long, entries binary, heads binary, holders binary, links binary"
 
 _LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("block", "<i4")])
 _PARSED = """struct<text: string, n_words: long, n_removed: long,
@@ -39,7 +46,10 @@ Span = tuple[int, int, int]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 13, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    window_words: int = 13,
+    bucket_bytes: int = BUCKET_BYTES,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """Cut out of each `text` the words in a window that a smaller `doc_id` also holds.
 
@@ -60,7 +70,8 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    links = _link_to_earlier_blocks(texts, window_words, count_buckets(texts, bucket_bytes))
+    hop = Hop.first(count_buckets(texts, bucket_bytes), max_fanout)
+    links = _link_to_earlier_blocks(texts, window_words, hop)
     owner, blocks, parsed = (unused_name(docs, name) for name in ("owner", "blocks", "parsed"))
     references = _fetch_blocks(texts, stage_and_release(links), window_words).toDF(owner, blocks)
     parse = text_function(docs.sparkSession, partial(_parse, width=window_words), _PARSED)
@@ -99,46 +110,77 @@ def _windows(words: list, width: int) -> Iterator[tuple]:
     return zip(*(words[offset:] for offset in range(width)))
 
 
-def _link_to_earlier_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """`(doc_id, source_id, block)`: blocks that together hold all a document's repeated windows."""
-    entries = map_slices(
-        texts.where("doc_id IS NOT NULL"),
-        partial(_index_slice, width=width, buckets=buckets),
-        "bucket long, entries binary, holders binary, links binary",
-    )
+def _link_to_earlier_blocks(texts: DataFrame, width: int, hop: Hop) -> DataFrame:
+    """`(doc_id, source_id, block)`: blocks that together hold all a document's repeated windows.
+
+    A bucket hears its senders in order, so a retried task sends on just what the lost one did.
+    """
+    index = partial(_index_slice, width=width, hop=hop)
+    entries = map_slices(texts.where("doc_id IS NOT NULL"), index, _ENTRIES)
+    while not hop.is_last:
+        hop = hop.onward()
+        entries = map_groups(entries, "bucket", partial(_relay, hop=hop), _ENTRIES, ["sender"])
     schema = "doc_id long, source_id long, block int"
-    return map_groups(entries, "bucket", _link_bucket, schema).distinct()
+    return map_groups(entries, "bucket", _link_bucket, schema, ["sender"]).distinct()
 
 
-def _index_slice(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """The slice's distinct windows by bucket. The links that it settles by itself ride along."""
+def _index_slice(batch: pa.RecordBatch, width: int, hop: Hop) -> pa.RecordBatch:
     windows, bounds = Words(text_bytes(batch["text"])).windows(width)
-    holders = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
+    doc_ids = batch["doc_id"].to_numpy()
     blocks = (positions_in_runs(bounds) // _BLOCK_WINDOWS & _BLOCK_NUMBERS - 1).view(np.uint64)
-    entries, bucket = windows << _BLOCK_BITS | blocks, bucket_of(windows, buckets)
+    sender = xxh3_64_intdigest(doc_ids.tobytes(), seed=int(windows.sum())) >> 1
+    holders = np.repeat(doc_ids, np.diff(bounds))
+    return _send(sender, windows, blocks, holders, np.empty(0, _LINK), hop)
 
+
+def _relay(sender: int, batches: Batches, hop: Hop) -> Batches:
+    bucket = pa.Table.from_batches(batches)
+    entries, holders, settled = _received(bucket)
+    heads, _ = unpack(bucket["heads"], np.uint16)
+    windows = heads.astype(np.uint64) << _ENTRY_HASH_BITS | entries >> _BLOCK_BITS
+    yield _send(sender, windows, entries % _BLOCK_NUMBERS, holders, settled, hop)
+
+
+def _send(
+    sender: int,
+    windows: np.ndarray,
+    blocks: np.ndarray,
+    holders: np.ndarray,
+    settled: np.ndarray,
+    hop: Hop,
+) -> pa.RecordBatch:
+    """The distinct windows by bucket. The links that are settled so far ride along."""
+    entries, digits = windows << _BLOCK_BITS | blocks, hop.digits(windows)
     repeats, earliest = _find_repeats(windows, holders)
     indexed = np.delete(np.arange(len(windows)), repeats)
-    indexed = indexed[np.argsort(bucket[indexed], kind="stable")]
-    runs = run_bounds(bucket[indexed])
+    indexed = indexed[np.argsort(digits[indexed], kind="stable")]
+    runs = run_bounds(digits[indexed])
+    heads = pa.nulls(len(runs) - 1, pa.binary())
+    if not hop.is_last:
+        heads = pack((windows[indexed] >> _ENTRY_HASH_BITS).astype(np.uint16), runs)
+
     in_text_order = np.argsort(repeats)
-    links = _links(entries, holders, repeats[in_text_order], earliest[in_text_order])
-    links = links[run_bounds(links)[:-1]]
+    found = _links(entries, holders, repeats[in_text_order], earliest[in_text_order])
+    links = np.concatenate([settled, found[run_bounds(found)[:-1]]])
     return pa.record_batch(
         {
-            "bucket": bucket[indexed[runs[:-1]]].astype(np.int64),
+            "sender": np.full(len(runs) - 1, sender, np.int64),
+            "bucket": hop.buckets(sender, digits[indexed[runs[:-1]]]),
             "entries": pack(entries[indexed], runs),
+            "heads": heads,
             "holders": pack(holders[indexed], runs),
             "links": pack(links, np.linspace(0, len(links), len(runs), dtype=np.int64)),
         }
     )
 
 
+def _received(bucket: pa.Table) -> list[np.ndarray]:
+    kinds = {"entries": np.uint64, "holders": np.int64, "links": _LINK}
+    return [unpack(bucket[name], kind)[0] for name, kind in kinds.items()]
+
+
 def _link_bucket(_: int, batches: Batches) -> Batches:
-    bucket = pa.Table.from_batches(batches)
-    entries, _ = unpack(bucket["entries"], np.uint64)
-    holders, _ = unpack(bucket["holders"], np.int64)
-    settled, _ = unpack(bucket["links"], _LINK)
+    entries, holders, settled = _received(pa.Table.from_batches(batches))
     found = _links(entries, holders, *_find_repeats(entries >> _BLOCK_BITS, holders))
     links = np.concatenate([settled, found])
     yield pa.record_batch({name: links[name].copy() for name in _LINK.names})

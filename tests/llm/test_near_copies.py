@@ -69,6 +69,16 @@ def test_groups_that_span_many_pages(shuffling_spark, width, percent, count_link
     assert_same_rows(found, [row if count_links else row[:3] for row in expected])
 
 
+def test_profiles_are_the_same_by_one_hop_or_three(spark):
+    docs = documents(spark, [*families(), *odd_rows()])
+
+    def profiles(max_fanout: int) -> list[str]:
+        found = profile_documents(docs, 3, Fraction(4, 5), 20_000, max_fanout)
+        return sorted(map(repr, found.collect()))
+
+    assert profiles(max_fanout=4) == profiles(max_fanout=100)
+
+
 def test_the_threshold_itself_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "A b c d e f g h i"), (3, "b c d e f g h i j k")]
     found = find_near_copies(documents(spark, rows), shingle_words=1, threshold=0.9)

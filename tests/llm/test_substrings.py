@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from rosterlint.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
+from rosterlint.llm.routing import MAX_FANOUT
 from rosterlint.llm.substrings import factorize, remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, split
@@ -52,8 +53,15 @@ def test_spans_and_white_space(spark):
     }
 
 
-@pytest.mark.parametrize(("width", "vocabulary"), [(1, 9000), (4, 9), (13, 2), (13, 9000)])
-def test_spliced_texts(shuffling_spark, width, vocabulary):
+@pytest.mark.parametrize(
+    ("width", "vocabulary", "max_fanout"),
+    [
+        *[(*case, MAX_FANOUT) for case in [(1, 9000), (4, 9), (13, 2), (13, 9000)]],
+        pytest.param(4, 9, 20, id="two hops"),
+        pytest.param(13, 9000, 9, id="three hops"),
+    ],
+)
+def test_spliced_texts(shuffling_spark, width, vocabulary, max_fanout):
     draw, texts = random.Random(width), []
     for seed in range(120):
         words = split(prose(seed, draw.randrange(200), vocabulary))
@@ -63,7 +71,8 @@ def test_spliced_texts(shuffling_spark, width, vocabulary):
         texts.append(words + split(prose(-1, 60)) * (seed % 3 == 0))
     rows = list(zip(draw.sample(range(-60, 60), 120), map(" ".join, texts)))
     docs = documents(shuffling_spark, rows, partitions=5)
-    assert_matches_brute_force(remove_repeated_passages(docs, width, bucket_bytes=300), rows, width)
+    cleaned = remove_repeated_passages(docs, width, bucket_bytes=300, max_fanout=max_fanout)
+    assert_matches_brute_force(cleaned, rows, width)
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
