@@ -3,25 +3,24 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlint.functions.quoting import quote_name, quote_text
 from rosterlint.functions.values import blank_to_null, missing_sql
 
-# Every scanning task contributes one sketch. Distinct counts are merged in two levels; for the
-# other sketches, which Spark merges in a single step, the number of tasks is capped.
-_SKETCHES_PER_MERGE = 1024
-_MAX_SKETCHES = 8192
+# Every scanning task contributes one sketch. They are merged in bundles of this many, and then the
+# bundles are merged, so that a scan may have any number of tasks.
+SKETCHES_PER_MERGE = 1024
 # 2^14 registers: a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# A rank error of at most 1/1000 of the group.
+# A rank error of at most 1/1000 of the group in each of the two merges.
 _QUANTILE_ACCURACY = 1000
 # A frequent-items sketch with m counters overcounts by at most this many times rows / m.
 _FREQUENT_ERROR = 3.5
 
 
-def field_profile(records: DataFrame) -> DataFrame:
+def field_profile(records: DataFrame, bundle: int = SKETCHES_PER_MERGE) -> DataFrame:
     """Per column: the exact row and missing counts, and roughly how many distinct values."""
     sketches, profiles = [], []
     for number, field in enumerate(records.schema):
@@ -35,30 +34,46 @@ def field_profile(records: DataFrame) -> DataFrame:
                        coalesce(sum(missing_{number}), 0) AS missing_count,
                        hll_sketch_estimate(hll_union_agg(sketch_{number})) AS approx_distinct)"""
         )
-    bundled = records.withColumn("_bundle", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+    bundled = records.withColumn("_bundle", _bundle_number(bundle))
     merged = bundled.groupBy("_bundle").agg(F.count("*").alias("rows"), *sketches)
     whole = merged.selectExpr(f"array({', '.join(profiles)}) AS profiles")
     return whole.select(F.inline("profiles"))
 
 
 def group_quantiles(
-    records: DataFrame, key: str, column: str, quantiles: Mapping[str, float]
+    records: DataFrame,
+    key: str,
+    column: str,
+    quantiles: Mapping[str, float],
+    bundle: int = SKETCHES_PER_MERGE,
 ) -> DataFrame:
-    """Per key: the `count` of values, and a value of the group near each named quantile."""
-    sketched = (
-        records.coalesce(_MAX_SKETCHES)
-        .groupBy(key)
-        .agg(
-            F.count(column).alias("count"),
-            F.percentile_approx(column, list(quantiles.values()), _QUANTILE_ACCURACY).alias("at"),
-        )
+    """Per key: the `count` of values, and a value of the group near each named quantile.
+
+    Each bundle is summed up by its values at evenly spaced ranks, which are weighted by its size.
+    """
+    ranks = ", ".join(f"{(step + 0.5) / _QUANTILE_ACCURACY}D" for step in range(_QUANTILE_ACCURACY))
+    bundled = records.withColumn("_bundle", _bundle_number(bundle))
+    summaries = bundled.groupBy(key, "_bundle").agg(
+        F.count(column).alias("_weight"),
+        F.percentile_approx(column, F.expr(f"array({ranks})"), _QUANTILE_ACCURACY).alias("_values"),
     )
-    values = [F.col("at")[position].alias(name) for position, name in enumerate(quantiles)]
-    return sketched.select(key, "count", *values)
+    points = summaries.select(key, "_weight", F.explode_outer("_values").alias("_value"))
+    group, weight = Window.partitionBy(key), F.sum("_weight")
+    rank = F.try_divide(weight.over(group.orderBy("_value")), weight.over(group))
+    values = [
+        F.min(F.when(F.col("_rank") >= quantile, F.col("_value"))).alias(name)
+        for name, quantile in quantiles.items()
+    ]
+    count = F.expr(f"sum(_weight) div {_QUANTILE_ACCURACY} AS count")
+    return points.withColumn("_rank", rank).groupBy(key).agg(count, *values)
 
 
 def frequent_values(
-    records: DataFrame, columns: Sequence[str], share: float, tolerance: float
+    records: DataFrame,
+    columns: Sequence[str],
+    share: float,
+    tolerance: float,
+    bundle: int = SKETCHES_PER_MERGE,
 ) -> DataFrame:
     """`(field_name, field_value, approx_count)` for texts held by at least `share` of all rows.
 
@@ -69,14 +84,26 @@ def frequent_values(
     counters = math.ceil(_FREQUENT_ERROR / (tolerance / 2))
     # No more values than this can pass the cutoff; the extra place is for null.
     places = math.ceil(1 / (share - tolerance)) + 1
-    leaders = [
-        F.call_function(
-            "approx_top_k", blank_to_null(column), F.lit(places), F.lit(max(counters, places))
-        ).alias(column)
-        for column in columns
-    ]
-    sketched = records.coalesce(_MAX_SKETCHES).agg(F.count("*").alias("_rows"), *leaders)
+    room = max(counters, places)
+    texts = [blank_to_null(column).alias(column) for column in columns]
+    bundled = records.select(*texts, _bundle_number(bundle).alias("_bundle"))
+    # An uncounted row makes sure that even an empty table has a sketch to merge.
+    uncounted = records.sparkSession.range(0, 1, numPartitions=1).select()
+    padded = bundled.unionByName(uncounted, allowMissingColumns=True)
+    names = list(map(quote_name, columns))
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {room}) AS {name}") for name in names]
+    merged = padded.groupBy("_bundle").agg(F.count("_bundle").alias("_rows"), *sketches)
+    whole = merged.selectExpr(
+        "sum(_rows) AS _rows",
+        *[f"approx_top_k_combine({name}, {room}) AS {name}" for name in names],
+    )
+    leaders = [f"approx_top_k_estimate({name}, {places}) AS {name}" for name in names]
+    sketched = whole.selectExpr("_rows", *leaders)
     per_field = sketched.unpivot("_rows", list(columns), "field_name", "leaders")
     values = per_field.select("_rows", "field_name", F.inline("leaders"))
     frequent = values.where(F.isnotnull("item") & (F.col("count") >= F.col("_rows") * cutoff))
     return frequent.selectExpr("field_name", "item AS field_value", "count AS approx_count")
+
+
+def _bundle_number(bundle: int) -> Column:
+    return F.floor(F.spark_partition_id() / bundle)

@@ -6,7 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from rosterlint.hr.salaries import PERCENTILES
-from rosterlint.operators.sketches import field_profile, frequent_values
+from rosterlint.operators.sketches import (
+    SKETCHES_PER_MERGE,
+    field_profile,
+    frequent_values,
+    group_quantiles,
+)
 from rosterlint.plans import estimates
 from rosterlint.schema import EMPLOYEE_COLUMNS
 from rosterlint.sources.tables import read_table
@@ -62,11 +67,24 @@ def test_frequent_values(spark, data_dir, records):
         assert abs(count - exact[key]) <= 0.001 * len(records)
 
 
-def test_bounds_hold_with_far_more_values_than_a_sketch_has_room_for(spark):
+@pytest.mark.parametrize("bundle", [2, SKETCHES_PER_MERGE])
+def test_bounds_hold_with_far_more_values_than_a_sketch_has_room_for(spark, bundle):
     value = """CASE WHEN id % 200 = 0 THEN 'just frequent' WHEN id % 260 = 1 THEN 'just rare'
                     WHEN id > 800000 THEN 'late' ELSE string(id) END AS value"""
     table = spark.range(1_000_000, numPartitions=5).selectExpr(value)
-    listed = frequent_values(table, ["value"], share=0.005, tolerance=0.001)
+    listed = frequent_values(table, ["value"], share=0.005, tolerance=0.001, bundle=bundle)
     counts = {row.field_value: row.approx_count for row in listed.collect()}
     assert counts == pytest.approx({"just frequent": 5000, "late": 198_230}, abs=1000)
-    assert field_profile(table).first().approx_distinct == pytest.approx(792_926, rel=0.03)
+    assert field_profile(table, bundle).first().approx_distinct == pytest.approx(792_926, rel=0.03)
+
+
+def test_quantiles_weigh_bundles_of_different_sizes(spark):
+    ids = spark.range(100_000, numPartitions=5).where("id < 20000 OR id % 10 = 0")
+    table = ids.selectExpr("stack(2, 'full', id, 'void', bigint(NULL)) AS (key, value)")
+    found = group_quantiles(table, "key", "value", {"median": 0.5, "high": 0.9}, bundle=1)
+    full, void = found.orderBy("key").collect()
+    ordered = [*range(20_000), *range(20_000, 100_000, 10)]
+    assert full["count"] == 28_000
+    assert ordered.index(full.median) == pytest.approx(14_000, abs=56)
+    assert ordered.index(full.high) == pytest.approx(25_200, abs=56)
+    assert void == ("void", 0, None, None)
