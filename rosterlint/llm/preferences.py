@@ -71,7 +71,20 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Pair two tables of turns `(conv_id, turn, role, text)` by `conv_id`, and format each pair.
+    """`format_labelled_turns` for two tables of turns `(conv_id, turn, role, text)`."""
+    columns = "conv_id", "turn", "role", "text"
+    turns = chosen.selectExpr(*columns, "true AS is_chosen")
+    turns = turns.union(rejected.selectExpr(*columns, "false"))
+    return format_labelled_turns(turns, template, part_bytes)
+
+
+def format_labelled_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Format the pair of conversations of each `conv_id` in `(conv_id, turn, role, text)` rows.
+
+    A column `is_chosen` gives each turn's side; null puts it on both. Where the two sides of a pair
+    lie together, they are shuffled as one row, in which what they share compresses away.
 
     part                          0, unless the pair is too large for one row of about `part_bytes`;
                                   it is then cut by turn number, and its texts are those of its
@@ -85,12 +98,8 @@ def format_preferences(
     count once. A null turn number comes first, and ties go by role, then text. Other columns are
     ignored, and empty tables give no pairs.
     """
-    turns = _tidy(chosen, "chosen").union(_tidy(rejected, "rejected"))
-    sides = [
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
-        for side in _SIDES
-    ]
-    parts = _cut_into_parts(turns, part_bytes).groupBy("pair", "is_cut", "part").agg(*sides)
+    sides = [F.expr(f"sort_array(collect_set(if({s}, message, NULL))) AS {s}") for s in _SIDES]
+    parts = _cut_into_parts(_tidy(turns), part_bytes).groupBy("pair", "is_cut", "part").agg(*sides)
     forks = parts.where("is_cut AND chosen <> rejected").groupBy("pair").min("part")
     parts = lookup(parts, forks.toDF("pair", "fork"), ["pair"])
 
@@ -127,10 +136,11 @@ def tokenize_preferences(formatted: DataFrame, tokenizer: str) -> DataFrame:
     return formatted.withColumns(columns)
 
 
-def _tidy(turns: DataFrame, side: str) -> DataFrame:
+def _tidy(turns: DataFrame) -> DataFrame:
     return turns.selectExpr(
         "struct(conv_id) AS pair",
-        f"'{side}' AS side",
+        "is_chosen IS NOT FALSE AS chosen",
+        "is_chosen IS NOT TRUE AS rejected",
         "struct(turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS message",
     )
 

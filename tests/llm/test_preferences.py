@@ -4,7 +4,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from rosterlint.llm.encoding import read_vocabulary
-from rosterlint.llm.preferences import ChatTemplate, format_preferences, tokenize_preferences
+from rosterlint.llm.preferences import (
+    ChatTemplate,
+    format_labelled_turns,
+    format_preferences,
+    tokenize_preferences,
+)
 from tests.llm.corpora import with_clashing_columns
 
 BRACKETS = ChatTemplate(header="[%s]", footer="$", escape=("[", "("))
@@ -60,6 +65,15 @@ def test_hand_worked_pairs(spark):
     assert trained(rows[2], "chosen") == []
 
 
+def test_an_unlabelled_turn_is_on_both_sides(spark):
+    rows = [*talk(1, "q", "good", "thanks"), (1, 1, "assistant", "bad")]
+    label = "CASE text WHEN 'good' THEN true WHEN 'bad' THEN false END AS is_chosen"
+    (row,) = format_labelled_turns(turns(spark, rows).selectExpr("*", label), BRACKETS).collect()
+    assert row.prompt == "[user]q$"
+    assert row.chosen == "[assistant]good$[user]thanks$"
+    assert row.rejected == "[assistant]bad$[user]thanks$"
+
+
 def test_the_parts_of_a_huge_pair_add_up_to_the_whole(spark):
     texts = [f"t{n}" for n in range(200)]
     chosen = turns(spark, talk(1, *texts))
