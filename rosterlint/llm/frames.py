@@ -1,8 +1,10 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlint.functions.quoting import quote_name
@@ -39,16 +41,23 @@ def count_buckets(docs: DataFrame, bucket_bytes: int) -> int:
     return max(math.ceil(total / bucket_bytes), shuffle_partitions(docs))
 
 
+@contextmanager
+def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
+    """Turn Spark settings on for one step. Those that were on already stay on afterwards."""
+    were_off = [name for name in settings if spark.conf.get(name).lower() != "true"]
+    for name in were_off:
+        spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        for name in were_off:
+            spark.conf.set(name, "false")
+
+
 def stage_and_release(frame: DataFrame) -> DataFrame:
     """`stage` the rows and have Spark free their shuffle files at once, not at some later time."""
-    settings = frame.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES).lower() == "true":
+    with switched_on(frame.sparkSession, _RELEASE_SHUFFLES):
         return stage(frame)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return stage(frame)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rosterlint.llm.arrays import pack, positions_in_runs, run_bounds, text_bytes, unpack
-from rosterlint.llm.frames import count_buckets, stage_and_release, unused_name
+from rosterlint.llm.frames import count_buckets, stage_and_release, switched_on, unused_name
 from rosterlint.llm.routing import MAX_FANOUT, Hop
 from rosterlint.llm.tasks import Batches, map_groups, map_slices, text_function
 from rosterlint.llm.words import Words
@@ -37,6 +37,13 @@ _BLOCK_NUMBERS = 1 << _BLOCK_BITS
 _ENTRY_HASH_BITS = 64 - _BLOCK_BITS
 _ENTRIES = "sender long, bucket long, entries binary, heads binary, holders binary, links binary"
 
+# Rows that come from a shuffle may fall into other slices when their task is retried. These
+# settings make Spark notice that, instead of mixing the buckets of both attempts.
+_CHECK_RETRIES = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 _LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("block", "<i4")])
 _PARSED = """struct<text: string, n_words: long, n_removed: long,
                     spans: array<struct<start: long, end: long, source_id: long>>>"""
@@ -71,9 +78,10 @@ def remove_repeated_passages(
         raise ValueError("A window needs at least one word.")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     hop = Hop.first(count_buckets(texts, bucket_bytes), max_fanout)
-    links = _link_to_earlier_blocks(texts, window_words, hop)
+    with switched_on(docs.sparkSession, *_CHECK_RETRIES):
+        links = stage_and_release(_link_to_earlier_blocks(texts, window_words, hop))
     owner, blocks, parsed = (unused_name(docs, name) for name in ("owner", "blocks", "parsed"))
-    references = _fetch_blocks(texts, stage_and_release(links), window_words).toDF(owner, blocks)
+    references = _fetch_blocks(texts, links, window_words).toDF(owner, blocks)
     parse = text_function(docs.sparkSession, partial(_parse, width=window_words), _PARSED)
     fields = ("text", "n_words", "n_removed", "spans")
     return (
