@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlint.llm.arrays import bounds_of, pack, positions_in_runs, unpack
+from rosterlint.llm.arrays import bounds_of, pack, positions_in_runs, run_bounds, run_sums, unpack
 from rosterlint.llm.encoding import TOKEN_ID, read_vocabulary, text_encoder
 from rosterlint.llm.frames import row_hash
-from rosterlint.llm.tasks import Batches, map_groups, map_slices
+from rosterlint.llm.tasks import Batches, map_batches, map_groups, map_slices
 
 SHARD_DOCUMENTS = 50_000
 
+_SEQUENCES = """sequence_id long, n_tokens long, input_ids binary,
+                pieces array<struct<offset: long, length: long, doc_id: long, start: long>>"""
+
 
 class SumOfSquares:
     """Puts each item where the squared numbers of partly filled windows per level sum to least.
@@ -63,22 +66,13 @@ def pack_documents(
     """Training sequences `(sequence_id, n_tokens, input_ids, pieces)` that hold every token once.
 
     `input_ids` are `sequence_length` little-endian 32-bit ids, padded at the end. `pieces` lists
-    `(offset, length, doc_id, start)`, from which attention masks and positions follow.
+    `(offset, length, doc_id, start)`, from which attention masks and positions follow. A sequence
+    is put together in the task that packed it, so the ids are shuffled only once.
     """
     pieces = cut_pieces(docs, tokenizer, end_id, sequence_length)
     placed = place_pieces(pieces, count_shards(docs), sequence_length)
-    piece = F.struct("offset", "length", "doc_id", "start", "ids")
-    sequences = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
-    )
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-    padding = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.rpad(ids, sequence_length * TOKEN_ID.itemsize, padding).alias("input_ids"),
-        F.transform("pieces", lambda entry: entry.dropFields("ids")).alias("pieces"),
-    )
+    assemble = partial(_assemble, capacity=sequence_length, pad_id=pad_id)
+    return map_batches(placed.sortWithinPartitions("sequence_id", "offset"), assemble, _SEQUENCES)
 
 
 def cut_pieces(
@@ -143,3 +137,32 @@ def _place_shard(shard: int, batches: Batches, shards: int, capacity: int) -> Ba
         sequence_ids = pa.array(np.array(windows) * shards + shard)
         placed = batch.drop_columns("sequence_id").append_column("sequence_id", sequence_ids)
         yield placed.append_column("offset", pa.array(offsets))
+
+
+def _assemble(batches: Batches, capacity: int, pad_id: int) -> Batches:
+    for pieces in _in_whole_sequences(batches):
+        runs = run_bounds(pieces["sequence_id"].to_numpy())
+        n_tokens = run_sums(pieces["length"].to_numpy(), runs)
+        padded = np.full((len(n_tokens), capacity), pad_id, TOKEN_ID)
+        padded[np.arange(capacity) < n_tokens[:, None]] = unpack(pieces["ids"], TOKEN_ID)[0]
+        places = pieces.select(["offset", "length", "doc_id", "start"]).to_struct_array()
+        yield pa.record_batch(
+            {
+                "sequence_id": pieces["sequence_id"].take(runs[:-1]),
+                "n_tokens": n_tokens,
+                "input_ids": pack(padded, np.arange(len(runs)) * capacity),
+                "pieces": pa.ListArray.from_arrays(runs, places),
+            }
+        )
+
+
+def _in_whole_sequences(batches: Batches) -> Batches:
+    """The same rows, with each batch's last sequence held back in case it goes on in the next."""
+    held = []
+    for batch in batches:
+        pieces = pa.concat_batches([*held, batch])
+        last = run_bounds(pieces["sequence_id"].to_numpy())[-2]
+        held = [pieces[last:]]
+        if last:
+            yield pieces[:last]
+    yield from held

@@ -16,7 +16,7 @@ from rosterlint.llm.encoding import WordMemo, read_vocabulary, text_encoder
 from rosterlint.llm.packing import SumOfSquares, pack_documents, place_pieces
 from rosterlint.llm.queries import TOKENIZER, packed_pieces, read_documents
 from tests.compare import assert_same_rows
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 _TRICKY = [" ", "\n", " ", "\x85", "\x1c", "'s", "İ", "Σ", "́", "e", "7", "<|endoftext|>"]
 
@@ -86,6 +86,16 @@ def test_odd_rows_come_back_from_their_sequences(odd_docs, file):
     assert_same_rows(found, [piece[:3] for piece in pieces])
 
 
+def test_sequences_take_one_shuffle_and_may_span_batches(spark):
+    rows = [(n, prose(n, n % 9)) for n in range(200)]
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    small_batches.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "300")
+    packed = pack_documents(documents(small_batches, rows), TOKENIZER, 1, sequence_length=128)
+    assert packed._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert_same_rows(packed, pack_documents(documents(spark, rows), TOKENIZER, 1, 128))
+
+
 def test_shards_share_no_sequence_and_reruns_agree(spark):
     pieces = spark.range(3000).selectExpr("id", "1 + id * 37 % 100 AS length")
     placed = place_pieces(pieces, shards=5, sequence_length=128).collect()
