@@ -11,6 +11,28 @@ import numpy as np
 # So many undecided units move in one step.
 _IN_FLIGHT = 512
 _EPSILON = 1e-9
+_ATTEMPTS = 16
+
+
+def draw(
+    chances: np.ndarray, balance: np.ndarray, random: np.random.Generator, tolerance: float
+) -> np.ndarray:
+    """Fly and land until the first total is met within `tolerance`, or else take the closest try.
+
+    One try is enough unless a unit that outweighs the others is left for landing. Rejecting such
+    samples (Fuller, 2009) puts the total before that unit's exact chance. If no try meets it, the
+    other quantities are given up, the last one first.
+    """
+    closest, least_miss = chances, np.inf
+    for quantities in range(len(balance), 0, -1):
+        for _ in range(_ATTEMPTS if len(_undecided(chances)) > quantities else 1):
+            sample = land(fly(chances, balance[:quantities], random), balance)
+            miss = abs(balance[0] @ (sample - chances)).round(6)
+            if miss <= tolerance:
+                return sample
+            if miss < least_miss:
+                closest, least_miss = sample, miss
+    return closest
 
 
 def fly(chances: np.ndarray, balance: np.ndarray, random: np.random.Generator) -> np.ndarray:

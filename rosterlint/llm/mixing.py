@@ -25,6 +25,8 @@ from rosterlint.operators.joins import lookup
 from rosterlint.operators.materialize import checkpoint, checkpoint_summary, stage
 
 BLOCK_DOCUMENTS = 4096
+# A source's last block is drawn again if it misses the target by more than this share.
+TOLERANCE = 0.005
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, block_documents: int = BLOCK_DOCUM
     The plan depends on the rows and the seed alone, not on their order or partitioning. A null
     source is a source like any other, and a null text has size 0. A source without words gets
     nothing. Repeated rows are drawn separately, and an empty table gives an empty plan.
+
+    Documents are taken whole, so a source of very few may miss its target by over `TOLERANCE`.
     """
     drawn = _draw(docs, recipe, block_documents)
     return drawn.select("doc_id", "source", "size", "source_size", "target", "copies")
@@ -151,8 +155,10 @@ def _fly_block(block: pa.Table) -> pa.Table:
     block = block.sort_by([("size", "descending"), ("lot", "ascending")])
     balance = np.stack([block["size"].to_numpy(), np.ones(len(block))])
     random = np.random.default_rng([block["lot"][0].as_py() % 2**64, len(block)])
-    chances = cube.fly(block["chance"].to_numpy(), balance, random)
+    chances = block["chance"].to_numpy()
     if block["lands"][0].as_py():
-        chances = cube.land(chances, balance)
+        chances = cube.draw(chances, balance, random, TOLERANCE * block["target"][0].as_py())
+    else:
+        chances = cube.fly(chances, balance, random)
     position = block.column_names.index("chance")
     return block.set_column(position, block.field(position), pa.array(chances))

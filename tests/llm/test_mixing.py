@@ -59,6 +59,15 @@ def test_a_flight_keeps_every_inclusion_probability():
     assert mean == pytest.approx(chances, abs=0.035)
 
 
+@pytest.mark.parametrize("chance", [0.3, 0.7])
+def test_a_unit_that_outweighs_all_others_does_not_spoil_the_total(chance):
+    sizes = np.array([20_000, *range(550, 50, -10)])
+    balance, chances = np.stack([sizes, np.ones(len(sizes))]), np.full(len(sizes), chance)
+    for seed in range(10):
+        sample = cube.draw(chances, balance, np.random.default_rng(seed), tolerance=100)
+        assert set(sample) == {0, 1} and sizes @ sample == pytest.approx(sizes @ chances, abs=100)
+
+
 def test_a_hot_source_is_balanced_across_blocks_whatever_the_partitioning(spark):
     sources = ["hot"] * 900 + ["b"] * 300 + ["a"] * 5 + [None] * 200
     rows = [(n, "w " * (1 + n * 7 % 60), None, source) for n, source in enumerate(sources)]
@@ -96,4 +105,4 @@ def test_an_empty_table_and_a_bad_recipe(no_docs):
 
 def test_the_sample_corpus_comes_near_every_target(spark, sample_dir):
     plan = source_mix(spark, sample_dir).collect()
-    assert totals(plan, lambda r: r.taken) == pytest.approx(assert_right_targets(plan), rel=0.02)
+    assert totals(plan, lambda r: r.taken) == pytest.approx(assert_right_targets(plan), rel=0.005)
