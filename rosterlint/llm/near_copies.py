@@ -2,7 +2,8 @@
 
 One tree over a whole corpus would prune little and fit no task, so its top is spread out:
 
-1. Equal sets are merged, and those whose prefix shares no shingle with another's are set aside.
+1. Sets whose prefix shares no shingle with another's are set aside. Those of one size that differ
+   only in shingles of their own, as pages from one template do, have the same links and are merged.
 2. The sets with one prefix shingle form a cell. Each set moves to the home of its largest cell,
    which brings near copies together without chaining unrelated ones.
 3. Each home is cut into pages of bounded size. A page is a subtree, with a box around its points.
@@ -29,7 +30,7 @@ from rosterlint.llm.rtree import linked_pairs, may_link
 from rosterlint.llm.shingles import POINT_GROUPS, profile_documents
 from rosterlint.llm.tasks import Batches, map_batches
 from rosterlint.operators.components import connected_components, relabel
-from rosterlint.operators.joins import lookup
+from rosterlint.operators.joins import lookup, salted_join
 
 SHARD_BYTES = 6 * 1024 * 1024
 PAGE_SETS = 512
@@ -67,12 +68,14 @@ def find_near_copies(
     sets = _distinct_sets(profiles)
     # Jaccard distance is a metric, so sets within half the limit of one anchor all link.
     radius = (1 + limit) / 2 if count_links else limit
-    placed = _place_in_pages(_mark_cores(_move_to_homes(sets), radius, page_sets), page_sets)
+    housed = _move_to_homes(sets, profiles)
+    placed = _place_in_pages(_mark_cores(housed, radius, page_sets), page_sets)
     links = stage_and_release(_links_in_pages(placed, limit).unionByName(_links_in_cores(placed)))
 
-    with_copies = sets.selectExpr("set_key", "node", "copies - 1 AS n_links")
     totals = (
-        with_copies.unionByName(links.drop("root"))
+        _links_among_copies(sets, limit)
+        .unionByName(links.drop("root"))
+        .where("n_links > 0")
         .groupBy("set_key", "node")
         .agg(F.sum("n_links").alias("n_links"))
     )
@@ -116,19 +119,29 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
             F.min("row").alias("set_id"),
             F.min("doc_id").alias("node"),
             F.count("*").alias("copies"),
+            F.first(F.array_size("shingles")).cast("long").alias("n_shared"),
             *shared,
         )
     )
 
 
-def _move_to_homes(sets: DataFrame) -> DataFrame:
+def _links_among_copies(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows that were merged into one set link with one another all alike, or not at all."""
+    size = F.col("n_shingles")
+    linked = sets.where(may_link(F.col("n_shared"), size, size, threshold))
+    return linked.selectExpr("set_key", "node", "copies - 1 AS n_links")
+
+
+def _move_to_homes(sets: DataFrame, profiles: DataFrame) -> DataFrame:
     """The sets that share some `cells`; a `home` is named by the first set of the largest cell."""
     postings = sets.select("set_id", F.explode("prefix").alias("cell"))
     cells = postings.groupBy("cell").agg(
         F.count("*").alias("cell_size"), F.min("set_id").alias("home")
     )
+    shared_cells = stage_and_release(cells.where("cell_size > 1"))
+    stored_cells = profiles.select(F.explode("prefix").alias("cell"))
     homes = (
-        postings.join(stage_and_release(cells.where("cell_size > 1")), "cell")
+        salted_join(postings, shared_cells, ["cell"], "inner", keys_like=stored_cells)
         .groupBy("set_id")
         .agg(
             F.max(F.struct("cell_size", "home")).alias("largest"),
@@ -142,10 +155,11 @@ def _move_to_homes(sets: DataFrame) -> DataFrame:
 def _mark_cores(sets: DataFrame, radius: Fraction, page_sets: int) -> DataFrame:
     """Split each crowded home into two districts: the `core` around its anchor, and the rest."""
     crowded = sets.where(F.col("cell_size") > page_sets).select("home").distinct()
-    anchors = sets.selectExpr("set_id AS home", "node AS anchor", "shingles AS anchor_shingles")
+    anchors = sets.select("set_id", "node", "n_shingles", "shingles")
+    anchors = anchors.toDF("home", "anchor", "anchor_size", "anchor_shingles")
     beside_anchor = lookup(sets, lookup(anchors, crowded, ["home"], "left_semi"), ["home"])
     overlap = F.array_size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
-    is_close = may_link(overlap, F.col("n_shingles"), F.array_size("anchor_shingles"), radius)
+    is_close = may_link(overlap, F.col("n_shingles"), F.col("anchor_size"), radius)
     marked = beside_anchor.withColumn("core", F.coalesce(is_close, F.lit(False)))
     return marked.withColumn("district", F.expr("2 * home + int(core)")).drop("anchor_shingles")
 
@@ -173,7 +187,7 @@ def _links_in_pages(placed: DataFrame, threshold: Fraction) -> DataFrame:
         placed.groupBy("page", "core").agg(
             F.expr(f"array({corner}) AS corner"),
             F.min("n_shingles").alias("smallest"),
-            F.collect_list(F.struct("set_key", "node", "copies", "shingles")).alias("sets"),
+            F.expr("collect_list(struct(set_key, node, copies, n_shingles, shingles)) AS sets"),
         )
     )
     alone = pages.where("NOT core AND size(sets) > 1").select("sets")
@@ -227,7 +241,7 @@ def _join_tile(
     shingles = members.field("shingles")
     tokens = shingles.values.to_numpy()
     sets = [tokens[start:stop] for start, stop in pairwise(shingles.offsets.to_pylist())]
-    a, b = linked_pairs(sets, left, right, threshold)
+    a, b = linked_pairs(sets, members.field("n_shingles").to_numpy(), left, right, threshold)
 
     nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
     n_links = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))

@@ -3,6 +3,9 @@
 The tokens are hashed into groups, and a set becomes the point of its counts per group. Two sets
 share at most the sum of their coordinates' minima. The same bound holds between a set and the
 upper corner of a box, so one test can rule out a whole subtree.
+
+A set's size is given apart from its tokens. Tokens that no other set holds can so be left out,
+which makes the boxes smaller.
 """
 
 from collections.abc import Iterator, Sequence
@@ -32,63 +35,66 @@ def count_vectors(sets: Sequence[np.ndarray], groups: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RTree:
-    """A box around some points: its upper corner, and the size of the smallest set inside."""
+    """Some points with the sizes of their sets, and the upper corner of the box around them."""
 
     members: np.ndarray
     points: np.ndarray
+    sizes: np.ndarray
     corner: np.ndarray
-    smallest: int
     children: Sequence["RTree"]
 
     @classmethod
-    def load(cls, points: np.ndarray, members: np.ndarray) -> "RTree":
+    def load(cls, points: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> "RTree":
         """Bulk-load from the top, cutting each box along its longest side."""
         corner, children = points.max(axis=0), []
         if len(points) > _LEAF_POINTS:
             order = np.argsort(points[:, np.argmax(corner - points.min(axis=0))], kind="stable")
             parts = np.array_split(order, min(_FANOUT, -(-len(points) // _LEAF_POINTS)))
-            children = [cls.load(points[part], members[part]) for part in parts]
-        return cls(members, points, corner, points.sum(axis=1).min(), children)
+            children = [cls.load(points[part], sizes[part], members[part]) for part in parts]
+        return cls(members, points, sizes, corner, children)
 
     def search(
-        self, points: np.ndarray, queries: np.ndarray, threshold: Fraction
+        self, points: np.ndarray, sizes: np.ndarray, queries: np.ndarray, threshold: Fraction
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Leaf by leaf, the pairs of a query and a member that the bound lets through."""
-        sizes = points.sum(axis=1)
         overlap = np.minimum(points, self.corner).sum(axis=1)
-        alive = may_link(overlap, sizes, np.maximum(overlap, self.smallest), threshold)
+        alive = may_link(overlap, sizes, np.maximum(overlap, self.sizes.min()), threshold)
         if not alive.any():
             return
         points, queries, sizes = points[alive], queries[alive], sizes[alive]
         for child in self.children:
-            yield from child.search(points, queries, threshold)
+            yield from child.search(points, sizes, queries, threshold)
         if not self.children:
             overlaps = np.minimum(points[:, None], self.points).sum(axis=2)
-            close = may_link(overlaps, sizes[:, None], self.points.sum(axis=1), threshold)
+            close = may_link(overlaps, sizes[:, None], self.sizes, threshold)
             query, member = np.nonzero(close)
             yield queries[query], self.members[member]
 
 
 def linked_pairs(
-    sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: Fraction
+    sets: Sequence[np.ndarray],
+    sizes: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    threshold: Fraction,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions `a < b`, from `left` and `right`, of the sets that are similar enough."""
-    sizes = np.array([len(tokens) for tokens in sets])
     points = count_vectors(sets, int(np.clip(sizes.mean() // _TOKENS_PER_GROUP, *_GROUPS)))
-    bitmaps = _bitmaps(sets, sizes)
+    tree, bitmaps = RTree.load(points[right], sizes[right], right), _bitmaps(sets)
     verified = [np.empty((2, 0), np.int64)]
-    for a, b in RTree.load(points[right], right).search(points[left], left, threshold):
+    for a, b in tree.search(points[left], sizes[left], left, threshold):
         a, b = a[a < b], b[a < b]
         overlap = np.bitwise_count(bitmaps[a] & bitmaps[b]).sum(axis=1, dtype=np.int64)
         verified.append(np.stack([a, b])[:, may_link(overlap, sizes[a], sizes[b], threshold)])
     return tuple(np.concatenate(verified, axis=1))
 
 
-def _bitmaps(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+def _bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     """A row of bits per set, with a bit for each token that several of the sets hold."""
     _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     bit, is_shared = bounds_of(holders > 1), (holders > 1)[token]
-    owner, bits = np.repeat(np.arange(len(sets)), sizes)[is_shared], bit[token[is_shared]]
+    owner = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])[is_shared]
+    bits = bit[token[is_shared]]
     bitmaps = np.zeros((len(sets), bit[-1] // 64 + 1), np.uint64)
     np.add.at(bitmaps, (owner, bits // 64), np.uint64(1) << (bits % 64).astype(np.uint64))
     return bitmaps

@@ -47,10 +47,10 @@ def profile_documents(
 ) -> DataFrame:
     """`doc_id` and `n_shingles` for every row; for those that may have a partner also:
 
-    set_key   a 128-bit digest of the set
-    prefix    the shingles of its prefix that another row holds too
-    point     its count vector over `POINT_GROUPS` groups
-    shingles  the whole set, as 64-bit hashes
+    shingles  64-bit hashes of the set, without those known to occur in no other row
+    prefix    those of them that lie in its prefix
+    point     their count vector over `POINT_GROUPS` groups
+    set_key   a 128-bit digest of them and of `n_shingles`, which is all that links depend on
     """
     ship_library(docs.sparkSession)
     shards = count_buckets(docs, shard_bytes)
@@ -152,19 +152,22 @@ def _profile_shard(shard: pa.Table, answers: pa.Table, width: int, threshold: Fr
     slack = 1 - threshold
     prefix_sizes = np.minimum(sizes * slack.numerator // slack.denominator + 1, sizes)
     has_chance = (n_unique < prefix_sizes) & shard["doc_id"].is_valid().to_numpy()
-    sets, prefixes = [], []
+    sets, prefixes, keys = [], [], []
     for row in np.flatnonzero(has_chance):
         own = slice(bounds[row], bounds[row + 1])
-        rarest_first = np.argsort(ranks[own], kind="stable")
-        sets.append(shingles[own].view(np.int64))
-        prefixes.append(sets[-1][rarest_first[n_unique[row] : prefix_sizes[row]]])
+        is_shared = ranks[own] > 0
+        shared = shingles[own][is_shared].view(np.int64)
+        rarest_first = np.argsort(ranks[own][is_shared], kind="stable")
+        sets.append(shared)
+        prefixes.append(shared[rarest_first[: prefix_sizes[row] - n_unique[row]]])
+        keys.append(xxh3_128_digest(shared.tobytes(), seed=int(sizes[row])))
 
     spread = partial(_spread, chosen=has_chance)
     return pa.table(
         {
             "doc_id": shard["doc_id"],
             "n_shingles": sizes,
-            "set_key": spread([xxh3_128_digest(own.tobytes()) for own in sets], pa.binary()),
+            "set_key": spread(keys, pa.binary()),
             "prefix": spread(prefixes, pa.list_(pa.int64())),
             "point": spread(list(count_vectors(sets, POINT_GROUPS)), pa.list_(pa.int32())),
             "shingles": spread(sets, pa.list_(pa.int64())),

@@ -52,10 +52,17 @@ def families() -> list[tuple]:
     return list(zip(draw.sample(range(5000), len(texts)), texts))
 
 
+def templated_pages() -> list[tuple]:
+    """Pages that link with one another, only through a shorter page, or not at all."""
+    own_words = {0: range(14), 1: [8], 2: [2, 8], 3: [3], 4: [14, 15], 5: [1, 20]}
+    shapes = [(template, n) for template, lengths in own_words.items() for n in lengths] * 6
+    return [(at, f"{prose(seed, 100)} {prose(50 + at, n)}") for at, (seed, n) in enumerate(shapes)]
+
+
 def test_the_tree_rules_out_unrelated_sets():
     sets = list(np.random.default_rng(0).integers(0, 2**62, (300, 200)))
-    points, everyone = count_vectors(sets, 32), np.arange(300)
-    found = RTree.load(points, everyone).search(points, everyone, Fraction(9, 10))
+    points, sizes, everyone = count_vectors(sets, 32), np.full(300, 200), np.arange(300)
+    found = RTree.load(points, sizes, everyone).search(points, sizes, everyone, Fraction(9, 10))
     assert sorted(pair for leaf in found for pair in zip(*leaf)) == list(zip(everyone, everyone))
 
 
@@ -69,6 +76,21 @@ def test_groups_that_span_many_pages(shuffling_spark, width, percent, count_link
     assert_same_rows(found, [row if count_links else row[:3] for row in expected])
 
 
+@pytest.mark.parametrize(("width", "percent", "count_links"), [(3, 90, True), (5, 80, False)])
+def test_pages_from_templates(spark, width, percent, count_links):
+    docs = documents(spark, templated_pages())
+    found = find_near_copies(docs, width, percent / 100, count_links, page_sets=1)
+    expected = brute_force(templated_pages(), width, percent)
+    assert_same_rows(found, [row if count_links else row[:3] for row in expected])
+
+
+def test_pages_that_differ_only_in_words_of_their_own_become_one_set(spark):
+    rows = [(n, f"{prose(0, 50)} visitor{n} {prose(1, 50)}") for n in range(300)]
+    profiles = profile_documents(documents(spark, rows), 3, Fraction(9, 10), 20_000).collect()
+    assert len({row.set_key for row in profiles}) == 1
+    assert {(row.n_shingles, len(row.shingles)) for row in profiles} == {(99, 96)}
+
+
 def test_profiles_are_the_same_by_one_hop_or_three(spark):
     docs = documents(spark, [*families(), *odd_rows()])
 
