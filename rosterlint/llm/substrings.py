@@ -32,10 +32,10 @@ _BLOCK_WINDOWS = 64
 # more blocks than that the numbers wrap around, and all blocks of one number are fetched together.
 _BLOCK_BITS = 16
 _BLOCK_NUMBERS = 1 << _BLOCK_BITS
-# The hash's first bits give way to that number. Until they have chosen the last bucket, they travel
-# apart as `heads`.
 _ENTRY_HASH_BITS = 64 - _BLOCK_BITS
-_ENTRIES = "sender long, bucket long, entries binary, heads binary, holders binary, links binary"
+# A second hash, the route, chooses the bucket. So all bits of an entry's hash tell it from the
+# others in its bucket, however many buckets there are.
+_ENTRIES = "sender long, bucket long, entries binary, routes binary, holders binary, links binary"
 
 # Rows that come from a shuffle may fall into other slices when their task is retried. These
 # settings make Spark notice that, instead of mixing the buckets of both attempts.
@@ -133,39 +133,40 @@ def _link_to_earlier_blocks(texts: DataFrame, width: int, hop: Hop) -> DataFrame
 
 
 def _index_slice(batch: pa.RecordBatch, width: int, hop: Hop) -> pa.RecordBatch:
-    windows, bounds = Words(text_bytes(batch["text"])).windows(width)
+    words = Words(text_bytes(batch["text"]))
+    windows, bounds = words.windows(width)
+    routes = words.windows(width, variant=1)[0] >> 32
     doc_ids = batch["doc_id"].to_numpy()
     blocks = (positions_in_runs(bounds) // _BLOCK_WINDOWS & _BLOCK_NUMBERS - 1).view(np.uint64)
     sender = xxh3_64_intdigest(doc_ids.tobytes(), seed=int(windows.sum())) >> 1
     holders = np.repeat(doc_ids, np.diff(bounds))
-    return _send(sender, windows, blocks, holders, np.empty(0, _LINK), hop)
+    return _send(sender, windows << _BLOCK_BITS | blocks, routes, holders, np.empty(0, _LINK), hop)
 
 
 def _relay(sender: int, batches: Batches, hop: Hop) -> Batches:
     bucket = pa.Table.from_batches(batches)
     entries, holders, settled = _received(bucket)
-    heads, _ = unpack(bucket["heads"], np.uint16)
-    windows = heads.astype(np.uint64) << _ENTRY_HASH_BITS | entries >> _BLOCK_BITS
-    yield _send(sender, windows, entries % _BLOCK_NUMBERS, holders, settled, hop)
+    routes, _ = unpack(bucket["routes"], np.uint32)
+    yield _send(sender, entries, routes.astype(np.uint64), holders, settled, hop)
 
 
 def _send(
     sender: int,
-    windows: np.ndarray,
-    blocks: np.ndarray,
+    entries: np.ndarray,
+    routes: np.ndarray,
     holders: np.ndarray,
     settled: np.ndarray,
     hop: Hop,
 ) -> pa.RecordBatch:
     """The distinct windows by bucket. The links that are settled so far ride along."""
-    entries, digits = windows << _BLOCK_BITS | blocks, hop.digits(windows)
+    windows, digits = routes << _ENTRY_HASH_BITS | entries >> _BLOCK_BITS, hop.digits(routes << 32)
     repeats, earliest = _find_repeats(windows, holders)
     indexed = np.delete(np.arange(len(windows)), repeats)
     indexed = indexed[np.argsort(digits[indexed], kind="stable")]
     runs = run_bounds(digits[indexed])
-    heads = pa.nulls(len(runs) - 1, pa.binary())
+    onward = pa.nulls(len(runs) - 1, pa.binary())
     if not hop.is_last:
-        heads = pack((windows[indexed] >> _ENTRY_HASH_BITS).astype(np.uint16), runs)
+        onward = pack(routes[indexed].astype(np.uint32), runs)
 
     in_text_order = np.argsort(repeats)
     found = _links(entries, holders, repeats[in_text_order], earliest[in_text_order])
@@ -175,7 +176,7 @@ def _send(
             "sender": np.full(len(runs) - 1, sender, np.int64),
             "bucket": hop.buckets(sender, digits[indexed[runs[:-1]]]),
             "entries": pack(entries[indexed], runs),
-            "heads": heads,
+            "routes": onward,
             "holders": pack(holders[indexed], runs),
             "links": pack(links, np.linspace(0, len(links), len(runs), dtype=np.int64)),
         }

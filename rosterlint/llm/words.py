@@ -1,5 +1,7 @@
 """Words, which are the runs between ASCII white space, and hashes of windows of words."""
 
+from functools import cached_property
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +46,7 @@ class Words:
         self.text_starts = bounds_of([len(text) + 1 for text in texts]) + 1
         self.bounds = np.searchsorted(self.starts, self.text_starts)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         lengths = self.ends - self.starts
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
@@ -58,15 +61,18 @@ class Words:
             hashes[word] = xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
-    def windows(self, width: int, whole_if_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def windows(
+        self, width: int, whole_if_short: bool = False, variant: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """64-bit hashes of each text's windows of `width` words, and their bounds per text.
 
-        With `whole_if_short`, a text with fewer words, but some, is one window.
+        With `whole_if_short`, a text with fewer words, but some, is one window. The variants 0, 1
+        and 2 are unrelated hashes of the same windows.
         """
-        hashes, lengths = self.hashes(), np.diff(self.bounds)
-        windows = hashes.copy()
+        hashes, lengths = self.hashes, np.diff(self.bounds)
+        windows, multiplier = hashes.copy(), (_STEP, *_MIXERS)[variant]
         for offset in range(1, width):
-            windows *= _STEP
+            windows *= multiplier
             windows[:-offset] += hashes[offset:]
         counts = np.maximum(lengths - width + 1, 0)
         if whole_if_short:

@@ -8,6 +8,7 @@ import pytest
 from rosterlint.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from rosterlint.llm.routing import MAX_FANOUT
 from rosterlint.llm.substrings import factorize, remove_repeated_passages
+from rosterlint.llm.words import Words
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, split
 
@@ -42,6 +43,13 @@ def test_a_factor_does_not_run_from_one_block_into_the_next():
     assert list(factorize(b"b c d e".split(), [(1, b"a b c"), (2, b"d e f")], 3)) == []
 
 
+def test_both_hashes_agree_on_which_windows_are_equal():
+    words = Words([b"a b c d", b"x a  b\nc"])
+    first, second = (words.windows(3, variant=variant)[0].tolist() for variant in (0, 1))
+    assert first[0] == first[3] and second[0] == second[3]
+    assert len({*first, *second}) == 6
+
+
 def test_spans_and_white_space(spark):
     rows = [(5, "a b c d"), (7, "x\n\na  b\tc d y\nz b c d"), (9, None), (3, "p q r p q r")]
     cleaned = remove_repeated_passages(documents(spark, rows), window_words=3)
