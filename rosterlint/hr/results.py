@@ -19,8 +19,8 @@ from rosterlint.hr.checks import (
     complete_audit,
     issues_detail,
 )
-from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import Materialized, checkpoint, stage
+from rosterlint.operators.joins import KeySet
+from rosterlint.operators.materialize import checkpoint
 from rosterlint.operators.scoring import HIGH, LEVELS, MEDIUM, SCORE_COLUMNS
 from rosterlint.schema import EMPLOYEE_SCHEMA, struct_of, without_lengths
 
@@ -50,8 +50,10 @@ def first_results(employees: DataFrame, run_time: datetime) -> DataFrame:
     return audit(employees).withColumns(stamps).selectExpr(*STORED_RESULT_SCHEMA.names)
 
 
-def refreshed_results(stored: DataFrame, winners: Materialized, run_time: datetime) -> DataFrame:
-    """The results after some winning changes, with the `action` that led to each.
+def refreshed_results(
+    stored: DataFrame, winners: DataFrame, touched: KeySet, run_time: datetime
+) -> DataFrame:
+    """The results after the winning changes to the `touched` ids, each with its `action`.
 
     Only the changed employees are checked anew and joined with their old results. The others keep
     their row flags, and are just compared with the changed table.
@@ -62,13 +64,10 @@ def refreshed_results(stored: DataFrame, winners: Materialized, run_time: dateti
     flags, key = pack_bits(FLAGS), ["employee_id"]
     history = (f"{flags} AS old_flags", "audit_date AS old_date", "action AS old_action")
     checked = (*key, *COMPARED_COLUMNS, *ROW_RULES.names)
-    touched = winners.select(*key)
-    untouched = lookup(stored.selectExpr(*checked, *history), touched, key, "left_anti")
-    earlier = lookup(stored.selectExpr(*key, *history), touched, key, "left_semi")
-    edited = ROW_RULES.flag(surviving_rows(winners.frame)).selectExpr(*checked)
-    rows = checkpoint(edited.join(earlier, key, "left")).unionByName(
-        untouched if touched.fits_in_memory() else stage(untouched)
-    )
+    untouched = touched.others(stored.selectExpr(*checked, *history), reused=True)
+    earlier = touched.matching(stored.selectExpr(*key, *history))
+    edited = ROW_RULES.flag(surviving_rows(winners)).selectExpr(*checked)
+    rows = checkpoint(edited.join(earlier, key, "left")).unionByName(untouched)
     action = f"""CASE WHEN old_flags IS NULL THEN 'inserted'
                       WHEN old_flags <> {flags} THEN 'updated'
                       WHEN old_date = audit_date THEN old_action ELSE 'unchanged' END"""

@@ -13,8 +13,8 @@ from rosterlint.hr import identity, listings, profiles, results, salaries
 from rosterlint.hr.changes import CHANGE_ORDER, newer_changes, surviving_rows
 from rosterlint.hr.checks import COMPARED_COLUMNS
 from rosterlint.hr.loading import triage
-from rosterlint.operators.joins import lookup
-from rosterlint.operators.materialize import materialize
+from rosterlint.operators.joins import KeySet
+from rosterlint.operators.materialize import checkpoint
 from rosterlint.schema import CHANGE_SCHEMA, DECLARED_EMPLOYEE_SCHEMA, EMPLOYEE_SCHEMA
 from rosterlint.sources.catalog import create_database, drop_table, recreate_table
 from rosterlint.sources.datasets import read_dataset, write_dataset, write_datasets, write_manifest
@@ -89,16 +89,16 @@ class AuditDatabase:
         employees, stored, applied = (self._read(current, name) for name in _DATASETS)
         if stored.isEmpty():
             stored = results.first_results(employees, run_time)
-        winners = materialize(newer_changes(changes, applied, employees.columns))
+        winners = checkpoint(newer_changes(changes, applied, employees.columns))
+        touched = KeySet(winners.select(*_KEY))
 
         def replaced(table: DataFrame, rows: DataFrame) -> DataFrame:
-            untouched = lookup(table, winners.select(*_KEY), _KEY, "left_anti")
-            return untouched.unionByName(rows.selectExpr(*table.columns))
+            return touched.others(table).unionByName(rows.selectExpr(*table.columns))
 
         tables = {
-            "employees": replaced(employees, surviving_rows(winners.frame)),
-            "results": results.refreshed_results(stored, winners, run_time),
-            "applied_changes": replaced(applied, winners.frame),
+            "employees": replaced(employees, surviving_rows(winners)),
+            "results": results.refreshed_results(stored, winners, touched, run_time),
+            "applied_changes": replaced(applied, winners),
         }
         with self._publishing() as release:
             write_datasets(tables, release)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlint.operators.materialize import Materialized, materialize
+from rosterlint.operators.bloom import apply_where, may_match
+from rosterlint.operators.materialize import Materialized, materialize, stage
 from rosterlint.operators.skew import find_hot_keys, shuffle_partitions
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
@@ -55,3 +56,35 @@ def salted_join(
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+class KeySet:
+    """Distinct keys, stored and measured once, by which larger tables are split.
+
+    If they are too many to broadcast, a Bloom filter picks the rows that may have one of them.
+    Only those are shuffled and joined exactly; all others stay where they lie.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._names = keys.columns
+        self._keys = materialize(keys)
+        self._suspects = None if self._keys.fits_in_memory() else may_match(self._keys, self._names)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        suspects = rows if self._suspects is None else rows.where(self._suspects)
+        return lookup(suspects, self._keys, self._names, "left_semi")
+
+    def others(self, rows: DataFrame, reused: bool = False) -> DataFrame:
+        """The rows that have none of the keys, those with a null key included.
+
+        Say `reused` if they will be read several times: the ones that took a shuffle are stored.
+        """
+        if self._suspects is None:
+            return lookup(rows, self._keys, self._names, "left_anti")
+
+        def cleared(suspects: DataFrame) -> DataFrame:
+            strangers = lookup(suspects, self._keys, self._names, "left_anti")
+            return stage(strangers) if reused else strangers
+
+        return apply_where(rows, self._suspects, cleared)

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from random import Random
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -9,6 +10,8 @@ import pytest
 from rosterlint.hr import reports
 from rosterlint.jobs import database, report
 from rosterlint.jobs.employee_table import EmployeeTable
+from rosterlint.operators import joins
+from rosterlint.operators.materialize import BROADCAST_SETTING
 from rosterlint.plans.history import EMPLOYEE_UPSERT_SQL
 from rosterlint.plans.registry import equivalent_sql, named_queries
 from rosterlint.schema import CHANGE_SCHEMA, LINE_SCHEMA
@@ -169,6 +172,31 @@ def test_both_tables_stay_in_step_through_loads_refreshes_and_stops(audit_databa
     assert refresh(hired) == [[5, 9]] * 2
 
 
+# The second limit holds the ids of the batch, but not its records.
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(-1, 200), (10_000, 0)])
+def test_a_large_batch_leaves_untouched_rows_out_of_its_joins(
+    spark, tmp_path, monkeypatch, broadcast_bytes, most_shuffled
+):
+    session, now = spark.newSession(), datetime.now(UTC)
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    stored = database.AuditDatabase(session, f"audit_{uuid4().hex}", str(tmp_path))
+    stored.store(frame(session, map(employee, range(3000))), now)
+    dismissed = [change(n, n, "2025-02-01", "delete") for n in range(50)]
+    edited = [change(n, n, "2025-02-01", phone=None) for n in range(50, 100)]
+    shuffled_join = Mock(wraps=joins.salted_join)
+    monkeypatch.setattr(joins, "salted_join", shuffled_join)
+    stored.refresh(frame(session, dismissed + edited, CHANGE_SCHEMA), now)
+
+    shuffled = [call.args[0].count() for call in shuffled_join.call_args_list]
+    assert max(shuffled, default=0) <= most_shuffled
+    remaining = [employee(n, phone=None) if n < 100 else employee(n) for n in range(50, 3000)]
+    assert_same_rows(stored.employees(), frame(session, remaining))
+    assert_same_rows(
+        stored.results().select("employee_id", "missing_phone"),
+        [(each["employee_id"], each["phone"] is None) for each in remaining],
+    )
+
+
 def test_order_batching_and_repeats_of_changes_do_not_matter(either_spark, awkward_dir, tmp_path):
     feed = read_table(either_spark, awkward_dir, "hr_changes").collect()
     Random(2).shuffle(feed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlint.operators.bloom import FILTER_SETTING, may_match
 from rosterlint.operators.episodes import flag_episodes
-from rosterlint.operators.joins import lookup
+from rosterlint.operators.joins import KeySet, lookup
 from rosterlint.operators.materialize import materialize
 from rosterlint.operators.member_lists import list_members, list_members_in_parts
 from rosterlint.operators.ranking import balanced_sort, top_per_group
@@ -57,6 +57,19 @@ def test_a_lookup_equals_the_plain_join(either_spark, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("filter_bytes", [100_000, 2000, 8], ids=["roomy", "crowded", "overfull"])
+def test_a_key_set_splits_rows_as_the_plain_joins_do(either_spark, filter_bytes):
+    rows, keys = skewed(either_spark).select("key", "id"), some_keys(either_spark).select("key")
+    either_spark.conf.set(FILTER_SETTING, filter_bytes)
+    try:
+        key_set = KeySet(keys)
+    finally:
+        either_spark.conf.unset(FILTER_SETTING)
+    assert_same_rows(key_set.matching(rows), rows.join(keys, "key", "left_semi"))
+    for reused in (False, True):
+        assert_same_rows(key_set.others(rows, reused), rows.join(keys, "key", "left_anti"))
+
+
 def test_a_shuffled_lookup_spreads_even_identical_rows(fixed_partitions):
     rows = skewed(fixed_partitions).select("key")
     table = some_keys(fixed_partitions)
